@@ -10,7 +10,10 @@ WITH listed AS (
     SELECT delivery_id, bene_mbi_id, 'dropped' AS flow, max(COLUMNS('_r0\d$')) FROM stage_turnover GROUP BY 1, 2
 )
 SELECT aco_id, file_period, count(*) FILTER (flow = 'retained') AS retained, count(*) FILTER (flow = 'added') AS added,
-    count(*) FILTER (flow = 'dropped') AS dropped, count(*) FILTER (COLUMNS('^(.*_r0\d)$') > 0) AS "\1",
+    count(*) FILTER (flow = 'dropped') AS dropped,
+    count(*) FILTER (plur_r05 > 0) AS plur_r05, count(*) FILTER (ab_r01 > 0) AS ab_r01,
+    count(*) FILTER (hmo_r03 > 0) AS hmo_r03, count(*) FILTER (no_us_r02 > 0) AS no_us_r02,
+    count(*) FILTER (mdm_r04 > 0) AS mdm_r04, count(*) FILTER (nofnd_r06 > 0) AS nofnd_r06,
     count(*) FILTER (flow = 'dropped' AND greatest(0, *COLUMNS('_r0\d$')) = 0) AS unexplained
 FROM successive_quarters LEFT JOIN flows USING (file_name) LEFT JOIN reasons USING (delivery_id, bene_mbi_id, flow)
 GROUP BY aco_id, file_period

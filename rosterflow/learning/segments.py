@@ -10,7 +10,7 @@ from rosterflow.analytics.conditions import PRESENT_CONDITIONS
 from rosterflow.functions.months import last_offset
 from rosterflow.operators.relational import first_per_key, summarise
 from rosterflow.schemas import CONDITIONS
-from rosterflow.sources.scratch import checkpoint, lookup_table
+from rosterflow.sources.scratch import checkpoint, lookup_table, scratch_table
 
 SEGMENTS = 8
 PROFILE = ["version", "present"]
@@ -85,7 +85,7 @@ def divide(persons: DataFrame) -> tuple[DataFrame, DataFrame]:
     assigned = _seed(checkpoint(summarise(persons, PROFILE, persons="count(*)")))
     while True:
         centres = lookup_table(_centres(assigned))
-        measured = checkpoint(_measure(assigned, centres))
+        measured = scratch_table(_measure(assigned, centres))
         versions = summarise(
             measured,
             ["version"],

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from rosterflow.operators.relational import summarise
-from rosterflow.sources.scratch import checkpoint
+from rosterflow.sources.scratch import scratch_table
 
-# How many times longer the known paths get between two checkpoints.
+# How many times longer the known paths get from one stored pass to the next.
 _GROWTH = 4
 
 
@@ -32,7 +32,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     paths = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
     reach = 1
     while True:
-        paths = checkpoint(_extend(paths))
+        paths = scratch_table(_extend(paths))
         reach *= _GROWTH
         state = paths.selectExpr("bool_and(ended) AS all_ended", "max(IF(ended, hops, 0)) AS longest").first()
         # Every path shorter than the reach has ended. A longer one that ends has a tail of each shorter
@@ -48,7 +48,7 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return scratch_table(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         hooks = summarise(edges.selectExpr("b AS node", "a"), ["node"], target="min(a)")
-        roots = follow_links(checkpoint(hooks)).drop("hops")
+        roots = follow_links(scratch_table(hooks)).drop("hops")
         merges.append(roots)
         edges = _distinct_edges(_relabel(_relabel(edges, "a", roots), "b", roots))
     labelled = nodes.selectExpr("*", "node AS component")

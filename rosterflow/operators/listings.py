@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.months import WHOLE_WINDOW, eligible_mask, month_start, shifted_mask
-from rosterflow.operators.relational import colocate, first_per_key
+from rosterflow.operators.pruning import rows_of_files
+from rosterflow.operators.relational import colocate, first_per_key, union_all
 from rosterflow.schemas import DEMOGRAPHIC_SCORES, REPORT_TABLES, SERIES, TYPE_SCORES, WINDOW_MONTHS
 
 _MOST_READ = ("enrollflags", "bene_brth_dt", "bene_death_dt", *TYPE_SCORES, "bene_rsk_r_scres", *DEMOGRAPHIC_SCORES)
@@ -32,10 +33,6 @@ def roster_columns(values: Collection[str] = ()) -> list[str]:
     return ["bene_mbi_id", "file_name", *ROSTER_VALUES[: last + 1]]
 
 
-def _values_of(roster: DataFrame) -> str:
-    return f"struct({', '.join(name for name in ROSTER_VALUES if name in roster.columns)})"
-
-
 def keep_months(listings: DataFrame, mask: str) -> DataFrame:
     """Narrow each listing to the months in ``mask``, dropping listings that have none left."""
     return listings.withColumn("months", F.expr(f"months & {mask}")).where("months != 0")
@@ -57,6 +54,12 @@ def yield_to_better(listings: DataFrame, key: str, standing: str, claim: str) ->
     return keep_months(contested, f"~{lost}").drop("_rivals")
 
 
+def _governing_rows(roster: DataFrame, files: DataFrame) -> DataFrame:
+    values = ", ".join(name for name in ROSTER_VALUES if name in roster.columns)
+    rows = rows_of_files(roster, files.where("governed_months != 0"))
+    return rows.selectExpr("bene_mbi_id", "file_name", f"struct({values}) AS _values")
+
+
 def _with_file(listings: DataFrame, files: DataFrame) -> DataFrame:
     named = listings.selectExpr("bene_mbi_id", "file_rank", "months", "_values.*")
     return named.join(files, "file_rank").drop("governed_months")
@@ -70,24 +73,18 @@ def governed_listings(roster: DataFrame, files: DataFrame) -> DataFrame:
 
     ``roster`` holds :func:`roster_columns`; ``files`` comes from ``deliveries.rank_files``.
     """
-    # A file that governs nothing can still outrank others, but needs no values for that.
-    rows = roster.join(files.select("file_name", "file_rank", "first_month", "governed_months"), "file_name").selectExpr(
-        "bene_mbi_id",
-        "file_rank",
-        "first_month",
-        "governed_months AS months",
-        f"IF(governed_months != 0, {_values_of(roster)}, NULL) AS _values",
-    )
+    standing = files.selectExpr("file_name", "file_rank", "first_month", "governed_months AS months")
+    # A file that governs nothing can still outrank others, but only its ids need be read for that.
+    outranking = rows_of_files(roster, files.where("governed_months = 0")).select("bene_mbi_id", "file_name")
+    rows = union_all([_governing_rows(roster, files), outranking]).join(standing, "file_name").drop("file_name")
     best_per_window = first_per_key(rows, ["bene_mbi_id", "first_month"], "file_rank, _values DESC")
     return _with_file(yield_to_better(best_per_window, "bene_mbi_id", "file_rank", str(WHOLE_WINDOW)), files)
 
 
 def governed_listings_by_aco(roster: DataFrame, files: DataFrame) -> DataFrame:
     """The listings of every governing file, as if each organisation had been loaded alone."""
-    governing = files.where("governed_months != 0").selectExpr("file_name", "file_rank", "governed_months AS months")
-    rows = roster.join(governing, "file_name").selectExpr(
-        "bene_mbi_id", "file_rank", "months", f"{_values_of(roster)} AS _values"
-    )
+    standing = files.selectExpr("file_name", "file_rank", "governed_months AS months")
+    rows = _governing_rows(roster, files).join(standing, "file_name").drop("file_name")
     return _with_file(first_per_key(rows, ["bene_mbi_id", "file_rank"], "_values DESC"), files)
 
 

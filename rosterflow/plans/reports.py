@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators import attribution, crosswalk, deliveries, enrichment, listings
 from rosterflow.operators.enrichment import DELIVERY_KEY
+from rosterflow.operators.pruning import rows_of_files
 from rosterflow.operators.staging import stage
 from rosterflow.schemas import UNDERSERVED_MEASURES
 from rosterflow.session import concurrently
@@ -46,9 +47,9 @@ class Reports:
         return self.staged("raw_assigned", *listings.roster_columns(values))
 
     def roster_of(self, files: DataFrame, *values: str) -> DataFrame:
-        """The typed rows of a few roster files, with the files' columns. Other rows are never typed."""
-        rows = self.raw("raw_assigned").join(files, "file_name", "left_semi")
-        return stage(rows, "raw_assigned", ["bene_mbi_id", "file_name", *values], strict=False).join(files, "file_name")
+        """The typed rows of some roster files, with the files' columns."""
+        rows = self.staged("raw_assigned", "bene_mbi_id", "file_name", *values)
+        return rows_of_files(rows, files).join(files, "file_name")
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -122,7 +123,7 @@ class Reports:
 
     def versions(self, *values: str) -> DataFrame:
         """The roster rows that take part in history, with their files' columns."""
-        return self.staged("raw_assigned", "bene_mbi_id", "file_name", *values).join(self.files, "file_name")
+        return self.roster_of(self.files, *values)
 
     def governed(self, *values: str) -> DataFrame:
         """The listings that speak for governed months, enrolled or not."""

@@ -6,10 +6,10 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder for listing and for small text files. It offers no way to delete anything."""
+    """A folder for listing and for small text files. It cannot delete anything that it did not make."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         path = self._hadoop_path(location)
         self._files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
@@ -37,6 +37,13 @@ class Folder:
         finally:
             stream.close()
 
+    def add_temporary_folder(self) -> str:
+        """Make a new folder inside this one, to be removed when the application ends, and return its path."""
+        made = self._child(f"scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return made.toString()
+
     def add_text(self, name: str, text: str) -> None:
         """Add a small file that appears whole or not at all. The name must be new."""
         draft = self._child(f"_{uuid.uuid4().hex}")

@@ -6,6 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.sources.folders import Folder
+
 # Measured as JSON, which takes more room than the rows that Spark broadcasts.
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 
@@ -34,6 +36,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write the rows to a new Parquet folder, which goes when the application ends, and read them back.
+
+    Loops use this rather than :func:`checkpoint`. A checkpoint inherits its plan's size estimate, which
+    every join multiplies until planning itself stalls; a table has its true size.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark)).add_temporary_folder()
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Checkpoint a table that is expected to be small, and mark it for broadcast only if it really is.
 

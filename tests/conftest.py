@@ -1,10 +1,13 @@
 import os
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from rosterflow.session import start_session
+from rosterflow.sources.folders import Folder
 from tests.expected import Expected
 from tests.made_up import Inputs
 from tests.unruly import unruly_inputs
@@ -51,3 +54,24 @@ def expected_of():
 @pytest.fixture
 def expected(expected_of, source) -> Expected:
     return expected_of(source)
+
+
+@pytest.fixture
+def stop_at():
+    """A context in which the job fails just before or after a table's given version becomes visible."""
+
+    @contextmanager
+    def stopping(table: str, version: int, when: str):
+        add_text = Folder.add_text
+
+        def add_or_stop(folder: Folder, name: str, text: str) -> None:
+            stops = f"{folder.location}/{name}".endswith(f"/{table}/versions/{version:012}.json")
+            if not stops or when == "after":
+                add_text(folder, name, text)
+            if stops:
+                raise InterruptedError("stopped by the test")
+
+        with patch.object(Folder, "add_text", add_or_stop):
+            yield
+
+    return stopping

@@ -1,10 +1,13 @@
 """Expected results from the SQL definitions, worked out by DuckDB, and comparing Spark's rows with them."""
 
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from rosterflow import sql_definitions
 from rosterflow.schemas import INPUT_TABLES
@@ -55,3 +58,9 @@ class Expected:
         for column in (column for column, kind in types.items() if kind == "DOUBLE"):
             ours, theirs = (self.db.sql(f'SELECT "{column}" FROM {side} ORDER BY {exact}').df() for side in ("actual", name))
             np.testing.assert_allclose(ours, theirs, rtol=1e-12, err_msg=column)
+
+
+def bag(rows: DataFrame | Iterable[dict]) -> Counter:
+    """Rows as tuples with their numbers of repeats."""
+    dicts = rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else rows
+    return Counter(tuple(row.values()) for row in dicts)

@@ -99,7 +99,7 @@ def _add_inbox(inputs: Inputs, draw: random.Random) -> None:
             rows = [_row(draw, table) for _ in range(draw.choice([0, 6, 12]))]
             lines = csv_lines(table, rows, columns[1:] if draw.random() < 0.15 else columns)
             lines += draw.sample(["", " ", "too,few", lines[-1] + ",more", '"never closed', lines[0], lines[-1]], 3)
-            lines[0] = draw.choice(["", "﻿"]) + lines[0]
+            lines[0] = draw.choice(["", "\ufeff"]) + lines[0]
             end = draw.choice(["", "\r"])
             folder = draw.choice(["inbox", "in box (new)", "_held/.deep", "a+b%20[1]", "../up", "é:" * 90])
             inputs.deliver(f"{folder}/{number}/{file_name(report, table, ACOS[number // 5])}", [line + end for line in lines])
