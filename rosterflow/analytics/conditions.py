@@ -47,7 +47,12 @@ def recapture_gaps(records: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode(was.hcc_cols) AS (position, flag)")
         .where("flag = 1 AND hcc_cols[position] = 0")
         .selectExpr(
-            "person_id", "calendar_year", "position + 1 AS condition_number", "hcc_version", "aco_id", "top_tin AS practice"
+            "person_id",
+            "calendar_year",
+            "position + 1 AS condition_number",
+            "hcc_version",
+            "aco_id",
+            "top_tin AS practice",
         )
     )
 
@@ -73,8 +78,13 @@ def co_occurrence(records: DataFrame) -> DataFrame:
 
     return (
         summarise(cells, pair, persons_both="sum(persons)")
-        .selectExpr("*", f"{diagonal()} AS persons")
-        .selectExpr(*pair, "persons_both", f"{diagonal('condition_a')} AS persons_a", f"{diagonal('condition_b')} AS persons_b", "persons")
+        .repartition(*group)
+        .selectExpr(
+            "*",
+            f"{diagonal('condition_a')} AS persons_a",
+            f"{diagonal('condition_b')} AS persons_b",
+            f"{diagonal()} AS persons",
+        )
         .where("condition_a < condition_b")
         .selectExpr("*", "double(persons_both) * persons / (double(persons_a) * persons_b) AS lift")
     )

@@ -148,7 +148,8 @@ def risk_by_enrollment_type(spark: SparkSession, source: str) -> DataFrame:
 
 def condition_prevalence(spark: SparkSession, source: str) -> DataFrame:
     """Measure how common each condition is in each organisation and year. A person counts once a year."""
-    return conditions.prevalence(conditions.year_end_records(Reports(spark, source).people(*conditions.CONDITION_VALUES)))
+    people = Reports(spark, source).people(*conditions.CONDITION_VALUES)
+    return conditions.prevalence(conditions.year_end_records(people))
 
 
 def condition_recapture_gaps(spark: SparkSession, source: str) -> DataFrame:

@@ -92,9 +92,10 @@ def retention(months: DataFrame) -> DataFrame:
         "aco_id", "enroll_month", f"min(enroll_month) {along} AS cohort_month", f"count(*) {along} AS months_held"
     ).selectExpr("*", f"{_MONTH} - {month_index('cohort_month')} AS months_since")
     key = ["aco_id", "cohort_month", "months_since"]
+    cohort_size = "max(enrolled) OVER (PARTITION BY aco_id, cohort_month) AS cohort_size"
     return (
         summarise(followed, key, enrolled="count(*)", continuous="count_if(months_held = months_since + 1)")
-        .selectExpr(*key, "max(enrolled) OVER (PARTITION BY aco_id, cohort_month) AS cohort_size", "enrolled", "continuous")
+        .selectExpr(*key, cohort_size, "enrolled", "continuous")
         .selectExpr("*", "enrolled / cohort_size AS retention")
     )
 

@@ -58,7 +58,8 @@ def shared_patients(services: DataFrame, at_least: int) -> DataFrame:
     year = "performance_year"
     patient, provider, visit = [year, "bene_mbi_id"], [year, "npi_used"], [year, "npi_used", "bene_mbi_id"]
     seen = checkpoint(services.where("pcs_count > 0").select(visit).dropna().distinct())
-    visits = checkpoint(seen.join(checkpoint(summarise(seen, patient, providers="count(*)").where("providers > 1")), patient))
+    shared = checkpoint(summarise(seen, patient, providers="count(*)").where("providers > 1"))
+    visits = checkpoint(seen.join(shared, patient))
     aside = checkpoint(first_per_key(visits, provider, "providers DESC, bene_mbi_id", at_least - 1).select(visit))
 
     met = candidate_pairs(visits.join(aside, visit, "left_anti"), patient, "npi_used", "providers")

@@ -49,9 +49,8 @@ def successive_quarters(catalog: DataFrame) -> DataFrame:
 
     A quarter's roster is its latest copy. The quarter and ``delivery_id`` are those of the later one.
     """
-    quarterly = catalog.where(
-        r"alr_file_type = 'quarterly' AND file_period RLIKE r'Q[1-4]\z' AND file_period = performance_year || right(file_period, 2)"
-    )
+    periods = ", ".join(f"performance_year || 'Q{quarter}'" for quarter in range(1, 5))
+    quarterly = catalog.where(f"alr_file_type = 'quarterly' AND file_period IN ({periods})")
     along = "OVER (PARTITION BY aco_id, performance_year ORDER BY file_period)"
     pairs = first_per_key(quarterly, QUARTER, "t_stamp DESC, file_name DESC").selectExpr(
         *QUARTER,
@@ -66,12 +65,9 @@ def successive_quarters(catalog: DataFrame) -> DataFrame:
 
 def quarter_flows(listed: DataFrame, turnover: DataFrame, quarters: DataFrame) -> DataFrame:
     """Who stayed, came and went between :func:`successive_quarters`, and the reasons given for going."""
-    sightings = union_all(
-        [
-            listed.join(quarters, "file_name").selectExpr(*QUARTER, "bene_mbi_id", "is_later"),
-            turnover.join(quarters.where("is_later"), "delivery_id").selectExpr(*QUARTER, "bene_mbi_id", *TURNOVER_REASONS),
-        ]
-    )
+    on_roster = listed.join(quarters, "file_name").select(*QUARTER, "bene_mbi_id", "is_later")
+    reasons = turnover.join(quarters.where("is_later"), "delivery_id")
+    sightings = union_all([on_roster, reasons.select(*QUARTER, "bene_mbi_id", *TURNOVER_REASONS)])
     # Null ids count as on neither roster, but stay, so that a quarter with nothing else still has a row.
     per_id = summarise(
         sightings,
@@ -103,7 +99,13 @@ def restated_months(versions: DataFrame, enrolled: DataFrame) -> DataFrame:
             versions.select(*window, "file_rank").distinct().selectExpr(*window, "1 AS files"),
         ]
     )
-    patterns = colocate(summarise(evidence, [*window, "enrollflags"], files="sum(files)"), "bene_mbi_id")
+    # The count, whose row has no flags and so sorts first, is then handed to the window's first pattern.
+    handed_on = f"lag(files) OVER (PARTITION BY {', '.join(window)} ORDER BY enrollflags) AS files"
+    patterns = (
+        colocate(summarise(evidence, [*window, "enrollflags"], files="sum(files)"), "bene_mbi_id")
+        .selectExpr(*window, "enrollflags", handed_on)
+        .where("enrollflags IS NOT NULL")
+    )
     key = ["bene_mbi_id", "enroll_month"]
     disputed = summarise(
         summarise(with_flag(all_months(patterns)), [*key, "enroll_flag"], files="sum(files)"),
@@ -138,7 +140,8 @@ def prospects(assignable: DataFrame, listed: DataFrame, current: DataFrame, enro
         assigned="count(assigned) > 0",
     ).where("NOT assigned")
     last_month = month_start(f"max(first_month + {last_offset('months')})")
-    return candidates.drop("assigned").join(summarise(enrolled_by_aco, member, last_enrolled_month=last_month), member, "left")
+    last_enrolled = summarise(enrolled_by_aco, member, last_enrolled_month=last_month)
+    return candidates.drop("assigned").join(last_enrolled, member, "left")
 
 
 def settled_against_enrolled(settled: DataFrame, people: DataFrame, settlements: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.file_names import NAME_FIELDS, name_field
 from rosterflow.operators.pairs import candidate_pairs
-from rosterflow.operators.relational import first_per_key, summarise, union_all
+from rosterflow.operators.relational import colocate, first_per_key, summarise, union_all
 from rosterflow.schemas import SCORE
 from rosterflow.sources.scratch import checkpoint, lookup_table
 
@@ -57,12 +57,14 @@ def risk_percentiles(monthly: DataFrame) -> DataFrame:
     scores = monthly.where("risk_score IS NOT NULL").selectExpr("year(enroll_month) AS calendar_year", "*")
     exact = {"scored_months": "count(*)", "lowest": "min(risk_score)", "highest": "max(risk_score)"}
     fractions = ", ".join(map(str, PERCENTILES.values()))
-    summary = lookup_table(summarise(scores, key, **exact, cuts=f"percentile_approx(double(risk_score), array({fractions}))"))
+    sketch = f"percentile_approx(double(risk_score), array({fractions}))"
+    summary = lookup_table(summarise(scores, key, **exact, cuts=sketch))
+    cuts = {name: f"cuts[{index}]" for index, name in enumerate(PERCENTILES)}
     if summary.where(f"greatest(-lowest, highest) >= {_EXACT_AS_DOUBLE}").isEmpty():
-        estimated = summary.selectExpr("*", *(f"CAST(cuts[{i}] AS {SCORE}) AS {name}" for i, name in enumerate(PERCENTILES)))
+        estimated = summary.selectExpr("*", *(f"CAST({cut} AS {SCORE}) AS {name}" for name, cut in cuts.items()))
     else:
         # The sketch has lost digits of such large scores, so a second pass finds the scores that it means.
-        meant = {name: f"min(IF(double(risk_score) >= cuts[{i}], risk_score, NULL))" for i, name in enumerate(PERCENTILES)}
+        meant = {name: f"min(IF(double(risk_score) >= {cut}, risk_score, NULL))" for name, cut in cuts.items()}
         estimated = summarise(scores.join(summary, key), key, **exact, **meant)
     return estimated.select(*key, "scored_months", "lowest", *PERCENTILES, "highest")
 
@@ -76,7 +78,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     kind = f"int(array_position({_REPORT_KINDS}, {NAME_FIELDS['alr_file_type']})) AS kind"
     cells = (
         raw.selectExpr(kind, f"array({', '.join(raw.columns)}) AS record")
-        .selectExpr("kind", "posexplode(record) AS (position, value)")
+        .selectExpr("kind", "posexplode_outer(record) AS (position, value)")
         .selectExpr("kind", "position", "length(value) AS length", "xxhash64(value) AS hash")
     )
     profile = summarise(
@@ -109,13 +111,16 @@ def similar_rosters(raw_roster: DataFrame, threshold: float = 0.8) -> DataFrame:
         for band in range(_BANDS)
     )
     lowest = summarise(first_per_key(members, ["file_name"], "id", _SKETCH_IDS), ["file_name"], ids="collect_list(id)")
-    files = checkpoint(summarise(members, ["file_name"], size="count(*)", bands=f"array({bands})").join(lowest, "file_name"))
+    signed = summarise(members, ["file_name"], size="count(*)", bands=f"array({bands})")
+    files = checkpoint(signed.join(lowest, "file_name"))
 
     banded = files.selectExpr("file_name", "explode(bands) AS band")
     sized = banded.join(summarise(banded, ["band"], files="count(*)"), "band")
-    pairs = candidate_pairs(sized, ["band"], "file_name", "files").selectExpr("a AS file_a", "b AS file_b").distinct()
+    proposed = candidate_pairs(sized, ["band"], "file_name", "files").selectExpr("a AS file_a", "b AS file_b")
+    pairs = colocate(proposed, "file_a", "file_b").distinct()
     for side in "ab":
-        pairs = pairs.join(files.selectExpr(f"file_name AS file_{side}", f"size AS size_{side}", f"ids AS ids_{side}"), f"file_{side}")
+        sketched = files.selectExpr(f"file_name AS file_{side}", f"size AS size_{side}", f"ids AS ids_{side}")
+        pairs = pairs.join(sketched, f"file_{side}")
     either = f"slice(sort_array(array_union(ids_a, ids_b)), 1, {_SKETCH_IDS})"
     return (
         pairs.selectExpr("*", f"explode(array({either})) AS either")

@@ -5,7 +5,8 @@ WITH listed AS (
     SELECT file_name, bene_mbi_id,
         CASE WHEN later.name IS NULL THEN 'dropped' WHEN earlier.name IS NULL THEN 'added' ELSE 'retained' END AS flow
     FROM (FROM successive_quarters JOIN listed ON name = file_name) AS later
-    FULL JOIN (FROM successive_quarters JOIN listed ON name = previous_file_name) AS earlier USING (file_name, bene_mbi_id)
+    FULL JOIN (FROM successive_quarters JOIN listed ON name = previous_file_name) AS earlier
+        USING (file_name, bene_mbi_id)
 ), reasons AS (
     SELECT delivery_id, bene_mbi_id, 'dropped' AS flow, max(COLUMNS('_r0\d$')) FROM stage_turnover GROUP BY 1, 2
 )

@@ -7,7 +7,8 @@ FROM (
     SELECT DISTINCT aco_id, performance_year, coalesce(crnt_num, bene_mbi_id) AS person_id, month, true AS settled
     FROM settled_months LEFT JOIN id_crosswalk ON bene_mbi_id = prvs_num)
 FULL JOIN (
-    SELECT aco_id, year(enroll_month)::VARCHAR AS performance_year, person_id, month(enroll_month) AS month, true AS enrolled
+    SELECT aco_id, year(enroll_month)::VARCHAR AS performance_year, person_id, month(enroll_month) AS month,
+        true AS enrolled
     FROM person_months) USING (aco_id, performance_year, person_id, month)
 WHERE regexp_full_match(performance_year, '\d{4}')
     AND (aco_id, performance_year) IN (SELECT (aco_id, performance_year) FROM settlement_population)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rosterflow.audits.findings import label_failures
 from rosterflow.functions.file_names import name_field
@@ -42,9 +43,7 @@ def missing_reports(catalog: DataFrame, calendar: DataFrame) -> DataFrame:
     A report is ``overdue`` once one with a later window has come.
     """
     expected = calendar.where("file_type IN ('initial', 'quarterly')")
-    received = place(catalog, expected).selectExpr(
-        "aco_id", "try_cast(performance_year AS int) AS performance_year", "file_period", "alr_file_type", "period_end_date"
-    )
+    received = place(catalog, expected).withColumn("performance_year", F.col("performance_year").try_cast("int"))
     active = summarise(
         received,
         ["aco_id", "performance_year"],

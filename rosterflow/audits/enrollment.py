@@ -56,7 +56,7 @@ def provenance(enrollment: DataFrame, roster: DataFrame, files: DataFrame) -> Da
     ``enrollment`` has ``aco_id``, ``enroll_month`` and ``file_name`` for each enrolled month.
     """
     key = ["aco_id", "enroll_month", "file_name"]
-    governing = files.where("governed_months != 0").select("file_rank", "aco_id", "file_name", "first_month", "governed_months")
+    governing = files.where("governed_months != 0")
     eligible = summarise(
         roster.join(governing, "file_name"),
         ["file_rank", "bene_mbi_id"],
@@ -69,7 +69,9 @@ def provenance(enrollment: DataFrame, roster: DataFrame, files: DataFrame) -> Da
             enrollment.selectExpr(*key, "true AS enrolled"),
         ]
     )
-    per_file = summarise(evidence, key, governs="count(governs) > 0", eligible="count(eligible)", enrolled="count(enrolled)")
+    per_file = summarise(
+        evidence, key, governs="count(governs) > 0", eligible="count(eligible)", enrolled="count(enrolled)"
+    )
     per_month = summarise(
         per_file,
         ["aco_id", "enroll_month"],
@@ -90,7 +92,8 @@ def cross_aco_overlap(claimed: DataFrame, kept: DataFrame) -> DataFrame:
     both = union_all([claimed.selectExpr(*columns, "false AS kept"), kept.selectExpr(*columns, "true AS kept")])
     # Every kept month is also claimed, so only ids with a surplus of claims need unfolding.
     surplus = "sum(IF(kept, -1, 1) * bit_count(months)) OVER (PARTITION BY bene_mbi_id) AS surplus"
-    disputed = colocate(both.where("bene_mbi_id IS NOT NULL"), "bene_mbi_id").selectExpr("*", surplus).where("surplus > 0")
+    identified = colocate(both.where("bene_mbi_id IS NOT NULL"), "bene_mbi_id")
+    disputed = identified.selectExpr("*", surplus).where("surplus > 0")
     return summarise(
         months_of(disputed),
         ["bene_mbi_id", "enroll_month"],

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame
 from rosterflow.audits.findings import label_failures
 from rosterflow.functions.months import year_month
 from rosterflow.operators.crosswalk import links, reported_pairs
+from rosterflow.operators.hot_keys import find_hot_keys, left_join_all
 from rosterflow.operators.listings import months_of
 from rosterflow.operators.relational import summarise, tally_months
+from rosterflow.sources.scratch import checkpoint
 
 
 def crosswalk_issues(raw: DataFrame, newest: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -42,16 +44,15 @@ def attribution_gaps(enrolled: DataFrame, attribution: DataFrame, raw_crosswalk:
     Such a consumer takes one hop over every pair ever reported, so chains, cycles and corrections
     show up here. ``attribution`` has a row per ``person_id`` and ``enroll_month``.
     """
-    pairs = links(reported_pairs(raw_crosswalk)).distinct()
-    eligibility = (
-        enrolled.where("bene_mbi_id IS NOT NULL")
-        .join(pairs.withColumnRenamed("prvs_num", "bene_mbi_id"), "bene_mbi_id", "left")
-        .selectExpr("coalesce(crnt_num, bene_mbi_id) AS person_id", "first_month", "months")
+    pairs = checkpoint(links(reported_pairs(raw_crosswalk)).toDF("bene_mbi_id", "crnt_num").distinct())
+    hot = find_hot_keys({1: pairs}, ["bene_mbi_id"])
+    eligibility = left_join_all([enrolled.where("bene_mbi_id IS NOT NULL"), pairs], ["bene_mbi_id"], hot).selectExpr(
+        "coalesce(crnt_num, bene_mbi_id) AS person_id", "first_month", "months"
     )
     sides = {"eligible": months_of(eligibility), "attributed": attribution.where("person_id IS NOT NULL")}
     failures = {"no_attribution": "attributed = 0", "no_eligibility": "eligible = 0", "repeated": "attributed > 1"}
     mismatched = label_failures(tally_months(sides, ["person_id"]), failures)
-    retired = attribution.join(pairs.selectExpr("prvs_num AS person_id").distinct(), "person_id", "left_semi")
+    retired = attribution.join(pairs.selectExpr("bene_mbi_id AS person_id").distinct(), "person_id", "left_semi")
     columns = ["person_id", f"{year_month('enroll_month')} AS year_month"]
     return mismatched.selectExpr(*columns, "failure").union(
         retired.selectExpr(*columns, "'retired_id' AS failure").distinct()

@@ -1,19 +1,22 @@
 """The audit jobs. Each reads the input tables at ``source`` and returns its findings."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.audits import constraints, data_tests, deliveries, enrollment, identities, outside_views, raw_tables
+from rosterflow.operators.attribution import dedupe_person_months
+from rosterflow.operators.crosswalk import resolve_person_ids
 from rosterflow.operators.deliveries import governing_files
-from rosterflow.operators.enrichment import attach_details
+from rosterflow.operators.enrichment import enrich
 from rosterflow.operators.listings import all_months, months_of, unfold
 from rosterflow.operators.relational import union_all
 from rosterflow.plans.reports import Reports
 from rosterflow.schemas import REPORT_TABLES, TURNOVER_REASONS, TYPE_SCORES
 from rosterflow.session import concurrently
-from rosterflow.sources.scratch import lookup_table
+from rosterflow.sources.scratch import checkpoint, lookup_table
 
 # A calendar that lags behind the deliveries is common, and need not stop routine runs.
 ROUTINE_SEVERITIES = MappingProxyType({"unplaced_deliveries": "warn"})
@@ -26,15 +29,16 @@ _REQUIRED_COLUMNS = {
 
 def unplaced_deliveries_of(reports: Reports) -> DataFrame:
     """The deliveries of the roster and turnover tables that cannot be placed."""
-    return deliveries.unplaced_deliveries([reports.raw("raw_assigned"), reports.raw("raw_turnover")], reports.parameters)
+    raw = [reports.raw("raw_assigned"), reports.raw("raw_turnover")]
+    return deliveries.unplaced_deliveries(raw, reports.parameters)
 
 
 def _history(reports: Reports) -> DataFrame:
-    return all_months(attach_details(reports.versions(), *reports.supplements(reports.files)))
+    return all_months(enrich(reports.versions(), reports.supplements(reports.files)))
 
 
 def _population(reports: Reports) -> DataFrame:
-    return attach_details(reports.roster_of(reports.settlements), *reports.supplements(reports.settlements))
+    return enrich(reports.roster_of(reports.settlements), reports.supplements(reports.settlements))
 
 
 def _enrollment(reports: Reports) -> DataFrame:
@@ -54,10 +58,9 @@ _RELATIONS: dict[str, Callable[[Reports], DataFrame]] = {
 }
 
 
-def _prepared(spark: SparkSession, source: str) -> Reports:
+def _relations(spark: SparkSession, source: str, names: Collection[str]) -> dict[str, DataFrame]:
     reports = Reports(spark, source)
-    concurrently(spark, [lambda: reports.files, lambda: reports.settlements, reports.supplements])
-    return reports
+    return dict(zip(names, concurrently(spark, (partial(_RELATIONS[name], reports) for name in names)), strict=True))
 
 
 def _audit_each_table(spark: SparkSession, source: str, audit: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -113,16 +116,14 @@ def run_data_tests(spark: SparkSession, source: str, severities: Mapping[str, st
     them to ``data_tests.raise_on_error`` to stop on a failure, as the command line does.
     """
     chosen = data_tests.choose_severities(overrides=severities)
-    reports = _prepared(spark, source)
-    failures = data_tests.find_failures({name: relation(reports) for name, relation in _RELATIONS.items()})
-    return data_tests.verdicts(failures, chosen)
+    return data_tests.verdicts(data_tests.find_failures(_relations(spark, source, _RELATIONS)), chosen)
 
 
 def audit_unique_keys(spark: SparkSession, source: str) -> DataFrame:
     """List the keys that occur more than once in the derived tables, as up to three text columns."""
-    reports = _prepared(spark, source)
+    relations = _relations(spark, source, data_tests.UNIQUE_KEYS)
     return union_all(
-        constraints.repeated_keys(_RELATIONS[name](reports), keys, month).selectExpr(
+        constraints.repeated_keys(relations[name], keys, month).selectExpr(
             f"'{name}' AS relation",
             *(f"string({key}) AS key_{number}" for number, key in zip((1, 2, 3), [*keys, "NULL"])),
             "row_count",
@@ -133,18 +134,18 @@ def audit_unique_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def audit_not_null(spark: SparkSession, source: str) -> DataFrame:
     """Count the nulls in the published columns that must be filled."""
-    reports = _prepared(spark, source)
+    relations = _relations(spark, source, _REQUIRED_COLUMNS)
     return union_all(
-        constraints.null_counts(_RELATIONS[name](reports), columns).selectExpr(f"'{name}' AS relation", "*")
+        constraints.null_counts(relations[name], columns).selectExpr(f"'{name}' AS relation", "*")
         for name, columns in _REQUIRED_COLUMNS.items()
     )
 
 
 def audit_accepted_values(spark: SparkSession, source: str) -> DataFrame:
     """List the published codes that lie outside their allowed sets."""
-    reports = Reports(spark, source)
+    relations = _relations(spark, source, data_tests.ACCEPTED_VALUES)
     return union_all(
-        constraints.unaccepted_values(_RELATIONS[name](reports), *check).selectExpr(f"'{name}' AS relation", "*")
+        constraints.unaccepted_values(relations[name], *check).selectExpr(f"'{name}' AS relation", "*")
         for name, check in data_tests.ACCEPTED_VALUES.items()
     )
 
@@ -211,8 +212,16 @@ def audit_duplicate_persons(spark: SparkSession, source: str) -> DataFrame:
 def audit_attribution_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Check that attribution sits under the persons and months that its consumers will look for."""
     reports = Reports(spark, source)
-    attribution = months_of(reports.attributed())
-    return identities.attribution_gaps(reports.enrolled(), attribution, reports.raw("raw_crosswalk"))
+    enrolled, crosswalk = concurrently(
+        spark,
+        [
+            lambda: checkpoint(reports.enrolled().select("bene_mbi_id", "first_month", "months", "version_rank")),
+            lambda: reports.crosswalk,
+        ],
+    )
+    # Practice and provider add no row to attribution and take none away, so they are not looked up.
+    attributed = checkpoint(dedupe_person_months(resolve_person_ids(enrolled, crosswalk)))
+    return identities.attribution_gaps(enrolled, months_of(attributed), reports.raw("raw_crosswalk"))
 
 
 def audit_enrollment_spans(spark: SparkSession, source: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: raw_rows, file_names
 WITH listed AS (
-    SELECT delivery_id, table_name, count(*) AS total, list(DISTINCT bene_mbi_id) FILTER (bene_mbi_id IS NOT NULL) AS ids
+    SELECT delivery_id, table_name, count(*) AS total,
+        list(DISTINCT bene_mbi_id) FILTER (bene_mbi_id IS NOT NULL) AS ids
     FROM raw_rows JOIN file_names USING (file_name) GROUP BY ALL
 )
 SELECT delivery_id, table_name, coalesce(total, 0) AS row_count,

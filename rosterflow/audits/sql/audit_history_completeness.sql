@@ -1,6 +1,7 @@
 -- uses: assignment_history
 SELECT file_name, bene_mbi_id,
-    CASE WHEN file_name NOT IN (SELECT file_name FROM placed_files WHERE alr_file_type != 'settlement') THEN 'wrong_file'
+    CASE WHEN file_name NOT IN (SELECT file_name FROM placed_files WHERE alr_file_type != 'settlement')
+             THEN 'wrong_file'
          WHEN outside_rows > 0 THEN 'outside_window'
          WHEN distinct_months != 12 THEN 'missing_months'
          WHEN row_count != 12 THEN 'repeated_months' END AS failure,

@@ -2,7 +2,8 @@
 SELECT test_name, if(test_name = 'unplaced_deliveries', 'warn', 'error') AS severity, failures,
     if(failures = 0, 'pass', severity) AS status
 FROM (
-    SELECT 'history_unique' AS test_name, count(*) AS failures FROM audit_unique_keys WHERE relation = 'assignment_history'
+    SELECT 'history_unique' AS test_name, count(*) AS failures
+    FROM audit_unique_keys WHERE relation = 'assignment_history'
     UNION ALL SELECT 'parameters_unique', count(*) FROM audit_unique_keys WHERE relation = 'file_parameters'
     UNION ALL SELECT 'governing_unique', count(*) FROM audit_unique_keys WHERE relation = 'governing_file'
     UNION ALL SELECT 'settlement_unique', count(*) FROM audit_unique_keys WHERE relation = 'settlement_population'

@@ -18,7 +18,8 @@ def raw_fields(line: str) -> str:
     """A line's fields with their quotes still on, or null if a quote is never closed."""
     return rf"""
         CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             WHEN {line} || ',' RLIKE r'^(?:{_FIELD},)*+\z' THEN regexp_extract_all({line} || ',', r'({_FIELD}),') END"""
+             WHEN {line} || ',' RLIKE r'^(?:{_FIELD},)*+\z'
+             THEN regexp_extract_all({line} || ',', r'({_FIELD}),') END"""
 
 
 def field_value(field: str) -> str:

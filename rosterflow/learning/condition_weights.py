@@ -15,7 +15,8 @@ _TARGET = len(TERMS)
 
 def training_examples(enrolled: DataFrame) -> DataFrame:
     """The enrolled listings with an aged non-dual score. New enrollees are scored without conditions."""
-    return enrolled.where("new_enrollee = 0").dropna(subset=["bene_mbi_id", "hcc_version", "agnd_score", "dem_agnd_score"])
+    needed = ["bene_mbi_id", "hcc_version", "agnd_score", "dem_agnd_score"]
+    return enrolled.where("new_enrollee = 0").dropna(subset=needed)
 
 
 def _moments(examples: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ _PENALTY = 0.02
 
 
 def label_examples(listed: DataFrame, quarters: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """One row per id on the earlier roster of two successive quarters; ``dropped`` if the person is not on the later."""
+    """One row per id on the earlier of two successive rosters; ``dropped`` if the person is not on the later."""
     rows = listed.where("bene_mbi_id IS NOT NULL").join(quarters, "file_name")
     quarter = ["aco_id", "performance_year", "previous_period"]
     ids = summarise(
@@ -57,9 +57,8 @@ def label_examples(listed: DataFrame, quarters: DataFrame, crosswalk: DataFrame)
 
 def with_services(examples: DataFrame, practices: DataFrame, providers: DataFrame) -> DataFrame:
     """Add each example's total services, by its own delivery's practice table and by its provider table."""
-    totals = summarise(
-        union_all([practices, providers]), DELIVERY_KEY, services="sum(b_em_line_cnt_t)", provider_services="sum(pcs_count)"
-    )
+    both = union_all([practices, providers])
+    totals = summarise(both, DELIVERY_KEY, services="sum(b_em_line_cnt_t)", provider_services="sum(pcs_count)")
     return examples.join(totals, DELIVERY_KEY, "left").fillna(0, ["services", "provider_services"])
 
 

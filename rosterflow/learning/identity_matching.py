@@ -14,17 +14,14 @@ from rosterflow.operators.crosswalk import reported_pairs
 from rosterflow.operators.relational import first_per_key, summarise, union_all
 from rosterflow.sources.scratch import checkpoint
 
-ROSTER_COLUMNS = [
-    "bene_mbi_id",
-    "bene_1st_name",
-    "bene_last_name",
-    "bene_sex_cd",
-    "bene_brth_dt",
-    "state_county_cd",
-    "performance_year",
-    "file_period",
-    "alr_file_type",
-]
+_REPORTED = ["bene_mbi_id", "bene_1st_name", "bene_last_name", "bene_sex_cd", "bene_brth_dt", "state_county_cd"]
+ROSTER_COLUMNS = [*_REPORTED, "performance_year", "file_period", "alr_file_type"]
+
+# A number that rises with the time at which a report is made.
+_REPORTED_AT = """
+    try_cast(performance_year AS int) * 10
+    + CASE alr_file_type WHEN 'quarterly' THEN try_cast(right(file_period, 1) AS int)
+                         WHEN 'settlement' THEN 5 ELSE 0 END"""
 
 
 def _letters(name: str) -> str:
@@ -46,14 +43,10 @@ _BLOCKS = (_TELLING, *combinations(_TELLING, len(_TELLING) - 1))
 
 def identities(roster: DataFrame) -> DataFrame:
     """One row per id, with its fullest and most often reported traits, and when it was first and last seen."""
-    reported = ROSTER_COLUMNS[:6]
-    quarter = "IF(alr_file_type = 'quarterly', try_cast(right(file_period, 1) AS int), 0) + IF(alr_file_type = 'settlement', 5, 0)"
-    sightings = roster.where("bene_mbi_id IS NOT NULL").selectExpr(
-        *reported, f"try_cast(performance_year AS int) * 10 + {quarter} AS seen"
-    )
-    variants = summarise(sightings, reported, total="count(*)", first_seen="min(seen)", last_seen="max(seen)").selectExpr(
-        "*", f"struct({', '.join(f'{sql} AS {trait}' for trait, sql in TRAITS.items())}) AS traits"
-    )
+    sightings = roster.where("bene_mbi_id IS NOT NULL").selectExpr(*_REPORTED, f"{_REPORTED_AT} AS seen")
+    spellings = summarise(sightings, _REPORTED, total="count(*)", first_seen="min(seen)", last_seen="max(seen)")
+    traits = ", ".join(f"{sql} AS {trait}" for trait, sql in TRAITS.items())
+    variants = spellings.selectExpr("*", f"struct({traits}) AS traits")
     filled = " + ".join(f"int(traits.{trait} IS NOT NULL)" for trait in TRAITS)
     return summarise(
         variants,
@@ -66,7 +59,8 @@ def identities(roster: DataFrame) -> DataFrame:
 
 def value_counts(ids: DataFrame) -> DataFrame:
     """The number of ``holders`` of each value of each trait."""
-    values = ids.selectExpr(f"explode(map({', '.join(f'{trait!r}, traits.{trait}' for trait in TRAITS)})) AS (trait, value)")
+    traits = ", ".join(f"'{trait}', traits.{trait}" for trait in TRAITS)
+    values = ids.selectExpr(f"stack({len(TRAITS)}, {traits}) AS (trait, value)")
     return summarise(values.where("value IS NOT NULL"), ["trait", "value"], holders="count(*)")
 
 
@@ -76,8 +70,8 @@ def _compare(pairs: DataFrame) -> DataFrame:
         f"struct('{trait}' AS trait, new.traits.{trait} AS value, old.traits.{trait} = new.traits.{trait} AS agrees)"
         for trait in TRAITS
     )
-    compared = pairs.selectExpr("old.bene_mbi_id AS prvs_num", "new.bene_mbi_id AS crnt_num", f"inline(array({traits}))")
-    return compared.where("agrees IS NOT NULL")
+    ids = ["old.bene_mbi_id AS prvs_num", "new.bene_mbi_id AS crnt_num"]
+    return pairs.selectExpr(*ids, f"inline(array({traits}))").where("agrees IS NOT NULL")
 
 
 def learn(ids: DataFrame, values: DataFrame) -> DataFrame:
@@ -107,7 +101,8 @@ def candidates(ids: DataFrame) -> DataFrame:
     All of a person's ids meet their current one this way, at one comparison per id and block.
     """
     blocks = ", ".join(
-        f"'{number}|' || " + " || '|' || ".join(f"traits.{trait}" for trait in block) for number, block in enumerate(_BLOCKS)
+        " || '|' || ".join([f"'{number}'", *(f"traits.{trait}" for trait in block)])
+        for number, block in enumerate(_BLOCKS)
     )
     sound = rf"bene_mbi_id RLIKE r'^{IDENTIFIER_SHAPES['bene_mbi_id']}\z'"
     blocked = ids.selectExpr(
@@ -119,7 +114,9 @@ def candidates(ids: DataFrame) -> DataFrame:
     return pairs.select("old", "new").distinct()
 
 
-def propose(pairs: DataFrame, model: DataFrame, values: DataFrame, raw_crosswalk: DataFrame, threshold: float) -> DataFrame:
+def propose(
+    pairs: DataFrame, model: DataFrame, values: DataFrame, raw_crosswalk: DataFrame, threshold: float
+) -> DataFrame:
     """The likeliest unreported successor of each id, where its probability reaches ``threshold``."""
     evidence = _compare(pairs).join(model, "trait").join(values, ["trait", "value"])
     weighed = summarise(
@@ -129,7 +126,8 @@ def propose(pairs: DataFrame, model: DataFrame, values: DataFrame, raw_crosswalk
         prior_weight="log2((max(known_changes) + 1) / (power(max(ids), 2) / 2))",
         agreeing_traits="array_join(sort_array(collect_list(IF(agrees, trait, NULL))), ',')",
     ).selectExpr("*", "1 / (1 + power(2, -match_weight - prior_weight)) AS probability")
-    reported = reported_pairs(raw_crosswalk).selectExpr("stack(2, prvs_num, crnt_num, crnt_num, prvs_num) AS (prvs_num, crnt_num)")
+    either_way = "stack(2, prvs_num, crnt_num, crnt_num, prvs_num) AS (prvs_num, crnt_num)"
+    reported = reported_pairs(raw_crosswalk).selectExpr(either_way)
     fresh = weighed.where(F.col("probability") >= threshold).join(reported, ["prvs_num", "crnt_num"], "left_anti")
     return first_per_key(fresh, ["prvs_num"], "match_weight DESC, crnt_num").selectExpr(
         "prvs_num",

@@ -53,8 +53,8 @@ def predict_dropout(spark: SparkSession, source: str, output: str | None = None)
         scored = dropout.score(LogisticRegressionModel.load(model_path), examples.where(year == latest))
     else:
         model_path, scored = None, examples.where(year == latest).withColumn("probability", F.lit(0.5))
-    quality = target.publish("dropout_quality", dropout.ranking_quality(scored).withColumn("model_path", F.lit(model_path).cast("string")))
-    for row in quality.collect():
+    quality = dropout.ranking_quality(scored).withColumn("model_path", F.lit(model_path).cast("string"))
+    for row in target.publish("dropout_quality", quality).collect():
         log.info("Area under the ROC curve of %s in %s: %s", row.ranking, latest, row.area_under_roc)
     return scored.select("aco_id", "file_period", "bene_mbi_id", "dropped", "probability")
 
@@ -64,7 +64,8 @@ def fit_condition_weights(spark: SparkSession, source: str, output: str | None =
     examples = condition_weights.training_examples(Reports(spark, source).enrolled(*condition_weights.EXAMPLE_VALUES))
     target = Output(spark, output)
     weights = target.publish("condition_weights", condition_weights.fit_weights(examples))
-    target.publish("condition_weights_fit", weights.where("term = 'intercept'").selectExpr("hcc_version", "support AS examples", "rmse"))
+    fit = weights.where("term = 'intercept'").selectExpr("hcc_version", "support AS examples", "rmse")
+    target.publish("condition_weights_fit", fit)
     return weights.drop("rmse")
 
 
@@ -83,14 +84,12 @@ def match_unlinked_identities(
 ) -> DataFrame:
     """Propose, for review, id changes that the crosswalk never reported, and publish the model behind them."""
     reports = Reports(spark, source)
+    roster = reports.staged("raw_assigned", *identity_matching.ROSTER_COLUMNS)
     described, crosswalk = concurrently(
-        spark,
-        [
-            lambda: checkpoint(identity_matching.identities(reports.staged("raw_assigned", *identity_matching.ROSTER_COLUMNS))),
-            lambda: reports.crosswalk,
-        ],
+        spark, [lambda: checkpoint(identity_matching.identities(roster)), lambda: reports.crosswalk]
     )
     ids = checkpoint(resolve_person_ids(described, crosswalk))
     values = checkpoint(identity_matching.value_counts(ids))
     model = Output(spark, output).publish("identity_model", identity_matching.learn(ids, values))
-    return identity_matching.propose(identity_matching.candidates(ids), model, values, reports.raw("raw_crosswalk"), threshold)
+    pairs = identity_matching.candidates(ids)
+    return identity_matching.propose(pairs, model, values, reports.raw("raw_crosswalk"), threshold)

@@ -27,14 +27,16 @@ def latest_conditions(people: DataFrame) -> DataFrame:
 
 def _seed(profiles: DataFrame) -> DataFrame:
     """Start with a segment for each of the most common conditions, and segment 0 for those with none of them."""
-    counts = summarise(profiles.selectExpr("*", "explode(present) AS number"), ["version", "number"], total="sum(persons)")
+    held = profiles.selectExpr("*", "explode(present) AS number")
+    counts = summarise(held, ["version", "number"], total="sum(persons)")
     common = summarise(
         counts,
         ["version"],
         common=f"slice(sort_array(collect_list(struct(total, number)), false).number, 1, {SEGMENTS - 1})",
     )
     rarest = "coalesce(int(array_max(transform(present, number -> array_position(common, number)))), 0)"
-    return profiles.join(lookup_table(common), "version", "left").selectExpr(*PROFILE, "persons", f"{rarest} AS segment")
+    seeded = profiles.join(lookup_table(common), "version", "left")
+    return seeded.selectExpr(*PROFILE, "persons", f"{rarest} AS segment")
 
 
 def _centres(assigned: DataFrame) -> DataFrame:
@@ -47,11 +49,12 @@ def _centres(assigned: DataFrame) -> DataFrame:
         "*", f"transform(sequence(1, {CONDITIONS}), number -> coalesce(totals[number], 0) / totals[0]) AS centre"
     )
     norm = "aggregate(centre, 0D, (sum, mean) -> sum + mean * mean)"
-    return summarise(means, ["version"], segments=f"collect_list(struct(segment, totals[0] AS size, centre, {norm} AS norm))")
+    described = f"struct(segment, totals[0] AS size, centre, {norm} AS norm)"
+    return summarise(means, ["version"], segments=f"collect_list({described})")
 
 
 def _measure(assigned: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add each profile's squared ``distance`` to its own centre, the ``nearest`` centre, and the ``vacant`` segments."""
+    """Add each profile's squared ``distance`` to its centre, the ``nearest`` centre, and the ``vacant`` segments."""
     distance = "greatest(aggregate(present, other.norm, (sum, number) -> sum + 1 - 2 * other.centre[number - 1]), 0D)"
     return (
         assigned.join(centres, "version")

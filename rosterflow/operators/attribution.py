@@ -10,7 +10,7 @@ from rosterflow.operators.relational import first_per_key
 PAYER = "medicare"
 
 # When two ids of one person are enrolled in a month: the better report, then the current id, then the lowest.
-PERSON_STANDING = "struct(version_rank, retired, bene_mbi_id)"
+_ID_ORDER = "version_rank, retired, bene_mbi_id"
 
 # Columns of the attribution layout that the reports have nothing for.
 _UNFILLED = (
@@ -23,24 +23,26 @@ _UNFILLED = (
 )
 
 
-def dedupe_person_months(resolved: DataFrame) -> DataFrame:
-    """Leave each month of a ``person_id`` with exactly one of their enrolled listings.
+def dedupe_person_months(resolved: DataFrame, per_aco: bool = False) -> DataFrame:
+    """Leave each month of a ``person_id`` with exactly one of their enrolled listings, or one ``per_aco``.
 
     Listings with the very same months are reduced to the best one first. However many ids lead to one
     person, that leaves at most one listing per window and pattern of months.
     """
-    distinct = first_per_key(resolved, ["person_id", "first_month", "months"], PERSON_STANDING)
-    return yield_to_better(distinct, "person_id", PERSON_STANDING, "months")
+    person = ["aco_id", "person_id"] if per_aco else ["person_id"]
+    distinct = first_per_key(resolved, [*person, "first_month", "months"], _ID_ORDER)
+    return yield_to_better(distinct, person, _ID_ORDER, "months")
 
 
-def attribute(resolved: DataFrame, care: DataFrame) -> DataFrame:
+def attribute(resolved: DataFrame, care: DataFrame, per_aco: bool = False) -> DataFrame:
     """Each person's listings, with the top practice and provider of the listing's own delivery."""
-    return dedupe_person_months(attach_details(resolved, care))
+    return dedupe_person_months(attach_details(resolved, care), per_aco)
 
 
-def attribution_table(attributed: DataFrame) -> DataFrame:
+def attribution_table(attributed: DataFrame, per_aco: bool = False) -> DataFrame:
     """One row per person and enrolled month, in the layout that claims analytics expects."""
     return unfold(attributed).selectExpr(
+        *(["aco_id"] if per_aco else []),
         "person_id",
         "person_id AS member_id",
         "person_id AS patient_id",

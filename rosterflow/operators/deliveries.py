@@ -10,7 +10,7 @@ from rosterflow.functions.file_names import NAME_FIELDS, name_fields
 from rosterflow.functions.months import month_index
 from rosterflow.operators.listings import all_months
 from rosterflow.operators.relational import summarise
-from rosterflow.schemas import CALENDAR, WINDOW_MONTHS
+from rosterflow.schemas import CALENDAR
 
 PLACEMENT = ["report_year", "period_start_date", "period_end_date", "priority"]
 GOVERNING_COLUMNS = [
@@ -78,7 +78,7 @@ def place_rosters(catalog: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def derive_benchmark_parameters(placed: DataFrame) -> DataFrame:
+def derived_benchmarks(placed: DataFrame) -> DataFrame:
     """Calendar rows for the delivered benchmarks that the calendar lacks."""
     key = ["try_cast(performance_year AS int) AS performance_year", "file_period", "alr_file_type AS file_type"]
     return placed.where("derived").selectExpr(*key, *PLACEMENT).select(*CALENDAR).distinct()
@@ -86,7 +86,7 @@ def derive_benchmark_parameters(placed: DataFrame) -> DataFrame:
 
 def all_parameters(placed: DataFrame, calendar: DataFrame) -> DataFrame:
     """The calendar and the derived benchmark rows, each marked with its ``parameter_source``."""
-    derived = derive_benchmark_parameters(placed).selectExpr("*", "'derived' AS parameter_source")
+    derived = derived_benchmarks(placed).selectExpr("*", "'derived' AS parameter_source")
     return calendar.selectExpr(*CALENDAR, "'seed' AS parameter_source").unionByName(derived)
 
 

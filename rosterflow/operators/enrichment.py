@@ -1,49 +1,44 @@
 """What the other tables of a delivery say about the people on its roster."""
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from rosterflow.operators.deliveries import place
+from rosterflow.operators.hot_keys import find_hot_keys, left_join_all
 from rosterflow.operators.relational import first_per_key
 from rosterflow.schemas import TURNOVER_REASONS, UNDERSERVED_MEASURES
 
 DELIVERY_KEY = ["bene_mbi_id", "delivery_id"]
 TURNOVER_KEY = ["bene_mbi_id", "performance_year"]
 CARE_COLUMNS = ["top_tin", "tin_em_count", "top_npi", "npi_em_count"]
-DETAIL_COLUMNS = [*CARE_COLUMNS, "va_selection_only", *UNDERSERVED_MEASURES]
+SUPPLEMENT_COLUMNS = ["va_selection_only", *UNDERSERVED_MEASURES]
+DETAIL_COLUMNS = [*CARE_COLUMNS, *SUPPLEMENT_COLUMNS]
 
 _IDENTIFIED = "bene_mbi_id IS NOT NULL AND delivery_id IS NOT NULL"
 
 
-def busiest_practice_rows(practices: DataFrame) -> DataFrame:
-    """The practice row with the most services for each beneficiary and delivery; ties go to the lowest id."""
-    rows = practices.where(_IDENTIFIED).selectExpr(*DELIVERY_KEY, "master_id", "b_em_line_cnt_t")
-    return first_per_key(rows, DELIVERY_KEY, "b_em_line_cnt_t DESC NULLS LAST, master_id NULLS LAST")
+def top_practices(practices: DataFrame) -> DataFrame:
+    """The practice with the most services for each beneficiary and delivery; ties go to the lowest id."""
+    rows = practices.where(_IDENTIFIED).selectExpr(
+        *DELIVERY_KEY, "master_id AS top_tin", "b_em_line_cnt_t AS tin_em_count"
+    )
+    return first_per_key(rows, DELIVERY_KEY, "tin_em_count DESC NULLS LAST, top_tin NULLS LAST")
 
 
-def busiest_provider_rows(providers: DataFrame) -> DataFrame:
-    """The provider row with the most services for each beneficiary, delivery and practice."""
+def top_providers(providers: DataFrame) -> DataFrame:
+    """The provider with the most services for each beneficiary, delivery and practice."""
     key = [*DELIVERY_KEY, "master_id"]
-    rows = providers.where(f"{_IDENTIFIED} AND master_id IS NOT NULL").selectExpr(*key, "npi_used", "pcs_count")
-    return first_per_key(rows, key, "pcs_count DESC NULLS LAST, npi_used NULLS LAST")
-
-
-def name_as_top(rows: DataFrame) -> DataFrame:
-    """Give chosen practice and provider rows their published column names."""
-    return rows.withColumnsRenamed(
-        {"master_id": "top_tin", "b_em_line_cnt_t": "tin_em_count", "npi_used": "top_npi", "pcs_count": "npi_em_count"}
+    rows = providers.where(f"{_IDENTIFIED} AND master_id IS NOT NULL").selectExpr(
+        *key, "npi_used AS top_npi", "pcs_count AS npi_em_count"
     )
-
-
-def pair_with_provider(practice_rows: DataFrame, provider_rows: DataFrame) -> DataFrame:
-    """Add to each chosen practice its chosen provider. A busier provider elsewhere does not count."""
-    return name_as_top(practice_rows.join(provider_rows, [*DELIVERY_KEY, "master_id"], "left"))
+    return first_per_key(rows, key, "npi_em_count DESC NULLS LAST, top_npi NULLS LAST")
 
 
 def top_care(practices: DataFrame, providers: DataFrame) -> DataFrame:
-    """Each beneficiary's top practice in each delivery, and the top provider within it."""
-    return pair_with_provider(busiest_practice_rows(practices), busiest_provider_rows(providers))
+    """Each beneficiary's top practice in each delivery, and its top provider. A busier one elsewhere does not count."""
+    within_practice = top_providers(providers).withColumnRenamed("master_id", "top_tin")
+    return top_practices(practices).join(within_practice, [*DELIVERY_KEY, "top_tin"], "left")
 
 
 def one_per_delivery(detail: DataFrame) -> DataFrame:
@@ -52,16 +47,20 @@ def one_per_delivery(detail: DataFrame) -> DataFrame:
     return first_per_key(detail, DELIVERY_KEY, f"struct({values}) DESC")
 
 
-def attach_details(rows: DataFrame, *details: DataFrame) -> DataFrame:
-    """Add the columns of tables keyed by beneficiary and delivery. Nothing is borrowed from another delivery.
+def attach_details(listings: DataFrame, *details: DataFrame) -> DataFrame:
+    """Add the columns of detail tables to listings. Each side has one row at most per beneficiary and delivery."""
+    return left_join_all([listings, *details], DELIVERY_KEY)
+
+
+def enrich(rows: DataFrame, supplements: Sequence[DataFrame], care: DataFrame | None = None) -> DataFrame:
+    """Add supplements, and care if given, to roster rows. Nothing is borrowed from another delivery.
 
-    A key that a table repeats multiplies the row, so that the data tests can see the fault. The
-    narrow tables are combined first: the wide rows then pass through a single join, which adaptive
-    execution can split when a key is hot.
+    Any number of rows may share a key. A roster row comes once for each combination of its matches,
+    so that the data tests can see the fault.
     """
-    identified = [table.where(_IDENTIFIED) for table in details]
-    combined = reduce(lambda left, right: left.join(right, DELIVERY_KEY, "full"), identified)
-    return rows.join(combined, DELIVERY_KEY, "left")
+    sides = [rows, *(table.where(_IDENTIFIED) for table in supplements)]
+    hot = find_hot_keys(dict(enumerate(sides)), DELIVERY_KEY)
+    return left_join_all(sides if care is None else [*sides, care], DELIVERY_KEY, hot)
 
 
 def latest_reasons(turnover: DataFrame, parameters: DataFrame) -> DataFrame:

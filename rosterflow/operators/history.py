@@ -25,17 +25,17 @@ HISTORY_COLUMNS = [
 ]
 GOVERNED_COLUMNS = [name for name in HISTORY_COLUMNS if name not in ("delivery_id", *TURNOVER_REASONS)]
 
-# A run is the rows that one file has for one id within one partition.
-_RUN = ["bene_mbi_id", "file_rank", "_partition"]
+# A run is the rows that one file has for one id within one block of consecutive rows.
+_BLOCK_ROWS = 2048
+_RUN = ["bene_mbi_id", "file_rank", "_block"]
 
 
 def _number_rows(rows: DataFrame) -> DataFrame:
     """Give the rows of each run consecutive positions, and store them so that a retry cannot renumber them."""
     ties = F.expr(f"struct({', '.join([*ROSTER_VALUES, *DETAIL_COLUMNS])})").desc()
     ordered = rows.sortWithinPartitions("bene_mbi_id", "file_rank", ties)
-    return checkpoint(
-        ordered.selectExpr("*", "spark_partition_id() AS _partition", "monotonically_increasing_id() AS _position")
-    )
+    numbered = checkpoint(ordered.selectExpr("*", "monotonically_increasing_id() AS _position"))
+    return numbered.selectExpr("*", f"_position div {_BLOCK_ROWS} AS _block")
 
 
 def _count_rows_ahead(numbered: DataFrame, files: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def _count_rows_ahead(numbered: DataFrame, files: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             """sum(_rows) OVER (
-                   PARTITION BY bene_mbi_id, first_month + _offset ORDER BY file_rank, _partition
+                   PARTITION BY bene_mbi_id, first_month + _offset ORDER BY file_rank, _block
                    ROWS UNBOUNDED PRECEDING) - _rows AS _ahead""",
         )
     )

@@ -6,16 +6,18 @@ settled on these masks. Rows are unfolded into months only afterwards, so no shu
 copies of a wide row.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.months import WHOLE_WINDOW, eligible_mask, month_start, shifted_mask
-from rosterflow.operators.pruning import rows_of_files
+from rosterflow.functions.months import WHOLE_WINDOW, eligible_mask, month_start
+from rosterflow.operators.pruning import rows_of_files, split_by_files
 from rosterflow.operators.relational import colocate, first_per_key, union_all
 from rosterflow.schemas import DEMOGRAPHIC_SCORES, REPORT_TABLES, SERIES, TYPE_SCORES, WINDOW_MONTHS
 
+_ERA_MONTHS = 48
+
 _MOST_READ = ("enrollflags", "bene_brth_dt", "bene_death_dt", *TYPE_SCORES, "bene_rsk_r_scres", *DEMOGRAPHIC_SCORES)
 _NOT_SINGLE = {"bene_mbi_id", "file_name", *_MOST_READ, *(name for names in SERIES.values() for name in names)}
 
@@ -38,26 +40,28 @@ def keep_months(listings: DataFrame, mask: str) -> DataFrame:
     return listings.withColumn("months", F.expr(f"months & {mask}")).where("months != 0")
 
 
-def yield_to_better(listings: DataFrame, key: str, standing: str, claim: str) -> DataFrame:
-    """Take from each listing the months claimed by the same key's listings of lower ``standing``.
+def yield_to_better(listings: DataFrame, keys: Sequence[str], order: str, claim: str) -> DataFrame:
+    """Take from each listing the months in the ``claim`` of any of the key's listings that sort before it.
 
-    The caller has reduced the listings to a bounded number per key and window. Each is compared
-    only with the 23 windows that can overlap its own.
+    The claims add up in a running bitwise OR. A 64-bit word holds the windows that start within four
+    years, so time is cut into such eras twice, two years apart: overlapping windows share an era in at
+    least one cut. The caller has reduced the listings to a bounded number per key and window.
     """
-    reach = WINDOW_MONTHS - 1
-    rivals = f"""
-        collect_list(struct({standing} AS standing, first_month, {claim} AS claim)) OVER (
-            PARTITION BY {key} ORDER BY first_month RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"""
-    overlap = shifted_mask("rival.claim", "rival.first_month - first_month")
-    lost = f"aggregate(_rivals, 0, (lost, rival) -> IF(rival.standing < {standing}, lost | {overlap}, lost))"
-    contested = colocate(listings, key).selectExpr("*", f"{rivals} AS _rivals")
-    return keep_months(contested, f"~{lost}").drop("_rivals")
-
-
-def _governing_rows(roster: DataFrame, files: DataFrame) -> DataFrame:
+    lost = []
+    for cut in (0, _ERA_MONTHS // 2):
+        era, offset = f"(first_month + {cut}) div {_ERA_MONTHS}", f"(first_month + {cut}) % {_ERA_MONTHS}"
+        claimed = f"""
+            bit_or(shiftleft(bigint({claim}), {offset})) OVER (
+                PARTITION BY {", ".join(keys)}, {era} ORDER BY {order}
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        lost.append(f"shiftright(coalesce({claimed}, 0), {offset})")
+    contested = colocate(listings, *keys).selectExpr("*", f"int(({' | '.join(lost)}) & {WHOLE_WINDOW}) AS _lost")
+    return keep_months(contested, "~_lost").drop("_lost")
+
+
+def _bundled(roster: DataFrame) -> DataFrame:
     values = ", ".join(name for name in ROSTER_VALUES if name in roster.columns)
-    rows = rows_of_files(roster, files.where("governed_months != 0"))
-    return rows.selectExpr("bene_mbi_id", "file_name", f"struct({values}) AS _values")
+    return roster.selectExpr("bene_mbi_id", "file_name", f"struct({values}) AS _values")
 
 
 def _with_file(listings: DataFrame, files: DataFrame) -> DataFrame:
@@ -75,16 +79,16 @@ def governed_listings(roster: DataFrame, files: DataFrame) -> DataFrame:
     """
     standing = files.selectExpr("file_name", "file_rank", "first_month", "governed_months AS months")
     # A file that governs nothing can still outrank others, but only its ids need be read for that.
-    outranking = rows_of_files(roster, files.where("governed_months = 0")).select("bene_mbi_id", "file_name")
-    rows = union_all([_governing_rows(roster, files), outranking]).join(standing, "file_name").drop("file_name")
+    governing, others = split_by_files(roster, files.where("governed_months != 0"))
+    rows = union_all([_bundled(governing), others.select("bene_mbi_id", "file_name")]).join(standing, "file_name")
     best_per_window = first_per_key(rows, ["bene_mbi_id", "first_month"], "file_rank, _values DESC")
-    return _with_file(yield_to_better(best_per_window, "bene_mbi_id", "file_rank", str(WHOLE_WINDOW)), files)
+    return _with_file(yield_to_better(best_per_window, ["bene_mbi_id"], "file_rank", str(WHOLE_WINDOW)), files)
 
 
 def governed_listings_by_aco(roster: DataFrame, files: DataFrame) -> DataFrame:
     """The listings of every governing file, as if each organisation had been loaded alone."""
     standing = files.selectExpr("file_name", "file_rank", "governed_months AS months")
-    rows = _governing_rows(roster, files).join(standing, "file_name").drop("file_name")
+    rows = _bundled(rows_of_files(roster, standing.where("months != 0"))).join(standing, "file_name")
     return _with_file(first_per_key(rows, ["bene_mbi_id", "file_rank"], "_values DESC"), files)
 
 
@@ -93,10 +97,14 @@ def enrolled(listings: DataFrame) -> DataFrame:
     return keep_months(listings, eligible_mask())
 
 
+def numbered_months(rows: DataFrame) -> DataFrame:
+    """Twelve rows per row, with ``month_number`` counting through the window."""
+    return rows.selectExpr("*", f"explode(sequence(1, {WINDOW_MONTHS})) AS month_number")
+
+
 def all_months(rows: DataFrame) -> DataFrame:
-    """Twelve rows per row: ``month_number`` counts through the window, ``enroll_month`` is that month's first day."""
-    numbered = rows.selectExpr("*", f"explode(sequence(1, {WINDOW_MONTHS})) AS month_number")
-    return numbered.selectExpr("*", f"{month_start('first_month + month_number - 1')} AS enroll_month")
+    """A row for each month of the window, with ``enroll_month``, its first day."""
+    return numbered_months(rows).selectExpr("*", f"{month_start('first_month + month_number - 1')} AS enroll_month")
 
 
 def months_of(rows: DataFrame, mask: str = "months") -> DataFrame:

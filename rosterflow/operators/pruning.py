@@ -1,20 +1,33 @@
 """Reading only the rows of chosen files."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 # About 2 MB of names, which every task of the scan receives.
-_PUSHED_NAMES = 30_000
+PUSHED_NAMES = 30_000
+
+
+def _literal(text: str) -> str:
+    """Text as SQL. Anything unusual is spelled in hexadecimal, which needs no escaping."""
+    return f"'{text}'" if re.fullmatch(r"[\w.-]*", text) else f"string(X'{text.encode().hex()}')"
 
 
-def rows_of_files(rows: DataFrame, files: DataFrame, pushed_names: int = _PUSHED_NAMES) -> DataFrame:
-    """The rows whose ``file_name`` is among ``files``.
+def split_by_files(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``file_name`` is among ``files``, and those that have another name.
 
-    Up to ``pushed_names`` names become a filter that reaches the scan. The rows of a file lie together,
+    Up to ``PUSHED_NAMES`` names become a filter that reaches the scan. The rows of a file lie together,
     so Parquet then skips whole row groups, and no other row is typed. More names are joined instead.
     """
-    names = files.select("file_name").take(pushed_names + 1)
-    if len(names) > pushed_names:
-        return rows.join(files, "file_name", "left_semi")
-    # Hexadecimal literals need no escaping, whatever a name holds.
-    literals = sorted({f"string(X'{name.encode().hex()}')" for (name,) in names if name is not None})
-    return rows.where(f"file_name IN ({', '.join(literals)})" if literals else "false")
+    named = rows.where("file_name IS NOT NULL")
+    names = files.select("file_name").take(PUSHED_NAMES + 1)
+    if len(names) > PUSHED_NAMES:
+        return named.join(files, "file_name", "left_semi"), named.join(files, "file_name", "left_anti")
+    literals = sorted({_literal(name) for (name,) in names if name is not None})
+    chosen = f"file_name IN ({', '.join(literals)})" if literals else "false"
+    return named.where(chosen), named.where(f"NOT {chosen}")
+
+
+def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose ``file_name`` is among ``files``."""
+    return split_by_files(rows, files)[0]

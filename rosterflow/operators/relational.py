@@ -38,19 +38,10 @@ def colocate(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
-    return rows.join(renamed, F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)), how)
-
-
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns; null matches null."""
-    return _match_keys(rows, keys, "left_semi")
-
-
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with no row of ``keys``; null matches null."""
-    return _match_keys(rows, keys, "left_anti")
+    """The rows that agree with no row of ``keys`` in all its columns; null matches null."""
+    renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
+    return rows.join(renamed, F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)), "left_anti")
 
 
 def tally_months(sides: Mapping[str, DataFrame], keys: Sequence[str], month: str = "enroll_month") -> DataFrame:

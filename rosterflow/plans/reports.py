@@ -1,7 +1,6 @@
 """The steps that most jobs share, wired to one set of input tables."""
 
 from collections.abc import Iterable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from rosterflow.operators.enrichment import DELIVERY_KEY
 from rosterflow.operators.pruning import rows_of_files
 from rosterflow.operators.staging import stage
 from rosterflow.schemas import UNDERSERVED_MEASURES
-from rosterflow.session import concurrently
+from rosterflow.session import concurrently, once
 from rosterflow.sources.inputs import Source, conform
 from rosterflow.sources.scratch import checkpoint, lookup_table
 
@@ -51,37 +50,45 @@ class Reports:
         rows = self.staged("raw_assigned", "bene_mbi_id", "file_name", *values)
         return rows_of_files(rows, files).join(files, "file_name")
 
-    @cached_property
+    @property
+    @once
     def catalog(self) -> DataFrame:
         """One row per roster file."""
         return deliveries.catalog_files(self.raw("raw_assigned"))
 
-    @cached_property
+    @property
+    @once
     def placed(self) -> DataFrame:
         """The roster files with their windows and priorities."""
-        return deliveries.place_rosters(self.catalog, self.raw("report_calendar"))
+        catalog, calendar = concurrently(self.spark, [lambda: self.catalog, lambda: self.raw("report_calendar")])
+        return deliveries.place_rosters(catalog, calendar)
 
-    @cached_property
+    @property
+    @once
     def parameters(self) -> DataFrame:
         """The calendar, extended by the delivered benchmarks that it lacks."""
         return deliveries.all_parameters(self.placed, self.raw("report_calendar"))
 
-    @cached_property
+    @property
+    @once
     def files(self) -> DataFrame:
         """The ranked roster files."""
         return lookup_table(deliveries.rank_files(self.placed))
 
-    @cached_property
+    @property
+    @once
     def settlements(self) -> DataFrame:
         """The settlement roster files."""
         return lookup_table(deliveries.settlement_files(self.placed))
 
-    @cached_property
+    @property
+    @once
     def newest_id_changes(self) -> DataFrame:
         """The newest crosswalk row of each old id."""
         return checkpoint(crosswalk.newest_rows(self.raw("raw_crosswalk")))
 
-    @cached_property
+    @property
+    @once
     def crosswalk(self) -> DataFrame:
         """The map from retired ids to current ones."""
         return crosswalk.current_ids(self.newest_id_changes)
@@ -115,7 +122,8 @@ class Reports:
 
     def enrich(self, rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
         """Add practice, provider and supplements to roster rows that come from ``files``."""
-        return enrichment.attach_details(rows, self.care(files), *self.supplements(files))
+        supplements, care = concurrently(self.spark, [lambda: self.supplements(files), lambda: self.care(files)])
+        return enrichment.enrich(rows, supplements, care)
 
     def turnover_reasons(self) -> DataFrame:
         """The latest drop-out reasons by beneficiary and performance year."""

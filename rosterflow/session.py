@@ -2,18 +2,28 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build generates several hundred classes; the default cache would have it compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With 177 columns, a batch of the default size no longer fits the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session. Without a master, the cluster's own settings apply."""
+    """Return a session tuned for these jobs. They give the same results on any other."""
     builder = SparkSession.builder.appName("rosterflow")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=_SETTINGS | (settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -30,3 +40,17 @@ def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def once[T](method: Callable[..., T]) -> Callable[..., T]:
+    """Keep a method's result per object and arguments. Threads that ask at the same time wait for the first."""
+
+    @wraps(method)
+    def remembered(self, *arguments):
+        lock, result = vars(self).setdefault("_once", {}).setdefault((method, arguments), (Lock(), []))
+        with lock:
+            if not result:
+                result.append(method(self, *arguments))
+        return result[0]
+
+    return remembered

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.schemas import INPUT_TABLES
+from rosterflow.session import once
 from rosterflow.sources.folders import Folder
 from rosterflow.sources.tables import Table
 
@@ -49,7 +50,6 @@ class Source:
         self.spark = spark
         self.location = str(location)
         self._names = dict(names or {})
-        self._resolved: dict[str, tuple[DataFrame, str]] = {}
 
     def table(self, table: str) -> DataFrame:
         """An input table in its standard layout."""
@@ -60,13 +60,10 @@ class Source:
         rows, relation = self._resolve(table)
         return f"SELECT {', '.join(conforming_columns(rows, table))} FROM {relation}"
 
+    @once
     def _resolve(self, table: str) -> tuple[DataFrame, str]:
-        # Remembered, so that every step of a job sees the same files.
-        if table not in self._resolved:
-            self._resolved.setdefault(table, self._find(self._names.get(table, table)))
-        return self._resolved[table]
-
-    def _find(self, name: str) -> tuple[DataFrame, str]:
+        """A table as stored, and its name in SQL. It is looked up once, so all steps of a job see the same files."""
+        name = self._names.get(table, table)
         if self.location.startswith(_CATALOG):
             relation = f"{self.location.removeprefix(_CATALOG)}.{quoted(name)}"
             if self.spark.catalog.tableExists(relation):

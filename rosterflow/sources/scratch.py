@@ -48,11 +48,11 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def lookup_table(rows: DataFrame) -> DataFrame:
     """Checkpoint a table that is expected to be small, and mark it for broadcast only if it really is.
 
     Beyond the limit, joins with it shuffle, and adaptive execution splits their hot keys.
     """
     stored = checkpoint(rows)
     size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= limit_bytes else stored.hint("merge")
+    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored.hint("merge")

@@ -44,7 +44,7 @@ class Expected:
         self.assert_rows(actual, name)
 
     def assert_rows(self, actual: pa.Table, name: str) -> None:
-        """Check types and rows, repeats included, in any order of rows and columns. Only doubles may differ slightly."""
+        """Check types and rows, repeats included, in any order of rows and columns. Doubles need only be close."""
         wanted = self.build(name).db.table(name)
         self.db.register("actual", actual)
         found = self.db.table("actual")
@@ -56,7 +56,7 @@ class Expected:
         surplus = self.rows(f"SELECT {exact} FROM actual EXCEPT ALL SELECT {exact} FROM {name} LIMIT 3")
         assert not missing and not surplus, f"missing: {missing}\nsurplus: {surplus}"
         for column in (column for column, kind in types.items() if kind == "DOUBLE"):
-            ours, theirs = (self.db.sql(f'SELECT "{column}" FROM {side} ORDER BY {exact}').df() for side in ("actual", name))
+            ours, theirs = (self.db.sql(f"FROM {side} ORDER BY {exact}").df()[column] for side in ("actual", name))
             np.testing.assert_allclose(ours, theirs, rtol=1e-12, err_msg=column)
 
 

@@ -30,7 +30,8 @@ def test_history_with_a_lost_month_or_a_settlement_is_found(reports):
 
 def test_rows_from_a_file_that_does_not_govern_are_counted(reports):
     months = months_of(reports.enrolled())
-    spoilt = months.where("bene_mbi_id = 'A'").union(months.where("bene_mbi_id = 'B'").replace(file_name(Q4), file_name(Q3)))
+    foreign = months.where("bene_mbi_id = 'B'").replace(file_name(Q4), file_name(Q3))
+    spoilt = months.where("bene_mbi_id = 'A'").union(foreign)
     found = enrollment.provenance(spoilt, reports.roster(), reports.files)
     assert bag(found.select("eligible_ids", "enrolled_rows", "foreign_rows", "lost_ids")) == {(2, 1, 1, 1): 12}
 
@@ -43,7 +44,8 @@ def test_repeated_and_missing_attribution_is_found(reports):
 
 def test_every_data_test_can_fail(spark):
     faulty = spark.range(2).selectExpr(
-        *(f"'x' AS {name}" for name in ("bene_mbi_id", "current_bene_mbi_id", "file_name", "aco_id", "parameter_source")),
+        *(f"'x' AS {name}" for name in ("bene_mbi_id", "current_bene_mbi_id", "file_name", "aco_id")),
+        "'guessed' AS parameter_source",
         *(f"string(NULL) AS {name}" for name in ("performance_year", "file_period", "file_type", "delivery_id")),
         *(f"DATE '2025-01-01' AS {name}" for name in ("enroll_month", "enrollment_start_date")),
         "boolean(NULL) AS is_latest_delivery",

@@ -28,8 +28,8 @@ def test_a_stopped_build_leaves_whole_tables_and_the_next_replaces_them(spark, s
         if relation != "report_calendar":
             expected_of(sources["unruly"]).assert_rows(spark.table(f"trial_{namespace}.{relation}").toArrow(), relation)
     results = output.table("trial_data_tests/results").read().select("test_name", "failures")
-    wanted = expected_of(sources["unruly"]).build("run_data_tests").rows("SELECT test_name, failures FROM run_data_tests")
-    assert bag(results) == bag(wanted)
+    expected = expected_of(sources["unruly"]).build("run_data_tests")
+    assert bag(results) == bag(expected.rows("SELECT test_name, failures FROM run_data_tests"))
 
 
 def test_unfit_inputs_stop_the_build_before_it_writes(spark, sources, tmp_path):
@@ -49,7 +49,8 @@ def test_inputs_may_lie_in_a_catalog_under_other_names_and_layouts(spark):
     spark.sql("CREATE SCHEMA landing")
     spark.sql("SELECT 202501 AS BENE_MEMBER_MONTH, 'x' AS note, 'A' AS Bene_Mbi_Id").write.saveAsTable("landing.feed")
     source = Source(spark, "catalog:landing", {"feed_member_months": "feed"})
-    assert bag(source.table("feed_member_months")) == bag(spark.sql(source.query("feed_member_months"))) == {("A", "202501"): 1}
+    assert bag(source.table("feed_member_months")) == {("A", "202501"): 1}
+    assert bag(spark.sql(source.query("feed_member_months"))) == {("A", "202501"): 1}
 
 
 def test_severities_are_checked():
@@ -71,7 +72,8 @@ def test_the_test_command_reports_everything_and_then_fails(spark, tmp_path, cap
 def test_commands_lead_from_csv_files_to_published_tables(spark, tmp_path):
     inbox, raw, out = tmp_path / "inbox", str(tmp_path / "raw"), str(tmp_path / "out")
     inbox.mkdir()
-    (inbox / file_name(Q4)).write_text("\n".join(csv_lines("raw_assigned", [{"bene_mbi_id": "A", **flags("444444444449")}])))
+    lines = csv_lines("raw_assigned", [{"bene_mbi_id": "A", **flags("444444444449")}])
+    (inbox / file_name(Q4)).write_text("\n".join(lines))
     assert main(["load", "--inbox", str(inbox), "--output", raw]) == 0
     assert main(["calendar", "2025", "2025", "--output", raw]) == 0
     pq.write_table(arrow_table("raw_crosswalk", []), f"{raw}/id_changes.parquet")
@@ -80,8 +82,7 @@ def test_commands_lead_from_csv_files_to_published_tables(spark, tmp_path):
     assert main(["build", *reading]) == 1
     published = Output(spark, out)
     assert published.table("enrollment").read().count() == 12
-    assert [row.test_name for row in published.table("data_tests/results").read().where("status = 'error'").collect()] == [
-        "enroll_flag_accepted"
-    ]
+    failed = published.table("data_tests/results").read().where("status = 'error'")
+    assert [row.test_name for row in failed.collect()] == ["enroll_flag_accepted"]
     assert main(["run", "enrollment_spans", *reading]) == 0
     assert published.table("enrollment_spans").read().first().months == 12

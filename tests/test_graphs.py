@@ -24,7 +24,8 @@ def test_chains_of_any_length_end_and_cycles_are_left_out(spark, length):
     links = dict(pairwise(range(length + 1)))
     links |= dict(pairwise([*range(1000, 1021), 1005])) | {2000: 2001, 2001: 2000}
     found = follow_links(spark.createDataFrame(list(links.items()), "node int, target int")).collect()
-    assert {row.node: (row.target, row.hops) for row in found} == {node: end for node in links if (end := walk(links, node))}
+    ends = {node: end for node in links if (end := walk(links, node))}
+    assert {row.node: (row.target, row.hops) for row in found} == ends
 
 
 def test_components_are_named_for_their_lowest_node(spark):

@@ -30,7 +30,8 @@ def test_dropout_is_labelled_exactly_and_ranked_better_than_by_services(spark, s
             SELECT DISTINCT file_name AS name, string_split(file_name, '_')[1] AS delivery, bene_mbi_id,
                 coalesce(crnt_num, bene_mbi_id) AS person
             FROM raw_assigned LEFT JOIN id_crosswalk ON bene_mbi_id = prvs_num WHERE bene_mbi_id IS NOT NULL)
-        SELECT aco_id, previous_period, bene_mbi_id, (file_name, person) NOT IN (SELECT (name, person) FROM listed) AS dropped,
+        SELECT aco_id, previous_period, bene_mbi_id,
+            (file_name, person) NOT IN (SELECT (name, person) FROM listed) AS dropped,
             (SELECT coalesce(sum(b_em_line_cnt_t), 0)::BIGINT FROM stage_practices AS p
              WHERE p.bene_mbi_id = listed.bene_mbi_id AND p.delivery_id = delivery) AS services
         FROM successive_quarters JOIN listed ON name = previous_file_name
@@ -106,9 +107,11 @@ def test_id_changes_held_out_of_the_crosswalk_are_found_again(spark, expected_of
     source = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
     inputs = Inputs()
     listed = {row["bene_mbi_id"] for row in expected_of(source).rows("SELECT bene_mbi_id FROM raw_assigned")}
-    current = {row["prvs_num"]: row["crnt_num"] for row in expected_of(source).build("id_crosswalk").rows("FROM id_crosswalk")}
+    crosswalk = expected_of(source).build("id_crosswalk").rows("FROM id_crosswalk")
+    current = {row["prvs_num"]: row["crnt_num"] for row in crosswalk}
     held_out = sorted(old for old, new in current.items() if {old, new} <= listed)[::2]
-    inputs.rows["raw_crosswalk"] = [row for row in stored_rows(source, "raw_crosswalk") if row["prvs_num"] not in held_out]
+    reported = stored_rows(source, "raw_crosswalk")
+    inputs.rows["raw_crosswalk"] = [row for row in reported if row["prvs_num"] not in held_out]
     shutil.copyfile(f"{source}/raw_assigned.parquet", f"{inputs.write(tmp_path)}/raw_assigned.parquet")
 
     proposed = {row.prvs_num: row.crnt_num for row in jobs.match_unlinked_identities(spark, str(tmp_path)).collect()}
@@ -120,8 +123,8 @@ def test_namesakes_and_reported_changes_are_not_proposed(spark, tmp_path):
     inputs = Inputs()
 
     def enroll(mbi: str, report: str, first: str, last: str, born: int, county: str = "1") -> None:
-        traits = {"bene_1st_name": first, "bene_last_name": last, "bene_brth_dt": f"1/1/{born}", "state_county_cd": county}
-        inputs.enroll(mbi, report, bene_sex_cd="1", **traits)
+        names = {"bene_1st_name": first, "bene_last_name": last}
+        inputs.enroll(mbi, report, bene_sex_cd="1", bene_brth_dt=f"1/1/{born}", state_county_cd=county, **names)
 
     # All of these people are made up.
     for number in range(200):

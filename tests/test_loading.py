@@ -24,9 +24,8 @@ def assert_landed(output: Output, source: str):
     quarantine = output.table("quarantine").read().collect()
     rejected = {row.file_path for row in quarantine if row.reason.startswith("header lacks")}
     assert rejected == {file.path for file in files if file.status == "rejected"}
-    assert {(row.file_path, row.line_text): row.copies for row in quarantine if row.file_path not in rejected} == Counter(
-        (file.path, line) for file in files for line in file.bad_lines
-    )
+    bad_lines = {(row.file_path, row.line_text): row.copies for row in quarantine if row.file_path not in rejected}
+    assert bad_lines == Counter((file.path, line) for file in files for line in file.bad_lines)
 
 
 def test_every_file_and_line_is_accounted_for(spark, source, tmp_path):

@@ -69,7 +69,8 @@ def test_percentiles_keep_digits_that_a_double_lacks(spark):
 
 
 def test_column_profile(spark, source, expected):
-    kinds = {row["file_name"]: row["alr_file_type"] for row in expected.build("delivery_catalog").rows("FROM delivery_catalog")}
+    catalog = expected.build("delivery_catalog").rows("FROM delivery_catalog")
+    kinds = {row["file_name"]: row["alr_file_type"] for row in catalog}
     columns = defaultdict(list)
     for row in stored_rows(source, "raw_assigned"):
         for name in REPORT_TABLES["raw_assigned"]:
@@ -86,7 +87,8 @@ def test_column_profile(spark, source, expected):
 def assert_similar(found: list, rosters: dict[str, set]):
     reported = {(row.file_a, row.file_b): row for row in found}
     assert len(reported) == len(found)
-    truth = {(a, b): len(rosters[a] & rosters[b]) / len(rosters[a] | rosters[b]) for a, b in combinations(sorted(rosters), 2)}
+    pairs = combinations(sorted(rosters), 2)
+    truth = {(a, b): len(rosters[a] & rosters[b]) / len(rosters[a] | rosters[b]) for a, b in pairs}
     assert {pair for pair, similarity in truth.items() if similarity >= 0.9} <= reported.keys()
     for (a, b), row in reported.items():
         assert truth[a, b] >= 0.7
@@ -106,5 +108,6 @@ def test_rosters_larger_than_their_sketches(spark):
     draw = random.Random(3)
     kept = [1, 1, 0.98, 0.93, 0.85, 0.75, 0.68, 0.4]
     rosters = {f"F{n}": {str(mbi) for mbi in range(10_000) if draw.random() < share} for n, share in enumerate(kept)}
-    rows = spark.createDataFrame([(name, mbi) for name in rosters for mbi in rosters[name]], "file_name string, bene_mbi_id string")
+    listed = [(name, mbi) for name in rosters for mbi in rosters[name]]
+    rows = spark.createDataFrame(listed, "file_name string, bene_mbi_id string")
     assert_similar(sketches.similar_rosters(rows).collect(), rosters)

@@ -74,7 +74,8 @@ def test_file_names_tell_period_year_kind_and_stamp(spark):
         None: (None, None, None, None),
     }
     catalog = catalog_files(spark.createDataFrame([(name,) for name in names], "file_name string")).collect()
-    assert {row.file_name: (row.file_period, row.performance_year, row.alr_file_type, row.t_stamp) for row in catalog} == names
+    read = {row.file_name: (row.file_period, row.performance_year, row.alr_file_type, row.t_stamp) for row in catalog}
+    assert read == names
 
 
 def test_the_standard_calendar_has_nine_reports_a_year(spark):

@@ -87,8 +87,8 @@ def _add_outside_views(inputs: Inputs, draw: random.Random) -> None:
     for _ in range(60):
         month = draw.choice(["202412", "202503", "202507", "202601", "202513", "2025-03", "202503\n", None])
         inputs.rows["feed_member_months"].append({"bene_mbi_id": draw.choice(IDS), "bene_member_month": month})
-        end = draw.choice([some_day(), date(9999, 12, 31)])
-        inputs.rows["coverage_spans"].append({"bene_mbi_id": draw.choice(IDS), "span_start": some_day(), "span_end": end})
+        span = {"span_end": draw.choice([some_day(), date(9999, 12, 31)]), "span_start": some_day()}
+        inputs.rows["coverage_spans"].append({"bene_mbi_id": draw.choice(IDS)} | span)
 
 
 def _add_inbox(inputs: Inputs, draw: random.Random) -> None:
@@ -102,7 +102,8 @@ def _add_inbox(inputs: Inputs, draw: random.Random) -> None:
             lines[0] = draw.choice(["", "\ufeff"]) + lines[0]
             end = draw.choice(["", "\r"])
             folder = draw.choice(["inbox", "in box (new)", "_held/.deep", "a+b%20[1]", "../up", "é:" * 90])
-            inputs.deliver(f"{folder}/{number}/{file_name(report, table, ACOS[number // 5])}", [line + end for line in lines])
+            path = f"{folder}/{number}/{file_name(report, table, ACOS[number // 5])}"
+            inputs.deliver(path, [line + end for line in lines])
     inputs.deliver("notes.txt.gz", ["not a report"])
     inputs.deliver("inbox", [""])
     draw.shuffle(inputs.rows["inbox_lines"])
