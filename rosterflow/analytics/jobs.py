@@ -164,10 +164,18 @@ def condition_pairs(spark: SparkSession, source: str) -> DataFrame:
     return conditions.co_occurrence(conditions.year_end_records(people))
 
 
-def approx_distinct_beneficiaries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Estimate each practice's distinct beneficiaries, and publish the summaries for later deliveries to join."""
+def approx_distinct_beneficiaries(
+    spark: SparkSession, source: str, output: str | None = None, add_to_published: bool = False
+) -> DataFrame:
+    """Estimate each practice's distinct beneficiaries from summaries, which are published.
+
+    With ``add_to_published``, the source holds only later deliveries, and these join the published summaries.
+    """
+    table = Output(spark, output).table("practice_summaries")
     summaries = sketches.practice_summaries(Reports(spark, source).raw("raw_providers"))
-    return sketches.distinct_beneficiaries(Output(spark, output).publish("practice_summaries", summaries))
+    if add_to_published:
+        summaries = sketches.merge_summaries(table.read(), summaries)
+    return sketches.distinct_beneficiaries(table.replace(summaries).read())
 
 
 def approx_risk_percentiles(spark: SparkSession, source: str) -> DataFrame:

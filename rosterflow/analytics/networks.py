@@ -16,7 +16,7 @@ def id_components(raw_crosswalk: DataFrame) -> DataFrame:
 
 
 def describe_clusters(components: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Add each id's person, and its cluster's numbers of ids and persons. More than one person calls for review."""
+    """Add each id's person, and its cluster's numbers of ids and persons. Several persons are a sign of trouble."""
     members = checkpoint(resolve_person_ids(components, crosswalk))
     # Each person has exactly one id that is not retired, and it lies in the same cluster.
     sizes = checkpoint(summarise(members, ["cluster_id"], cluster_size="count(*)", persons="count_if(NOT retired)"))

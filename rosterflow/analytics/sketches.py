@@ -18,6 +18,8 @@ PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
 _EXACT_AS_DOUBLE = 10
 
 _REPORT_KINDS = "array('quarterly', 'initial', 'benchmark', 'settlement')"
+# 1,024 bins give a standard error of about 3%.
+_BINS = 1024
 
 # Rosters of similarity 0.9 agree in some band with probability 0.9999; those of 0.3 with 0.01.
 _BANDS, _BAND_ROWS = 12, 6
@@ -72,8 +74,9 @@ def risk_percentiles(monthly: DataFrame) -> DataFrame:
 def column_profile(raw: DataFrame) -> DataFrame:
     """Nulls, lengths and the estimated number of distinct values of every column, for each kind of report.
 
-    The values of a column are counted by their 64-bit hashes. Most columns are flags with a few
-    values, which each task reduces to a few rows before the shuffle.
+    Values are hashed into a fixed number of bins, and each bin keeps its lowest hash: the more distinct
+    values, the lower these are. Unlike Spark's own sketches, that is a plain minimum, which stays in
+    generated code for all 177 columns. What a task shuffles is bounded by the number of bins.
     """
     kind = f"int(array_position({_REPORT_KINDS}, {NAME_FIELDS['alr_file_type']})) AS kind"
     cells = (
@@ -81,14 +84,24 @@ def column_profile(raw: DataFrame) -> DataFrame:
         .selectExpr("kind", "posexplode_outer(record) AS (position, value)")
         .selectExpr("kind", "position", "length(value) AS length", "xxhash64(value) AS hash")
     )
+    bins = summarise(
+        cells.selectExpr("*", f"hash & {_BINS - 1} AS bin"),
+        ["kind", "position", "bin"],
+        total="count(*)",
+        filled="count(length)",
+        shortest="min(length)",
+        longest="max(length)",
+        lowest="min(IF(length IS NULL, NULL, hash)) / power(2, 64) + 0.5",
+    )
     profile = summarise(
-        summarise(cells, cells.columns, total="count(*)"),
+        bins,
         ["kind", "position"],
         row_count="sum(total)",
-        null_rows="sum(IF(length IS NULL, total, 0))",
-        shortest="min(length)",
-        longest="max(length)",
-        distinct_values="count(length)",
+        null_rows="sum(total - filled)",
+        shortest="min(shortest)",
+        longest="max(longest)",
+        # The maximum likelihood estimate, in which an empty bin counts as a lowest hash of 1.
+        distinct_values=f"bigint(round({_BINS} * count(lowest) / ({_BINS} - coalesce(sum(1 - lowest), 0))))",
     )
     return profile.selectExpr(
         f"get({_REPORT_KINDS}, kind - 1) AS alr_file_type",

@@ -1,5 +1,6 @@
 """The data tests that ship with the build, and their verdicts."""
 
+import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
@@ -10,7 +11,8 @@ from rosterflow.operators.relational import summarise, union_all
 from rosterflow.operators.report_calendar import CALENDAR_KEY
 from rosterflow.schemas import ENROLLMENT_TYPES
 
-SEVERITIES = ("error", "warn")
+LOG_LEVELS = {"error": logging.ERROR, "warn": logging.WARNING}
+SEVERITIES = tuple(LOG_LEVELS)
 
 # Each relation's key, and the column of it that holds a month.
 UNIQUE_KEYS = {

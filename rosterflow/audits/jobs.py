@@ -1,5 +1,6 @@
 """The audit jobs. Each reads the input tables at ``source`` and returns its findings."""
 
+import logging
 from collections.abc import Callable, Collection, Mapping
 from functools import partial
 from types import MappingProxyType
@@ -18,6 +19,8 @@ from rosterflow.schemas import REPORT_TABLES, TURNOVER_REASONS, TYPE_SCORES
 from rosterflow.session import concurrently
 from rosterflow.sources.scratch import checkpoint, lookup_table
 
+log = logging.getLogger(__name__)
+
 # A calendar that lags behind the deliveries is common, and need not stop routine runs.
 ROUTINE_SEVERITIES = MappingProxyType({"unplaced_deliveries": "warn"})
 
@@ -93,9 +96,13 @@ def audit_delivery_tables(spark: SparkSession, source: str) -> DataFrame:
     return deliveries.delivery_table_overlap(Reports(spark, source).raw_tables(REPORT_TABLES))
 
 
-def audit_unplaced_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """Name the deliveries that have no window. As a data test, this is an error unless lowered."""
-    return unplaced_deliveries_of(Reports(spark, source))
+def audit_unplaced_deliveries(spark: SparkSession, source: str, severity: str = "error") -> DataFrame:
+    """Name the deliveries that have no window, and log their number as an ``error`` or only to ``warn``."""
+    level = data_tests.LOG_LEVELS[data_tests.choose_severities(severity)["unplaced_deliveries"]]
+    unplaced = checkpoint(unplaced_deliveries_of(Reports(spark, source)))
+    if count := unplaced.count():
+        log.log(level, "%d deliveries cannot be placed, so their months are missing from enrollment", count)
+    return unplaced
 
 
 def audit_calendar(spark: SparkSession, source: str) -> DataFrame:

@@ -36,8 +36,9 @@ def read_as(text: str, kind: str, date_format: str = REPORT_DATES) -> str:
         return f"CASE WHEN {_has_shape(text, shape)} THEN try_to_date(trim({text}), '{pattern}') END"
     cast = f"try_cast({text} AS {kind})"
     if kind == INT:
-        # Nearly every int is a one-digit flag, which needs no pattern match.
-        return f"CASE WHEN octet_length({text}) = 1 OR {_has_shape(text, _INTEGER)} THEN {cast} END"
+        # Nearly every int is a one-digit flag, mostly 0, which needs no pattern match.
+        readable = f"octet_length({text}) = 1 OR {_has_shape(text, _INTEGER)}"
+        return f"CASE WHEN {text} = '0' THEN 0 WHEN {readable} THEN {cast} END"
     return (
         f"CASE WHEN {_has_shape(text, _FIXED_POINT)} THEN {cast}"
         f" WHEN {_has_shape(text, _VANISHING)} THEN CAST(0 AS {kind})"
@@ -50,10 +51,7 @@ def is_unreadable(text: str, kind: str, date_format: str = REPORT_DATES) -> str:
     return f"(({read_as(text, kind, date_format)}) IS NULL AND trim({text}) != '')"
 
 
-def read_column(name: str, kind: str, strict: bool, date_format: str = REPORT_DATES) -> str:
-    """A raw column's typed value. If strict, an unreadable number raises an error; a date never does."""
-    value = read_as(name, kind, date_format)
-    if not strict or kind in (STRING, DATE):
-        return value
-    error = f"raise_error(concat('Column {name} holds an unreadable {kind}: ', {name}))"
-    return f"coalesce({value}, CASE WHEN trim({name}) != '' THEN CAST({error} AS {kind}) END)"
+def read_strictly(text: str, kind: str, column: str) -> str:
+    """Like :func:`read_as` for a number, but an unreadable one raises an error that names ``column``."""
+    error = f"raise_error(concat('Column {column} holds an unreadable {kind}: ', {text}))"
+    return f"coalesce({read_as(text, kind)}, CASE WHEN trim({text}) != '' THEN CAST({error} AS {kind}) END)"

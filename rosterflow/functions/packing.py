@@ -15,15 +15,16 @@ def flatten(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*(_ELEMENTS.get(column, column) for column in columns))
 
 
-def pack(flat: DataFrame, shown: Sequence[str]) -> DataFrame:
+def pack(rows: DataFrame, shown: Sequence[str]) -> DataFrame:
     """Fold a wide table into a few columns without losing a value.
 
-    The ``shown`` columns stay as they are. Each numbered series becomes an array, and the remaining
-    columns become one array per type, in order of name.
+    The ``shown`` columns stay as they are. Each numbered series becomes an array, unless it is one
+    already, and the remaining columns become one array per type, in order of name.
     """
-    types = {name: kind for name, kind in flat.dtypes if name not in shown}
-    arrays = {series: names for series, names in SERIES.items() if names[0] in types}
+    types = {name: kind for name, kind in rows.dtypes if name not in shown}
+    arrays = {series: names for series, names in SERIES.items() if series in types or names[0] in types}
     for kind, array in _OTHERS.items():
-        arrays[array] = sorted(name for name in types if types[name] == kind and name not in _ELEMENTS)
-    packed = [f"array({', '.join(names)}) AS {array}" for array, names in arrays.items() if names]
-    return flat.selectExpr(*shown, *packed)
+        if names := sorted(name for name in types if types[name] == kind and name not in _ELEMENTS):
+            arrays[array] = names
+    packed = [array if array in types else f"array({', '.join(names)}) AS {array}" for array, names in arrays.items()]
+    return rows.selectExpr(*shown, *packed)

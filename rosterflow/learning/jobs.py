@@ -60,7 +60,7 @@ def predict_dropout(spark: SparkSession, source: str, output: str | None = None)
 
 
 def fit_condition_weights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Learn what each condition adds to the risk score. The published table also has each version's error of fit."""
+    """Learn what each condition adds to the risk score, and publish the weights and each version's error of fit."""
     examples = condition_weights.training_examples(Reports(spark, source).enrolled(*condition_weights.EXAMPLE_VALUES))
     target = Output(spark, output)
     weights = target.publish("condition_weights", condition_weights.fit_weights(examples))
@@ -82,7 +82,7 @@ def condition_segments(spark: SparkSession, source: str, output: str | None = No
 def match_unlinked_identities(
     spark: SparkSession, source: str, output: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """Propose, for review, id changes that the crosswalk never reported, and publish the model behind them."""
+    """Propose id changes that the crosswalk never reported, and publish the model behind them."""
     reports = Reports(spark, source)
     roster = reports.staged("raw_assigned", *identity_matching.ROSTER_COLUMNS)
     described, crosswalk = concurrently(

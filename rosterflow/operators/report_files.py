@@ -127,6 +127,6 @@ class ReportFiles:
             sound="sum(copies) FILTER (WHERE kind IN ('record', 'header'))",
             bad="sum(copies) FILTER (WHERE kind NOT IN ('record', 'header'))",
         )
-        return self.files.join(counts.hint("merge"), "file_id", "left").selectExpr(
+        return self.files.join(counts, "file_id", "left").selectExpr(
             *_FILE, "coalesce(sound, 0) AS rows_loaded", "coalesce(bad, 0) AS rows_quarantined"
         )

@@ -4,9 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from rosterflow.functions.casts import REPORT_DATES, read_column
+from rosterflow.functions.casts import REPORT_DATES, read_as, read_strictly
 from rosterflow.functions.file_names import DELIVERY_TAGS, NAME_FIELDS
-from rosterflow.schemas import REPORT_TABLES, SERIES
+from rosterflow.schemas import DATE, REPORT_TABLES, SERIES, STRING
 
 
 def staged_columns(table: str) -> list[str]:
@@ -20,12 +20,19 @@ def staging_items(
     """The select items that stage a raw table; see :func:`stage`."""
     types = REPORT_TABLES[table]
 
+    def read(text: str, kind: str, column: str) -> str:
+        is_number = kind not in (STRING, DATE)
+        return read_strictly(text, kind, column) if strict and is_number else read_as(text, kind, date_format)
+
     def value(name: str) -> str:
-        if name in SERIES:
-            return f"array({', '.join(map(value, SERIES[name]))})"
         if name in NAME_FIELDS:
             return NAME_FIELDS[name]
-        return read_column(name, types[name], strict, date_format)
+        if name not in SERIES:
+            return read(name, types[name], name)
+        if name == "enrollflags":
+            return f"array({', '.join(map(value, SERIES[name]))})"
+        # One lambda types the whole series. A cast per column would generate too much code to compile well.
+        return f"transform(array({', '.join(SERIES[name])}), text -> {read('text', types[SERIES[name][0]], name)})"
 
     values = {name: value(name) for name in columns or staged_columns(table)}
     return [name if sql == name else f"{sql} AS {name}" for name, sql in values.items()]

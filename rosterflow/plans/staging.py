@@ -3,26 +3,30 @@
 They read leniently unless told otherwise, so that dirty data can be looked at.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.functions.file_names import DELIVERY_TAGS
 from rosterflow.functions.packing import pack
+from rosterflow.operators.listings import ROSTER_VALUES, roster_columns
 from rosterflow.operators.staging import stage
 from rosterflow.plans.output import STAGED_VIEWS
 from rosterflow.plans.reports import Reports
 from rosterflow.schemas import PERSON
 
 
-def _expose(spark: SparkSession, source: str, view: str, strict: bool) -> DataFrame:
+def _expose(spark: SparkSession, source: str, view: str, strict: bool, returned: Sequence[str] = ()) -> DataFrame:
     table = STAGED_VIEWS[view]
-    staged = stage(Reports(spark, source).raw(table), table, strict=strict)
+    raw = Reports(spark, source).raw(table)
+    staged = stage(raw, table, strict=strict)
     staged.createOrReplaceTempView(view)
-    return staged
+    return stage(raw, table, returned, strict) if returned else staged
 
 
 def stage_assigned(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """Type the roster, keeping all 14 decimals of its scores. The view is flat; the returned rows are packed."""
-    staged = _expose(spark, source, "stage_assigned", strict)
+    staged = _expose(spark, source, "stage_assigned", strict, [*roster_columns(ROSTER_VALUES), *DELIVERY_TAGS])
     return pack(staged, [*PERSON, "hcc_version", "file_name", *DELIVERY_TAGS])
 
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -10,6 +11,7 @@ from rosterflow.session import start_session
 from rosterflow.sources.folders import Folder
 from tests.expected import Expected
 from tests.made_up import Inputs
+from tests.outcomes import Outcome, run_job
 from tests.unruly import unruly_inputs
 
 
@@ -56,6 +58,21 @@ def expected(expected_of, source) -> Expected:
     return expected_of(source)
 
 
+@pytest.fixture(scope="module")
+def running_jobs(request, spark, source, tmp_path_factory):
+    """The jobs of this module's selected tests, all started at once."""
+    tests = [item for item in request.session.items if item.module is request.module and "outcome" in item.fixturenames]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    yield {job: pool.submit(run_job, spark, job, source, str(tmp_path_factory.mktemp(job))) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(running_jobs, job) -> Outcome:
+    return running_jobs[job].result()
+
+
 @pytest.fixture
 def stop_at():
     """A context in which the job fails just before or after a table's given version becomes visible."""

@@ -60,7 +60,8 @@ class Expected:
             np.testing.assert_allclose(ours, theirs, rtol=1e-12, err_msg=column)
 
 
-def bag(rows: DataFrame | Iterable[dict]) -> Counter:
+def bag(rows: DataFrame | pa.Table | Iterable[dict]) -> Counter:
     """Rows as tuples with their numbers of repeats."""
-    dicts = rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else rows
+    rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    dicts = rows.to_pylist() if isinstance(rows, pa.Table) else rows
     return Counter(tuple(row.values()) for row in dicts)

@@ -11,9 +11,9 @@ import pytest
 
 from rosterflow.learning import jobs, segments
 from rosterflow.learning.condition_weights import TERMS
-from rosterflow.plans.output import Output
 from rosterflow.schemas import CONDITIONS
 from tests.made_up import Q1, Q2, Q3, Inputs
+from tests.outcomes import after_running
 from tests.plain_loader import stored_rows
 
 _FLAGS = "[(flag IS NOT DISTINCT FROM 1)::INTEGER FOR flag IN flags]"
@@ -24,7 +24,8 @@ def area_under_roc(outcomes: list[bool], scores: list[float]) -> float:
     return (pd.Series(scores).rank()[outcomes].sum() - went * (went + 1) / 2) / went / (len(outcomes) - went)
 
 
-def test_dropout_is_labelled_exactly_and_ranked_better_than_by_services(spark, source, sources, expected, tmp_path):
+@after_running("predict_dropout")
+def test_dropout_is_labelled_exactly_and_ranked_better_than_by_services(source, sources, outcome, expected):
     examples = expected.build("successive_quarters", "id_crosswalk", "stage_practices").rows("""
         WITH listed AS (
             SELECT DISTINCT file_name AS name, string_split(file_name, '_')[1] AS delivery, bene_mbi_id,
@@ -37,7 +38,7 @@ def test_dropout_is_labelled_exactly_and_ranked_better_than_by_services(spark, s
         FROM successive_quarters JOIN listed ON name = previous_file_name
         QUALIFY performance_year = max(performance_year) OVER ()""")
     services = {tuple(row.values())[:4]: row["services"] for row in examples}
-    found = jobs.predict_dropout(spark, source, str(tmp_path)).collect()
+    found = outcome.rows
     assert sorted(row[:4] for row in found) == sorted(services)
     assert all(0 <= row.probability <= 1 for row in found)
     if source == sources["realistic"]:
@@ -45,11 +46,12 @@ def test_dropout_is_labelled_exactly_and_ranked_better_than_by_services(spark, s
         model = area_under_roc(outcomes, [row.probability for row in found])
         baseline = area_under_roc(outcomes, [-services[row[:4]] for row in found])
         assert model > baseline
-        reported = Output(spark, str(tmp_path)).table("dropout_quality").read().select("ranking", "area_under_roc")
+        reported = outcome.output.table("dropout_quality").read().select("ranking", "area_under_roc")
         assert dict(reported.collect()) == pytest.approx({"model": model, "fewest_services": baseline}, abs=1e-3)
 
 
-def test_condition_weights_are_the_ridge_solution(spark, source, expected):
+@after_running("fit_condition_weights")
+def test_condition_weights_are_the_ridge_solution(outcome, expected):
     examples = defaultdict(list)
     for row in expected.build("enrollment").rows(f"""
         SELECT hcc_version, agnd_score::DOUBLE AS score, [1, dem_agnd_score::DOUBLE] || {_FLAGS} AS terms
@@ -58,7 +60,7 @@ def test_condition_weights_are_the_ridge_solution(spark, source, expected):
               FROM enrollment
               WHERE new_enrollee = 0 AND COLUMNS('mbi_id|hcc_version|agnd_score') IS NOT NULL)"""):
         examples[row["hcc_version"]].append([*row["terms"], row["score"]])
-    found = {(row.hcc_version, row.term): row for row in jobs.fit_condition_weights(spark, source).collect()}
+    found = {(row.hcc_version, row.term): row for row in outcome.rows}
     assert len(found) == len(examples) * len(TERMS)
     for version, rows in examples.items():
         table = np.array(rows)
@@ -79,19 +81,20 @@ def assert_divided(vectors: np.ndarray, labels: np.ndarray, distances: list[floa
     assert np.mean(own - np.min(list(away.values()), axis=0) <= 0.01) >= 0.98
 
 
-def test_segments_are_a_settled_division(spark, source, expected, tmp_path):
+@after_running("condition_segments")
+def test_segments_are_a_settled_division(outcome, expected):
     people = expected.build("person_records").rows(f"""
         SELECT person_id, hcc_version, {_FLAGS} AS vector
         FROM (SELECT *, [*COLUMNS('^hcc_col_')] AS flags FROM person_records WHERE person_id IS NOT NULL)
         QUALIFY enroll_month = max(enroll_month) OVER (PARTITION BY person_id)""")
-    found = {row[:3]: row for row in jobs.condition_segments(spark, source, str(tmp_path)).collect()}
+    found = {row[:3]: row for row in outcome.rows}
     assert len(found) == len(people)
     for version in {person["hcc_version"] for person in people}:
         members = [person for person in people if person["hcc_version"] == version]
         rows = [found[person["person_id"], version, sum(person["vector"])] for person in members]
         vectors = np.array([person["vector"] for person in members])
         assert_divided(vectors, np.array([row.segment for row in rows]), [row.distance for row in rows])
-    centres = Output(spark, str(tmp_path)).table("segment_centres").read().collect()
+    centres = outcome.output.table("segment_centres").read().collect()
     assert sum(row.size for row in centres) == len(people)
 
 
@@ -142,7 +145,8 @@ def test_namesakes_and_reported_changes_are_not_proposed(spark, tmp_path):
     assert [(row.prvs_num, row.crnt_num, row.kind) for row in found] == [("BEFORE", "AFTER", "changed_id")]
 
 
-def test_an_id_gets_at_most_one_proposal(spark, source):
-    found = jobs.match_unlinked_identities(spark, source).collect()
+@after_running("match_unlinked_identities")
+def test_an_id_gets_at_most_one_proposal(outcome):
+    found = outcome.rows
     assert len({row.prvs_num for row in found}) == len(found)
     assert all(row.prvs_num != row.crnt_num and 0.5 <= row.probability <= 1 for row in found)

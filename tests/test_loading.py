@@ -8,9 +8,9 @@ from rosterflow.plans import loading
 from rosterflow.plans.output import Output
 from rosterflow.schemas import CONDITION_FLAGS, REPORT_TABLES
 from rosterflow.sources.inputs import Source
-from rosterflow.streaming.jobs import stream_report_files
 from tests.expected import bag
 from tests.made_up import Q1, Q2, csv_lines, file_name
+from tests.outcomes import after_running
 from tests.plain_loader import load_inbox, loaded_rows, merged_table, stored_rows
 
 
@@ -28,41 +28,41 @@ def assert_landed(output: Output, source: str):
     assert bad_lines == Counter((file.path, line) for file in files for line in file.bad_lines)
 
 
-def test_every_file_and_line_is_accounted_for(spark, source, tmp_path):
-    account = loading.load_report_files(spark, source, str(tmp_path))
-    assert account.count() == len(load_inbox(source))
-    assert_landed(Output(spark, str(tmp_path)), source)
+@after_running("load_report_files")
+def test_every_file_and_line_is_accounted_for(source, outcome):
+    assert bag(outcome.table) == bag(outcome.output.table("loaded_files").read())
+    assert_landed(outcome.output, source)
 
 
-def test_streamed_files_land_as_loaded_ones_do(spark, source, tmp_path):
-    landed = stream_report_files(spark, source, str(tmp_path))
-    assert_landed(Output(spark, str(tmp_path)), source)
-    assert bag(landed) == Counter(
+@after_running("stream_report_files")
+def test_streamed_files_land_as_loaded_ones_do(source, outcome):
+    assert_landed(outcome.output, source)
+    assert bag(outcome.table) == Counter(
         (file.table, file.name, file.path.rpartition("/")[0], len(file.rows), len(ids - {None}))
         for file in load_inbox(source)
         if (ids := {row["bene_mbi_id"] for row in file.rows})
     )
 
 
-def test_rosters_are_read_by_header_name(spark, source):
-    rows = loading.load_assigned_csv(spark, source).collect()
-    assert Counter((row.bene_mbi_id, row.directory_name, *row.hcc_cols) for row in rows) == Counter(
+@after_running("load_assigned_csv")
+def test_rosters_are_read_by_header_name(source, outcome):
+    assert Counter((row.bene_mbi_id, row.directory_name, *row.hcc_cols) for row in outcome.rows) == Counter(
         tuple(row[name] for name in ("bene_mbi_id", "directory_name", *CONDITION_FLAGS))
         for row in loaded_rows(load_inbox(source), "raw_assigned")
     )
 
 
-def test_merged_files_replace_their_earlier_rows(spark, source, tmp_path):
-    summary = loading.merge_inbox_files(spark, source, str(tmp_path))
+@after_running("merge_inbox_files")
+def test_merged_files_replace_their_earlier_rows(source, outcome):
     files, wanted = load_inbox(source), Counter()
     for table in REPORT_TABLES:
-        assert bag(Output(spark, str(tmp_path)).table(table).read()) == bag(merged_table(source, table).to_pylist())
+        assert bag(outcome.output.table(table).read()) == bag(merged_table(source, table))
         before = Counter(row["file_name"] for row in stored_rows(source, table))
         loaded = {file.name: len(file.rows) for file in files if file.status == "loaded" and file.table == table}
         for name in {*before, *loaded}:
             action = "kept" if name not in loaded else "replaced" if before[name] else "inserted"
             wanted[table, name, action, before[name], loaded.get(name, before[name])] += 1
-    assert bag(summary) == wanted
+    assert bag(outcome.table) == wanted
 
 
 def deliver(folder, report: str, *ids: str):

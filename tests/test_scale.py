@@ -6,7 +6,7 @@ import pytest
 
 from rosterflow.operators import pruning
 from rosterflow.plans.reports import Reports
-from rosterflow.plans.tables import history_rows
+from rosterflow.plans.tables import TABLES
 from rosterflow.registry import JOBS
 from rosterflow.sources import scratch
 from tests.expected import Expected, bag
@@ -62,5 +62,5 @@ def test_copies_are_spread_over_tasks_and_numbered_without_gaps(spark, nothing_i
     expected = Expected(source).build("assignment_history")
     expected.assert_result(enriched.toArrow(), "enriched_roster")
     shown = ["bene_mbi_id", "enroll_month", "row_number", "file_name"]
-    numbered = history_rows(Reports(spark, source)).select(shown)
+    numbered = TABLES["assignment_history"](Reports(spark, source)).select(shown)
     assert bag(numbered) == bag(expected.rows(f"SELECT {', '.join(shown)} FROM assignment_history"))

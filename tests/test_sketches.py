@@ -7,8 +7,11 @@ from datetime import date
 from decimal import Decimal
 from itertools import combinations
 
-from rosterflow.analytics import jobs, sketches
+from rosterflow.analytics import sketches
+from rosterflow.analytics.jobs import approx_distinct_beneficiaries
 from rosterflow.schemas import REPORT_TABLES
+from tests.made_up import Q1, Inputs
+from tests.outcomes import after_running
 from tests.plain_loader import stored_rows
 
 
@@ -18,25 +21,29 @@ def assert_close(pairs: list[tuple[int, int]], usual: float, worst: float):
     assert all(abs(estimate - true) <= max(worst * true, 3) for estimate, true in pairs)
 
 
-def test_distinct_beneficiaries(spark, source, expected):
+@after_running("approx_distinct_beneficiaries")
+def test_distinct_beneficiaries(outcome, expected):
     exact = expected.build("stage_providers").rows("""
         SELECT ['practice_year', 'practice', 'year', 'all'][1 + grouping(master_id, performance_year)] AS level,
             master_id, performance_year, count(*) AS row_count, count(DISTINCT bene_mbi_id) AS ids
         FROM stage_providers WHERE bene_mbi_id IS NOT NULL AND master_id IS NOT NULL AND file_name IS NOT NULL
         GROUP BY CUBE (master_id, performance_year) HAVING count(*) > 0""")
     truth = {tuple(row.values())[:4]: row["ids"] for row in exact}
-    found = {row[:4]: row.beneficiaries for row in jobs.approx_distinct_beneficiaries(spark, source).collect()}
+    found = {row[:4]: row.beneficiaries for row in outcome.rows}
     assert found.keys() == truth.keys()
     assert_close([(found[group], truth[group]) for group in truth], usual=0.05, worst=0.15)
 
 
-def test_summaries_of_later_deliveries_merge_in(spark):
-    def delivery(first: int, last: int):
-        columns = ["string(id) AS bene_mbi_id", "'1' AS master_id", "'P.A1.ACO.AALR.D259999.T0_1-4.csv' AS file_name"]
-        return sketches.practice_summaries(spark.range(first, last).selectExpr(*columns))
+def test_summaries_of_later_deliveries_merge_in(spark, tmp_path):
+    def deliver(first: int, last: int, later: bool):
+        inputs = Inputs()
+        for mbi in range(first, last):
+            inputs.add("raw_providers", Q1, str(mbi), master_id="1")
+        source = inputs.write(tmp_path / str(first))
+        return approx_distinct_beneficiaries(spark, source, str(tmp_path / "out"), add_to_published=later)
 
-    merged = sketches.merge_summaries(delivery(0, 200_000), delivery(100_000, 300_000))
-    total = sketches.distinct_beneficiaries(merged).where("level = 'all'").first()
+    deliver(0, 200_000, later=False)
+    total = deliver(100_000, 300_000, later=True).where("level = 'all'").first()
     assert total.row_count == 400_000
     assert_close([(total.beneficiaries, 300_000)], usual=0.05, worst=0.05)
 
@@ -54,11 +61,12 @@ def assert_percentiles(found: list, groups: dict[tuple, list[Decimal]]):
             assert first - slack <= fraction * len(scores) <= last + slack
 
 
-def test_risk_percentiles(spark, source, expected):
+@after_running("approx_risk_percentiles")
+def test_risk_percentiles(outcome, expected):
     groups = defaultdict(list)
     for row in expected.build("member_month_risk").rows("FROM member_month_risk WHERE risk_score IS NOT NULL"):
         groups[row["enroll_month"].year, row["enroll_flag"]].append(row["risk_score"])
-    assert_percentiles(jobs.approx_risk_percentiles(spark, source).collect(), groups)
+    assert_percentiles(outcome.rows, groups)
 
 
 def test_percentiles_keep_digits_that_a_double_lacks(spark):
@@ -68,14 +76,15 @@ def test_percentiles_keep_digits_that_a_double_lacks(spark):
     assert_percentiles(sketches.risk_percentiles(monthly).collect(), {(2025, 4): scores})
 
 
-def test_column_profile(spark, source, expected):
+@after_running("approx_column_profile")
+def test_column_profile(source, outcome, expected):
     catalog = expected.build("delivery_catalog").rows("FROM delivery_catalog")
     kinds = {row["file_name"]: row["alr_file_type"] for row in catalog}
     columns = defaultdict(list)
     for row in stored_rows(source, "raw_assigned"):
         for name in REPORT_TABLES["raw_assigned"]:
             columns[kinds[row["file_name"]], name].append(row[name])
-    found = jobs.approx_column_profile(spark, source).collect()
+    found = outcome.rows
     assert len(found) == len(columns)
     for row in found:
         values = columns[row[:2]]
@@ -96,12 +105,13 @@ def assert_similar(found: list, rosters: dict[str, set]):
         assert (row.size_a, row.size_b) == (len(rosters[a]), len(rosters[b]))
 
 
-def test_similar_rosters(spark, source):
+@after_running("approx_similar_rosters")
+def test_similar_rosters(source, outcome):
     rosters = defaultdict(set)
     for row in stored_rows(source, "raw_assigned"):
         if None not in (row["file_name"], row["bene_mbi_id"]):
             rosters[row["file_name"]].add(row["bene_mbi_id"])
-    assert_similar(jobs.approx_similar_rosters(spark, source).collect(), rosters)
+    assert_similar(outcome.rows, rosters)
 
 
 def test_rosters_larger_than_their_sketches(spark):
