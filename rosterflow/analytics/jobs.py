@@ -11,6 +11,7 @@ from rosterflow.plans.output import Output
 from rosterflow.plans.reports import Reports
 from rosterflow.schemas import TURNOVER_REASONS, UNDERSERVED_MEASURES
 from rosterflow.session import concurrently
+from rosterflow.sources.inputs import Input
 from rosterflow.sources.scratch import lookup_table
 
 
@@ -18,63 +19,63 @@ def _attributed_people(reports: Reports, *values: str) -> DataFrame:
     return reports.attributed(*values).where("person_id IS NOT NULL")
 
 
-def person_months(spark: SparkSession, source: str) -> DataFrame:
+def person_months(spark: SparkSession, source: Input) -> DataFrame:
     """Give claims analytics one eligibility row per real person and month, whatever ids the reports used."""
     months = unfold(Reports(spark, source).people())
     return months.selectExpr("person_id", "enroll_month", "bene_mbi_id", "aco_id", "enroll_flag", "file_name")
 
 
-def enrollment_spans(spark: SparkSession, source: str) -> DataFrame:
+def enrollment_spans(spark: SparkSession, source: Input) -> DataFrame:
     """Merge each person's enrolled months into spans of unbroken enrollment with one organisation."""
     return membership.spans(person_months(spark, source))
 
 
-def member_month_rollup(spark: SparkSession, source: str) -> DataFrame:
+def member_month_rollup(spark: SparkSession, source: Input) -> DataFrame:
     """Report member months, person-years and distinct people at four levels of detail."""
     return membership.rollup(person_months(spark, source))
 
 
-def monthly_churn(spark: SparkSession, source: str) -> DataFrame:
+def monthly_churn(spark: SparkSession, source: Input) -> DataFrame:
     """Count each organisation's members and their movements month by month. A change of id is no churn."""
     reports = Reports(spark, source)
     return membership.churn(unfold(reports.people()), months_of(reports.files, "governed_months"))
 
 
-def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Input) -> DataFrame:
     """Follow each organisation's monthly cohorts of new members to see how many stay."""
     return membership.retention(person_months(spark, source))
 
 
-def person_master(spark: SparkSession, source: str) -> DataFrame:
+def person_master(spark: SparkSession, source: Input) -> DataFrame:
     """Keep one current record per person, from governing reports only."""
     return membership.master_records(Reports(spark, source).people(*membership.DEMOGRAPHICS))
 
 
-def underserved_profile(spark: SparkSession, source: str) -> DataFrame:
+def underserved_profile(spark: SparkSession, source: Input) -> DataFrame:
     """Profile each organisation's enrolled months by area deprivation, low-income subsidy and dual status."""
     reports = Reports(spark, source)
     measures = reports.detail("raw_underserved", UNDERSERVED_MEASURES, reports.governing_deliveries())
     return membership.underserved_bands(months_of(attach_details(reports.enrolled(), one_per_delivery(measures))))
 
 
-def provider_panels(spark: SparkSession, source: str) -> DataFrame:
+def provider_panels(spark: SparkSession, source: Input) -> DataFrame:
     """Size and rank each provider's monthly panel. The unattributed form panels of their own."""
     return providers.panels(months_of(_attributed_people(Reports(spark, source))))
 
 
-def attribution_spells(spark: SparkSession, source: str) -> DataFrame:
+def attribution_spells(spark: SparkSession, source: Input) -> DataFrame:
     """Turn monthly attribution into dated spells, showing where each person came from."""
     return providers.spells(months_of(_attributed_people(Reports(spark, source))))
 
 
-def shared_patient_pairs(spark: SparkSession, source: str, at_least: int = 2) -> DataFrame:
+def shared_patient_pairs(spark: SparkSession, source: Input, at_least: int = 2) -> DataFrame:
     """Find providers who care for the same beneficiaries in governing deliveries, which attribution hides."""
     reports = Reports(spark, source)
     columns = ["performance_year", "npi_used", "pcs_count"]
     return providers.shared_patients(reports.detail("raw_providers", columns, reports.governing_deliveries()), at_least)
 
 
-def identity_clusters(spark: SparkSession, source: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, source: Input) -> DataFrame:
     """Group all ids that the crosswalk ever tied together, and show groups that are not one person."""
     reports = Reports(spark, source)
     components, crosswalk = concurrently(
@@ -83,12 +84,12 @@ def identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     return networks.describe_clusters(components, crosswalk)
 
 
-def practice_networks(spark: SparkSession, source: str) -> DataFrame:
+def practice_networks(spark: SparkSession, source: Input) -> DataFrame:
     """Group the practices that share providers into care networks."""
     return networks.care_networks(Reports(spark, source).raw("raw_providers"))
 
 
-def assignable_not_assigned(spark: SparkSession, source: str) -> DataFrame:
+def assignable_not_assigned(spark: SparkSession, source: Input) -> DataFrame:
     """List the people whom each organisation could gain, by its most recent governing report."""
     reports = Reports(spark, source)
     return rosters.prospects(
@@ -99,14 +100,14 @@ def assignable_not_assigned(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def redelivery_changes(spark: SparkSession, source: str) -> DataFrame:
+def redelivery_changes(spark: SparkSession, source: Input) -> DataFrame:
     """Show whom each re-sent report added, removed or corrected, compared with the copy before it."""
     reports = Reports(spark, source)
     copies = lookup_table(rosters.successive_copies(reports.catalog))
     return rosters.copy_changes(reports.roster_of(copies, *rosters.REPORTED_VALUES))
 
 
-def quarterly_turnover(spark: SparkSession, source: str) -> DataFrame:
+def quarterly_turnover(spark: SparkSession, source: Input) -> DataFrame:
     """Count who stayed, came and went between consecutive quarterly rosters, and why they went."""
     reports = Reports(spark, source)
     quarters = lookup_table(rosters.successive_quarters(reports.catalog))
@@ -114,13 +115,13 @@ def quarterly_turnover(spark: SparkSession, source: str) -> DataFrame:
     return rosters.quarter_flows(listed, reports.detail("raw_turnover", TURNOVER_REASONS), quarters)
 
 
-def month_restatements(spark: SparkSession, source: str) -> DataFrame:
+def month_restatements(spark: SparkSession, source: Input) -> DataFrame:
     """Find the beneficiary months on which overlapping reports disagree."""
     reports = Reports(spark, source)
     return rosters.restated_months(reports.versions("enrollflags"), reports.enrolled())
 
 
-def settlement_vs_enrollment(spark: SparkSession, source: str) -> DataFrame:
+def settlement_vs_enrollment(spark: SparkSession, source: Input) -> DataFrame:
     """Compare each year's final settlement with the enrollment built from the earlier reports."""
     reports = Reports(spark, source)
     settlements, people = concurrently(spark, [lambda: reports.settlements, reports.people])
@@ -129,43 +130,43 @@ def settlement_vs_enrollment(spark: SparkSession, source: str) -> DataFrame:
     return rosters.settled_against_enrolled(resolve_person_ids(settled, reports.crosswalk), people, final)
 
 
-def settlement_risk_scores(spark: SparkSession, source: str) -> DataFrame:
+def settlement_risk_scores(spark: SparkSession, source: Input) -> DataFrame:
     """Score the final settlement population on its own."""
     reports = Reports(spark, source)
     final = lookup_table(settlement_files(reports.catalog).where("is_latest_delivery"))
     return risk.settled_risk(reports.roster_of(final, "enrollflags", "bene_rsk_r_scres"))
 
 
-def member_month_risk(spark: SparkSession, source: str) -> DataFrame:
+def member_month_risk(spark: SparkSession, source: Input) -> DataFrame:
     """Give each enrolled month the one risk score that applies to it, with all 14 decimals."""
     return risk.monthly_risk(Reports(spark, source).enrolled(*risk.SCORE_VALUES))
 
 
-def risk_by_enrollment_type(spark: SparkSession, source: str) -> DataFrame:
+def risk_by_enrollment_type(spark: SparkSession, source: Input) -> DataFrame:
     """Track each organisation's mean risk score by enrollment type and year, weighted by member months."""
     return risk.yearly_risk(member_month_risk(spark, source))
 
 
-def condition_prevalence(spark: SparkSession, source: str) -> DataFrame:
+def condition_prevalence(spark: SparkSession, source: Input) -> DataFrame:
     """Measure how common each condition is in each organisation and year. A person counts once a year."""
     people = Reports(spark, source).people(*conditions.CONDITION_VALUES)
     return conditions.prevalence(conditions.year_end_records(people))
 
 
-def condition_recapture_gaps(spark: SparkSession, source: str) -> DataFrame:
+def condition_recapture_gaps(spark: SparkSession, source: Input) -> DataFrame:
     """List last year's conditions that this year's report no longer flags, with the practice to follow up."""
     people = _attributed_people(Reports(spark, source), *conditions.CONDITION_VALUES)
     return conditions.recapture_gaps(conditions.year_end_records(people))
 
 
-def condition_pairs(spark: SparkSession, source: str) -> DataFrame:
+def condition_pairs(spark: SparkSession, source: Input) -> DataFrame:
     """Find the conditions that occur together more often than chance would have it."""
     people = Reports(spark, source).people(*conditions.CONDITION_VALUES)
     return conditions.co_occurrence(conditions.year_end_records(people))
 
 
 def approx_distinct_beneficiaries(
-    spark: SparkSession, source: str, output: str | None = None, add_to_published: bool = False
+    spark: SparkSession, source: Input, output: str | None = None, add_to_published: bool = False
 ) -> DataFrame:
     """Estimate each practice's distinct beneficiaries from summaries, which are published.
 
@@ -178,16 +179,16 @@ def approx_distinct_beneficiaries(
     return sketches.distinct_beneficiaries(table.replace(summaries).read())
 
 
-def approx_risk_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_risk_percentiles(spark: SparkSession, source: Input) -> DataFrame:
     """Estimate the spread of risk scores by year and enrollment type, to set thresholds for high risk."""
     return sketches.risk_percentiles(member_month_risk(spark, source))
 
 
-def approx_column_profile(spark: SparkSession, source: str) -> DataFrame:
+def approx_column_profile(spark: SparkSession, source: Input) -> DataFrame:
     """Profile all roster columns, to notice those that a new layout left empty, constant or cut short."""
     return sketches.column_profile(Reports(spark, source).raw("raw_assigned"))
 
 
-def approx_similar_rosters(spark: SparkSession, source: str) -> DataFrame:
+def approx_similar_rosters(spark: SparkSession, source: Input) -> DataFrame:
     """Find roster files that list nearly the same people, such as copies delivered under a wrong name."""
     return sketches.similar_rosters(Reports(spark, source).raw("raw_assigned"))

@@ -1,7 +1,8 @@
 -- uses: member_month_risk
 WITH yearly AS (
     SELECT aco_id, year(enroll_month)::INTEGER AS calendar_year, enroll_flag, count(*) AS member_months,
-        count(risk_score) AS scored_months, sum(risk_score) AS score_sum, avg(risk_score)::DOUBLE AS mean_score
+        count(risk_score) AS scored_months, sum(risk_score) AS score_sum,
+        score_sum::VARCHAR::DOUBLE / scored_months AS mean_score
     FROM member_month_risk GROUP BY ALL
 )
 SELECT yearly.*, mean_score / nullif(mean_before, 0) AS risk_ratio

@@ -17,6 +17,7 @@ from rosterflow.operators.relational import union_all
 from rosterflow.plans.reports import Reports
 from rosterflow.schemas import REPORT_TABLES, TURNOVER_REASONS, TYPE_SCORES
 from rosterflow.session import concurrently
+from rosterflow.sources.inputs import Input
 from rosterflow.sources.scratch import checkpoint, lookup_table
 
 log = logging.getLogger(__name__)
@@ -61,42 +62,42 @@ _RELATIONS: dict[str, Callable[[Reports], DataFrame]] = {
 }
 
 
-def _relations(spark: SparkSession, source: str, names: Collection[str]) -> dict[str, DataFrame]:
+def _relations(spark: SparkSession, source: Input, names: Collection[str]) -> dict[str, DataFrame]:
     reports = Reports(spark, source)
     return dict(zip(names, concurrently(spark, (partial(_RELATIONS[name], reports) for name in names)), strict=True))
 
 
-def _audit_each_table(spark: SparkSession, source: str, audit: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _audit_each_table(spark: SparkSession, source: Input, audit: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     tables = Reports(spark, source).raw_tables(REPORT_TABLES)
     return union_all(audit(raw, name).selectExpr(f"'{name}' AS table_name", "*") for name, raw in tables.items())
 
 
-def check_source_tables(spark: SparkSession, source: str) -> DataFrame:
+def check_source_tables(spark: SparkSession, source: Input) -> DataFrame:
     """Find the six report tables, fail if one or a column of one is missing, and tell what each holds."""
     return _audit_each_table(spark, source, raw_tables.table_summary)
 
 
-def audit_cast_failures(spark: SparkSession, source: str) -> DataFrame:
+def audit_cast_failures(spark: SparkSession, source: Input) -> DataFrame:
     """List the numbers and dates that staging cannot read, before they become nulls or stop a strict run."""
     return _audit_each_table(spark, source, raw_tables.unreadable_values)
 
 
-def audit_identifier_formats(spark: SparkSession, source: str) -> DataFrame:
+def audit_identifier_formats(spark: SparkSession, source: Input) -> DataFrame:
     """Find files whose beneficiary, practice or provider ids were damaged on their way in."""
     return _audit_each_table(spark, source, raw_tables.damaged_identifiers)
 
 
-def audit_repeated_source_rows(spark: SparkSession, source: str) -> DataFrame:
+def audit_repeated_source_rows(spark: SparkSession, source: Input) -> DataFrame:
     """Find files that were loaded twice or repeat a key; such rows multiply history and settlements."""
     return _audit_each_table(spark, source, raw_tables.repeated_rows)
 
 
-def audit_delivery_tables(spark: SparkSession, source: str) -> DataFrame:
+def audit_delivery_tables(spark: SparkSession, source: Input) -> DataFrame:
     """Check that each delivery came with all its tables, and that they speak of the people on its roster."""
     return deliveries.delivery_table_overlap(Reports(spark, source).raw_tables(REPORT_TABLES))
 
 
-def audit_unplaced_deliveries(spark: SparkSession, source: str, severity: str = "error") -> DataFrame:
+def audit_unplaced_deliveries(spark: SparkSession, source: Input, severity: str = "error") -> DataFrame:
     """Name the deliveries that have no window, and log their number as an ``error`` or only to ``warn``."""
     level = data_tests.LOG_LEVELS[data_tests.choose_severities(severity)["unplaced_deliveries"]]
     unplaced = checkpoint(unplaced_deliveries_of(Reports(spark, source)))
@@ -105,18 +106,18 @@ def audit_unplaced_deliveries(spark: SparkSession, source: str, severity: str =
     return unplaced
 
 
-def audit_calendar(spark: SparkSession, source: str) -> DataFrame:
+def audit_calendar(spark: SparkSession, source: Input) -> DataFrame:
     """Find calendar rows with a wrong window or priority."""
     return deliveries.calendar_faults(Reports(spark, source).raw("report_calendar"))
 
 
-def audit_missing_reports(spark: SparkSession, source: str) -> DataFrame:
+def audit_missing_reports(spark: SparkSession, source: Input) -> DataFrame:
     """List the initial and quarterly reports that an active organisation has not received."""
     reports = Reports(spark, source)
     return deliveries.missing_reports(reports.catalog, reports.raw("report_calendar"))
 
 
-def run_data_tests(spark: SparkSession, source: str, severities: Mapping[str, str] = ROUTINE_SEVERITIES) -> DataFrame:
+def run_data_tests(spark: SparkSession, source: Input, severities: Mapping[str, str] = ROUTINE_SEVERITIES) -> DataFrame:
     """Give each of the ten data tests a verdict, without publishing anything.
 
     Tests that ``severities`` does not name are errors. All verdicts are returned whatever fails; pass
@@ -126,7 +127,7 @@ def run_data_tests(spark: SparkSession, source: str, severities: Mapping[str, st
     return data_tests.verdicts(data_tests.find_failures(_relations(spark, source, _RELATIONS)), chosen)
 
 
-def audit_unique_keys(spark: SparkSession, source: str) -> DataFrame:
+def audit_unique_keys(spark: SparkSession, source: Input) -> DataFrame:
     """List the keys that occur more than once in the derived tables, as up to three text columns."""
     relations = _relations(spark, source, data_tests.UNIQUE_KEYS)
     return union_all(
@@ -139,7 +140,7 @@ def audit_unique_keys(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def audit_not_null(spark: SparkSession, source: str) -> DataFrame:
+def audit_not_null(spark: SparkSession, source: Input) -> DataFrame:
     """Count the nulls in the published columns that must be filled."""
     relations = _relations(spark, source, _REQUIRED_COLUMNS)
     return union_all(
@@ -148,7 +149,7 @@ def audit_not_null(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def audit_accepted_values(spark: SparkSession, source: str) -> DataFrame:
+def audit_accepted_values(spark: SparkSession, source: Input) -> DataFrame:
     """List the published codes that lie outside their allowed sets."""
     relations = _relations(spark, source, data_tests.ACCEPTED_VALUES)
     return union_all(
@@ -157,7 +158,7 @@ def audit_accepted_values(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def audit_history_completeness(spark: SparkSession, source: str) -> DataFrame:
+def audit_history_completeness(spark: SparkSession, source: Input) -> DataFrame:
     """Find files and ids without exactly twelve months in history; fail if a barred file governs a month."""
     reports = Reports(spark, source)
     barred, history = concurrently(
@@ -169,54 +170,54 @@ def audit_history_completeness(spark: SparkSession, source: str) -> DataFrame:
     return enrollment.incomplete_history(history, barred)
 
 
-def audit_provenance(spark: SparkSession, source: str) -> DataFrame:
+def audit_provenance(spark: SparkSession, source: Input) -> DataFrame:
     """Show that each month's enrollment comes from its governing file, and count whom it lost on the way."""
     reports = Reports(spark, source)
     return enrollment.provenance(months_of(reports.enrolled()), reports.roster(), reports.files)
 
 
-def audit_turnover_conflicts(spark: SparkSession, source: str) -> DataFrame:
+def audit_turnover_conflicts(spark: SparkSession, source: Input) -> DataFrame:
     """Find people whom one delivery both enrolls and reports as dropped."""
     reports = Reports(spark, source)
     turnover = reports.detail("raw_turnover", TURNOVER_REASONS, reports.governing_deliveries())
     return enrollment.turnover_conflicts(reports.enrolled(), turnover)
 
 
-def audit_score_columns(spark: SparkSession, source: str) -> DataFrame:
+def audit_score_columns(spark: SparkSession, source: Input) -> DataFrame:
     """Find enrolled months whose risk score is missing or in the wrong column for the kind of report."""
     return enrollment.score_faults(Reports(spark, source).enrolled(*TYPE_SCORES, "bene_rsk_r_scres"))
 
 
-def audit_vital_dates(spark: SparkSession, source: str) -> DataFrame:
+def audit_vital_dates(spark: SparkSession, source: Input) -> DataFrame:
     """Find enrolled months that lack a birth date or lie after the month of death."""
     return enrollment.vital_date_faults(Reports(spark, source).enrolled("bene_brth_dt", "bene_death_dt"))
 
 
-def audit_cross_aco_overlap(spark: SparkSession, source: str) -> DataFrame:
+def audit_cross_aco_overlap(spark: SparkSession, source: Input) -> DataFrame:
     """Show the months that organisations contest, and those lost because they were built together."""
     reports = Reports(spark, source)
     return enrollment.cross_aco_overlap(reports.enrolled_by_aco(), reports.enrolled())
 
 
-def audit_settlement_totals(spark: SparkSession, source: str) -> DataFrame:
+def audit_settlement_totals(spark: SparkSession, source: Input) -> DataFrame:
     """Balance each delivery of the settlement population against its roster file."""
     reports = Reports(spark, source)
     return enrollment.settlement_balance(_population(reports), reports.roster_of(reports.settlements))
 
 
-def audit_crosswalk(spark: SparkSession, source: str) -> DataFrame:
+def audit_crosswalk(spark: SparkSession, source: Input) -> DataFrame:
     """List the retired ids whose mapping deserves a second look."""
     reports = Reports(spark, source)
     return identities.crosswalk_issues(reports.raw("raw_crosswalk"), reports.newest_id_changes, reports.crosswalk)
 
 
-def audit_duplicate_persons(spark: SparkSession, source: str) -> DataFrame:
+def audit_duplicate_persons(spark: SparkSession, source: Input) -> DataFrame:
     """Find people who are enrolled under several ids in one month."""
     reports = Reports(spark, source)
     return identities.duplicate_persons(reports.resolved().where("bene_mbi_id IS NOT NULL"), reports.crosswalk)
 
 
-def audit_attribution_coverage(spark: SparkSession, source: str) -> DataFrame:
+def audit_attribution_coverage(spark: SparkSession, source: Input) -> DataFrame:
     """Check that attribution sits under the persons and months that its consumers will look for."""
     reports = Reports(spark, source)
     enrolled, crosswalk = concurrently(
@@ -231,13 +232,13 @@ def audit_attribution_coverage(spark: SparkSession, source: str) -> DataFrame:
     return identities.attribution_gaps(enrolled, months_of(attributed), reports.raw("raw_crosswalk"))
 
 
-def audit_enrollment_spans(spark: SparkSession, source: str) -> DataFrame:
+def audit_enrollment_spans(spark: SparkSession, source: Input) -> DataFrame:
     """Compare enrollment with the spans that the organisations expect, month by month."""
     reports = Reports(spark, source)
     return outside_views.span_differences(reports.enrolled(), reports.raw("coverage_spans"))
 
 
-def audit_member_months(spark: SparkSession, source: str) -> DataFrame:
+def audit_member_months(spark: SparkSession, source: Input) -> DataFrame:
     """Reconcile enrollment with the claims feed's member months, person by person."""
     reports = Reports(spark, source)
     return outside_views.feed_differences(reports.resolved(), reports.raw("feed_member_months"), reports.crosswalk)

@@ -14,6 +14,7 @@ from rosterflow.operators.relational import summarise
 from rosterflow.plans.output import Output
 from rosterflow.plans.reports import Reports
 from rosterflow.session import concurrently
+from rosterflow.sources.inputs import Input
 from rosterflow.sources.scratch import checkpoint, lookup_table
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ def _dropout_examples(reports: Reports) -> DataFrame:
     )
 
 
-def predict_dropout(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def predict_dropout(spark: SparkSession, source: Input, output: str | None = None) -> DataFrame:
     """Learn from earlier years who drops off the next quarter's roster, and score the latest year.
 
     The model is saved, and the saved one does the scoring. ``dropout_quality`` tells where it lies and
@@ -59,7 +60,7 @@ def predict_dropout(spark: SparkSession, source: str, output: str | None = None)
     return scored.select("aco_id", "file_period", "bene_mbi_id", "dropped", "probability")
 
 
-def fit_condition_weights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def fit_condition_weights(spark: SparkSession, source: Input, output: str | None = None) -> DataFrame:
     """Learn what each condition adds to the risk score, and publish the weights and each version's error of fit."""
     examples = condition_weights.training_examples(Reports(spark, source).enrolled(*condition_weights.EXAMPLE_VALUES))
     target = Output(spark, output)
@@ -69,7 +70,7 @@ def fit_condition_weights(spark: SparkSession, source: str, output: str | None =
     return weights.drop("rmse")
 
 
-def condition_segments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def condition_segments(spark: SparkSession, source: Input, output: str | None = None) -> DataFrame:
     """Divide people into eight segments by their conditions, and publish each segment's size and centre."""
     persons = checkpoint(segments.latest_conditions(Reports(spark, source).people(*CONDITION_VALUES)))
     profiles, centres = segments.divide(persons)
@@ -80,7 +81,7 @@ def condition_segments(spark: SparkSession, source: str, output: str | None = No
 
 
 def match_unlinked_identities(
-    spark: SparkSession, source: str, output: str | None = None, threshold: float = 0.5
+    spark: SparkSession, source: Input, output: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
     """Propose id changes that the crosswalk never reported, and publish the model behind them."""
     reports = Reports(spark, source)

@@ -2,8 +2,8 @@
 
 A *listing* is one roster row together with ``first_month``, the start of its file's window, and
 ``months``, the mask of the months that it speaks for. Contests between overlapping reports are
-settled on these masks. Rows are unfolded into months only afterwards, so no shuffle carries twelve
-copies of a wide row.
+settled on these masks. Rows are unfolded into months only afterwards, so the contests shuffle
+each wide row once, not twelve times.
 """
 
 from collections.abc import Collection, Sequence
@@ -19,10 +19,11 @@ from rosterflow.schemas import DEMOGRAPHIC_SCORES, REPORT_TABLES, SERIES, TYPE_S
 _ERA_MONTHS = 48
 
 _MOST_READ = ("enrollflags", "bene_brth_dt", "bene_death_dt", *TYPE_SCORES, "bene_rsk_r_scres", *DEMOGRAPHIC_SCORES)
-_NOT_SINGLE = {"bene_mbi_id", "file_name", *_MOST_READ, *(name for names in SERIES.values() for name in names)}
+_PLACED_APART = {"bene_mbi_id", "file_name", *_MOST_READ, *(name for names in SERIES.values() for name in names)}
+_LESS_READ = tuple(name for name in REPORT_TABLES["raw_assigned"] if name not in _PLACED_APART)
 
 # Everything a roster row says, in the order that breaks ties when a file lists an id twice.
-ROSTER_VALUES = (*_MOST_READ, *(name for name in REPORT_TABLES["raw_assigned"] if name not in _NOT_SINGLE), "hcc_cols")
+ROSTER_VALUES = (*_MOST_READ, *_LESS_READ, "hcc_cols")
 
 
 def roster_columns(values: Collection[str] = ()) -> list[str]:

@@ -10,7 +10,7 @@ from rosterflow.operators.pruning import rows_of_files
 from rosterflow.operators.staging import stage
 from rosterflow.schemas import UNDERSERVED_MEASURES
 from rosterflow.session import concurrently, once
-from rosterflow.sources.inputs import Source, conform
+from rosterflow.sources.inputs import Input, Source, conform
 from rosterflow.sources.scratch import checkpoint, lookup_table
 
 
@@ -23,7 +23,7 @@ class Reports:
     DataFrames passed by table name stand in for the stored tables.
     """
 
-    def __init__(self, spark: SparkSession, source: str | Source, **replaced: DataFrame):
+    def __init__(self, spark: SparkSession, source: Input, **replaced: DataFrame):
         self.spark = spark
         self._replaced = replaced
         self.source = source if isinstance(source, Source) else Source(spark, source)

@@ -14,9 +14,10 @@ from rosterflow.operators.staging import stage
 from rosterflow.plans.output import STAGED_VIEWS
 from rosterflow.plans.reports import Reports
 from rosterflow.schemas import PERSON
+from rosterflow.sources.inputs import Input
 
 
-def _expose(spark: SparkSession, source: str, view: str, strict: bool, returned: Sequence[str] = ()) -> DataFrame:
+def _expose(spark: SparkSession, source: Input, view: str, strict: bool, returned: Sequence[str] = ()) -> DataFrame:
     table = STAGED_VIEWS[view]
     raw = Reports(spark, source).raw(table)
     staged = stage(raw, table, strict=strict)
@@ -24,32 +25,32 @@ def _expose(spark: SparkSession, source: str, view: str, strict: bool, returned:
     return stage(raw, table, returned, strict) if returned else staged
 
 
-def stage_assigned(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+def stage_assigned(spark: SparkSession, source: Input, strict: bool = False) -> DataFrame:
     """Type the roster, keeping all 14 decimals of its scores. The view is flat; the returned rows are packed."""
     staged = _expose(spark, source, "stage_assigned", strict, [*roster_columns(ROSTER_VALUES), *DELIVERY_TAGS])
     return pack(staged, [*PERSON, "hcc_version", "file_name", *DELIVERY_TAGS])
 
 
-def stage_practices(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+def stage_practices(spark: SparkSession, source: Input, strict: bool = False) -> DataFrame:
     """Type the table of services per beneficiary and practice."""
     return _expose(spark, source, "stage_practices", strict)
 
 
-def stage_providers(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+def stage_providers(spark: SparkSession, source: Input, strict: bool = False) -> DataFrame:
     """Type the table of services per beneficiary, practice and provider."""
     return _expose(spark, source, "stage_providers", strict)
 
 
-def stage_turnover(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+def stage_turnover(spark: SparkSession, source: Input, strict: bool = False) -> DataFrame:
     """Type the table of dropped beneficiaries and their reasons."""
     return _expose(spark, source, "stage_turnover", strict)
 
 
-def stage_assignable(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+def stage_assignable(spark: SparkSession, source: Input, strict: bool = False) -> DataFrame:
     """Type the table of assignable and voluntarily aligned beneficiaries."""
     return _expose(spark, source, "stage_assignable", strict)
 
 
-def stage_underserved(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
+def stage_underserved(spark: SparkSession, source: Input, strict: bool = False) -> DataFrame:
     """Type the table of deprivation, subsidy and person-year measures."""
     return _expose(spark, source, "stage_underserved", strict)

@@ -8,16 +8,17 @@ from rosterflow.operators.listings import all_months, months_of, numbered_months
 from rosterflow.operators.relational import summarise, union_all
 from rosterflow.plans.reports import Reports
 from rosterflow.schemas import REPORT_TABLES, TURNOVER_REASONS
+from rosterflow.sources.inputs import Input
 
 _ROSTER_ROW = ("bene_mbi_id", "file_name", "delivery_id")
 
 
-def delivery_catalog(spark: SparkSession, source: str) -> DataFrame:
+def delivery_catalog(spark: SparkSession, source: Input) -> DataFrame:
     """List the roster files, with the organisation, year, period, version and kind of report in each name."""
     return Reports(spark, source).catalog
 
 
-def tag_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def tag_deliveries(spark: SparkSession, source: Input) -> DataFrame:
     """List the files of all six report tables, each with what its name says and its number of rows."""
     tables = Reports(spark, source).raw_tables(REPORT_TABLES)
     return union_all(
@@ -25,29 +26,29 @@ def tag_deliveries(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def classify_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def classify_deliveries(spark: SparkSession, source: Input) -> DataFrame:
     """Tell each delivery's kind of report, which is null if its name fits none, and how many files it has."""
     return summarise(tag_deliveries(spark, source), ["delivery_id", "alr_file_type"], file_count="count(file_name)")
 
 
-def derive_benchmark_parameters(spark: SparkSession, source: str) -> DataFrame:
+def derive_benchmark_parameters(spark: SparkSession, source: Input) -> DataFrame:
     """Work out calendar rows for the delivered benchmarks that the calendar lacks."""
     return deliveries.derived_benchmarks(Reports(spark, source).placed)
 
 
-def flag_latest_settlement(spark: SparkSession, source: str) -> DataFrame:
+def flag_latest_settlement(spark: SparkSession, source: Input) -> DataFrame:
     """List the settlement rosters, marking the copy of each organisation and year that is the one to use."""
     settlements = deliveries.settlement_files(Reports(spark, source).catalog)
     return settlements.select("file_name", "aco_id", "performance_year", "t_stamp", "row_count", "is_latest_delivery")
 
 
-def extend_calendar(spark: SparkSession, source: str) -> DataFrame:
+def extend_calendar(spark: SparkSession, source: Input) -> DataFrame:
     """Work out the standard calendar of every year in use, so that missing years can be added."""
     reports = Reports(spark, source)
     return report_calendar.calendar_for_years_in_use(reports.catalog, reports.raw("report_calendar"))
 
 
-def delivery_coverage(spark: SparkSession, source: str) -> DataFrame:
+def delivery_coverage(spark: SparkSession, source: Input) -> DataFrame:
     """Show all reports that cover an organisation's month in order of precedence, to explain why one governs."""
     return deliveries.month_coverage(Reports(spark, source).placed).selectExpr(
         "file_name",
@@ -62,61 +63,61 @@ def delivery_coverage(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def unpivot_enroll_flags(spark: SparkSession, source: str) -> DataFrame:
+def unpivot_enroll_flags(spark: SparkSession, source: Input) -> DataFrame:
     """Turn the twelve flags of every roster row into twelve rows, also for files that have no window."""
     roster = Reports(spark, source).staged("raw_assigned", "bene_mbi_id", "file_name", "enrollflags")
     return with_flag(numbered_months(roster))
 
 
-def place_months(spark: SparkSession, source: str) -> DataFrame:
+def place_months(spark: SparkSession, source: Input) -> DataFrame:
     """Put every flag of the placed reports, settlements aside, on its calendar month."""
     months = with_flag(all_months(Reports(spark, source).versions("enrollflags")))
     return months.select("bene_mbi_id", "file_name", "month_number", "enroll_month", "enroll_flag", "priority")
 
 
-def top_practice(spark: SparkSession, source: str) -> DataFrame:
+def top_practice(spark: SparkSession, source: Input) -> DataFrame:
     """Pick the practice that gave each beneficiary the most primary care services in each delivery."""
     return enrichment.top_practices(Reports(spark, source).staged("raw_practices"))
 
 
-def top_provider(spark: SparkSession, source: str) -> DataFrame:
+def top_provider(spark: SparkSession, source: Input) -> DataFrame:
     """Pick the provider who gave each beneficiary the most services within each practice and delivery."""
     return enrichment.top_providers(Reports(spark, source).staged("raw_providers"))
 
 
-def latest_turnover(spark: SparkSession, source: str) -> DataFrame:
+def latest_turnover(spark: SparkSession, source: Input) -> DataFrame:
     """Find the last reported reasons why each beneficiary dropped out in each performance year."""
     return Reports(spark, source).turnover_reasons()
 
 
-def attach_practice_provider(spark: SparkSession, source: str) -> DataFrame:
+def attach_practice_provider(spark: SparkSession, source: Input) -> DataFrame:
     """Join every roster row to its own delivery's top practice, and to the top provider there."""
     reports = Reports(spark, source)
     attached = enrichment.enrich(reports.staged("raw_assigned", *_ROSTER_ROW), [], reports.care())
     return attached.select(*_ROSTER_ROW, *CARE_COLUMNS)
 
 
-def attach_supplements(spark: SparkSession, source: str) -> DataFrame:
+def attach_supplements(spark: SparkSession, source: Input) -> DataFrame:
     """Join every roster row to its own delivery's voluntary alignment and underserved measures."""
     reports = Reports(spark, source)
     attached = enrichment.enrich(reports.staged("raw_assigned", *_ROSTER_ROW), reports.supplements())
     return attached.select(*_ROSTER_ROW, *SUPPLEMENT_COLUMNS)
 
 
-def enriched_roster(spark: SparkSession, source: str) -> DataFrame:
+def enriched_roster(spark: SparkSession, source: Input) -> DataFrame:
     """Join every roster row to its own delivery's practice, provider, alignment and underserved measures."""
     reports = Reports(spark, source)
     return reports.enrich(reports.staged("raw_assigned", *_ROSTER_ROW)).select(*_ROSTER_ROW, *DETAIL_COLUMNS)
 
 
-def attach_turnover(spark: SparkSession, source: str) -> DataFrame:
+def attach_turnover(spark: SparkSession, source: Input) -> DataFrame:
     """Give each id that a year's placed reports list that year's latest drop-out reasons, if there are any."""
     reports = Reports(spark, source)
     listed = summarise(reports.versions(), enrichment.TURNOVER_KEY, roster_rows="count(*)")
     return enrichment.attach_turnover(listed, reports.turnover_reasons()).select(*listed.columns, *TURNOVER_REASONS)
 
 
-def resolve_person_ids(spark: SparkSession, source: str) -> DataFrame:
+def resolve_person_ids(spark: SparkSession, source: Input) -> DataFrame:
     """Give each enrolled month its person's current id, before ids that meet in a month are reduced to one."""
     months = months_of(Reports(spark, source).resolved())
     return months.select("bene_mbi_id", "enroll_month", "person_id", "retired")

@@ -68,15 +68,18 @@ class Source:
             relation = f"{self.location.removeprefix(_CATALOG)}.{quoted(name)}"
             if self.spark.catalog.tableExists(relation):
                 return self.spark.table(relation), relation
-        elif paths := self._parquet_paths(name):
-            scans = " UNION ALL ".join(f"SELECT * FROM parquet.{quoted(path)}" for path in paths)
-            return self.spark.read.parquet(*paths), f"({scans})"
+        elif path := self._parquet_path(name):
+            return self.spark.read.parquet(path), f"parquet.{quoted(path)}"
         raise SourceError(f"Table {name} is missing from {self.location}")
 
-    def _parquet_paths(self, name: str) -> list[str]:
+    def _parquet_path(self, name: str) -> str | None:
         folder = Folder(self.spark, self.location)
         if folder.holds(f"{name}.parquet"):
-            return [f"{folder.location}/{name}.parquet"]
+            return f"{folder.location}/{name}.parquet"
         if folder.holds(f"{name}/versions"):
-            return Table(self.spark, f"{folder.location}/{name}").paths()
-        return [f"{folder.location}/{name}"] if folder.holds(name) else []
+            return Table(self.spark, f"{folder.location}/{name}").glob()
+        return f"{folder.location}/{name}" if folder.holds(name) else None
+
+
+# What a job takes as its source: a location, or a Source where tables go by other names.
+type Input = str | Source

@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -44,20 +43,17 @@ class Expected:
         self.assert_rows(actual, name)
 
     def assert_rows(self, actual: pa.Table, name: str) -> None:
-        """Check types and rows, repeats included, in any order of rows and columns. Doubles need only be close."""
+        """Check types and rows, repeats included, in any order of rows and columns."""
         wanted = self.build(name).db.table(name)
         self.db.register("actual", actual)
         found = self.db.table("actual")
         types = dict(zip(wanted.columns, map(str, wanted.types), strict=True))
         assert dict(zip(found.columns, map(str, found.types), strict=True)) == types
 
-        exact = ", ".join(f'"{column}"' for column, kind in types.items() if kind != "DOUBLE")
-        missing = self.rows(f"SELECT {exact} FROM {name} EXCEPT ALL SELECT {exact} FROM actual LIMIT 3")
-        surplus = self.rows(f"SELECT {exact} FROM actual EXCEPT ALL SELECT {exact} FROM {name} LIMIT 3")
+        columns = ", ".join(f'"{column}"' for column in types)
+        missing = self.rows(f"SELECT {columns} FROM {name} EXCEPT ALL SELECT {columns} FROM actual LIMIT 3")
+        surplus = self.rows(f"SELECT {columns} FROM actual EXCEPT ALL SELECT {columns} FROM {name} LIMIT 3")
         assert not missing and not surplus, f"missing: {missing}\nsurplus: {surplus}"
-        for column in (column for column, kind in types.items() if kind == "DOUBLE"):
-            ours, theirs = (self.db.sql(f"FROM {side} ORDER BY {exact}").df()[column] for side in ("actual", name))
-            np.testing.assert_allclose(ours, theirs, rtol=1e-12, err_msg=column)
 
 
 def bag(rows: DataFrame | pa.Table | Iterable[dict]) -> Counter:

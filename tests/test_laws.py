@@ -29,7 +29,7 @@ def with_roster(reports: Reports, roster) -> Reports:
 def test_enrollment_is_unchanged(reports, sources, expected_of, change):
     changed = with_roster(reports, HARMLESS_CHANGES[change](reports.raw("raw_assigned")))
     rows = enrollment_table(changed.enrolled(*ROSTER_VALUES))
-    expected_of(sources["unruly"]).assert_result(rows.toArrow(), "enrollment")
+    expected_of(sources["unruly"]).assert_rows(rows.toArrow(), "enrollment")
 
 
 def test_a_later_year_never_takes_a_month_that_an_earlier_one_covers(reports):
