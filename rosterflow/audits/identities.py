@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from rosterflow.audits.findings import label_failures
 from rosterflow.functions.months import year_month
 from rosterflow.operators.crosswalk import links, reported_pairs
-from rosterflow.operators.hot_keys import find_hot_keys, left_join_all
+from rosterflow.operators.hot_keys import balanced_left_joins, find_hot_keys
 from rosterflow.operators.listings import months_of
 from rosterflow.operators.relational import summarise, tally_months
 from rosterflow.sources.scratch import checkpoint
@@ -46,9 +46,8 @@ def attribution_gaps(enrolled: DataFrame, attribution: DataFrame, raw_crosswalk:
     """
     pairs = checkpoint(links(reported_pairs(raw_crosswalk)).toDF("bene_mbi_id", "crnt_num").distinct())
     hot = find_hot_keys({1: pairs}, ["bene_mbi_id"])
-    eligibility = left_join_all([enrolled.where("bene_mbi_id IS NOT NULL"), pairs], ["bene_mbi_id"], hot).selectExpr(
-        "coalesce(crnt_num, bene_mbi_id) AS person_id", "first_month", "months"
-    )
+    paired = balanced_left_joins([enrolled.where("bene_mbi_id IS NOT NULL"), pairs], ["bene_mbi_id"], hot)
+    eligibility = paired.selectExpr("coalesce(crnt_num, bene_mbi_id) AS person_id", "first_month", "months")
     sides = {"eligible": months_of(eligibility), "attributed": attribution.where("person_id IS NOT NULL")}
     failures = {"no_attribution": "attributed = 0", "no_eligibility": "eligible = 0", "repeated": "attributed > 1"}
     mismatched = label_failures(tally_months(sides, ["person_id"]), failures)

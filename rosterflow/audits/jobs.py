@@ -15,7 +15,7 @@ from rosterflow.operators.enrichment import enrich
 from rosterflow.operators.listings import all_months, months_of, unfold
 from rosterflow.operators.relational import union_all
 from rosterflow.plans.reports import Reports
-from rosterflow.schemas import REPORT_TABLES, TURNOVER_REASONS, TYPE_SCORES
+from rosterflow.schemas import TURNOVER_REASONS, TYPE_SCORES
 from rosterflow.session import concurrently
 from rosterflow.sources.inputs import Input
 from rosterflow.sources.scratch import checkpoint, lookup_table
@@ -38,11 +38,13 @@ def unplaced_deliveries_of(reports: Reports) -> DataFrame:
 
 
 def _history(reports: Reports) -> DataFrame:
-    return all_months(enrich(reports.versions(), reports.supplements(reports.files)))
+    reports.prepare("files", "hot_keys")
+    return all_months(enrich(reports.versions(), reports.supplements(reports.files), reports.hot_keys))
 
 
 def _population(reports: Reports) -> DataFrame:
-    return enrich(reports.roster_of(reports.settlements), reports.supplements(reports.settlements))
+    reports.prepare("settlements", "hot_keys")
+    return enrich(reports.roster_of(reports.settlements), reports.supplements(reports.settlements), reports.hot_keys)
 
 
 def _enrollment(reports: Reports) -> DataFrame:
@@ -68,7 +70,7 @@ def _relations(spark: SparkSession, source: Input, names: Collection[str]) -> di
 
 
 def _audit_each_table(spark: SparkSession, source: Input, audit: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    tables = Reports(spark, source).raw_tables(REPORT_TABLES)
+    tables = Reports(spark, source).report_tables()
     return union_all(audit(raw, name).selectExpr(f"'{name}' AS table_name", "*") for name, raw in tables.items())
 
 
@@ -94,7 +96,7 @@ def audit_repeated_source_rows(spark: SparkSession, source: Input) -> DataFrame:
 
 def audit_delivery_tables(spark: SparkSession, source: Input) -> DataFrame:
     """Check that each delivery came with all its tables, and that they speak of the people on its roster."""
-    return deliveries.delivery_table_overlap(Reports(spark, source).raw_tables(REPORT_TABLES))
+    return deliveries.delivery_table_overlap(Reports(spark, source).report_tables())
 
 
 def audit_unplaced_deliveries(spark: SparkSession, source: Input, severity: str = "error") -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rosterflow.operators.deliveries import place
-from rosterflow.operators.hot_keys import find_hot_keys, left_join_all
-from rosterflow.operators.relational import first_per_key
+from rosterflow.operators.hot_keys import HotKey, balanced_left_joins, find_hot_keys
+from rosterflow.operators.relational import first_per_key, left_joins
 from rosterflow.schemas import TURNOVER_REASONS, UNDERSERVED_MEASURES
 
 DELIVERY_KEY = ["bene_mbi_id", "delivery_id"]
@@ -49,18 +49,22 @@ def one_per_delivery(detail: DataFrame) -> DataFrame:
 
 def attach_details(listings: DataFrame, *details: DataFrame) -> DataFrame:
     """Add the columns of detail tables to listings. Each side has one row at most per beneficiary and delivery."""
-    return left_join_all([listings, *details], DELIVERY_KEY)
+    return left_joins(listings, details, DELIVERY_KEY)
 
 
-def enrich(rows: DataFrame, supplements: Sequence[DataFrame], care: DataFrame | None = None) -> DataFrame:
-    """Add supplements, and care if given, to roster rows. Nothing is borrowed from another delivery.
+def hot_delivery_keys(roster: DataFrame, supplements: Sequence[DataFrame]) -> list[HotKey]:
+    """The beneficiaries and deliveries that have very many rows in the roster or in a supplement."""
+    sides = [roster, *(table.where(_IDENTIFIED) for table in supplements)]
+    return find_hot_keys(dict(enumerate(sides)), DELIVERY_KEY)
+
+
+def enrich(rows: DataFrame, details: Sequence[DataFrame], hot: Sequence[HotKey]) -> DataFrame:
+    """Add detail tables to roster rows. Nothing is borrowed from another delivery.
 
     Any number of rows may share a key. A roster row comes once for each combination of its matches,
-    so that the data tests can see the fault.
+    so that the data tests can see the fault. The supplements that ``hot`` was found in come first.
     """
-    sides = [rows, *(table.where(_IDENTIFIED) for table in supplements)]
-    hot = find_hot_keys(dict(enumerate(sides)), DELIVERY_KEY)
-    return left_join_all(sides if care is None else [*sides, care], DELIVERY_KEY, hot)
+    return balanced_left_joins([rows, *(table.where(_IDENTIFIED) for table in details)], DELIVERY_KEY, hot)
 
 
 def latest_reasons(turnover: DataFrame, parameters: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ key are copied to each slice.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rosterflow.operators.relational import summarise, union_all
+from rosterflow.operators.relational import colocate, left_joins, summarise, union_all
 from rosterflow.session import shuffle_partitions
 
 _HOT_ROWS = 2000
@@ -44,14 +43,14 @@ def find_hot_keys(sides: Mapping[int, DataFrame], keys: Sequence[str]) -> list[H
 
 
 def _join(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    return reduce(lambda rows, other: rows.join(other, list(keys), "left"), sides)
+    return left_joins(colocate(sides[0], *keys), sides[1:], keys)
 
 
-def left_join_all(sides: Sequence[DataFrame], keys: Sequence[str], hot: Sequence[HotKey] = ()) -> DataFrame:
+def balanced_left_joins(sides: Sequence[DataFrame], keys: Sequence[str], hot: Sequence[HotKey] = ()) -> DataFrame:
     """Left-join the first side to each of the others. The joins share one shuffle.
 
-    In ``hot``, sides are numbered by their position here. Rows are dealt in the order they come, so a
-    side with hot keys should come from files or a checkpoint, which a retried task reads in the same order.
+    The rows of a key that is not hot end up in one partition. In ``hot``, sides are numbered by their
+    position here.
     """
     if not hot:
         return _join(sides, keys)
@@ -64,6 +63,9 @@ def left_join_all(sides: Sequence[DataFrame], keys: Sequence[str], hot: Sequence
     plan = f"IF({_key_hash(keys)} IN ({hashes}), map({plans})[{_key_hash(keys)}], struct(0 AS side, 1 AS slices))"
 
     def sliced(side: int, rows: DataFrame) -> DataFrame:
+        if any(key.side == side for key in hot):
+            # Rows are dealt by position, so they need an order that a retried task reproduces.
+            rows = rows.sortWithinPartitions(*keys, *(name for name in rows.columns if name not in keys))
         return rows.selectExpr("*", f"{plan} AS _plan", "monotonically_increasing_id() AS _row").selectExpr(
             "* EXCEPT (_plan, _row)",
             f"explode(IF(_plan.side = {side}, array(_row % _plan.slices), sequence(0L, _plan.slices - 1))) AS _slice",

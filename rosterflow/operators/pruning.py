@@ -14,18 +14,17 @@ def _literal(text: str) -> str:
 
 
 def split_by_files(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``file_name`` is among ``files``, and those that have another name.
+    """The rows whose ``file_name`` is among ``files``, and all other rows.
 
     Up to ``PUSHED_NAMES`` names become a filter that reaches the scan. The rows of a file lie together,
     so Parquet then skips whole row groups, and no other row is typed. More names are joined instead.
     """
-    named = rows.where("file_name IS NOT NULL")
     names = files.select("file_name").take(PUSHED_NAMES + 1)
     if len(names) > PUSHED_NAMES:
-        return named.join(files, "file_name", "left_semi"), named.join(files, "file_name", "left_anti")
+        return rows.join(files, "file_name", "left_semi"), rows.join(files, "file_name", "left_anti")
     literals = sorted({_literal(name) for (name,) in names if name is not None})
     chosen = f"file_name IN ({', '.join(literals)})" if literals else "false"
-    return named.where(chosen), named.where(f"NOT {chosen}")
+    return rows.where(chosen), rows.where(f"file_name IS NULL OR NOT {chosen}")
 
 
 def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -19,6 +19,11 @@ def summarise(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFr
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
+def left_joins(rows: DataFrame, others: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Left-join the rows to several frames on the same keys."""
+    return reduce(lambda joined, other: joined.join(other, list(keys), "left"), others, rows)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
     """The first row, or first few rows, of each key in a SQL sort order. Null is a key like any other.
 
@@ -38,6 +43,13 @@ def colocate(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal a scan with very few splits out over the cores, ahead of costly work per row. Others stay as they are."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    splits = scanned.select().rdd.getNumPartitions()
+    return scanned.repartition(cores) if splits <= cores // 4 else scanned
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with no row of ``keys`` in all its columns; null matches null."""
     renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rosterflow.functions.csv_fields import field_value, raw_fields, without_line_end
+from rosterflow.operators.pruning import split_by_files
 from rosterflow.operators.relational import summarise, union_all
 from rosterflow.schemas import FILE_COLUMNS, FILE_SUFFIXES, delivered_columns
 from rosterflow.sources.inbox import Inbox
@@ -107,7 +108,7 @@ class ReportFiles:
 
     def merged_into(self, raw: DataFrame, table: str) -> DataFrame:
         """A raw table in which each loaded file has replaced all earlier rows of its name."""
-        kept = raw.join(self.loaded(table), "file_name", "left_anti")
+        _, kept = split_by_files(raw, self.loaded(table))
         return self.rows(table).unionByName(kept)
 
     def quarantine(self) -> DataFrame:

@@ -1,18 +1,23 @@
 """The steps that most jobs share, wired to one set of input tables."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators import attribution, crosswalk, deliveries, enrichment, listings
 from rosterflow.operators.enrichment import DELIVERY_KEY
+from rosterflow.operators.hot_keys import HotKey
 from rosterflow.operators.pruning import rows_of_files
+from rosterflow.operators.relational import use_all_cores
 from rosterflow.operators.staging import stage
-from rosterflow.schemas import UNDERSERVED_MEASURES
+from rosterflow.schemas import INPUT_TABLES, REPORT_TABLES, UNDERSERVED_MEASURES
 from rosterflow.session import concurrently, once
 from rosterflow.sources.inputs import Input, Source, conform
 from rosterflow.sources.scratch import checkpoint, lookup_table
 
+CARE_TABLES = ("raw_practices", "raw_providers")
+
 
 class Reports:
     """The loaded reports and what follows from them.
@@ -28,14 +33,15 @@ class Reports:
         self._replaced = replaced
         self.source = source if isinstance(source, Source) else Source(spark, source)
 
+    @once
     def raw(self, table: str) -> DataFrame:
         """An input table."""
         return conform(self._replaced[table], table) if table in self._replaced else self.source.table(table)
 
-    def raw_tables(self, tables: Iterable[str]) -> dict[str, DataFrame]:
-        """Several input tables by name, opened side by side."""
-        tables = list(tables)
-        return dict(zip(tables, concurrently(self.spark, (lambda name=name: self.raw(name) for name in tables))))
+    def report_tables(self) -> dict[str, DataFrame]:
+        """The six raw report tables by name."""
+        self.prepare(*REPORT_TABLES)
+        return {table: self.raw(table) for table in REPORT_TABLES}
 
     def staged(self, table: str, *columns: str) -> DataFrame:
         """Typed columns of a report table; all of them if none is named."""
@@ -45,6 +51,11 @@ class Reports:
         """The typed roster, with what it takes to choose among its rows."""
         return self.staged("raw_assigned", *listings.roster_columns(values))
 
+    def whole_roster(self) -> DataFrame:
+        """Every row and value of the roster, typed."""
+        columns = listings.roster_columns(listings.ROSTER_VALUES)
+        return stage(use_all_cores(self.raw("raw_assigned")), "raw_assigned", columns, strict=False)
+
     def roster_of(self, files: DataFrame, *values: str) -> DataFrame:
         """The typed rows of some roster files, with the files' columns."""
         rows = self.staged("raw_assigned", "bene_mbi_id", "file_name", *values)
@@ -60,8 +71,8 @@ class Reports:
     @once
     def placed(self) -> DataFrame:
         """The roster files with their windows and priorities."""
-        catalog, calendar = concurrently(self.spark, [lambda: self.catalog, lambda: self.raw("report_calendar")])
-        return deliveries.place_rosters(catalog, calendar)
+        self.prepare("catalog", "report_calendar")
+        return deliveries.place_rosters(self.catalog, self.raw("report_calendar"))
 
     @property
     @once
@@ -93,9 +104,17 @@ class Reports:
         """The map from retired ids to current ones."""
         return crosswalk.current_ids(self.newest_id_changes)
 
-    def prepare_people(self) -> None:
-        """Rank the files while the crosswalk is being resolved; neither fills a cluster alone."""
-        concurrently(self.spark, [lambda: self.files, lambda: self.crosswalk])
+    @property
+    @once
+    def hot_keys(self) -> list[HotKey]:
+        """The keys that the roster or a supplement repeats very often."""
+        listed = stage(self.raw("raw_assigned"), "raw_assigned", DELIVERY_KEY)
+        return enrichment.hot_delivery_keys(listed, self.supplements())
+
+    def prepare(self, *needs: str) -> None:
+        """Open the named input tables and compute the named properties side by side; none fills a cluster alone."""
+        steps = (partial(self.raw, need) if need in INPUT_TABLES else partial(getattr, self, need) for need in needs)
+        concurrently(self.spark, steps)
 
     def governing_deliveries(self) -> DataFrame:
         """The files that govern at least one month."""
@@ -122,9 +141,11 @@ class Reports:
 
     def enrich(self, rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
         """Add practice, provider and supplements to roster rows that come from ``files``."""
-        supplements, care = concurrently(self.spark, [lambda: self.supplements(files), lambda: self.care(files)])
-        return enrichment.enrich(rows, supplements, care)
+        self.prepare("hot_keys", *CARE_TABLES)
+        return enrichment.enrich(rows, [*self.supplements(files), self.care(files)], self.hot_keys)
 
+    @property
+    @once
     def turnover_reasons(self) -> DataFrame:
         """The latest drop-out reasons by beneficiary and performance year."""
         return enrichment.latest_reasons(self.staged("raw_turnover"), lookup_table(self.parameters))
@@ -147,7 +168,7 @@ class Reports:
 
     def resolved(self, *values: str) -> DataFrame:
         """The enrolled listings with their ``person_id``. Several may hold the same month of a person."""
-        self.prepare_people()
+        self.prepare("files", "crosswalk")
         return crosswalk.resolve_person_ids(self.enrolled(*values), self.crosswalk)
 
     def people(self, *values: str) -> DataFrame:
@@ -156,4 +177,5 @@ class Reports:
 
     def attributed(self, *values: str) -> DataFrame:
         """Like :meth:`people`, with practice and provider, and with null ids kept as one person."""
+        self.prepare("files", "crosswalk", *CARE_TABLES)
         return attribution.attribute(self.resolved(*values), self.care(self.governing_deliveries()))

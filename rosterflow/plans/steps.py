@@ -7,7 +7,7 @@ from rosterflow.operators.enrichment import CARE_COLUMNS, DETAIL_COLUMNS, SUPPLE
 from rosterflow.operators.listings import all_months, months_of, numbered_months, with_flag
 from rosterflow.operators.relational import summarise, union_all
 from rosterflow.plans.reports import Reports
-from rosterflow.schemas import REPORT_TABLES, TURNOVER_REASONS
+from rosterflow.schemas import TURNOVER_REASONS
 from rosterflow.sources.inputs import Input
 
 _ROSTER_ROW = ("bene_mbi_id", "file_name", "delivery_id")
@@ -20,7 +20,7 @@ def delivery_catalog(spark: SparkSession, source: Input) -> DataFrame:
 
 def tag_deliveries(spark: SparkSession, source: Input) -> DataFrame:
     """List the files of all six report tables, each with what its name says and its number of rows."""
-    tables = Reports(spark, source).raw_tables(REPORT_TABLES)
+    tables = Reports(spark, source).report_tables()
     return union_all(
         deliveries.catalog_files(raw).selectExpr(f"'{name}' AS table_name", "*") for name, raw in tables.items()
     )
@@ -87,20 +87,21 @@ def top_provider(spark: SparkSession, source: Input) -> DataFrame:
 
 def latest_turnover(spark: SparkSession, source: Input) -> DataFrame:
     """Find the last reported reasons why each beneficiary dropped out in each performance year."""
-    return Reports(spark, source).turnover_reasons()
+    return Reports(spark, source).turnover_reasons
 
 
 def attach_practice_provider(spark: SparkSession, source: Input) -> DataFrame:
     """Join every roster row to its own delivery's top practice, and to the top provider there."""
     reports = Reports(spark, source)
-    attached = enrichment.enrich(reports.staged("raw_assigned", *_ROSTER_ROW), [], reports.care())
+    roster = reports.staged("raw_assigned", *_ROSTER_ROW)
+    attached = enrichment.enrich(roster, [reports.care()], enrichment.hot_delivery_keys(roster, []))
     return attached.select(*_ROSTER_ROW, *CARE_COLUMNS)
 
 
 def attach_supplements(spark: SparkSession, source: Input) -> DataFrame:
     """Join every roster row to its own delivery's voluntary alignment and underserved measures."""
     reports = Reports(spark, source)
-    attached = enrichment.enrich(reports.staged("raw_assigned", *_ROSTER_ROW), reports.supplements())
+    attached = enrichment.enrich(reports.staged("raw_assigned", *_ROSTER_ROW), reports.supplements(), reports.hot_keys)
     return attached.select(*_ROSTER_ROW, *SUPPLEMENT_COLUMNS)
 
 
@@ -114,7 +115,7 @@ def attach_turnover(spark: SparkSession, source: Input) -> DataFrame:
     """Give each id that a year's placed reports list that year's latest drop-out reasons, if there are any."""
     reports = Reports(spark, source)
     listed = summarise(reports.versions(), enrichment.TURNOVER_KEY, roster_rows="count(*)")
-    return enrichment.attach_turnover(listed, reports.turnover_reasons()).select(*listed.columns, *TURNOVER_REASONS)
+    return enrichment.attach_turnover(listed, reports.turnover_reasons).select(*listed.columns, *TURNOVER_REASONS)
 
 
 def resolve_person_ids(spark: SparkSession, source: Input) -> DataFrame:

@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -23,12 +24,20 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("rosterflow")
     if master:
         builder = builder.master(master)
-    return builder.config(map=_SETTINGS | (settings or {})).getOrCreate()
+    spark = builder.config(map=_SETTINGS | (settings or {})).getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of shuffle partitions that the session is tuned for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -64,21 +64,25 @@ class Source:
     def _resolve(self, table: str) -> tuple[DataFrame, str]:
         """A table as stored, and its name in SQL. It is looked up once, so all steps of a job see the same files."""
         name = self._names.get(table, table)
-        if self.location.startswith(_CATALOG):
-            relation = f"{self.location.removeprefix(_CATALOG)}.{quoted(name)}"
-            if self.spark.catalog.tableExists(relation):
-                return self.spark.table(relation), relation
-        elif path := self._parquet_path(name):
-            return self.spark.read.parquet(path), f"parquet.{quoted(path)}"
-        raise SourceError(f"Table {name} is missing from {self.location}")
-
-    def _parquet_path(self, name: str) -> str | None:
+        found = self._in_catalog(name) if self.location.startswith(_CATALOG) else self._in_folder(name)
+        if found is None:
+            raise SourceError(f"Table {name} is missing from {self.location}")
+        return found
+
+    def _in_catalog(self, name: str) -> tuple[DataFrame, str] | None:
+        relation = f"{self.location.removeprefix(_CATALOG)}.{quoted(name)}"
+        return (self.spark.table(relation), relation) if self.spark.catalog.tableExists(relation) else None
+
+    def _in_folder(self, name: str) -> tuple[DataFrame, str] | None:
         folder = Folder(self.spark, self.location)
-        if folder.holds(f"{name}.parquet"):
-            return f"{folder.location}/{name}.parquet"
-        if folder.holds(f"{name}/versions"):
-            return Table(self.spark, f"{folder.location}/{name}").glob()
-        return f"{folder.location}/{name}" if folder.holds(name) else None
+        stored = next(filter(folder.holds, [f"{name}.parquet", name]), None)
+        if stored is None:
+            return None
+        path = f"{folder.location}/{stored}"
+        if stored == name and folder.holds(f"{name}/versions"):
+            published = Table(self.spark, path)
+            return published.read(), f"parquet.{quoted(published.glob())}"
+        return self.spark.read.parquet(path), f"parquet.{quoted(path)}"
 
 
 # What a job takes as its source: a location, or a Source where tables go by other names.

@@ -84,7 +84,7 @@ class Table:
     def glob(self) -> str:
         """The table's present folders as one path pattern, for readers that do not use this library."""
         folders = ",".join(path.removeprefix(f"{self.location}/") for path in self.paths())
-        return f"{self.location}/{{{folders}}}"
+        return f"{self.location}/{{{folders}}}" if "," in folders else f"{self.location}/{folders}"
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""

@@ -7,7 +7,10 @@ import pytest
 from rosterflow.plans import loading
 from rosterflow.plans.output import Output
 from rosterflow.schemas import CONDITION_FLAGS, REPORT_TABLES
+from rosterflow.sources.inbox import Inbox, watch_folder
 from rosterflow.sources.inputs import Source
+from rosterflow.streaming.jobs import catch_up
+from rosterflow.streaming.maintenance import land_report_files
 from tests.expected import bag
 from tests.made_up import Q1, Q2, csv_lines, file_name
 from tests.outcomes import after_running
@@ -86,6 +89,21 @@ def test_loading_again_doubles_nothing_and_corrections_replace(spark, tmp_path):
     assert load() == [("B", "007", "day 2"), ("C", "007", "day 1")]
 
 
+def test_a_watched_folder_takes_up_new_files_and_the_greatest_path_wins_whenever_it_came(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", Output(spark, str(tmp_path / "raw"))
+
+    def arrive(folder: str, mbi: str) -> list[str]:
+        deliver(inbox / folder, Q1, mbi)
+        lines = watch_folder(spark, str(inbox))
+        catch_up(land_report_files(lines, lambda batch: Inbox.from_scan(batch, str(inbox)), output))
+        return [row.bene_mbi_id for row in output.table("raw_underserved").read().collect()]
+
+    assert arrive("day 2", "SECOND") == ["SECOND"]
+    assert arrive("day 1", "FIRST") == ["SECOND"]
+    assert arrive("day 3", "THIRD") == ["THIRD"]
+    assert bag(output.table("loaded_files").read().select("status")) == {("superseded",): 2, ("loaded",): 1}
+
+
 @pytest.fixture
 def tiny_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
