@@ -45,11 +45,15 @@ class Folder:
         return made.toString()
 
     def add_text(self, name: str, text: str) -> None:
+        """Add a small UTF-8 file, as :meth:`add_bytes` does."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all. The name must be new."""
         draft = self._child(f"_{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(draft, self._child(name)):

@@ -37,7 +37,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write the rows to a new Parquet folder, which goes when the application ends, and read them back.
 
     Loops use this rather than :func:`checkpoint`. A checkpoint inherits its plan's size estimate, which
@@ -45,7 +45,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Folder(spark, shared_folder(spark)).add_temporary_folder()
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression=compression)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
