@@ -72,13 +72,13 @@ def map_rows(
     return map_batches(named, convert, schema)
 
 
-def filter_rows(rows: DataFrame, accept: Callable[[list], Sequence[bool]], value: Column) -> DataFrame:
-    """The rows whose ``value`` passes a test that takes many values at a time. Columns may have any names."""
+def filter_rows(rows: DataFrame, accept: Callable[..., bool], value: Column) -> DataFrame:
+    """The rows whose ``value`` passes a test. Their columns may have any names."""
     numbered = rows.select("*", value).toDF(*(f"_{n}" for n in range(len(rows.columns) + 1)))
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            verdicts = pa.array(accept(batch.columns[-1].to_pylist()), pa.bool_())
+            verdicts = pa.array(map(accept, batch.columns[-1].to_pylist()), pa.bool_())
             yield batch.select(batch.schema.names[:-1]).filter(verdicts)
 
     return map_batches(numbered, passing, StructType(numbered.schema.fields[:-1])).toDF(*rows.columns)
