@@ -1,19 +1,82 @@
 """The corpus operators as jobs over a folder of tables, with the parameters that the pipeline uses."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterflow.llm.bpe import decode_documents, encode_documents
 from rosterflow.llm.exact_dedup import find_exact_copies
 from rosterflow.llm.html_text import extract_main_text
+from rosterflow.llm.line_dedup import LineIndex
 from rosterflow.llm.packing import pack_documents
+from rosterflow.llm.quality import QualityModel, fit_quality_model, score_quality
+from rosterflow.llm.simhash import find_near_copies
+from rosterflow.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from rosterflow.llm.training import held_out
 from rosterflow.llm.vocabulary import Vocabulary
 
 
+class Task(NamedTuple):
+    """A column of ``labels``, the fold of documents that is never learned from, and the score that predicts 1."""
+
+    label: str
+    folds: int
+    held_out_fold: int
+    threshold: float
+
+    def training_labels(self, spark: SparkSession, source: str) -> DataFrame:
+        """The labels outside the held-out fold."""
+        labels = read_table(spark, source, "labels").selectExpr("doc_id", f"{self.label} AS label")
+        return labels.where(~held_out(self.folds, self.held_out_fold))
+
+    def predictions(self, scored: DataFrame) -> DataFrame:
+        """Scores with their verdicts, and with a mark on the documents that can test them."""
+        predicted = (F.col("score") >= self.threshold).cast("int").alias("predicted")
+        return scored.select("doc_id", held_out(self.folds, self.held_out_fold).alias("held_out"), "score", predicted)
+
+
+QUALITY = Task("quality", folds=4, held_out_fold=2, threshold=0.7)
+TOXICITY = Task("toxic", folds=5, held_out_fold=0, threshold=0.5)
+
+
 def read_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def quality_model(spark: SparkSession, source: str) -> QualityModel:
+    """The quality classifier that the folder's labelled documents give."""
+    return fit_quality_model(read_table(spark, source), QUALITY.training_labels(spark, source))
+
+
+def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
+    """The toxicity grammar with the lexicon that the folder's labelled documents give."""
+    return fit_toxicity_model(read_table(spark, source), TOXICITY.training_labels(spark, source))
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's chance of being of good quality."""
+    return QUALITY.predictions(score_quality(read_table(spark, source), quality_model(spark, source)))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's chance of being toxic."""
+    return TOXICITY.predictions(score_toxicity(read_table(spark, source), toxicity_model(spark, source)))
+
+
+def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """How many lines each document loses as boilerplate, and a digest of the text that remains."""
+    docs = read_table(spark, source)
+    cleaned = LineIndex.empty(spark, min_chars=20, min_docs=3).insert(docs).dedup(docs)
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def near_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with its SimHash and its group of near copies."""
+    return find_near_copies(read_table(spark, source), shingle_words=3, max_distance=2)
+
+
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     """Every document with the one that stays for its text, and the number of its copies."""
     return find_exact_copies(read_table(spark, source))
