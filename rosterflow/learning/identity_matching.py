@@ -1,21 +1,26 @@
 """Finding ids that belong to one person although the crosswalk never said so.
 
 This is the record linkage model of Fellegi and Sunter (1969). Known id changes teach how often each
-trait survives a change. How many ids share a value tells how easily two strangers agree on it.
+trait survives a change. How many ids share a value tells how easily two strangers agree on it. They also teach
+how rarely one person's two ids are listed side by side, which is what tells a changed id from a twin.
 """
 
-from itertools import combinations
+import math
+from itertools import accumulate, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.audits.raw_tables import IDENTIFIER_SHAPES
 from rosterflow.operators.crosswalk import reported_pairs
+from rosterflow.operators.hot_keys import join_counted
+from rosterflow.operators.pairs import candidate_pairs
 from rosterflow.operators.relational import first_per_key, summarise, union_all
+from rosterflow.session import shuffle_partitions
 from rosterflow.sources.scratch import checkpoint
 
 _REPORTED = ["bene_mbi_id", "bene_1st_name", "bene_last_name", "bene_sex_cd", "bene_brth_dt", "state_county_cd"]
-ROSTER_COLUMNS = [*_REPORTED, "performance_year", "file_period", "alr_file_type"]
+ROSTER_COLUMNS = [*_REPORTED, "file_name", "aco_id", "performance_year", "file_period", "alr_file_type"]
 
 # A number that rises with the time at which a report is made.
 _REPORTED_AT = """
@@ -40,11 +45,23 @@ TRAITS = {
 _TELLING = ("first_name", "last_name", "birth_date", "county")
 _BLOCKS = (_TELLING, *combinations(_TELLING, len(_TELLING) - 1))
 
+# The number of roster files that list both ids of a pair, counted up to this.
+_MOST_SHARED = 3
+_SHARED_FILES = f"least(size(array_intersect(old.files, new.files)), {_MOST_SHARED})"
+
 
 def identities(roster: DataFrame) -> DataFrame:
-    """One row per id, with its fullest and most often reported traits, and when it was first and last seen."""
-    sightings = roster.where("bene_mbi_id IS NOT NULL").selectExpr(*_REPORTED, f"{_REPORTED_AT} AS seen")
-    spellings = summarise(sightings, _REPORTED, total="count(*)", first_seen="min(seen)", last_seen="max(seen)")
+    """One row per id, with its fullest and most often reported traits, and when and in which files it was seen."""
+    sightings = roster.where("bene_mbi_id IS NOT NULL").selectExpr("*", f"{_REPORTED_AT} AS seen")
+    spellings = summarise(
+        sightings,
+        _REPORTED,
+        total="count(*)",
+        first_seen="min(seen)",
+        last_seen="max(seen)",
+        aco_id="max(aco_id)",
+        files="collect_set(xxhash64(file_name))",
+    )
     traits = ", ".join(f"{sql} AS {trait}" for trait, sql in TRAITS.items())
     variants = spellings.selectExpr("*", f"struct({traits}) AS traits")
     filled = " + ".join(f"int(traits.{trait} IS NOT NULL)" for trait in TRAITS)
@@ -54,86 +71,140 @@ def identities(roster: DataFrame) -> DataFrame:
         traits=f"max(struct({filled}, total, traits)).traits",
         first_seen="min(first_seen)",
         last_seen="max(last_seen)",
+        aco_id="max(aco_id)",
+        files="array_distinct(flatten(collect_list(files)))",
     )
 
 
+def _trait_values(ids: DataFrame) -> DataFrame:
+    traits = ", ".join(f"'{trait}', traits.{trait}" for trait in TRAITS)
+    return ids.selectExpr("bene_mbi_id", f"stack({len(TRAITS)}, {traits}) AS (trait, value)").where("value IS NOT NULL")
+
+
 def value_counts(ids: DataFrame) -> DataFrame:
     """The number of ``holders`` of each value of each trait."""
-    traits = ", ".join(f"'{trait}', traits.{trait}" for trait in TRAITS)
-    values = ids.selectExpr(f"stack({len(TRAITS)}, {traits}) AS (trait, value)")
-    return summarise(values.where("value IS NOT NULL"), ["trait", "value"], holders="count(*)")
+    return summarise(_trait_values(ids), ["trait", "value"], holders="count(*)")
+
+
+def _agrees(trait: str) -> str:
+    """Whether a pair agrees on a trait; null if either lacks it, or if two names are one slip of the pen apart."""
+    old, new = f"old.traits.{trait}", f"new.traits.{trait}"
+    slip = f"least(length({old}), length({new})) > 3 AND levenshtein({old}, {new}, 1) = 1"
+    return f"IF({slip}, NULL, {old} = {new})" if trait.endswith("name") else f"({old} = {new})"
 
 
-def _compare(pairs: DataFrame) -> DataFrame:
-    """A row for each trait that both ids of a pair have, with whether it ``agrees``."""
-    traits = ", ".join(
-        f"struct('{trait}' AS trait, new.traits.{trait} AS value, old.traits.{trait} = new.traits.{trait} AS agrees)"
-        for trait in TRAITS
+def _learn_overlap(ids: DataFrame, known: DataFrame) -> DataFrame:
+    """How often one person's ids share 0, 1, 2 or more files, and how often two members of an organisation do."""
+    draw = "xxhash64(bene_mbi_id)"
+    next_member = f"OVER (PARTITION BY aco_id, pmod({draw}, {shuffle_partitions(ids.sparkSession)}) ORDER BY {draw})"
+    members = ids.selectExpr("struct(person_id, files) AS old", f"lead(struct(person_id, files)) {next_member} AS new")
+    pairs = union_all(
+        rows.selectExpr(f"{_SHARED_FILES} AS shared", f"{same} AS same")
+        for same, rows in {True: known, False: members.where("old.person_id != new.person_id")}.items()
     )
-    ids = ["old.bene_mbi_id AS prvs_num", "new.bene_mbi_id AS crnt_num"]
-    return pairs.selectExpr(*ids, f"inline(array({traits}))").where("agrees IS NOT NULL")
+    levels = ", ".join(
+        f"""struct('shared_files_{n}' AS trait,
+            (count_if(same AND shared = {n}) + {9 / 10**n}D) / (count_if(same) + 10) AS one_person,
+            (count_if(NOT same AND shared = {n}) + 1) / (count_if(NOT same) + {_MOST_SHARED + 1}) AS strangers)"""
+        for n in range(_MOST_SHARED + 1)
+    )
+    return summarise(pairs, [], levels=f"array({levels})").selectExpr("inline(levels)")
 
 
 def learn(ids: DataFrame, values: DataFrame) -> DataFrame:
     """For each trait, the chance of agreement for one person and for strangers, from ids with their ``person_id``.
 
-    Every row also has the numbers of ids and of known changes. The chance for one person starts from
-    nine in ten, so the model is usable before any change is known.
+    These rows also have the numbers of ids and of known changes. Further rows give the same two chances for each
+    number of shared files. The chance for one person starts from nine in ten, so the model is usable before any
+    change is known.
     """
     known = (
         ids.where("retired")
         .selectExpr("person_id", "struct(*) AS old")
         .join(ids.where("NOT retired").selectExpr("person_id", "struct(*) AS new"), "person_id")
     )
-    return summarise(
-        union_all([_compare(known), values]),
+    compared = ", ".join(f"'{trait}', {_agrees(trait)}" for trait in TRAITS)
+    traits = summarise(
+        union_all([known.selectExpr(f"stack({len(TRAITS)}, {compared}) AS (trait, agrees)"), values]),
         ["trait"],
         ids="sum(holders)",
         known_changes="count(agrees)",
         one_person="(count_if(agrees) + 9) / (count(agrees) + 10)",
         strangers="(sum(double(holders) * (holders - 1)) + 1) / (double(sum(holders)) * (sum(holders) - 1) + 2)",
     )
+    return union_all([traits.where("ids > 0"), _learn_overlap(ids, known)])
+
+
+class Weights:
+    """A model's nine rows as evidence in bits. What an agreement weighs depends on the value, and is kept per id."""
+
+    def __init__(self, model: DataFrame):
+        rows = {row.trait: row for row in model.collect()}
+        self._traits = {trait: rows[trait] for trait in TRAITS if trait in rows}
+        self.differing = dict.fromkeys(TRAITS, 0.0) | {
+            trait: math.log2((1 - row.one_person) / (1 - row.strangers)) for trait, row in self._traits.items()
+        }
+        # More shared files never speak more for one person, however few known changes there are to show it.
+        levels = (rows[f"shared_files_{n}"] for n in range(_MOST_SHARED + 1))
+        self.overlap = list(accumulate((math.log2(row.one_person / row.strangers) for row in levels), min))
+        ids = max((row.ids for row in self._traits.values()), default=1)
+        self.prior = math.log2((max((row.known_changes for row in self._traits.values()), default=0) + 1) / (ids**2 / 2))
+
+    def of_agreeing(self, ids: DataFrame, values: DataFrame) -> DataFrame:
+        """Add ``agreeing``: by trait, the weight of another id's having the same value as this one."""
+        scales = ", ".join(f"'{trait}', {row.one_person * row.ids}D" for trait, row in self._traits.items())
+        weight = f"log2(CAST(map({scales}) AS map<string, double>)[trait] / holders)"
+        held = join_counted(_trait_values(ids), values, ["trait", "value"], "holders")
+        by_trait = f"map_from_entries(collect_list(struct(trait, {weight})))"
+        return ids.join(summarise(held, ["bene_mbi_id"], agreeing=by_trait), "bene_mbi_id")
+
+
+def candidates(ids: DataFrame, weights: Weights, threshold: float) -> DataFrame:
+    """Every pair of a block that could reach the threshold, with the more recent, well-formed id as ``new``.
+
+    No block is capped. One whose values are too common for any of its pairs to reach the threshold is refined by
+    sex, and passed over if even that would not do. Common values are what makes a block large.
+    """
+    least = math.log2(threshold / (1 - threshold)) - weights.prior - weights.overlap[0]
 
+    def block(traits: tuple[str, ...]) -> str:
+        best = (f"agreeing['{trait}']" if trait in traits else f"{max(weights.differing[trait], 0)}D" for trait in TRAITS)
+        key = ", ".join(f"'{trait}', traits.{trait}" for trait in traits)
+        return f"IF({' + '.join(best)} >= {least}D, xxhash64({key}), NULL)"
 
-def candidates(ids: DataFrame) -> DataFrame:
-    """Pair each id with the most recent well-formed id of each of its blocks, unless they are known to be one person.
+    blocks = ", ".join(f"coalesce({block(traits)}, {block((*traits, 'sex'))})" for traits in _BLOCKS)
+    members = checkpoint(ids.selectExpr("bene_mbi_id", f"explode(array({blocks})) AS block").where("block IS NOT NULL"))
+    sizes = checkpoint(summarise(members, ["block"], size="count(*)").where("size > 1"))
+    pairs = candidate_pairs(join_counted(members, sizes, ["block"], "size"), ["block"], "bene_mbi_id", "size")
 
-    All of a person's ids meet their current one this way, at one comparison per id and block.
-    """
-    blocks = ", ".join(
-        " || '|' || ".join([f"'{number}'", *(f"traits.{trait}" for trait in block)])
-        for number, block in enumerate(_BLOCKS)
-    )
     sound = rf"bene_mbi_id RLIKE r'^{IDENTIFIER_SHAPES['bene_mbi_id']}\z'"
-    blocked = ids.selectExpr(
-        f"explode(array({blocks})) AS block",
-        f"struct({sound} AS sound, last_seen, first_seen, bene_mbi_id, person_id, retired, traits) AS old",
-    ).where("block IS NOT NULL")
-    newest = summarise(blocked, ["block"], new="max(old)", members="count(*)").where("members > 1")
-    pairs = blocked.join(checkpoint(newest), "block").where("old.person_id != new.person_id AND NOT old.retired")
-    return pairs.select("old", "new").distinct()
-
-
-def propose(
-    pairs: DataFrame, model: DataFrame, values: DataFrame, raw_crosswalk: DataFrame, threshold: float
-) -> DataFrame:
-    """The likeliest unreported successor of each id, where its probability reaches ``threshold``."""
-    evidence = _compare(pairs).join(model, "trait").join(values, ["trait", "value"])
-    weighed = summarise(
-        evidence,
-        ["prvs_num", "crnt_num"],
-        match_weight="round(sum(log2(IF(agrees, one_person * ids / holders, (1 - one_person) / (1 - strangers)))), 6)",
-        prior_weight="log2((max(known_changes) + 1) / (power(max(ids), 2) / 2))",
-        agreeing_traits="array_join(sort_array(collect_list(IF(agrees, trait, NULL))), ',')",
-    ).selectExpr("*", "1 / (1 + power(2, -match_weight - prior_weight)) AS probability")
+    described = f"struct(struct({sound} AS sound, last_seen, first_seen, bene_mbi_id) AS recency, *)"
+    pairs = pairs.select("a", "b").distinct()
+    for side in "ab":
+        pairs = pairs.join(ids.selectExpr(f"bene_mbi_id AS {side}", f"{described} AS of_{side}"), side)
+    older = "of_a.recency < of_b.recency"
+    ordered = pairs.selectExpr(f"IF({older}, of_a, of_b) AS old", f"IF({older}, of_b, of_a) AS new")
+    return ordered.where("old.person_id != new.person_id AND NOT old.retired")
+
+
+def propose(pairs: DataFrame, weights: Weights, raw_crosswalk: DataFrame, threshold: float) -> DataFrame:
+    """The current id of the likeliest unreported successor of each id, where its probability reaches ``threshold``."""
+    evidence = [
+        f"CASE {_agrees(trait)} WHEN true THEN new.agreeing['{trait}'] WHEN false THEN {against}D ELSE 0 END"
+        for trait, against in weights.differing.items()
+    ]
+    evidence.append(f"array({', '.join(f'{weight}D' for weight in weights.overlap)})[{_SHARED_FILES}]")
+    agreeing = ", ".join(f"IF({_agrees(trait)}, '{trait}', NULL)" for trait in sorted(TRAITS))
+    weighed = pairs.selectExpr(
+        "old.bene_mbi_id AS prvs_num",
+        "new.person_id AS crnt_num",
+        "IF(upper(trim(old.bene_mbi_id)) = upper(trim(new.bene_mbi_id)), 'misspelt_id', 'changed_id') AS kind",
+        f"concat_ws(',', {agreeing}) AS agreeing_traits",
+        f"round({' + '.join(evidence)}, 6) AS match_weight",
+        f"1 / (1 + power(2, -(match_weight + {weights.prior}D))) AS probability",
+        "new.recency",
+    )
     either_way = "stack(2, prvs_num, crnt_num, crnt_num, prvs_num) AS (prvs_num, crnt_num)"
     reported = reported_pairs(raw_crosswalk).selectExpr(either_way)
     fresh = weighed.where(F.col("probability") >= threshold).join(reported, ["prvs_num", "crnt_num"], "left_anti")
-    return first_per_key(fresh, ["prvs_num"], "match_weight DESC, crnt_num").selectExpr(
-        "prvs_num",
-        "crnt_num",
-        "IF(upper(trim(prvs_num)) = upper(trim(crnt_num)), 'misspelt_id', 'changed_id') AS kind",
-        "agreeing_traits",
-        "match_weight",
-        "probability",
-    )
+    return first_per_key(fresh, ["prvs_num"], "kind DESC, match_weight DESC, recency DESC").drop("recency")

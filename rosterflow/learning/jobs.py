@@ -10,6 +10,7 @@ from rosterflow.analytics.conditions import CONDITION_VALUES
 from rosterflow.analytics.rosters import successive_quarters
 from rosterflow.learning import condition_weights, dropout, identity_matching, segments
 from rosterflow.operators.crosswalk import resolve_person_ids
+from rosterflow.operators.hot_keys import join_counted
 from rosterflow.operators.relational import summarise
 from rosterflow.plans.output import Output
 from rosterflow.plans.reports import Reports
@@ -75,7 +76,7 @@ def condition_segments(spark: SparkSession, source: Input, output: str | None =
     persons = checkpoint(segments.latest_conditions(Reports(spark, source).people(*CONDITION_VALUES)))
     profiles, centres = segments.divide(persons)
     Output(spark, output).publish("segment_centres", centres)
-    return persons.join(profiles, segments.PROFILE).selectExpr(
+    return join_counted(persons, profiles, segments.PROFILE, "persons").selectExpr(
         "person_id", "version.hcc_version", "size(present) AS condition_count", "segment", "distance"
     )
 
@@ -84,6 +85,8 @@ def match_unlinked_identities(
     spark: SparkSession, source: Input, output: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
     """Propose id changes that the crosswalk never reported, and publish the model behind them."""
+    if not 0 < threshold < 1:
+        raise ValueError("The threshold is a probability between 0 and 1")
     reports = Reports(spark, source)
     roster = reports.staged("raw_assigned", *identity_matching.ROSTER_COLUMNS)
     described, crosswalk = concurrently(
@@ -92,5 +95,6 @@ def match_unlinked_identities(
     ids = checkpoint(resolve_person_ids(described, crosswalk))
     values = checkpoint(identity_matching.value_counts(ids))
     model = Output(spark, output).publish("identity_model", identity_matching.learn(ids, values))
-    pairs = identity_matching.candidates(ids)
-    return identity_matching.propose(pairs, model, values, reports.raw("raw_crosswalk"), threshold)
+    weights = identity_matching.Weights(model)
+    pairs = identity_matching.candidates(checkpoint(weights.of_agreeing(ids, values)), weights, threshold)
+    return identity_matching.propose(pairs, weights, reports.raw("raw_crosswalk"), threshold)

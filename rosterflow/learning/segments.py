@@ -98,5 +98,5 @@ def divide(persons: DataFrame) -> tuple[DataFrame, DataFrame]:
         state = summarise(versions, [], restless=f"max(misfits) > {_MISFIT_SHARE}", refill="bool_or(refill)").first()
         if not (state.restless or state.refill):
             segments = centres.selectExpr("version.hcc_version", "inline(segments)").drop("norm")
-            return measured.select(*PROFILE, "segment", "distance"), segments
+            return measured.select(*PROFILE, "persons", "segment", "distance"), segments
         assigned = _move(measured, state.refill)

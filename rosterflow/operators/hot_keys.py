@@ -1,4 +1,4 @@
-"""A left join that stays balanced when a key has very many rows on any side.
+"""Joins and numbering that stay balanced when a key has very many rows on any side.
 
 Adaptive execution splits only the left side of a left join, and only of a join that stands alone. Here
 the side that holds most of a hot key's rows is dealt into slices, and the other sides' rows of that
@@ -8,10 +8,12 @@ key are copied to each slice.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from rosterflow.operators.relational import colocate, left_joins, summarise, union_all
+from rosterflow.operators.relational import colocate, digest, left_joins, summarise, union_all
 from rosterflow.session import shuffle_partitions
+from rosterflow.sources.scratch import checkpoint, lookup_table
 
 _HOT_ROWS = 2000
 # Any further key of a side holds less than one in this many of its rows, and is joined as usual.
@@ -19,6 +21,7 @@ _HOT_KEYS_PER_SIDE = 200
 # Slices are hashed to tasks, so it takes several per task to load them evenly.
 _SLICES_PER_TASK = 8
 _LEAST_SLICE_ROWS = 100
+_FREQUENT_KEYS_PER_TASK = 2
 
 
 class HotKey(NamedTuple):
@@ -29,13 +32,13 @@ class HotKey(NamedTuple):
     rows: int
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'{key}, {key} IS NULL' for key in keys)})"
+def _is_hot(keys: Sequence[str], hot: Sequence[HotKey]) -> str:
+    return f"{digest(keys)} IN ({', '.join(f'{key.hash}L' for key in hot)})" if hot else "false"
 
 
 def find_hot_keys(sides: Mapping[int, DataFrame], keys: Sequence[str]) -> list[HotKey]:
     """Find the hot keys of numbered sides by a frequent-items sketch, in one pass that shuffles no rows."""
-    hashes = union_all(rows.selectExpr(f"{side} AS side", f"{_key_hash(keys)} AS key") for side, rows in sides.items())
+    hashes = union_all(rows.selectExpr(f"{side} AS side", f"{digest(keys)} AS key") for side, rows in sides.items())
     frequent = summarise(hashes, ["side"], top=f"approx_top_k(key, {_HOT_KEYS_PER_SIDE})")
     found = frequent.selectExpr("side", "inline(top) AS (key, total)").where(f"total >= {_HOT_ROWS}").collect()
     largest = {row.key: HotKey(row.key, row.side, row.total) for row in sorted(found, key=lambda row: row.total)}
@@ -59,8 +62,7 @@ def balanced_left_joins(sides: Sequence[DataFrame], keys: Sequence[str], hot: Se
         f"{key.hash}L, struct({key.side} AS side, {min(key.rows // _LEAST_SLICE_ROWS, most_slices)} AS slices)"
         for key in hot
     )
-    hashes = ", ".join(f"{key.hash}L" for key in hot)
-    plan = f"IF({_key_hash(keys)} IN ({hashes}), map({plans})[{_key_hash(keys)}], struct(0 AS side, 1 AS slices))"
+    plan = f"IF({_is_hot(keys, hot)}, map({plans})[{digest(keys)}], struct(0 AS side, 1 AS slices))"
 
     def sliced(side: int, rows: DataFrame) -> DataFrame:
         if any(key.side == side for key in hot):
@@ -76,3 +78,45 @@ def balanced_left_joins(sides: Sequence[DataFrame], keys: Sequence[str], hot: Se
     marks = [f"_dealt_{side}" for side in range(len(sides))]
     joined = _join([sliced(side, rows) for side, rows in enumerate(sides)], [*keys, "_slice"])
     return joined.where(" OR ".join(marks)).drop("_slice", *marks)
+
+
+def _number_by_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each group's rows as a window would, but cut the groups into ranges of the order, one per task.
+
+    Rows are stored as soon as they have a position, so that a retried task cannot give them another.
+    """
+    sorting = [*group, *map(F.desc, order), "_row"]
+    distinct = checkpoint(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
+    ranges = distinct.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
+    placed = checkpoint(ranges.withColumns({"_row": F.monotonically_increasing_id(), "_range": F.spark_partition_id()}))
+    ahead = f"sum(_rows) OVER (PARTITION BY {', '.join(group)} ORDER BY _range) - _rows"
+    runs = summarise(placed, [*group, "_range"], _rows="count(*)", _first="min(_row)")
+    shifts = lookup_table(runs.selectExpr(*group, "_range", f"{ahead} - _first + 1 AS _shift"))
+    return placed.join(shifts, [*group, "_range"]).selectExpr(*rows.columns, "_row + _shift AS place")
+
+
+def numbered_left_joins(
+    sides: Sequence[DataFrame], keys: Sequence[str], hot: Sequence[HotKey], within: str, order: Sequence[str]
+) -> DataFrame:
+    """Like :func:`balanced_left_joins`, with each row's ``place`` among those of its key and ``within`` value.
+
+    Places count from 1 in descending ``order``, whether a key is hot or not. No key may be null.
+    """
+    group, is_hot = [*keys, within], _is_hot(keys, hot)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*map(F.desc, order)))
+    numbered = _join([rows.where(f"NOT {is_hot}") for rows in sides], keys).withColumn("place", place)
+    if not hot:
+        return numbered
+    sliced = balanced_left_joins([rows.where(is_hot) for rows in sides], keys, hot)
+    return numbered.unionByName(_number_by_ranges(sliced, group, order))
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, keys: Sequence[str], count: str, how: str = "inner") -> DataFrame:
+    """Inner- or left-join rows to a table with one row per key, whose column ``count`` tells its number of rows.
+
+    The most frequent keys are broadcast. Any other holds less than half a task's share of the rows, so the
+    shuffle of the rest is balanced. Both sides are read twice, so pass them stored.
+    """
+    most = _FREQUENT_KEYS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    frequent, keys = lookup_table(counted.orderBy(F.desc(count), *keys).limit(most)), list(keys)
+    return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "left_anti").join(counted, keys, how))

@@ -50,10 +50,29 @@ def use_all_cores(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if splits <= cores // 4 else scanned
 
 
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
+    return rows.join(renamed, F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)), how)
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns; null matches null."""
+    return _match_keys(rows, keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with no row of ``keys`` in all its columns; null matches null."""
-    renamed = keys.toDF(*(f"_key_{name}" for name in keys.columns))
-    return rows.join(renamed, F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in keys.columns)), "left_anti")
+    return _match_keys(rows, keys, "left_anti")
+
+
+def digest(columns: Iterable[str]) -> str:
+    """A 64-bit hash of some columns. Unlike a plain hash, it tells which of them are null."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+
+
+def checksum(columns: Iterable[str]) -> str:
+    """An aggregate that is equal for equal rows in any order, and counts their repeats."""
+    return f"coalesce(sum(CAST({digest(columns)} AS decimal(28))), 0)"
 
 
 def tally_months(sides: Mapping[str, DataFrame], keys: Sequence[str], month: str = "enroll_month") -> DataFrame:

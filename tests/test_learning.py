@@ -9,10 +9,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rosterflow.learning import jobs, segments
+from rosterflow.learning import dropout, jobs, segments
 from rosterflow.learning.condition_weights import TERMS
 from rosterflow.schemas import CONDITIONS
-from tests.made_up import Q1, Q2, Q3, Inputs
+from tests.made_up import Q1, Q2, Q3, Q4, Inputs
 from tests.outcomes import after_running
 from tests.plain_loader import stored_rows
 
@@ -50,6 +50,18 @@ def test_dropout_is_labelled_exactly_and_ranked_better_than_by_services(source,
         assert dict(reported.collect()) == pytest.approx({"model": model, "fewest_services": baseline}, abs=1e-3)
 
 
+def test_the_scored_year_is_kept_out_of_training(spark, sources, monkeypatch):
+    train, taught = dropout.train, set()
+
+    def watched(examples):
+        taught.update(year for (year,) in examples.select("performance_year").distinct().collect())
+        return train(examples)
+
+    monkeypatch.setattr(dropout, "train", watched)
+    (scored,) = {row.file_period[:4] for row in jobs.predict_dropout(spark, sources["realistic"]).collect()}
+    assert taught and all(str(year) < scored for year in taught)
+
+
 @after_running("fit_condition_weights")
 def test_condition_weights_are_the_ridge_solution(outcome, expected):
     examples = defaultdict(list)
@@ -62,12 +74,15 @@ def test_condition_weights_are_the_ridge_solution(outcome, expected):
         examples[row["hcc_version"]].append([*row["terms"], row["score"]])
     found = {(row.hcc_version, row.term): row for row in outcome.rows}
     assert len(found) == len(examples) * len(TERMS)
+    fits = {row[0]: row[1:] for row in outcome.output.table("condition_weights_fit").read().collect()}
     for version, rows in examples.items():
         table = np.array(rows)
         penalised = np.vstack([table, np.eye(len(TERMS) + 1)[1:-1]])
         best = np.linalg.lstsq(penalised[:, :-1], penalised[:, -1])[0]
         assert [found[version, term].weight for term in TERMS] == pytest.approx(best, abs=1e-7)
         assert [found[version, term].support for term in TERMS] == np.count_nonzero(table[:, :-1], axis=0).tolist()
+        error = np.sqrt(np.mean((table[:, :-1] @ best - table[:, -1]) ** 2))
+        assert fits[version] == pytest.approx((len(rows), error), abs=1e-6)
 
 
 def assert_divided(vectors: np.ndarray, labels: np.ndarray, distances: list[float]):
@@ -122,27 +137,47 @@ def test_id_changes_held_out_of_the_crosswalk_are_found_again(spark, expected_of
     assert sum(proposed.get(old) == current[old] for old in held_out) >= 0.9 * len(held_out)
 
 
-def test_namesakes_and_reported_changes_are_not_proposed(spark, tmp_path):
-    inputs = Inputs()
+def enroll(inputs: Inputs, mbi: str, report: str, first: str, last: str, born: int, county: str = "1") -> None:
+    names = {"bene_1st_name": first, "bene_last_name": last}
+    inputs.enroll(mbi, report, bene_sex_cd="1", bene_brth_dt=f"1/1/{born}", state_county_cd=county, **names)
 
-    def enroll(mbi: str, report: str, first: str, last: str, born: int, county: str = "1") -> None:
-        names = {"bene_1st_name": first, "bene_last_name": last}
-        inputs.enroll(mbi, report, bene_sex_cd="1", bene_brth_dt=f"1/1/{born}", state_county_cd=county, **names)
 
-    # All of these people are made up.
+@pytest.fixture
+def town() -> Inputs:
+    """Made-up people, of whom thirty are known to have changed their id."""
+    inputs = Inputs()
     for number in range(200):
         name = chr(65 + number % 26) + chr(65 + number // 26)
-        enroll(f"OLD{number}", Q1, name, name[::-1], 1700 + number, str(number % 9))
-        enroll(f"BLANK{number}", Q1, "UNKNOWN", "UNKNOWN", 1900)
+        enroll(inputs, f"OLD{number}", Q1, name, name[::-1], 1700 + number, str(number % 9))
+        enroll(inputs, f"BLANK{number}", Q1, "UNKNOWN", "UNKNOWN", 1900)
         if number < 30:
-            enroll(f"NEW{number}", Q2, name, name[::-1], 1700 + number, str(number % 9))
+            enroll(inputs, f"NEW{number}", Q2, name, name[::-1], 1700 + number, str(number % 9))
             inputs.change_id(f"OLD{number}", f"NEW{number}")
-    inputs.change_id("OLD0", "OLD0", "2026-01-01")
-    enroll("BEFORE", Q1, "Zoë", "O'Quill", 1950)
-    enroll("AFTER", Q3, " ZOË", "OQUILL", 1950)
-    enroll("NAMESAKE", Q1, "ZOË", "OQUILL", 1931, "2")
-    found = jobs.match_unlinked_identities(spark, inputs.write(tmp_path)).collect()
-    assert [(row.prvs_num, row.crnt_num, row.kind) for row in found] == [("BEFORE", "AFTER", "changed_id")]
+    return inputs
+
+
+def proposals(spark, source: str) -> list[tuple]:
+    return sorted(row[:3] for row in jobs.match_unlinked_identities(spark, source).collect())
+
+
+def test_namesakes_and_reported_changes_are_not_proposed(spark, town, tmp_path):
+    town.change_id("OLD0", "OLD0", "2026-01-01")
+    enroll(town, "BEFORE", Q1, "Zoë", "O'Quill", 1950)
+    enroll(town, "AFTER", Q3, " ZOË", "OQUILL", 1950)
+    enroll(town, "NAMESAKE", Q1, "ZOË", "OQUILL", 1931, "2")
+    assert proposals(spark, town.write(tmp_path)) == [("BEFORE", "AFTER", "changed_id")]
+
+
+def test_a_later_namesake_does_not_hide_a_true_pair_and_twins_are_not_proposed(spark, town, tmp_path):
+    enroll(town, "BEFORE", Q1, "ZOE", "QUILL", 1950)
+    for report in (Q2, Q3):
+        enroll(town, "AFTER", report, "ZOE", "QUILLE", 1950)
+    for report in (Q3, Q4):
+        enroll(town, "STRANGER", report, "ZOE", "OTHER", 1950)
+    for report in (Q1, Q2, Q3):
+        enroll(town, "TWIN1", report, "CASTOR", "DIOSCURI", 1940)
+        enroll(town, "TWIN2", report, "POLLUX", "DIOSCURI", 1940)
+    assert proposals(spark, town.write(tmp_path)) == [("BEFORE", "AFTER", "changed_id")]
 
 
 @after_running("match_unlinked_identities")
