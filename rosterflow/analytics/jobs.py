@@ -68,6 +68,13 @@ def attribution_spells(spark: SparkSession, source: Input) -> DataFrame:
     return providers.spells(months_of(_attributed_people(Reports(spark, source))))
 
 
+def practice_scorecard(spark: SparkSession, source: Input) -> DataFrame:
+    """Compare each organisation's practices, year by year, by size, risk and the patients that they keep."""
+    reports = Reports(spark, source)
+    months = unfold(_attributed_people(reports, *risk.SCORE_VALUES))
+    return providers.scorecard(months, months_of(reports.files, "governed_months"))
+
+
 def shared_patient_pairs(spark: SparkSession, source: Input, at_least: int = 2) -> DataFrame:
     """Find providers who care for the same beneficiaries in governing deliveries, which attribution hides."""
     reports = Reports(spark, source)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rosterflow.analytics.membership import unbroken_runs
 from rosterflow.functions.months import month_start, year_month
+from rosterflow.functions.scores import MONTHLY_SCORE, TYPE_SCORE
 from rosterflow.operators.pairs import candidate_pairs
 from rosterflow.operators.relational import first_per_key, summarise
 from rosterflow.sources.scratch import checkpoint
@@ -45,6 +46,43 @@ def spells(attributed_months: DataFrame) -> DataFrame:
     )
 
 
+def scorecard(attributed_months: DataFrame, governed_months: DataFrame) -> DataFrame:
+    """Each practice's year with an organisation: its size, its risk, and where its December patients were in January."""
+    year, practice = ["aco_id", "calendar_year"], ["aco_id", "calendar_year", "practice"]
+    months = attributed_months.selectExpr(
+        "*", "lead(struct(enroll_month, aco_id, top_tin)) OVER (PARTITION BY person_id ORDER BY enroll_month) AS next"
+    ).selectExpr(
+        "aco_id",
+        "year(enroll_month) AS calendar_year",
+        "top_tin AS practice",
+        "person_id",
+        f"coalesce({MONTHLY_SCORE}, {TYPE_SCORE}) AS score",
+        """CASE WHEN month(enroll_month) != 12 THEN NULL
+                WHEN next.enroll_month = add_months(enroll_month, 1) AND next.aco_id = aco_id
+                THEN IF(next.top_tin <=> top_tin, 'stayed', 'moved') ELSE 'departed' END AS fate""",
+    )
+    fates = {fate: f"count_if(fate = '{fate}')" for fate in ("stayed", "moved", "departed")}
+    sums = {"member_months": "count(*)", "scored_months": "count(score)", "score_sum": "sum(score)", **fates}
+    # The months lie by person already, so this first step shuffles nothing.
+    patients = summarise(months, [*practice, "person_id"], **sums)
+    practices = summarise(patients, practice, persons="count(*)", **{name: f"sum({name})" for name in sums})
+
+    januaries = governed_months.where("month(enroll_month) = 1")
+    followed = januaries.selectExpr("aco_id", "year(enroll_month) - 1 AS calendar_year", "true AS followed")
+    overall = f"OVER (PARTITION BY {', '.join(year)})"
+    return practices.join(followed, year, "left").selectExpr(
+        "*", f"try_divide(double(sum(score_sum) {overall}), sum(scored_months) {overall}) AS overall_mean"
+    ).selectExpr(
+        *practice,
+        "persons",
+        "member_months",
+        "scored_months",
+        "try_divide(double(score_sum), scored_months) AS mean_score",
+        "try_divide(mean_score, overall_mean) AS relative_risk",
+        *(f"IF(followed, {fate}, NULL) AS {fate}" for fate in fates),
+    )
+
+
 def shared_patients(services: DataFrame, at_least: int) -> DataFrame:
     """The pairs of providers with ``at_least`` so many patients in common in a performance year, exactly.
 

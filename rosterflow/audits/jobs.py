@@ -1,4 +1,7 @@
-"""The audit jobs. Each reads the input tables at ``source`` and returns its findings."""
+"""The audit jobs. Each reads the input tables at ``source`` and returns its findings.
+
+Audits of results work these out from the input. Given a ``published`` output, they read its stored tables instead.
+"""
 
 import logging
 from collections.abc import Callable, Collection, Mapping
@@ -8,12 +11,15 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.audits import constraints, data_tests, deliveries, enrollment, identities, outside_views, raw_tables
+from rosterflow.audits.published import PublishedReports
+from rosterflow.functions.months import read_year_month
 from rosterflow.operators.attribution import dedupe_person_months
 from rosterflow.operators.crosswalk import resolve_person_ids
 from rosterflow.operators.deliveries import governing_files
 from rosterflow.operators.enrichment import enrich
 from rosterflow.operators.listings import all_months, months_of, unfold
 from rosterflow.operators.relational import union_all
+from rosterflow.plans.output import NAMESPACES, Output
 from rosterflow.plans.reports import Reports
 from rosterflow.schemas import TURNOVER_REASONS, TYPE_SCORES
 from rosterflow.session import concurrently
@@ -64,9 +70,18 @@ _RELATIONS: dict[str, Callable[[Reports], DataFrame]] = {
 }
 
 
-def _relations(spark: SparkSession, source: Input, names: Collection[str]) -> dict[str, DataFrame]:
-    reports = Reports(spark, source)
-    return dict(zip(names, concurrently(spark, (partial(_RELATIONS[name], reports) for name in names)), strict=True))
+def _reports(spark: SparkSession, source: Input, published: Output | None) -> Reports:
+    return PublishedReports(spark, source, published) if published else Reports(spark, source)
+
+
+def _relation(reports: Reports, published: Output | None, name: str) -> DataFrame:
+    return published.table(name).read() if published and name in NAMESPACES else _RELATIONS[name](reports)
+
+
+def _relations(spark: SparkSession, source: Input, published: Output | None, names: Collection[str]) -> dict[str, DataFrame]:
+    reports = _reports(spark, source, published)
+    found = concurrently(spark, (partial(_relation, reports, published, name) for name in names))
+    return dict(zip(names, found, strict=True))
 
 
 def _audit_each_table(spark: SparkSession, source: Input, audit: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -119,19 +134,19 @@ def audit_missing_reports(spark: SparkSession, source: Input) -> DataFrame:
     return deliveries.missing_reports(reports.catalog, reports.raw("report_calendar"))
 
 
-def run_data_tests(spark: SparkSession, source: Input, severities: Mapping[str, str] = ROUTINE_SEVERITIES) -> DataFrame:
+def run_data_tests(spark: SparkSession, source: Input, severities: Mapping[str, str] = ROUTINE_SEVERITIES, published: Output | None = None) -> DataFrame:
     """Give each of the ten data tests a verdict, without publishing anything.
 
     Tests that ``severities`` does not name are errors. All verdicts are returned whatever fails; pass
     them to ``data_tests.raise_on_error`` to stop on a failure, as the command line does.
     """
     chosen = data_tests.choose_severities(overrides=severities)
-    return data_tests.verdicts(data_tests.find_failures(_relations(spark, source, _RELATIONS)), chosen)
+    return data_tests.verdicts(data_tests.find_failures(_relations(spark, source, published, _RELATIONS)), chosen)
 
 
-def audit_unique_keys(spark: SparkSession, source: Input) -> DataFrame:
+def audit_unique_keys(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """List the keys that occur more than once in the derived tables, as up to three text columns."""
-    relations = _relations(spark, source, data_tests.UNIQUE_KEYS)
+    relations = _relations(spark, source, published, data_tests.UNIQUE_KEYS)
     return union_all(
         constraints.repeated_keys(relations[name], keys, month).selectExpr(
             f"'{name}' AS relation",
@@ -142,69 +157,73 @@ def audit_unique_keys(spark: SparkSession, source: Input) -> DataFrame:
     )
 
 
-def audit_not_null(spark: SparkSession, source: Input) -> DataFrame:
+def audit_not_null(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Count the nulls in the published columns that must be filled."""
-    relations = _relations(spark, source, _REQUIRED_COLUMNS)
+    relations = _relations(spark, source, published, _REQUIRED_COLUMNS)
     return union_all(
         constraints.null_counts(relations[name], columns).selectExpr(f"'{name}' AS relation", "*")
         for name, columns in _REQUIRED_COLUMNS.items()
     )
 
 
-def audit_accepted_values(spark: SparkSession, source: Input) -> DataFrame:
+def audit_accepted_values(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """List the published codes that lie outside their allowed sets."""
-    relations = _relations(spark, source, data_tests.ACCEPTED_VALUES)
+    relations = _relations(spark, source, published, data_tests.ACCEPTED_VALUES)
     return union_all(
         constraints.unaccepted_values(relations[name], *check).selectExpr(f"'{name}' AS relation", "*")
         for name, check in data_tests.ACCEPTED_VALUES.items()
     )
 
 
-def audit_history_completeness(spark: SparkSession, source: Input) -> DataFrame:
+def audit_history_completeness(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Find files and ids without exactly twelve months in history; fail if a barred file governs a month."""
-    reports = Reports(spark, source)
+    reports = _reports(spark, source, published)
     barred, history = concurrently(
         spark,
-        [lambda: lookup_table(enrollment.wrong_files(reports.catalog, reports.parameters)), lambda: _history(reports)],
+        [
+            lambda: lookup_table(enrollment.wrong_files(reports.catalog, reports.parameters)),
+            lambda: _relation(reports, published, "assignment_history"),
+        ],
     )
-    if intruder := reports.governing_deliveries().join(barred, "file_name", "left_semi").first():
+    if intruder := _relation(reports, published, "governing_file").join(barred, "file_name", "left_semi").first():
         raise data_tests.DataTestFailure(f"{intruder.file_name} governs a month, but is a settlement or unplaced")
     return enrollment.incomplete_history(history, barred)
 
 
-def audit_provenance(spark: SparkSession, source: Input) -> DataFrame:
+def audit_provenance(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Show that each month's enrollment comes from its governing file, and count whom it lost on the way."""
-    reports = Reports(spark, source)
+    reports = _reports(spark, source, published)
     return enrollment.provenance(months_of(reports.enrolled()), reports.roster(), reports.files)
 
 
-def audit_turnover_conflicts(spark: SparkSession, source: Input) -> DataFrame:
+def audit_turnover_conflicts(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Find people whom one delivery both enrolls and reports as dropped."""
-    reports = Reports(spark, source)
+    reports = _reports(spark, source, published)
     turnover = reports.detail("raw_turnover", TURNOVER_REASONS, reports.governing_deliveries())
     return enrollment.turnover_conflicts(reports.enrolled(), turnover)
 
 
-def audit_score_columns(spark: SparkSession, source: Input) -> DataFrame:
+def audit_score_columns(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Find enrolled months whose risk score is missing or in the wrong column for the kind of report."""
-    return enrollment.score_faults(Reports(spark, source).enrolled(*TYPE_SCORES, "bene_rsk_r_scres"))
+    return enrollment.score_faults(_reports(spark, source, published).enrolled(*TYPE_SCORES, "bene_rsk_r_scres"))
 
 
-def audit_vital_dates(spark: SparkSession, source: Input) -> DataFrame:
+def audit_vital_dates(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Find enrolled months that lack a birth date or lie after the month of death."""
-    return enrollment.vital_date_faults(Reports(spark, source).enrolled("bene_brth_dt", "bene_death_dt"))
+    return enrollment.vital_date_faults(_reports(spark, source, published).enrolled("bene_brth_dt", "bene_death_dt"))
 
 
-def audit_cross_aco_overlap(spark: SparkSession, source: Input) -> DataFrame:
+def audit_cross_aco_overlap(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Show the months that organisations contest, and those lost because they were built together."""
-    reports = Reports(spark, source)
+    reports = _reports(spark, source, published)
     return enrollment.cross_aco_overlap(reports.enrolled_by_aco(), reports.enrolled())
 
 
-def audit_settlement_totals(spark: SparkSession, source: Input) -> DataFrame:
+def audit_settlement_totals(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Balance each delivery of the settlement population against its roster file."""
-    reports = Reports(spark, source)
-    return enrollment.settlement_balance(_population(reports), reports.roster_of(reports.settlements))
+    reports = _reports(spark, source, published)
+    population = _relation(reports, published, "settlement_population")
+    return enrollment.settlement_balance(population, reports.roster_of(reports.settlements))
 
 
 def audit_crosswalk(spark: SparkSession, source: Input) -> DataFrame:
@@ -213,15 +232,15 @@ def audit_crosswalk(spark: SparkSession, source: Input) -> DataFrame:
     return identities.crosswalk_issues(reports.raw("raw_crosswalk"), reports.newest_id_changes, reports.crosswalk)
 
 
-def audit_duplicate_persons(spark: SparkSession, source: Input) -> DataFrame:
+def audit_duplicate_persons(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Find people who are enrolled under several ids in one month."""
-    reports = Reports(spark, source)
+    reports = _reports(spark, source, published)
     return identities.duplicate_persons(reports.resolved().where("bene_mbi_id IS NOT NULL"), reports.crosswalk)
 
 
-def audit_attribution_coverage(spark: SparkSession, source: Input) -> DataFrame:
+def audit_attribution_coverage(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Check that attribution sits under the persons and months that its consumers will look for."""
-    reports = Reports(spark, source)
+    reports = _reports(spark, source, published)
     enrolled, crosswalk = concurrently(
         spark,
         [
@@ -229,18 +248,22 @@ def audit_attribution_coverage(spark: SparkSession, source: Input) -> DataFrame:
             lambda: reports.crosswalk,
         ],
     )
-    # Practice and provider add no row to attribution and take none away, so they are not looked up.
-    attributed = checkpoint(dedupe_person_months(resolve_person_ids(enrolled, crosswalk)))
-    return identities.attribution_gaps(enrolled, months_of(attributed), reports.raw("raw_crosswalk"))
+    if published:
+        stored = published.table("provider_attribution").read()
+        attributed = stored.selectExpr("person_id", f"{read_year_month('year_month')} AS enroll_month")
+    else:
+        # Practice and provider add no row to attribution and take none away, so they are not looked up.
+        attributed = months_of(checkpoint(dedupe_person_months(resolve_person_ids(enrolled, crosswalk))))
+    return identities.attribution_gaps(enrolled, attributed, reports.raw("raw_crosswalk"))
 
 
-def audit_enrollment_spans(spark: SparkSession, source: Input) -> DataFrame:
+def audit_enrollment_spans(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Compare enrollment with the spans that the organisations expect, month by month."""
-    reports = Reports(spark, source)
+    reports = _reports(spark, source, published)
     return outside_views.span_differences(reports.enrolled(), reports.raw("coverage_spans"))
 
 
-def audit_member_months(spark: SparkSession, source: Input) -> DataFrame:
+def audit_member_months(spark: SparkSession, source: Input, published: Output | None = None) -> DataFrame:
     """Reconcile enrollment with the claims feed's member months, person by person."""
-    reports = Reports(spark, source)
+    reports = _reports(spark, source, published)
     return outside_views.feed_differences(reports.resolved(), reports.raw("feed_member_months"), reports.crosswalk)

@@ -4,26 +4,29 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.audits import data_tests
 from rosterflow.audits.jobs import run_data_tests
 from rosterflow.operators.report_calendar import standard_calendar
-from rosterflow.plans.build import full_build
-from rosterflow.plans.loading import load_folder
+from rosterflow.plans.build import full_build, update_build
+from rosterflow.plans.inspection import audit_build, check_control_totals
+from rosterflow.plans.loading import load_folder, load_new_files
 from rosterflow.plans.output import Output
 from rosterflow.registry import JOBS
 from rosterflow.session import start_session
-from rosterflow.sources.inbox import Inbox, watch_folder
+from rosterflow.sources.inbox import Inbox
 from rosterflow.sources.inputs import Source, SourceError
 from rosterflow.sources.scratch import checkpoint
 from rosterflow.sources.tables import Table
-from rosterflow.streaming.maintenance import land_report_files
 
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 30
+# The jobs that return findings of severity error instead of raising, and which of their rows those are.
+_ERRORS = {"run_data_tests": "status = 'error'", "audit_unplaced_deliveries": "true"}
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
@@ -34,12 +37,21 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=80)
 
 
+def _severities(args: argparse.Namespace) -> dict[str, str]:
+    return data_tests.choose_severities(args.severity, dict(args.test_severity))
+
+
+def _published(spark: SparkSession, args: argparse.Namespace) -> Output | None:
+    return Output(spark, args.published, args.prefix) if args.published else None
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.watch:
-        lines, output = watch_folder(spark, args.inbox), Output(spark, args.output)
-        land_report_files(lines, lambda batch: Inbox.from_scan(batch, args.inbox), output).start().awaitTermination()
-    else:
+    if not args.watch:
         _show(load_folder(spark, args.inbox, args.output).groupBy("table_name", "status").count())
+    while args.watch:
+        if count := load_new_files(spark, args.inbox, args.output):
+            log.info("Took up %d new or changed files", count)
+        sleep(args.interval)
 
 
 def _calendar(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -52,21 +64,43 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(full_build(spark, source, args.output, args.prefix, args.severity, dict(args.test_severity), strict))
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    output, inbox = Output(spark, args.output, args.prefix), Inbox.from_folder(spark, args.inbox)
+    _show(update_build(output, _source(spark, args), inbox, _severities(args), strict=not args.lenient))
+
+
 def _test(spark: SparkSession, args: argparse.Namespace) -> None:
-    severities = data_tests.choose_severities(args.severity, dict(args.test_severity))
-    results = checkpoint(run_data_tests(spark, _source(spark, args), severities))
+    results = checkpoint(run_data_tests(spark, _source(spark, args), _severities(args), _published(spark, args)))
     _show(results)
     data_tests.raise_on_error(results)
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    inbox = Inbox.from_folder(spark, args.inbox) if args.inbox else None
+    _show(audit_build(_published(spark, args), _source(spark, args), inbox, args.severity).orderBy("passed"))
+
+
+def _balance(spark: SparkSession, args: argparse.Namespace) -> None:
+    controls = map(spark.read.parquet, [args.settlement_totals, args.month_sources])
+    _show(check_control_totals(_published(spark, args), *controls, args.severity).groupBy("check_name", "status").count())
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    job, source = JOBS[args.job], _source(spark, args)
-    if "output" in inspect.signature(job).parameters:
-        _show(job(spark, source, args.output))
-    elif args.output:
-        _show(Output(spark, args.output).publish(args.job, job(spark, source)))
-    else:
-        _show(job(spark, source))
+    job = JOBS[args.job]
+    accepted = inspect.signature(job).parameters
+    publishes = "output" in accepted
+    given = {"output": args.output, "prefix": args.prefix} if publishes else {"published": _published(spark, args)}
+    options = {name: value for name, value in given.items() if value}
+    if options.keys() - accepted.keys() or (publishes and args.published):
+        raise SourceError(f"Job {args.job} does not take these options")
+    result = job(spark, _source(spark, args), **options)
+    if args.output and not publishes:
+        result = Output(spark, args.output, args.prefix).publish(args.job, result)
+    elif args.job in _ERRORS:
+        result = checkpoint(result)
+    _show(result)
+    if args.job in _ERRORS and (errors := result.where(_ERRORS[args.job]).count()):
+        raise data_tests.DataTestFailure(f"Job {args.job} has {errors} findings of severity error")
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -81,8 +115,11 @@ def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--input", required=True, help="folder of input tables, or catalog:<namespace>")
     reading.add_argument("--table", metavar="TABLE=NAME", help="the stored name of an input table", **repeated)
-    testing = argparse.ArgumentParser(add_help=False)
-    testing.add_argument("--severity", choices=data_tests.SEVERITIES, default="error", help="of all data tests")
+    naming = argparse.ArgumentParser(add_help=False)
+    naming.add_argument("--prefix", help="of the published namespaces")
+    judging = argparse.ArgumentParser(add_help=False, parents=[naming])
+    judging.add_argument("--severity", choices=data_tests.SEVERITIES, default="error", help="of all findings")
+    testing = argparse.ArgumentParser(add_help=False, parents=[judging])
     testing.add_argument("--test-severity", metavar="TEST=SEVERITY", help="of one data test", **repeated)
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--output", required=True, help="folder to publish tables in")
@@ -98,14 +135,24 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load delivered CSV files into the raw tables", writing)
     load.add_argument("--inbox", required=True, help="folder tree of delivered files")
     load.add_argument("--watch", action="store_true", help="keep loading files as they appear")
+    load.add_argument("--interval", type=float, default=10, help="seconds between two looks at a watched inbox")
     calendar = command("calendar", _calendar, "put the standard report calendar beside the raw tables", writing)
     calendar.add_argument("first_year", type=int)
     calendar.add_argument("last_year", type=int)
     build = command("build", _build, "publish and test all views and tables", reading, writing, testing)
-    build.add_argument("--prefix", help="of the published namespaces")
-    build.add_argument("--lenient", action="store_true", help="take unreadable numbers as null")
-    command("test", _test, "run the data tests without publishing", reading, testing)
-    run = command("run", _run, "run one job", reading)
+    update = command("update", _update, "merge delivered CSV files into a published build", reading, writing, testing)
+    update.add_argument("--inbox", required=True, help="folder tree of delivered files")
+    for publishing in (build, update):
+        publishing.add_argument("--lenient", action="store_true", help="take unreadable numbers as null")
+    test = command("test", _test, "run the data tests without publishing", reading, testing)
+    audit = command("audit", _audit, "compare a published build with its sources, row by row", reading, judging)
+    audit.add_argument("--inbox", help="folder tree of files that the build should reflect as well")
+    balance = command("balance", _balance, "check a published build against your own control totals", judging)
+    balance.add_argument("settlement_totals", help="Parquet with delivery_id, row_count and is_latest_delivery")
+    balance.add_argument("month_sources", help="Parquet with aco_id, enroll_month and delivery_id")
+    run = command("run", _run, "run one job", reading, naming)
+    for auditing, required in [(test, False), (run, False), (audit, True), (balance, True)]:
+        auditing.add_argument("--published", required=required, help="output folder whose stored tables are audited")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of: %(choices)s")
     run.add_argument("--output", help="folder to publish the result in")
     return parser
@@ -118,7 +165,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("rosterflow").setLevel(logging.INFO)
     try:
         args.action(start_session(), args)
-    except (SourceError, data_tests.DataTestFailure) as failure:
+    except (SourceError, FileNotFoundError, data_tests.DataTestFailure) as failure:
         log.error("%s", failure)
         return 1
     return 0

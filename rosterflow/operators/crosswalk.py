@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from rosterflow.operators.graphs import follow_links
-from rosterflow.operators.relational import first_per_key
+from rosterflow.operators.relational import first_per_key, union_all, without_keys
+from rosterflow.sources.scratch import checkpoint, lookup_table
 
 
 def reported_pairs(raw: DataFrame) -> DataFrame:
@@ -44,3 +45,43 @@ def resolve_person_ids(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .selectExpr("*", "coalesce(_current, bene_mbi_id) AS person_id", "_current IS NOT NULL AS retired")
         .drop("_current")
     )
+
+
+def with_aliases(ids: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """These values of ``bene_mbi_id`` together with all other ids of their persons."""
+    persons = resolve_person_ids(ids, crosswalk).selectExpr("person_id AS crnt_num").distinct()
+    retired = crosswalk.join(persons, "crnt_num", "left_semi").select("prvs_num")
+    return persons.union(retired).toDF("bene_mbi_id")
+
+
+def followed(newest: DataFrame, paths: DataFrame) -> DataFrame:
+    """The newest rows with the ``current_id`` and ``hops`` of their paths; null where withdrawn or cyclic."""
+    return newest.join(paths.withColumnRenamed("crnt_num", "current_id"), "prvs_num", "left")
+
+
+def follow_anew(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of :func:`followed` that new crosswalk rows add or change.
+
+    A new link moves only the ids upstream of it. Those ended where its old id ended, or went in circles, so only
+    their chains are followed again, up to the first id that is not among them. ``known`` is scanned, never shuffled.
+    """
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return known.join(lookup_table(keys.distinct()), keys.columns, "left_semi").select(known.columns)
+
+    arrived = checkpoint(newest_rows(arrived))
+    held = checkpoint(rows_of(arrived.select("prvs_num")))
+    winners = checkpoint(newest_rows(union_all([arrived, held])))
+    relinked = winners.join(held, ["prvs_num", "crnt_num"], "left_anti").select("prvs_num")
+    ends = relinked.join(held, "prvs_num", "left").selectExpr("coalesce(current_id, prvs_num) AS current_id")
+    cyclic = known.where("current_id IS NULL AND prvs_num != crnt_num")
+    before = checkpoint(union_all([held, rows_of(ends), cyclic]).distinct())
+
+    newest = checkpoint(newest_rows(union_all([winners, before])))
+    paths = current_ids(newest)
+    beyond = rows_of(paths.selectExpr("crnt_num AS prvs_num")).join(newest, "prvs_num", "left_anti")
+    onward = beyond.selectExpr("prvs_num AS crnt_num", "current_id", "hops AS more")
+    whole = paths.join(onward, "crnt_num", "left").selectExpr(
+        "prvs_num", "coalesce(current_id, crnt_num) AS crnt_num", "hops + coalesce(more, 0) AS hops"
+    )
+    return without_keys(followed(newest, whole), before)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 from rosterflow.operators.deliveries import place
 from rosterflow.operators.hot_keys import HotKey, balanced_left_joins, find_hot_keys
+from rosterflow.operators.listings import with_listed_id
 from rosterflow.operators.relational import first_per_key, left_joins
 from rosterflow.schemas import TURNOVER_REASONS, UNDERSERVED_MEASURES
 
 DELIVERY_KEY = ["bene_mbi_id", "delivery_id"]
+# The same key in a form that is never null, so that rows without an id can meet what is worked out for them.
+LISTED_KEY = ["listed_id", "delivery_id"]
 TURNOVER_KEY = ["bene_mbi_id", "performance_year"]
 CARE_COLUMNS = ["top_tin", "tin_em_count", "top_npi", "npi_em_count"]
 SUPPLEMENT_COLUMNS = ["va_selection_only", *UNDERSERVED_MEASURES]
@@ -52,10 +55,14 @@ def attach_details(listings: DataFrame, *details: DataFrame) -> DataFrame:
     return left_joins(listings, details, DELIVERY_KEY)
 
 
+def by_listed_key(detail: DataFrame) -> DataFrame:
+    """The rows of a detail table that can match a roster row, under ``LISTED_KEY``."""
+    return with_listed_id(detail.where(_IDENTIFIED)).drop("bene_mbi_id")
+
+
 def hot_delivery_keys(roster: DataFrame, supplements: Sequence[DataFrame]) -> list[HotKey]:
     """The beneficiaries and deliveries that have very many rows in the roster or in a supplement."""
-    sides = [roster, *(table.where(_IDENTIFIED) for table in supplements)]
-    return find_hot_keys(dict(enumerate(sides)), DELIVERY_KEY)
+    return find_hot_keys(dict(enumerate([with_listed_id(roster), *map(by_listed_key, supplements)])), LISTED_KEY)
 
 
 def enrich(rows: DataFrame, details: Sequence[DataFrame], hot: Sequence[HotKey]) -> DataFrame:
@@ -64,7 +71,7 @@ def enrich(rows: DataFrame, details: Sequence[DataFrame], hot: Sequence[HotKey])
     Any number of rows may share a key. A roster row comes once for each combination of its matches,
     so that the data tests can see the fault. The supplements that ``hot`` was found in come first.
     """
-    return balanced_left_joins([rows, *(table.where(_IDENTIFIED) for table in details)], DELIVERY_KEY, hot)
+    return balanced_left_joins([with_listed_id(rows), *map(by_listed_key, details)], LISTED_KEY, hot).drop("listed_id")
 
 
 def latest_reasons(turnover: DataFrame, parameters: DataFrame) -> DataFrame:

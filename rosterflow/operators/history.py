@@ -1,16 +1,17 @@
 """The history tables: every reported version of each beneficiary month, and the one that counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterflow.functions.packing import flatten
 from rosterflow.operators.deliveries import PLACEMENT
-from rosterflow.operators.enrichment import DETAIL_COLUMNS, attach_turnover
-from rosterflow.operators.listings import ROSTER_VALUES, all_months, unfold, with_flag
-from rosterflow.operators.relational import colocate, summarise
+from rosterflow.operators.enrichment import DETAIL_COLUMNS, LISTED_KEY, SUPPLEMENT_COLUMNS, by_listed_key
+from rosterflow.operators.hot_keys import HotKey, numbered_left_joins
+from rosterflow.operators.listings import ROSTER_VALUES, all_months, numbered_months, unfold, with_flag, with_listed_id
+from rosterflow.operators.relational import colocate, summarise, union_all
 from rosterflow.operators.staging import staged_columns
 from rosterflow.schemas import ENROLL_FLAGS, TURNOVER_REASONS, WINDOW_MONTHS
-from rosterflow.sources.scratch import checkpoint
 
 HISTORY_COLUMNS = [
     "row_number",
@@ -25,52 +26,61 @@ HISTORY_COLUMNS = [
 ]
 GOVERNED_COLUMNS = [name for name in HISTORY_COLUMNS if name not in ("delivery_id", *TURNOVER_REASONS)]
 
-# A run is the rows that one file has for one id within one block of consecutive rows.
-_BLOCK_ROWS = 2048
-_RUN = ["bene_mbi_id", "file_rank", "_block"]
 
+def _rows_ahead(listed: DataFrame, supplements: Sequence[DataFrame], files: DataFrame) -> DataFrame:
+    """For each id and file, and each month of its window, how many of the id's rows come from better files."""
+    run, deliveries = ["listed_id", "file_rank"], files.select("delivery_id", "file_rank")
+    sides = [listed, *(rows.join(deliveries, "delivery_id") for rows in supplements)]
+    stacked = union_all(rows.selectExpr(*run, f"{side} AS side") for side, rows in enumerate(sides))
+    combinations = " * ".join(f"greatest(count_if(side = {side}), {min(side, 1)})" for side in range(len(sides)))
+    runs = colocate(summarise(stacked, run, size=combinations).where("size > 0"), "listed_id")
+
+    months = numbered_months(runs.join(files.select("file_rank", "first_month"), "file_rank")).selectExpr(
+        "*",
+        """sum(size) OVER (
+               PARTITION BY listed_id, first_month + month_number ORDER BY file_rank
+               ROWS UNBOUNDED PRECEDING) - size AS ahead""",
+    )
+    by_month = ", ".join(f"max(IF(month_number = {n}, ahead, 0))" for n in range(1, WINDOW_MONTHS + 1))
+    return summarise(months, run, ahead=f"array({by_month})")
 
-def _number_rows(rows: DataFrame) -> DataFrame:
-    """Give the rows of each run consecutive positions, and store them so that a retry cannot renumber them."""
-    ties = F.expr(f"struct({', '.join([*ROSTER_VALUES, *DETAIL_COLUMNS])})").desc()
-    ordered = rows.sortWithinPartitions("bene_mbi_id", "file_rank", ties)
-    numbered = checkpoint(ordered.selectExpr("*", "monotonically_increasing_id() AS _position"))
-    return numbered.selectExpr("*", f"_position div {_BLOCK_ROWS} AS _block")
 
+def ranked_versions(
+    roster: DataFrame,
+    files: DataFrame,
+    supplements: Sequence[DataFrame],
+    care: DataFrame,
+    reasons: DataFrame,
+    hot: Sequence[HotKey],
+) -> DataFrame:
+    """The enriched roster rows, each with its ``place`` in its file and the rows ``ahead`` of that file by month.
 
-def _count_rows_ahead(numbered: DataFrame, files: DataFrame) -> DataFrame:
-    """For each run and each month of its window, how many of the id's rows rank ahead of the run."""
-    runs = summarise(numbered, _RUN, _rows="count(*)", _first_position="min(_position)")
-    months = (
-        colocate(runs, "bene_mbi_id")
-        .join(files.select("file_rank", "first_month", "performance_year"), "file_rank")
-        .selectExpr("*", f"explode(sequence(0, {WINDOW_MONTHS - 1})) AS _offset")
-        .selectExpr(
-            "*",
-            """sum(_rows) OVER (
-                   PARTITION BY bene_mbi_id, first_month + _offset ORDER BY file_rank, _block
-                   ROWS UNBOUNDED PRECEDING) - _rows AS _ahead""",
-        )
+    A plain ``row_number`` would sort twelve wide copies of every row, and all rows of a hot id in one task. Here
+    only row counts meet in a window, and the wide rows cross one shuffle, that of the enrichment. Rows that tie
+    are placed by their values, so the first is the one that enrollment takes, however many there are.
+    """
+    listed = with_listed_id(roster).join(files.select("file_name", "delivery_id", "file_rank"), "file_name")
+    supplements = [*map(by_listed_key, supplements)]
+    year = ["listed_id", "performance_year"]
+    runs = (
+        _rows_ahead(listed, supplements, files)
+        .join(files.select("file_rank", "delivery_id", "performance_year"), "file_rank")
+        .join(with_listed_id(reasons).select(*year, *TURNOVER_REASONS), year, "left")
     )
-    by_month = ", ".join(f"max(IF(_offset = {offset}, _ahead, 0))" for offset in range(WINDOW_MONTHS))
-    return summarise(months, [*_RUN, "_first_position", "performance_year"], _ahead=f"array({by_month})")
+    # A delivery nearly always has one roster file, but a renamed copy shares its id.
+    entry = f"struct(file_rank, struct(ahead, {', '.join(TURNOVER_REASONS)}))"
+    by_file = summarise(colocate(runs, *LISTED_KEY), LISTED_KEY, by_file=f"map_from_entries(collect_list({entry}))")
 
+    sides = [listed.drop("file_name"), *supplements, by_listed_key(care), by_file]
+    placed = numbered_left_joins(sides, LISTED_KEY, hot, "file_rank", [*ROSTER_VALUES, *SUPPLEMENT_COLUMNS])
+    own = placed.selectExpr("* EXCEPT (listed_id, delivery_id, by_file)", "by_file[file_rank] AS own")
+    return own.selectExpr("* EXCEPT (own)", "own.*").join(files, "file_rank")
 
-def history_table(versions: DataFrame, files: DataFrame, reasons: DataFrame) -> DataFrame:
-    """Twelve flat rows per enriched roster row, numbered by precedence within id and month.
 
-    A plain ``row_number`` would sort twelve wide copies of every row, and all rows of a hot id in one
-    task. Here only row counts meet in a window. A row's number is the count of rows ahead of its run
-    plus its position in the run.
-    """
-    numbered = _number_rows(versions.selectExpr("bene_mbi_id", "file_rank", *ROSTER_VALUES, *DETAIL_COLUMNS))
-    runs = attach_turnover(_count_rows_ahead(numbered, files), reasons)
-    # Joining on a struct lets null ids match.
-    run = f"struct({', '.join(_RUN)}) AS _run"
-    offsets = runs.selectExpr(run, "_first_position", "_ahead", *TURNOVER_REASONS)
-    rows = colocate(numbered.selectExpr("*", run), "_run").join(offsets.hint("merge"), "_run").join(files, "file_rank")
-    number = "int(_ahead[month_number - 1] + _position - _first_position + 1) AS row_number"
-    return flatten(with_flag(all_months(rows)).selectExpr("*", number), HISTORY_COLUMNS)
+def history_table(versions: DataFrame) -> DataFrame:
+    """Twelve flat rows per ranked version, numbered by precedence within id and month."""
+    number = "int(ahead[month_number - 1] + place) AS row_number"
+    return flatten(with_flag(all_months(versions)).selectExpr("*", number), HISTORY_COLUMNS)
 
 
 def governed_table(listings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.months import WHOLE_WINDOW, eligible_mask, month_start
 from rosterflow.operators.pruning import rows_of_files, split_by_files
-from rosterflow.operators.relational import colocate, first_per_key, union_all
+from rosterflow.operators.relational import colocate, first_per_key, left_joins, union_all
 from rosterflow.schemas import DEMOGRAPHIC_SCORES, REPORT_TABLES, SERIES, TYPE_SCORES, WINDOW_MONTHS
 
 _ERA_MONTHS = 48
@@ -36,6 +36,11 @@ def roster_columns(values: Collection[str] = ()) -> list[str]:
     return ["bene_mbi_id", "file_name", *ROSTER_VALUES[: last + 1]]
 
 
+def with_listed_id(rows: DataFrame) -> DataFrame:
+    """Add ``listed_id``, a join key that is equal for equal ids and for null ones."""
+    return rows.selectExpr("*", "coalesce('=' || bene_mbi_id, '') AS listed_id")
+
+
 def keep_months(listings: DataFrame, mask: str) -> DataFrame:
     """Narrow each listing to the months in ``mask``, dropping listings that have none left."""
     return listings.withColumn("months", F.expr(f"months & {mask}")).where("months != 0")
@@ -86,6 +91,27 @@ def governed_listings(roster: DataFrame, files: DataFrame) -> DataFrame:
     return _with_file(yield_to_better(best_per_window, ["bene_mbi_id"], "file_rank", str(WHOLE_WINDOW)), files)
 
 
+def wide_governed_listings(roster: DataFrame, files: DataFrame, *details: DataFrame) -> DataFrame:
+    """The same listings as :func:`governed_listings`, for a roster with many values, and with details attached.
+
+    The contest is settled on ids and file ranks alone. The values cross one shuffle, where they meet its outcome
+    and the ``details``, which have one row at most per ``bene_mbi_id`` and ``delivery_id``.
+    """
+    key, governing = ["listed_id", "file_rank"], files.where("governed_months != 0")
+    standing = files.selectExpr("file_name", "file_rank", "first_month", "governed_months AS months")
+    contenders = with_listed_id(roster).join(standing, "file_name").select(*key, "first_month", "months")
+    best_per_window = first_per_key(contenders, ["listed_id", "first_month"], "file_rank")
+    held = yield_to_better(best_per_window, ["listed_id"], "file_rank", str(WHOLE_WINDOW)).drop("first_month")
+
+    def ranked(rows: DataFrame, column: str) -> DataFrame:
+        return with_listed_id(rows).join(governing.select(column, "file_rank"), column).drop(column)
+
+    values = first_per_key(ranked(_bundled(rows_of_files(roster, governing)), "file_name"), key, "_values DESC")
+    known = (ranked(rows.where("bene_mbi_id IS NOT NULL"), "delivery_id").drop("bene_mbi_id") for rows in details)
+    listings = left_joins(values.join(held, key), known, key).selectExpr("* EXCEPT (listed_id, _values)", "_values.*")
+    return listings.join(files, "file_rank").drop("governed_months")
+
+
 def governed_listings_by_aco(roster: DataFrame, files: DataFrame) -> DataFrame:
     """The listings of every governing file, as if each organisation had been loaded alone."""
     standing = files.selectExpr("file_name", "file_rank", "governed_months AS months")

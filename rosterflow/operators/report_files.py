@@ -7,7 +7,7 @@ from rosterflow.operators.pruning import split_by_files
 from rosterflow.operators.relational import summarise, union_all
 from rosterflow.schemas import FILE_COLUMNS, FILE_SUFFIXES, delivered_columns
 from rosterflow.sources.inbox import Inbox
-from rosterflow.sources.scratch import checkpoint, lookup_table
+from rosterflow.sources.scratch import checkpoint, lookup_table, scratch_table
 
 _FILE = ["file_path", "file_name", "table_name", "status"]
 _LINE = without_line_end("line_text")
@@ -109,14 +109,15 @@ class ReportFiles:
     def merged_into(self, raw: DataFrame, table: str) -> DataFrame:
         """A raw table in which each loaded file has replaced all earlier rows of its name."""
         _, kept = split_by_files(raw, self.loaded(table))
-        return self.rows(table).unionByName(kept)
+        return scratch_table(self.rows(table)).unionByName(kept)
 
     def quarantine(self) -> DataFrame:
         """The bad lines of loaded files and the headers of rejected ones, each with its ``reason``."""
         place = ["file_path", "file_name", "table_name"]
         lines = self._tally.where("kind NOT IN ('record', 'header')").join(self.files, "file_id")
+        reason = "IF(header IS NULL, 'empty, or hidden by its name', 'header lacks ' || missing) AS reason"
         rejected = self.files.where("status = 'rejected'").selectExpr(
-            *place, "'header lacks ' || missing AS reason", "header AS line_text", "1L AS copies"
+            *place, reason, "header AS line_text", "1L AS copies"
         )
         return lines.selectExpr(*place, "kind AS reason", "line_text", "copies").unionByName(rejected)
 

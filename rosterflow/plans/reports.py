@@ -9,12 +9,12 @@ from rosterflow.operators import attribution, crosswalk, deliveries, enrichment,
 from rosterflow.operators.enrichment import DELIVERY_KEY
 from rosterflow.operators.hot_keys import HotKey
 from rosterflow.operators.pruning import rows_of_files
-from rosterflow.operators.relational import use_all_cores
+from rosterflow.operators.relational import checksum, union_all, use_all_cores
 from rosterflow.operators.staging import stage
 from rosterflow.schemas import INPUT_TABLES, REPORT_TABLES, UNDERSERVED_MEASURES
 from rosterflow.session import concurrently, once
-from rosterflow.sources.inputs import Input, Source, conform
-from rosterflow.sources.scratch import checkpoint, lookup_table
+from rosterflow.sources.inputs import Input, as_source, conform
+from rosterflow.sources.scratch import checkpoint, lookup_table, scratch_table
 
 CARE_TABLES = ("raw_practices", "raw_providers")
 
@@ -31,13 +31,24 @@ class Reports:
     def __init__(self, spark: SparkSession, source: Input, **replaced: DataFrame):
         self.spark = spark
         self._replaced = replaced
-        self.source = source if isinstance(source, Source) else Source(spark, source)
+        self.source = as_source(spark, source)
 
     @once
     def raw(self, table: str) -> DataFrame:
         """An input table."""
         return conform(self._replaced[table], table) if table in self._replaced else self.source.table(table)
 
+    @once
+    def signatures(self, *tables: str) -> dict[str, list[int]]:
+        """Each loaded table's row count and a checksum: of its file names if it is a report table, else of all of it."""
+
+        def signature(table: str) -> DataFrame:
+            rows = self.raw(table) if table in self._replaced else self.source.loaded(table)
+            columns = ["file_name"] if table in REPORT_TABLES else rows.columns
+            return rows.selectExpr(f"'{table}' AS name", "count(*) AS size", f"{checksum(columns)} AS total")
+
+        return {name: [size, int(total)] for name, size, total in union_all(map(signature, tables)).collect()}
+
     def report_tables(self) -> dict[str, DataFrame]:
         """The six raw report tables by name."""
         self.prepare(*REPORT_TABLES)
@@ -158,6 +169,10 @@ class Reports:
         """The listings that speak for governed months, enrolled or not."""
         return listings.governed_listings(self.roster(*values), self.files)
 
+    def wholly_governed(self, *details: DataFrame) -> DataFrame:
+        """Those listings with every roster value, and with details that have one row per beneficiary and delivery."""
+        return listings.wide_governed_listings(self.roster(*listings.ROSTER_VALUES), self.files, *details)
+
     def enrolled(self, *values: str) -> DataFrame:
         """The listings of enrolled months."""
         return listings.enrolled(self.governed(*values))
@@ -179,3 +194,28 @@ class Reports:
         """Like :meth:`people`, with practice and provider, and with null ids kept as one person."""
         self.prepare("files", "crosswalk", *CARE_TABLES)
         return attribution.attribute(self.resolved(*values), self.care(self.governing_deliveries()))
+
+
+class SharedReports(Reports):
+    """Reports that store what several tables need, so that the wide roster is scanned and typed once."""
+
+    @property
+    @once
+    def typed_roster(self) -> DataFrame:
+        """The whole roster as Parquet, of which narrow readers still scan only their columns and files."""
+        return scratch_table(super().whole_roster())
+
+    @property
+    @once
+    def all_care(self) -> DataFrame:
+        """The top practice and provider of every delivery."""
+        return scratch_table(super().care())
+
+    def whole_roster(self) -> DataFrame:
+        return self.typed_roster
+
+    def staged(self, table: str, *columns: str) -> DataFrame:
+        return self.typed_roster.selectExpr(*columns) if table == "raw_assigned" else super().staged(table, *columns)
+
+    def care(self, files: DataFrame | None = None) -> DataFrame:
+        return self.all_care if files is None else self.all_care.join(files, "delivery_id", "left_semi")

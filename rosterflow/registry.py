@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from rosterflow.analytics import jobs as analytics
 from rosterflow.audits import jobs as audits
 from rosterflow.learning import jobs as learning
-from rosterflow.plans import build, loading, staging, steps, tables, updates
+from rosterflow.plans import build, inspection, loading, staging, steps, tables, updates
 from rosterflow.streaming import jobs as streaming
 
 # A job is a public function of these modules whose first parameters are the session and the source.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (build, tables, staging, steps, loading, updates, audits, analytics, streaming, learning)
+    for module in (build, inspection, tables, staging, steps, loading, updates, audits, analytics, streaming, learning)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -99,6 +99,9 @@ INPUT_TABLES: dict[str, dict[str, str]] = {
     "coverage_spans": {"bene_mbi_id": STRING, "span_start": DATE, "span_end": DATE},
 }
 
+# Columns that read as null where a table lacks them. A ready-made id map has no files.
+OPTIONAL_COLUMNS = {"raw_crosswalk": ("file_name", "file_date")}
+
 
 def delivered_columns(table: str) -> list[str]:
     """The columns that a delivered file of this report table must have."""

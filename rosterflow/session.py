@@ -11,11 +11,15 @@ from pyspark.sql import SparkSession
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Nothing shows the plans, so adaptive execution need not spell out every column of each again at every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build generates several hundred classes; the default cache would have it compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With 177 columns, a batch of the default size no longer fits the processor's cache.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Rows reach the writer gathered by partition, so a task has few files open and need not sort its wide rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

@@ -14,10 +14,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.operators.relational import summarise
 from rosterflow.sources.folders import Folder
 from rosterflow.sources.inbox import Inbox
 
-_COMPLETE = "_complete"
+_CHUNK_LINES = 1024
 
 # Applied in order to the URL-encoded path, in which the marks , ~ and @ cannot occur otherwise.
 _MARKINGS = (
@@ -44,34 +45,31 @@ def with_original_paths(restored: Inbox) -> Inbox:
 def restore_files(inbox_lines: DataFrame, location: str) -> int:
     """Write each ``file_path``'s lines as a file under ``location``, and return the number of files.
 
-    Executors stream the lines out, and a file gets its name only when it is whole, so a retried task
-    does no harm. A folder that was completed before is left alone.
+    Lines are sorted and joined in chunks, all over the cluster. A file has one writer, which only appends those
+    chunks, and it gets its name only when it is whole, so a retried task does no harm.
     """
-    folder = Folder(inbox_lines.sparkSession, location)
-    if folder.holds(_COMPLETE):
-        return int(folder.read_text(_COMPLETE))
-    uri = folder.uri.replace("s3a://", "s3://", 1)
+    uri = Folder(inbox_lines.sparkSession, location).uri.replace("s3a://", "s3://", 1)
 
     # Defined here so that it travels with the job, and executors need not have this package.
     def write_files(batches):
         files, root = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["line_text"].to_pylist()))
-        for path, lines in itertools.groupby(rows, key=lambda row: row[0]):
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["chunk"]))
+        for path, chunks in itertools.groupby(rows, key=lambda row: row[0]):
             parent = posixpath.dirname(f"{root}/{path}")
             draft = f"{parent}/.{uuid.uuid4().hex}"
             files.create_dir(parent)
-            with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as out:
-                for _, text in lines:
-                    out.write(f"{text}\n".encode())
+            with files.open_output_stream(draft, compression=None) as out:
+                out.writelines(chunk.as_buffer() for _, chunk in chunks)
             files.move(draft, f"{root}/{path}")
             yield record_batch({"path": [path]})
 
-    count = (
-        inbox_lines.repartition("file_path")
-        .sortWithinPartitions("file_path", "line_no")
-        .selectExpr(f"{_escaped('file_path')} AS path", "line_text")
+    joined = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n') || '\n'"
+    stretches = inbox_lines.selectExpr("*", f"line_no div {_CHUNK_LINES} AS stretch")
+    return (
+        summarise(stretches, ["file_path", "stretch"], chunk=joined)
+        .repartition("file_path")
+        .sortWithinPartitions("file_path", "stretch")
+        .selectExpr(f"{_escaped('file_path')} AS path", "chunk")
         .mapInArrow(write_files, "path string")
         .count()
     )
-    folder.add_text(_COMPLETE, str(count))
-    return count

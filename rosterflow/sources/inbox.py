@@ -1,8 +1,10 @@
 """Delivered files as lines of text, from a folder tree or from a table of lines."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.relational import summarise
@@ -11,6 +13,7 @@ from rosterflow.sources.folders import Folder
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LINE_COLUMNS = ("_metadata.file_path AS file_id", "_metadata.file_block_start AS split_start", "value AS line_text")
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+_PATTERN_CHARACTERS = re.compile(r"[{}\[\]*?\\]")
 
 
 @dataclass(frozen=True)
@@ -18,7 +21,7 @@ class Inbox:
     """Files that wait to be loaded.
 
     ``lines`` has ``file_id`` and ``line_text``, in any order. ``headers`` has one row per file, with
-    ``file_id``, the relative ``file_path`` and the first line as ``header``.
+    ``file_id``, the relative ``file_path`` and the first line as ``header``, which is null if none can be read.
     """
 
     lines: DataFrame
@@ -32,9 +35,20 @@ class Inbox:
         return cls(inbox_lines.selectExpr(file_id, "line_text"), headers.selectExpr(file_id, "*"))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Inbox":
-        """The files in a folder tree. Spark passes over empty files and names that start with ``.`` or ``_``."""
-        return cls.from_scan(spark.read.options(**_TEXT_OPTIONS).text(folder).selectExpr(*_LINE_COLUMNS), folder)
+    def from_folder(cls, spark: SparkSession, folder: str, paths: Collection[str] | None = None) -> "Inbox":
+        """Every file in a folder tree, or those with the given relative paths.
+
+        A scan of the tree would pass over empty files and over names that start with ``.`` or ``_``, so the tree is
+        listed and its files are named one by one. Spark still reads no file whose own name is hidden like that;
+        such a file has no header, and is accounted for like an empty one.
+        """
+        root = Folder(spark, folder)
+        paths = [file.path for file in root.files()] if paths is None else list(paths)
+        literal = [_PATTERN_CHARACTERS.sub(r"\\\g<0>", f"{root.location}/{path}") for path in paths]
+        scanned = cls.from_scan(spark.read.options(**_TEXT_OPTIONS).text(literal).selectExpr(*_LINE_COLUMNS), folder)
+        listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+        headers = listed.join(scanned.headers, "file_path", "left")
+        return cls(scanned.lines, headers.selectExpr("coalesce(file_id, file_path) AS file_id", "file_path", "header"))
 
     @classmethod
     def from_scan(cls, scanned: DataFrame, folder: str) -> "Inbox":
@@ -49,7 +63,10 @@ class Inbox:
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the lines of files as they appear, whole, in a folder tree."""
+    """A stream of the lines of files as they appear, whole, in a tree without hidden names or empty files.
+
+    A restored archive is such a tree. For one that others fill, call ``plans.loading.load_new_files`` at intervals.
+    """
     reader = spark.readStream.options(**_TEXT_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterflow.schemas import INPUT_TABLES
+from rosterflow.schemas import INPUT_TABLES, OPTIONAL_COLUMNS
 from rosterflow.session import once
 from rosterflow.sources.folders import Folder
 from rosterflow.sources.tables import Table
@@ -18,12 +18,13 @@ class SourceError(ValueError):
 
 def conforming_columns(rows: DataFrame, table: str) -> list[str]:
     """Select items for exactly the table's columns, whatever their order, case or stored type."""
-    found = {name.lower(): (name, kind) for name, kind in rows.dtypes}
+    found = dict.fromkeys(OPTIONAL_COLUMNS.get(table, ()), ("NULL", None))
+    found |= {name.lower(): (quoted(name), kind) for name, kind in rows.dtypes}
     wanted = INPUT_TABLES[table]
     if missing := [name for name in wanted if name not in found]:
         raise SourceError(f"Table {table} lacks the columns {', '.join(missing)}")
     return [
-        name if found[name] == (name, kind) else f"CAST(`{found[name][0]}` AS {kind}) AS {name}"
+        name if found[name] == (quoted(name), kind) else f"CAST({found[name][0]} AS {kind}) AS {name}"
         for name, kind in wanted.items()
     ]
 
@@ -55,6 +56,15 @@ class Source:
         """An input table in its standard layout."""
         return conform(self._resolve(table)[0], table)
 
+    def loaded(self, table: str) -> DataFrame:
+        """An input table without any files that updates have merged in."""
+        return self.table(table)
+
+    def address(self) -> dict | None:
+        """The arguments with which a later job opens this source again."""
+        in_catalog = self.location.startswith(_CATALOG)
+        return {"location": self.location if in_catalog else Folder(self.spark, self.location).location, "names": self._names}
+
     def query(self, table: str) -> str:
         """The same table as a SQL query, on which catalog views can be defined."""
         rows, relation = self._resolve(table)
@@ -87,3 +97,8 @@ class Source:
 
 # What a job takes as its source: a location, or a Source where tables go by other names.
 type Input = str | Source
+
+
+def as_source(spark: SparkSession, source: Input) -> Source:
+    """The source that a job's argument stands for."""
+    return source if isinstance(source, Source) else Source(spark, source)

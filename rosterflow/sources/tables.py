@@ -8,7 +8,7 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +21,19 @@ from rosterflow.sources.folders import Folder
 _PARTITION = "part"
 _UNPARTITIONED = ""
 
+type Expansion = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folders of each partition, and the stream batch that made it."""
+    """One state of a table: the folders of each partition, its last stream batch, and what it was made from."""
 
     number: int
     schema: str
     partition_by: str | None
     folders: dict[str, list[str]]
     batch_id: int | None
+    basis: dict | None = None
 
 
 def hash_buckets(spark: SparkSession, *columns: str) -> str:
@@ -44,11 +47,28 @@ def _label(expression: str) -> str:
     return rf"IF({text} RLIKE r'^[A-Za-z0-9-]{{1,64}}\z', {text}, concat_ws('_', 'odd_value', md5({text})))"
 
 
-class Table:
-    """A published table. ``partition_by`` is a SQL expression, which holds until the table is replaced."""
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The expansion of rows that are written as they are."""
+    return rows
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None, rows_per_file: int = 0):
+
+class Table:
+    """A published table. ``partition_by`` is a SQL expression, which holds until the table is replaced.
+
+    A write may name a function to ``expand`` its rows with. They are then gathered by partition while they are
+    still compact, and expanded as they are written. ``on_commit`` is called after each new version.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_by: str | None = None,
+        rows_per_file: int = 0,
+        on_commit: Callable[["Table"], None] | None = None,
+    ):
         self.spark = spark
+        self._on_commit = on_commit
         self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         self._versions = Folder(spark, f"{location}/versions")
         self.location = self._versions.location.removesuffix("/versions")
@@ -97,15 +117,29 @@ class Table:
             return {_UNPARTITIONED}
         return {row[0] for row in rows.selectExpr(_label(self.partition_by)).distinct().collect()}
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
-        """Replace every row, and take on the partitioning that this object was given."""
-        return self._commit(rows, {}, self._partition_by, batch_id)
+    def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
+        """Those of the rows that fall in these partitions."""
+        return rows.where(F.expr(_label(self.partition_by)).isin(sorted(partitions)))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None) -> "Table":
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, basis: dict | None = None, expand: Expansion = unchanged
+    ) -> "Table":
+        """Replace every row, and take on the partitioning that this object was given."""
+        return self._commit(rows, expand, {}, self._partition_by, batch_id, basis)
+
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        batch_id: int | None = None,
+        basis: dict | None = None,
+        expand: Expansion = unchanged,
+    ) -> "Table":
         """Empty these partitions and add the rows. The files of other partitions are not touched."""
         current = self.version.folders if self.exists else {}
         kept = {label: folders for label, folders in current.items() if label not in partitions}
-        return self._commit(rows, kept, self.partition_by, batch_id)
+        last_batch = self.version.batch_id if self.exists and batch_id is None else batch_id
+        return self._commit(rows, expand, kept, self.partition_by, last_batch, basis)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
         """Add rows."""
@@ -132,16 +166,26 @@ class Table:
         if partition_by is None:
             rows.write.options(**self._options).parquet(path)
             return {_UNPARTITIONED: folder}
-        # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
-        labelled = rows.withColumn(_PARTITION, F.expr(_label(partition_by))).hint("rebalance", _PARTITION)
+        labelled = rows.withColumn(_PARTITION, F.expr(_label(partition_by)))
         labelled.write.options(**self._options).partitionBy(_PARTITION).parquet(path)
         prefix = f"{_PARTITION}="
         written = [name for name in Folder(self.spark, path).names() if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in written}
 
     def _commit(
-        self, rows: DataFrame, kept: dict[str, list[str]], partition_by: str | None, batch_id: int | None
+        self,
+        rows: DataFrame,
+        expand: Expansion,
+        kept: dict[str, list[str]],
+        partition_by: str | None,
+        batch_id: int | None,
+        basis: dict | None,
     ) -> "Table":
+        if partition_by is not None:
+            # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
+            labelled = rows.withColumn(_PARTITION, F.expr(_label(partition_by)))
+            rows = labelled.hint("rebalance", _PARTITION).drop(_PARTITION)
+        rows = expand(rows)
         written = self._write(rows, partition_by)
         if not written and not kept:
             # An empty table still gets one file, so that any Parquet reader finds its columns.
@@ -149,7 +193,9 @@ class Table:
         folders = kept | {label: [*kept.get(label, []), folder] for label, folder in written.items()}
         number = self.version.number + 1 if self.exists else 1
         schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        version = Version(number, schema, partition_by, folders, batch_id)
+        version = Version(number, schema, partition_by, folders, batch_id, basis)
         self._versions.add_text(f"{number:012}.json", json.dumps(asdict(version)))
         self.version = version
+        if self._on_commit:
+            self._on_commit(self)
         return self

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from rosterflow import cli
 from rosterflow.plans import loading
 from rosterflow.plans.output import Output
 from rosterflow.schemas import CONDITION_FLAGS, REPORT_TABLES
@@ -12,7 +13,7 @@ from rosterflow.sources.inputs import Source
 from rosterflow.streaming.jobs import catch_up
 from rosterflow.streaming.maintenance import land_report_files
 from tests.expected import bag
-from tests.made_up import Q1, Q2, csv_lines, file_name
+from tests.made_up import Q1, Q2, Q3, Q4, Inputs, csv_lines, file_name
 from tests.outcomes import after_running
 from tests.plain_loader import load_inbox, loaded_rows, merged_table, stored_rows
 
@@ -117,3 +118,56 @@ def test_a_file_split_over_many_tasks_keeps_its_header(spark, tmp_path, tiny_spl
     loading.load_folder(spark, str(tmp_path / "inbox"), str(tmp_path / "raw"))
     rows = Source(spark, str(tmp_path / "raw")).table("raw_underserved").select("bene_mbi_id", "directory_name")
     assert bag(rows) == Counter((mbi, "") for mbi in ids)
+
+
+def deliver_awkward_files(inbox):
+    deliver(inbox, Q1, "PLAIN")
+    deliver(inbox / "_late" / ".deep [1]", Q2, "LATE")
+    (inbox / file_name(Q3, "raw_underserved")).touch()
+    (inbox / f"._{file_name(Q4)}").write_text("left by a file browser")
+    (inbox / "_SUCCESS").touch()
+
+
+def account_of(spark, output: str) -> tuple[Counter, Counter]:
+    statuses = Output(spark, output).table("loaded_files").read().select("status")
+    return bag(statuses), bag(Source(spark, output).table("raw_underserved").select("bene_mbi_id"))
+
+
+def test_files_in_hidden_folders_are_loaded_and_empty_or_hidden_files_are_accounted_for(spark, tmp_path):
+    deliver_awkward_files(tmp_path / "inbox")
+    assert cli.main(["load", "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/raw"]) == 0
+    statuses = {("loaded",): 2, ("rejected",): 2, ("skipped",): 1}
+    assert account_of(spark, f"{tmp_path}/raw") == (statuses, {("PLAIN",): 1, ("LATE",): 1})
+    quarantine = Output(spark, f"{tmp_path}/raw").table("quarantine").read()
+    assert bag(quarantine.select("reason")) == {("empty, or hidden by its name",): 2}
+
+
+def test_watching_accounts_for_every_file_and_takes_up_an_empty_one_once_it_is_filled(spark, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "inbox", f"{tmp_path}/raw"
+    inbox.mkdir()
+
+    def between_looks():
+        yield deliver_awkward_files(inbox)
+        assert account_of(spark, output)[0] == {("loaded",): 2, ("rejected",): 2, ("skipped",): 1}
+        yield deliver(inbox, Q3, "FILLED")
+        yield
+        raise KeyboardInterrupt
+
+    events = between_looks()
+    monkeypatch.setattr(cli, "sleep", lambda _: next(events))
+    with pytest.raises(KeyboardInterrupt):
+        cli.main(["load", "--watch", "--inbox", str(inbox), "--output", output])
+    assert account_of(spark, output)[1] == {("PLAIN",): 1, ("LATE",): 1, ("FILLED",): 1}
+    assert Output(spark, output).table("loaded_files").version.number == 2
+
+
+def test_a_file_with_most_of_the_lines_is_restored_in_order(spark, tmp_path):
+    inputs, name = Inputs(), file_name(Q1, "raw_underserved")
+    lines = csv_lines("raw_underserved", [{"bene_mbi_id": f"É{number}"} for number in range(5000)])
+    inputs.deliver(name, lines)
+    inputs.deliver(file_name(Q2, "raw_underserved"), lines[:3])
+    inputs.rows["inbox_lines"].reverse()
+    source = inputs.write(tmp_path / "in")
+    loading.load_report_files(spark, source, f"{tmp_path}/raw")
+    assert_landed(Output(spark, f"{tmp_path}/raw"), source)
+    assert next(tmp_path.glob(f"raw/inbox/*/{name}")).read_text(encoding="utf-8").splitlines() == lines

@@ -1,12 +1,14 @@
 """What makes the jobs hold up at scale: pruned scans, checked broadcasts, and hot keys spread over tasks."""
 
+import random
 import re
 
 import pytest
 
 from rosterflow.operators import pruning
+from rosterflow.operators.hot_keys import join_counted
+from rosterflow.plans.relations import TABLES
 from rosterflow.plans.reports import Reports
-from rosterflow.plans.tables import TABLES
 from rosterflow.registry import JOBS
 from rosterflow.sources import scratch
 from tests.expected import Expected, bag
@@ -64,3 +66,40 @@ def test_copies_are_spread_over_tasks_and_numbered_without_gaps(spark, nothing_i
     shown = ["bene_mbi_id", "enroll_month", "row_number", "file_name"]
     numbered = TABLES["assignment_history"](Reports(spark, source)).select(shown)
     assert bag(numbered) == bag(expected.rows(f"SELECT {', '.join(shown)} FROM assignment_history"))
+
+
+@pytest.mark.parametrize(("table", "mbi"), [("raw_assigned", "7"), ("raw_assigned", None), ("raw_underserved", "7")])
+def test_differing_rows_of_one_key_are_ordered_alike_however_many_they_are(spark, nothing_is_small, tmp_path, table, mbi):
+    inputs = Inputs()
+    # Three reports without a month in common: one below the size at which a key is split, and two above it.
+    for report, size in {"AALR.Y2022.D259999.T1": 1999, "AALR.Y2023.D259999.T1": 2400, Q4: 8000}.items():
+        for number in random.Random(size).sample(range(size), size):
+            if table == "raw_underserved":
+                inputs.add(table, report, mbi, adi_natrank=str(number))
+            if table == "raw_assigned" or number == 5:
+                inputs.enroll(mbi, report, flagged="4" if number == 5 else "0", partd_months=str(number))
+    source = inputs.write(tmp_path)
+    reports, expected = Reports(spark, source), Expected(source).build("assignment_history")
+    assert len(reports.hot_keys) == 2
+
+    history, governed = TABLES["assignment_history"](reports), TABLES["governed_history"](reports)
+    shown = ["enroll_month", "row_number", "enroll_flag", "partd_months", "adi_natrank"]
+    assert bag(history.select(shown)) == bag(expected.rows(f"SELECT {', '.join(shown)} FROM assignment_history"))
+    assert bag(history.where("row_number = 1").select(governed.columns)) == bag(governed)
+    assert bag(TABLES["enrollment"](reports).select("enroll_flag", "partd_months")) == {(4, 5): 36}
+
+
+@pytest.mark.parametrize("table", ["assignment_history", "governed_history", "enrollment", "settlement_population"])
+def test_the_wide_rows_cross_one_shuffle_by_key(spark, sources, nothing_is_small, monkeypatch, capsys, table):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 1 << 20)
+    plan = plan_of(TABLES[table](Reports(spark, sources["unruly"])), capsys)
+    assert len(re.findall(r"\) Exchange\nInput.*(_values|hcc_col).*\nArguments: hashpartitioning", plan)) == 1
+
+
+def test_a_key_with_half_the_rows_is_joined_where_they_lie(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 1 << 20)
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, -1, id % 999) AS key")
+    counts = rows.groupBy("key").count()
+    joined = join_counted(rows, counts, ["key"], "count")
+    assert bag(joined) == bag(rows.join(counts, "key"))
+    assert max(bag(joined.selectExpr("spark_partition_id()")).values()) < 1000
