@@ -5,7 +5,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterable, Sequence
-from functools import cache, cached_property
+from functools import cache, cached_property, lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from tokenizers import Regex, pre_tokenizers
 ID_BYTES = 4
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_PRE_TOKENS = 1 << 19
+_REMEMBERED_PRE_TOKENS = 1 << 20
 # Whether a pre-token ends at some place depends on fewer characters than this to either side.
 _SPLIT_CONTEXT = 5
 # Vocabulary files write these bytes as themselves, and the others as the code points from 256 on.
@@ -59,7 +59,16 @@ def _split_pattern(planes: int) -> re.Pattern:
 
 def _split_plain(text: str) -> list[str]:
     # Classes within the first plane compile to bitmaps, which match three times as fast.
-    return _split_pattern(_PLANES if _BEYOND_FIRST_PLANE.search(text) else 1).findall(text)
+    return _split_pattern(1 if text.isascii() or not _BEYOND_FIRST_PLANE.search(text) else _PLANES).findall(text)
+
+
+@lru_cache
+def _packer(count: int) -> Callable[..., bytes]:
+    return struct.Struct(f"<{count}I").pack
+
+
+def _pack(ids: list[int]) -> bytes:
+    return _packer(len(ids))(*ids)
 
 
 def _check_settings(file: dict) -> None:
@@ -154,7 +163,7 @@ class Vocabulary:
         if closed:
             stable += self._merge(data[start:])
             start = len(data)
-        return struct.pack(f"<{len(stable)}I", *stable), data[start:]
+        return _pack(stable), data[start:]
 
     @cached_property
     def _remembered(self) -> _Remembered:
@@ -162,8 +171,10 @@ class Vocabulary:
 
     def _encode_one(self, pre_token: str) -> bytes:
         if pre_token in self._specials:
-            return struct.pack("<I", self._specials[pre_token])
-        return self.settle(pre_token.encode(), True)[0]
+            return _pack([self._specials[pre_token]])
+        if len(data := pre_token.encode()) > self.window:
+            return self.settle(data, closed=True)[0]
+        return _pack(self._merge(data))
 
     def _merge(self, data: bytes) -> list[int]:
         """Merge at most a window of bytes: the earliest rule first, and its leftmost pair first."""
