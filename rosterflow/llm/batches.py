@@ -55,7 +55,7 @@ def map_batches(
 
 
 def map_rows(
-    rows: DataFrame, function: Callable[..., Iterable], inputs: Sequence[str | Column], outputs: str, keep: Sequence[str]
+    rows: DataFrame, function: Callable, inputs: Sequence[str | Column], outputs: str, keep: Sequence[str]
 ) -> DataFrame:
     """The columns ``keep``, followed by the ``outputs`` that the function makes of each row's ``inputs``."""
     made = StructType.fromDDL(outputs)

@@ -20,17 +20,21 @@ from rosterflow.llm.documents import whole_text
 # Element names of the HTML standard, by what they mean for the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = frozenset("blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr li ol p pre td th tr ul".split())
-_LAYOUT = frozenset("address article aside body center details div figure footer form header main nav section table".split())
+_LAYOUT = frozenset(
+    "address article aside body center details div figure footer form header main nav section summary table".split()
+)
 _FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option p td th".split())
 # Words by which pages commonly name their furniture in class, id and role attributes.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright disclaimer footer masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 # A name with one of these words, such as "has-sidebar" or "tag-social", describes the content and not furniture.
-_DESCRIBING_NAMES = frozenset("category has no tag with without".split())
+_DESCRIBING_NAMES = frozenset("category enabled free has no tag with without".split())
 
 # Every branch also ends at the end of the page, so broken markup is read in one pass.
 _MARKUP = re.compile(
@@ -76,7 +80,9 @@ def _enter(parent: _Element, name: str, attributes: str) -> _Element:
     )
     # Some sites wrap the whole page in a form, or never close their menu; the main element is content anyway.
     inherited = parent.furniture and name != "main"
-    return _Element(name, furniture or inherited, article or parent.article, name == "a" or parent.link)
+    # Links mark menus, but a linked heading or paragraph of the article is part of its text.
+    link = parent.link or (name == "a" and not (parent.article and parent.name in _PROSE))
+    return _Element(name, furniture or inherited, article or parent.article, link)
 
 
 def _strip_markup(html: str) -> Iterator[tuple[str, str, _Element]]:

@@ -69,7 +69,9 @@ class LineIndex:
     shards: int = 1
 
     @classmethod
-    def empty(cls, spark: SparkSession, min_chars: int = 20, min_docs: int = 3, keys_per_shard: int = 4096) -> "LineIndex":
+    def empty(
+        cls, spark: SparkSession, min_chars: int = 20, min_docs: int = 3, keys_per_shard: int = 4096
+    ) -> "LineIndex":
         """An index of no documents. Shards double in number to hold ``keys_per_shard`` repeated keys on average."""
         tables = (spark.sql(f"SELECT inline(array(NULL::struct<{columns}>)) LIMIT 0") for columns in _TABLES.values())
         return cls(*tables, min_chars, min_docs, keys_per_shard)
@@ -108,7 +110,8 @@ class LineIndex:
         if touched.isEmpty():
             return self
         references = scratch_table(self.references.join(ids, "doc_id", "left_anti"))
-        recounted = summarise(references.join(touched, _KEY, "left_semi"), _KEY, n_docs="count(*)", keeper="max(doc_id)")
+        remaining = references.join(touched, _KEY, "left_semi")
+        recounted = summarise(remaining, _KEY, n_docs="count(*)", keeper="max(doc_id)")
         return self._with_counts(references, self.counts.join(touched, _KEY, "left_anti").unionByName(recounted))
 
     def dedup(self, docs: DataFrame, broadcast_bytes: int = 128 << 20) -> DataFrame:
@@ -154,7 +157,8 @@ class LineIndex:
     def _with_counts(self, references: DataFrame, counts: DataFrame) -> "LineIndex":
         """Take on new exact tables. Filters follow key by key; those that are new, split or overflown are rebuilt."""
         index = replace(self, references=references, counts=scratch_table(counts))
-        index = replace(index, shards=max(self.shards, 1 << (index._repeated().count() // self.keys_per_shard).bit_length()))
+        needed = 1 << (index._repeated().count() // self.keys_per_shard).bit_length()
+        index = replace(index, shards=max(self.shards, needed))
         before, after, filters = self._repeated(), index._repeated(), self.filters.limit(0)
 
         if index.shards == self.shards and not self.filters.isEmpty():

@@ -28,7 +28,9 @@ from rosterflow.sources.scratch import scratch_table
 # Deficits are counted in these parts of a token, so that no rounding differs between tasks.
 CREDITS_PER_TOKEN = 1 << 16
 
-_PIECES = "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
+)
 
 
 @dataclass(frozen=True)

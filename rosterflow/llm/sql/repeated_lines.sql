@@ -7,7 +7,8 @@ keyed AS (
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
     FROM lines),
 repeated AS (
-    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3),
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3),
 judged AS (SELECT *, coalesce(keeper != doc_id, false) AS dropped FROM keyed LEFT JOIN repeated USING (key))
 SELECT doc_id,
     count(*) AS n_lines,

@@ -46,7 +46,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def fit_logistic(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, prior: np.ndarray, pull: float) -> np.ndarray:
+def fit_logistic(
+    inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray, prior: np.ndarray, pull: float
+) -> np.ndarray:
     """Logistic regression on a few inputs by Newton's method, drawn towards ``prior`` with the strength ``pull``."""
 
     def loss(coefficients: np.ndarray) -> float:

@@ -30,9 +30,8 @@ CLASHING = "score ids kept row id key text_key digest content fingerprint tree l
 
 # Texts that stress the split rule: contractions, runs of each class, and parts of the special token.
 _PARTS = [*"ab1é'!<|\n\t 世🙂\xa0\x1c", "'s", "'ll", "'re", "  ", " the", "<|endoftext|>", "<|endof", "text|>"]
-tricky_texts = st.lists(st.tuples(st.sampled_from(_PARTS), st.sampled_from([1] * 9 + [2, 3, 60, 400])), max_size=30).map(
-    lambda runs: "".join(part * times for part, times in runs)
-)
+_RUNS = st.builds(str.__mul__, st.sampled_from(_PARTS), st.sampled_from([1] * 9 + [2, 3, 60, 400]))
+tricky_texts = st.lists(_RUNS, max_size=30).map("".join)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
@@ -44,7 +43,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def stored(corpus: str, table: str = "documents", key: str = "doc_id", value: str = "text") -> dict:
     """One column of a stored table by another."""
-    return dict(zip(*pq.read_table(f"{corpus}/{table}.parquet", columns=[key, value]).to_pydict().values(), strict=True))
+    return {row[key]: row[value] for row in pq.read_table(f"{corpus}/{table}.parquet").to_pylist()}
 
 
 def defined_result(corpus: str, job: str) -> pa.Table:

@@ -23,7 +23,8 @@ def packed(ids: list[int]) -> bytes:
 
 def streamed(vocabulary: Vocabulary, text: str, step: int) -> bytes:
     encoder = Encoder(vocabulary)
-    return b"".join(encoder.feed(text[at : at + step]) for at in range(0, len(text), step)) + encoder.feed("", last=True)
+    early = b"".join(encoder.feed(text[at : at + step]) for at in range(0, len(text), step))
+    return early + encoder.feed("", last=True)
 
 
 @pytest.fixture(scope="module")

@@ -21,7 +21,8 @@ def test_the_job_returns_its_definition(spark, corpus):
 
 
 def test_odd_rows(spark):
-    docs = documents(spark, [*ODD_ROWS, (7, " "), (8, "One\n word"), (9, "One word "), (None, "One word"), (0, LONG_TEXT)])
+    alike = [(7, " "), (8, "One\n word"), (9, "One word "), (None, "One word"), (0, LONG_TEXT)]
+    docs = documents(spark, ODD_ROWS + alike)
     assert verdicts(docs) == {
         (1, 1, 2, True): 1,
         (2, 1, 2, False): 1,

@@ -26,8 +26,8 @@ def test_an_edit_is_located_and_leaves_the_other_sections_alone(spark):
 
 
 def test_roots_and_likeness_agree_with_the_paragraphs(spark):
-    draw = random.Random(5)
-    texts = ["\n".join(draw.choices(["", "a", "bb", "c c", "🙂", "long " * 9], k=draw.randrange(7))) for _ in range(800)]
+    draw, paragraphs = random.Random(5), ["", "a", "bb", "c c", "🙂", "long " * 9]
+    texts = ["\n".join(draw.choices(paragraphs, k=draw.randrange(7))) for _ in range(800)]
     pairs = [*zip(texts, texts[1:], strict=False), (None, ""), ("a\nb", "b\na"), ("a", "a\n"), ("ab\nc", "a\nbc")]
     for pair, row in zip(pairs, compared(spark, pairs), strict=True):
         old, new = (text or "" for text in pair)
@@ -41,5 +41,5 @@ def test_roots_and_likeness_agree_with_the_paragraphs(spark):
 def test_odd_rows_each_get_a_tree_and_a_null_tree_is_the_empty_text(spark, rows):
     trees = merkle_trees(documents(spark, rows)).selectExpr("*", "IF(false, tree, NULL) AS none")
     found = compare_trees(trees, "tree", ["doc_id", "tree"], change="none").collect()
-    assert Counter((row.doc_id, row.change.equal) for row in found) == Counter((doc_id, not text) for doc_id, text in rows)
+    assert Counter((row.doc_id, row.change.equal) for row in found) == Counter((n, not text) for n, text in rows)
     assert len({row.tree.root for row in found}) == len({text or "" for _, text in rows})

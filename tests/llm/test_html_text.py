@@ -35,6 +35,7 @@ CASES = {
         "A &lt; béA bold link 1 < 2 <p>",
     ),
     "scripts and comments": ('<P>a<SCRIPT>var t="</p>";</SCRIPT><!-- <p>no --> b<style>p{}</style><p>c', "a b\n\nc"),
+    "linked heading": (f"<article><h1><a href=/>Title</a></h1><p>Text<ul>{LINKS}</ul></article>", "Title\n\nText"),
     "page inside a form": ("<form><nav>Menu</nav><main><p>Text</main></form>", "Text"),
     "never closed": ("<article></div><p>kept<script>lost", "kept"),
     "huge reference": (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
@@ -46,7 +47,8 @@ CASES = {
 @pytest.fixture(scope="module")
 def extracted(spark) -> dict:
     rows = [(None, name, html, "extra", 0) for name, (html, _) in CASES.items()] * 2
-    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars int"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars int")
+    found = extract_main_text(pages)
     assert found.count() == len(rows)
     return {row.url: (row.text, row.n_chars) for row in found.collect()}
 

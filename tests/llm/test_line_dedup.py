@@ -59,8 +59,8 @@ def test_the_index_follows_insertions_deletions_and_replacements(spark, tmp_path
 
 def test_odd_rows_with_all_some_or_no_filters_sent_to_the_scan(spark):
     lines = [NOTICE, f" {NOTICE.upper()}\r", "é" * 19, "é" * 20, "É" * 20, ""]
-    shared = [(10, "\n".join(lines)), (11, "\n".join(lines[1:4])), (12, "\n".join(lines * 2)), (None, NOTICE), (9, NOTICE)]
-    rows = [*ODD_ROWS, *shared, *shared[:1], (13, "thrice in one document only\n" * 3)]
+    shared = [(10, "\n".join(lines)), (11, "\n".join(lines[1:4])), (12, "\n".join(lines * 2))]
+    rows = [*ODD_ROWS, *shared, shared[0], (None, NOTICE), (9, NOTICE), (13, "thrice in one document only\n" * 3)]
     docs = documents(spark, rows)
     index = LineIndex.empty(spark, keys_per_shard=1).insert(docs)
     for budget in (0, 16, 1 << 20):

@@ -10,7 +10,8 @@ from tests.llm.samples import ODD_ROWS, documents, stored
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, corpus, ids_of):
-    texts, good, toxic = stored(corpus), stored(corpus, "labels", value="quality"), stored(corpus, "labels", value="toxic")
+    texts = stored(corpus)
+    good, toxic = stored(corpus, "labels", value="quality"), stored(corpus, "labels", value="toxic")
     clean = sorted({texts[doc_id] for doc_id in good if good[doc_id] and not toxic[doc_id]}, key=lambda t: (-len(t), t))
     first, second, third = clean[0], clean[40], clean[80]
     planted = {

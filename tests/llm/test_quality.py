@@ -26,21 +26,23 @@ def test_held_out_documents_are_classified_well(scores, corpus):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scores)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in scores if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_held_out_labels_have_no_influence(spark, scores, corpus, tmp_path):
     hidden, labels = {row.doc_id for row in scores if row.held_out}, stored(corpus, "labels", value="quality")
     flipped = [1 - label if doc_id in hidden else label for doc_id, label in labels.items()]
     pq.write_table(pa.table({"doc_id": list(labels), "quality": flipped}), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{corpus}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    bare = pq.read_table(f"{corpus}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(bare, tmp_path / "documents.parquet")
     again = {row.doc_id: row.score for row in jobs.quality_scores(spark, str(tmp_path)).collect()}
     assert again == pytest.approx({row.doc_id: row.score for row in scores})
 
 
 def test_ratios_are_those_of_the_smoothed_indicator_counts(spark):
     rows = [(1, "good good text")] * 4 + [(0, "BAD text")] * 3 + [(0, "rare")]
-    counts = [Counter(n for label, text in rows if label == wanted for n in ngram_indicators(text)) for wanted in (0, 1)]
+    counts = [Counter(n for label, text in rows if label == own for n in ngram_indicators(text)) for own in (0, 1)]
     common = [feature for feature, total in (counts[0] + counts[1]).items() if total >= 3]
     bad, good = (np.array([count[feature] + 1 for feature in common]) for count in counts)
     ratios = log_count_ratios(spark.createDataFrame(rows, "label int, text string"))
@@ -63,7 +65,7 @@ def test_the_end_of_a_very_long_text_counts():
     assert set(ngram_indicators("word " * 500_000 + "last")) > set(ngram_indicators("word " * 500_000))
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0), (4, 1), (4, 0), (5, 1), (6, None), (None, 1), (2**63 - 1, 1), (99, 7)]])
+@pytest.mark.parametrize("labels", [[], [(1, 0), (4, 1), (4, 0), (5, 1), (6, None), (None, 1), (2**63 - 1, 1), (9, 7)]])
 def test_odd_rows_and_labels_give_every_row_a_score(spark, labels):
     docs = documents(spark, ODD_ROWS)
     model = fit_quality_model(docs, spark.createDataFrame(labels, "doc_id long, label int"))

@@ -41,8 +41,8 @@ def test_counts_and_trees_stay_right_over_two_batches_of_random_edits(spark, voc
 
 
 def test_a_small_edit_to_a_long_text_encodes_little_and_odd_edits_are_clipped(spark, vocabulary, ids_of):
-    rows = [(1, LONG_TEXT, [(150_000, 3, "'s new")]), (2, "abc", None), (3, "abc", [None, (-5, 1, None), (9, None, "!")])]
-    counted = count_tokens(spark.createDataFrame(rows, f"doc_id long, text string, edits {_EDITS}"), vocabulary, ["edits"])
+    rows = [(LONG_TEXT, [(150_000, 3, "'s new")]), ("abc", None), ("abc", [None, (-5, 1, None), (9, None, "!")])]
+    counted = count_tokens(spark.createDataFrame(rows, f"text string, edits {_EDITS}"), vocabulary, ["edits"])
     long, unedited, clipped = apply_edits(counted, vocabulary, keep=[]).collect()
     assert long.n_tokens == len(ids_of(long.text)) and 0 < long.reencoded_chars < 300
     assert (unedited.text, unedited.reencoded_chars, clipped.text) == ("abc", 0, "bc!")

@@ -61,7 +61,8 @@ def test_held_out_documents_are_classified_well(spark, corpus):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scores)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in scores if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
     taught = {row.doc_id for row in jobs.TOXICITY.training_labels(spark, corpus).collect()}
     assert taught == labels.keys() - {row.doc_id for row in scores if row.held_out}
 
