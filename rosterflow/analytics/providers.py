@@ -47,7 +47,7 @@ def spells(attributed_months: DataFrame) -> DataFrame:
 
 
 def scorecard(attributed_months: DataFrame, governed_months: DataFrame) -> DataFrame:
-    """Each practice's year with an organisation: its size, its risk, and where its December patients were in January."""
+    """Each practice's year with an organisation: its size, its risk, and where its December patients went."""
     year, practice = ["aco_id", "calendar_year"], ["aco_id", "calendar_year", "practice"]
     months = attributed_months.selectExpr(
         "*", "lead(struct(enroll_month, aco_id, top_tin)) OVER (PARTITION BY person_id ORDER BY enroll_month) AS next"
@@ -70,9 +70,10 @@ def scorecard(attributed_months: DataFrame, governed_months: DataFrame) -> DataF
     januaries = governed_months.where("month(enroll_month) = 1")
     followed = januaries.selectExpr("aco_id", "year(enroll_month) - 1 AS calendar_year", "true AS followed")
     overall = f"OVER (PARTITION BY {', '.join(year)})"
-    return practices.join(followed, year, "left").selectExpr(
+    compared = practices.selectExpr(
         "*", f"try_divide(double(sum(score_sum) {overall}), sum(scored_months) {overall}) AS overall_mean"
-    ).selectExpr(
+    )
+    return compared.join(followed, year, "left").selectExpr(
         *practice,
         "persons",
         "member_months",

@@ -78,7 +78,9 @@ def _relation(reports: Reports, published: Output | None, name: str) -> DataFram
     return published.table(name).read() if published and name in NAMESPACES else _RELATIONS[name](reports)
 
 
-def _relations(spark: SparkSession, source: Input, published: Output | None, names: Collection[str]) -> dict[str, DataFrame]:
+def _relations(
+    spark: SparkSession, source: Input, published: Output | None, names: Collection[str]
+) -> dict[str, DataFrame]:
     reports = _reports(spark, source, published)
     found = concurrently(spark, (partial(_relation, reports, published, name) for name in names))
     return dict(zip(names, found, strict=True))
@@ -134,7 +136,12 @@ def audit_missing_reports(spark: SparkSession, source: Input) -> DataFrame:
     return deliveries.missing_reports(reports.catalog, reports.raw("report_calendar"))
 
 
-def run_data_tests(spark: SparkSession, source: Input, severities: Mapping[str, str] = ROUTINE_SEVERITIES, published: Output | None = None) -> DataFrame:
+def run_data_tests(
+    spark: SparkSession,
+    source: Input,
+    severities: Mapping[str, str] = ROUTINE_SEVERITIES,
+    published: Output | None = None,
+) -> DataFrame:
     """Give each of the ten data tests a verdict, without publishing anything.
 
     Tests that ``severities`` does not name are errors. All verdicts are returned whatever fails; pass

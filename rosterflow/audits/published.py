@@ -1,7 +1,6 @@
 """Auditing tables as they are stored, so that rows lost or spoiled after publishing are found."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterflow.functions.file_names import name_field
 from rosterflow.functions.months import month_index
@@ -45,8 +44,9 @@ def compare_rows(stored: DataFrame, expected: DataFrame) -> tuple[DataFrame, Dat
     """
     columns = [name for name in expected.columns if name != "row_number"]
     file = "file_name" if "file_name" in columns else "string(NULL)"
+    key = f"struct({file} AS file_name, {digest(columns)} AS digest) AS key"
     both = union_all(
-        rows.selectExpr(*columns, f"struct({file} AS file_name, {digest(columns)} AS digest) AS key", f"'{finding}' finding")
+        rows.selectExpr(*columns, key, f"'{finding}' AS finding")
         for finding, rows in {"surplus": stored, "missing": expected}.items()
     )
     sides = {"stored": "count_if(finding = 'surplus')", "expected": "count_if(finding = 'missing')"}

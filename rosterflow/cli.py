@@ -82,7 +82,8 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _balance(spark: SparkSession, args: argparse.Namespace) -> None:
     controls = map(spark.read.parquet, [args.settlement_totals, args.month_sources])
-    _show(check_control_totals(_published(spark, args), *controls, args.severity).groupBy("check_name", "status").count())
+    checks = check_control_totals(_published(spark, args), *controls, args.severity)
+    _show(checks.groupBy("check_name", "status").count())
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

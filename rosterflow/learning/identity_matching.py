@@ -148,7 +148,8 @@ class Weights:
         levels = (rows[f"shared_files_{n}"] for n in range(_MOST_SHARED + 1))
         self.overlap = list(accumulate((math.log2(row.one_person / row.strangers) for row in levels), min))
         ids = max((row.ids for row in self._traits.values()), default=1)
-        self.prior = math.log2((max((row.known_changes for row in self._traits.values()), default=0) + 1) / (ids**2 / 2))
+        known_changes = max((row.known_changes for row in self._traits.values()), default=0)
+        self.prior = math.log2((known_changes + 1) / (ids**2 / 2))
 
     def of_agreeing(self, ids: DataFrame, values: DataFrame) -> DataFrame:
         """Add ``agreeing``: by trait, the weight of another id's having the same value as this one."""
@@ -168,7 +169,7 @@ def candidates(ids: DataFrame, weights: Weights, threshold: float) -> DataFrame:
     least = math.log2(threshold / (1 - threshold)) - weights.prior - weights.overlap[0]
 
     def block(traits: tuple[str, ...]) -> str:
-        best = (f"agreeing['{trait}']" if trait in traits else f"{max(weights.differing[trait], 0)}D" for trait in TRAITS)
+        best = (f"agreeing['{name}']" if name in traits else f"{max(weights.differing[name], 0)}D" for name in TRAITS)
         key = ", ".join(f"'{trait}', traits.{trait}" for trait in traits)
         return f"IF({' + '.join(best)} >= {least}D, xxhash64({key}), NULL)"
 

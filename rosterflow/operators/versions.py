@@ -29,7 +29,8 @@ def known_spans(roster: DataFrame, placed: DataFrame, files: DataFrame) -> DataF
     while both were so. Of a file's rows for one id, the first to land counts, and then the greatest flag.
     """
     landings = roster.selectExpr("bene_mbi_id", "file_name", "enrollflags", f"{_LANDED} AS landed")
-    first_days = summarise(roster.select("file_name", "directory_name").distinct(), ["file_name"], came=f"min({_LANDED})")
+    folders = roster.select("file_name", "directory_name").distinct()
+    first_days = summarise(folders, ["file_name"], came=f"min({_LANDED})")
     reigns = (
         month_coverage(placed.join(first_days, "file_name"))
         .selectExpr("*", f"{_overruled('came', 'aco_id, enroll_month', 'precedence')} AS displaced")

@@ -45,7 +45,8 @@ class Journal:
 
     def add(self, rows: DataFrame) -> None:
         """Add an entry."""
-        self._table.replace_partitions(rows.selectExpr("*", f"{self.latest + 1} AS entry"), (), basis={"start": self.start})
+        numbered = rows.selectExpr("*", f"{self.latest + 1} AS entry")
+        self._table.replace_partitions(numbered, (), basis={"start": self.start})
 
     def restart(self) -> None:
         """Set aside, in one step, all files that were merged so far."""
@@ -107,8 +108,9 @@ class MergedSource(Source):
 
         def keep(table: str) -> None:
             # A marker row hides the source's rows of its file, and so is committed together with the new ones.
-            marked = [rows[table].selectExpr("*", "false AS replaces"), names[table].selectExpr("*", "true AS replaces")]
-            self._open(table).replace_keys(union_all(marked), names[table])
+            markers = names[table].selectExpr("*", "true AS replaces")
+            marked = union_all([rows[table].selectExpr("*", "false AS replaces"), markers])
+            self._open(table).replace_keys(marked, names[table])
 
         paths = checked.files.select("file_path")
         quarantine = self.output.table(f"{self.output.namespace('merged')}/quarantine")

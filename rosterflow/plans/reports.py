@@ -40,7 +40,7 @@ class Reports:
 
     @once
     def signatures(self, *tables: str) -> dict[str, list[int]]:
-        """Each loaded table's row count and a checksum: of its file names if it is a report table, else of all of it."""
+        """Each loaded table's row count and checksum. That of a report table covers only its file names."""
 
         def signature(table: str) -> DataFrame:
             rows = self.raw(table) if table in self._replaced else self.source.loaded(table)

@@ -20,9 +20,11 @@ best AS (
         PARTITION BY day, bene_mbi_id, enroll_month
         ORDER BY performance_year, priority NULLS LAST, iteration DESC, file_name DESC, landed, enroll_flag DESC)),
 states AS (
-    SELECT *, number - row_number() OVER (PARTITION BY bene_mbi_id, enroll_month, enroll_flag, file_name ORDER BY day) AS run
+    SELECT *,
+        number - row_number() OVER (PARTITION BY bene_mbi_id, enroll_month, enroll_flag, file_name ORDER BY day) AS run
     FROM best SEMI JOIN governing USING (day, file_name, enroll_month)
     WHERE enroll_flag > 0)
-SELECT bene_mbi_id, enroll_month, min(day) AS known_from, arg_max_null(next_day, day) AS known_to, enroll_flag, file_name
+SELECT bene_mbi_id, enroll_month, min(day) AS known_from, arg_max_null(next_day, day) AS known_to,
+    enroll_flag, file_name
 FROM states
 GROUP BY bene_mbi_id, enroll_month, enroll_flag, file_name, run

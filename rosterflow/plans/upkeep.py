@@ -47,7 +47,9 @@ def publish_table(reports: Reports, output: Output, name: str, updatable: bool =
     relation = TABLES[name]
     if not (updatable and relation.person):
         return output.table(name).replace(relation(reports))
-    rows, basis = concurrently(output.spark, [lambda: relation.compact(reports), lambda: _basis(reports, output, relation)])
+    rows, basis = concurrently(
+        output.spark, [lambda: relation.compact(reports), lambda: _basis(reports, output, relation)]
+    )
     return output.table(name, by_organisation_and_year(output.spark)).replace(rows, basis=basis, expand=relation.expand)
 
 
@@ -142,7 +144,8 @@ class Revision:
         def expand(rows: DataFrame) -> DataFrame:
             return self.relation.expand(rows).where(self.in_months).unionByName(kept)
 
-        return self.table.replace_partitions(self.table.within(self.compact, changed), changed, None, self.basis, expand)
+        rows = self.table.within(self.compact, changed)
+        return self.table.replace_partitions(rows, changed, basis=self.basis, expand=expand)
 
 
 class Upkeep:
@@ -173,10 +176,11 @@ class Upkeep:
         it has lost rows, nothing is. ``earlier`` has former signatures of tables whose changes ``moved`` covers.
         """
         relation, table = TABLES[name], self._output.table(name, by_organisation_and_year(self._output.spark))
-        basis, known = _basis(self.reports, self._output, relation), table.version.basis or {"inputs": {}, "entry": None}
+        basis = _basis(self.reports, self._output, relation)
+        known = table.version.basis or {"inputs": {}, "entry": None}
         for source_table, (size, _) in known["inputs"].items():
             if source_table in REPORT_TABLES and basis["inputs"][source_table][0] < size:
-                raise SourceError(f"Table {source_table} lacks rows that {name} was built from; build anew to drop them")
+                raise SourceError(f"{source_table} lacks rows that {name} was built from; only a build drops rows")
 
         same_source = known["inputs"] in (basis["inputs"], basis["inputs"] | dict(earlier or {}))
         if not same_source or known["entry"] is None or known["entry"] < self._journal.start:
@@ -200,7 +204,9 @@ class Upkeep:
 
         def people() -> DataFrame:
             ids = touched.select("bene_mbi_id").distinct()
-            return lookup_table(with_aliases(ids, self.reports.crosswalk) if "provider_attribution" in self._names else ids)
+            if "provider_attribution" in self._names:
+                ids = with_aliases(ids, self.reports.crosswalk)
+            return lookup_table(ids)
 
         def months() -> set[int] | None:
             return self._months(touched) if self._moved is None else None
@@ -209,7 +215,7 @@ class Upkeep:
         return _NarrowedReports(self.reports, ids, reached), touched.select("file_name")
 
     def _months(self, touched: DataFrame) -> set[int]:
-        """The months of the files that arrived, of the rosters that they add details to, and of years with new reasons."""
+        """The months of the new files, of the rosters that they add details to, and of years with new reasons."""
         arrived = place_rosters(catalog_files(touched), self.reports.raw("report_calendar"))
         reached = [arrived]
         if set(self._names) != {"enrollment"}:

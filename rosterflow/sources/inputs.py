@@ -62,8 +62,8 @@ class Source:
 
     def address(self) -> dict | None:
         """The arguments with which a later job opens this source again."""
-        in_catalog = self.location.startswith(_CATALOG)
-        return {"location": self.location if in_catalog else Folder(self.spark, self.location).location, "names": self._names}
+        location = self.location if self.location.startswith(_CATALOG) else Folder(self.spark, self.location).location
+        return {"location": location, "names": self._names}
 
     def query(self, table: str) -> str:
         """The same table as a SQL query, on which catalog views can be defined."""

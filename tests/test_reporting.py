@@ -49,7 +49,9 @@ def test_unplaced_deliveries_are_logged_at_their_severity(spark, faulty, caplog,
     assert [record.levelno for record in caplog.records if "cannot be placed" in record.message] == [level]
 
 
-@pytest.mark.parametrize(("job", "status"), [("audit_unplaced_deliveries", 1), ("run_data_tests", 1), ("audit_calendar", 0)])
+@pytest.mark.parametrize(
+    ("job", "status"), [("audit_unplaced_deliveries", 1), ("run_data_tests", 1), ("audit_calendar", 0)]
+)
 def test_running_a_job_fails_on_findings_of_severity_error(spark, faulty, job, status):
     assert main(["run", job, "--input", faulty]) == status
 

@@ -69,7 +69,7 @@ def test_copies_are_spread_over_tasks_and_numbered_without_gaps(spark, nothing_i
 
 
 @pytest.mark.parametrize(("table", "mbi"), [("raw_assigned", "7"), ("raw_assigned", None), ("raw_underserved", "7")])
-def test_differing_rows_of_one_key_are_ordered_alike_however_many_they_are(spark, nothing_is_small, tmp_path, table, mbi):
+def test_differing_rows_of_one_key_are_ordered_alike_at_any_size(spark, nothing_is_small, tmp_path, table, mbi):
     inputs = Inputs()
     # Three reports without a month in common: one below the size at which a key is split, and two above it.
     for report, size in {"AALR.Y2022.D259999.T1": 1999, "AALR.Y2023.D259999.T1": 2400, Q4: 8000}.items():
