@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.documents import join_documents, keep_documents, narrow_table, text_key, whole_text
+from rosterflow.operators.hot_keys import join_counted
 from rosterflow.operators.relational import summarise
 from rosterflow.sources.scratch import scratch_table
 
@@ -43,12 +44,12 @@ def _combine(copies: DataFrame, salts: int) -> DataFrame:
 def _verdicts(docs: DataFrame, salts: int) -> DataFrame:
     texts, identity = docs.select("doc_id", "text"), ["doc_id", "text_key", "digest"]
     digests = scratch_table(summarise(_digested(texts), identity, n_rows="count(*)"))
-    shared = summarise(digests, ["digest"], n="count(*)").where("n > 1")
-    suspects = narrow_table(digests.join(shared, "digest", "left_semi").select("doc_id", "text_key"))
+    shared = scratch_table(summarise(digests, ["digest"], n="count(*)").where("n > 1"))
+    suspects = narrow_table(join_counted(digests, shared, ["digest"], "n").select("doc_id", "text_key"))
     copies = _digested(join_documents(texts, suspects, "left_semi"))
     groups = scratch_table(_combine(copies, salts))
 
-    members = digests.join(groups.where("content IS NULL").drop("content"), "digest", "left")
+    members = join_counted(digests, groups.where("content IS NULL").drop("content"), ["digest"], "group_size", "left")
     if not (collisions := groups.where("content IS NOT NULL")).isEmpty():
         compared = copies.join(collisions, ["digest", "content"])
         members = members.join(collisions.select("digest"), "digest", "left_anti").unionByName(
