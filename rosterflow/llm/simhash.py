@@ -16,6 +16,7 @@ from xxhash import xxh64_intdigest
 from rosterflow.llm.batches import map_rows
 from rosterflow.llm.documents import keep_documents, text_key, whole_text
 from rosterflow.operators.graphs import connected_components
+from rosterflow.operators.hot_keys import join_counted
 from rosterflow.operators.relational import summarise, union_all
 from rosterflow.sources.scratch import scratch_table
 
@@ -65,9 +66,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_members: in
             .withColumn("free", F.expr(f"free & ~chain[{exact - 1}]"))
             .withColumn("bucket", F.expr("xxhash64(chain, fingerprint & ~free)"))
         )
-        sizes = summarise(keyed, ["bucket"], size="count(*)").where("size > 1")
+        sizes = scratch_table(summarise(keyed, ["bucket"], size="count(*)").where("size > 1"))
         crowded = F.expr(f"size > {bucket_members} AND bit_count(free) >= {segments}")
-        members = scratch_table(keyed.join(sizes, "bucket").withColumn("crowded", crowded))
+        members = scratch_table(join_counted(keyed, sizes, ["bucket"], "size").withColumn("crowded", crowded))
 
         left = members.where("NOT crowded").selectExpr("bucket", "chain", "fingerprint AS a")
         links.append(left.join(left.selectExpr("bucket", "a AS b"), "bucket").where(linked).select("a", "b"))
@@ -81,16 +82,19 @@ def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFra
     texts = docs.select("doc_id", text_key().alias("text_key"), "text")
     hashed = map_rows(texts, lambda text: [_simhash(text, shingle_words)], [whole_text()], "fingerprint long", identity)
     documents = scratch_table(summarise(hashed, [*identity, "fingerprint"], n_rows="count(*)"))
-    distinct = scratch_table(summarise(documents, ["fingerprint"], first_id="min(doc_id)"))
+    distinct = scratch_table(summarise(documents, ["fingerprint"], first_id="min(doc_id)", n_docs="count(*)"))
 
     nodes = distinct.withColumnRenamed("fingerprint", "node")
     labelled = scratch_table(connected_components(nodes, hamming_links(distinct, max_distance)))
-    firsts = summarise(labelled, ["component"], component_id="min(first_id)")
-    components = labelled.join(firsts, "component").selectExpr("node AS fingerprint", "component_id")
-    return documents.join(components, "fingerprint").selectExpr(
+    groups = scratch_table(
+        summarise(labelled, ["component"], smallest="min(first_id)", size="sum(n_docs)").where("size > 1")
+    )
+    grouped = join_counted(labelled, groups, ["component"], "size")
+    shared = scratch_table(grouped.selectExpr("node AS fingerprint", "n_docs", "smallest"))
+    return join_counted(documents, shared, ["fingerprint"], "n_docs", "left").selectExpr(
         "doc_id",
         "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
-        "component_id",
+        "coalesce(smallest, doc_id) AS component_id",
         "doc_id <=> component_id AS kept",
         "text_key",
         "n_rows",
