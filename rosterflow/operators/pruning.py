@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import DataFrame
 
+from rosterflow.functions.file_names import name_fields
+from rosterflow.sources.scratch import lookup_table
+
 # About 2 MB of names, which every task of the scan receives.
 PUSHED_NAMES = 30_000
 
@@ -21,6 +24,7 @@ def split_by_files(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFr
     """
     names = files.select("file_name").take(PUSHED_NAMES + 1)
     if len(names) > PUSHED_NAMES:
+        files = lookup_table(files.select("file_name"))
         return rows.join(files, "file_name", "left_semi"), rows.join(files, "file_name", "left_anti")
     literals = sorted({_literal(name) for (name,) in names if name is not None})
     chosen = f"file_name IN ({', '.join(literals)})" if literals else "false"
@@ -30,3 +34,11 @@ def split_by_files(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFr
 def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The rows whose ``file_name`` is among ``files``."""
     return split_by_files(rows, files)[0]
+
+
+def rows_of_deliveries(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows that came in the same deliveries as ``files``. Parquet prunes by name, so names are found first."""
+    own, wanted = (
+        side.select("file_name").distinct().selectExpr("*", name_fields(["delivery_id"])) for side in (rows, files)
+    )
+    return rows_of_files(rows, own.join(wanted, "delivery_id", "left_semi"))

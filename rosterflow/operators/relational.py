@@ -43,11 +43,14 @@ def colocate(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def use_all_cores(scanned: DataFrame) -> DataFrame:
-    """Deal a scan with very few splits out over the cores, ahead of costly work per row. Others stay as they are."""
+def use_all_cores(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan with very few splits out over the cores, ahead of costly work per row. Others stay as they are.
+
+    Dealing by ``keys`` saves the sort that Spark needs to deal rows repeatably without any.
+    """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     splits = scanned.select().rdd.getNumPartitions()
-    return scanned.repartition(cores) if splits <= cores // 4 else scanned
+    return scanned.repartition(cores, *keys) if splits <= cores // 4 else scanned
 
 
 def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

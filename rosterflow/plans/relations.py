@@ -11,14 +11,14 @@ from rosterflow.operators.deliveries import governing_files
 from rosterflow.operators.enrichment import one_per_delivery
 from rosterflow.operators.enrollment import enrollment_table
 from rosterflow.operators.history import governed_table, history_table, ranked_versions
-from rosterflow.operators.listings import ROSTER_VALUES, enrolled
+from rosterflow.operators.listings import enrolled
 from rosterflow.operators.pruning import rows_of_files
 from rosterflow.operators.settlement import settlement_table
-from rosterflow.plans.reports import CARE_TABLES, Reports
+from rosterflow.plans.reports import CARE_TABLES, DETAIL_TABLES, Reports
 from rosterflow.sources.tables import Expansion, hash_buckets, unchanged
 
 _ROSTERS = ("raw_assigned", "report_calendar")
-_ENRICHED = (*_ROSTERS, *CARE_TABLES, "raw_assignable", "raw_underserved")
+_ENRICHED = (*_ROSTERS, *DETAIL_TABLES)
 
 
 class Relation(NamedTuple):
@@ -59,11 +59,6 @@ def _governed(reports: Reports) -> DataFrame:
     return reports.wholly_governed(reports.care(governing), *map(one_per_delivery, reports.supplements(governing)))
 
 
-def _settlement(reports: Reports) -> DataFrame:
-    reports.prepare("settlements", "hot_keys", *CARE_TABLES)
-    return reports.enrich(reports.roster_of(reports.settlements, *ROSTER_VALUES), reports.settlements)
-
-
 def _enrollment(reports: Reports) -> DataFrame:
     return enrolled(reports.wholly_governed())
 
@@ -76,7 +71,7 @@ TABLES = {
         _history, (*_ENRICHED, "raw_turnover"), history_table, "bene_mbi_id", month_index("enroll_month")
     ),
     "governed_history": Relation(_governed, _ENRICHED, governed_table, "bene_mbi_id", month_index("enroll_month")),
-    "settlement_population": Relation(_settlement, _ENRICHED, settlement_table, "bene_mbi_id"),
+    "settlement_population": Relation(lambda reports: reports.settled(), _ENRICHED, settlement_table, "bene_mbi_id"),
     "enrollment": Relation(
         _enrollment, _ROSTERS, enrollment_table, "current_bene_mbi_id", month_index("enrollment_start_date")
     ),

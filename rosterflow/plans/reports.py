@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.operators import attribution, crosswalk, deliveries, enrichment, listings
 from rosterflow.operators.enrichment import DELIVERY_KEY
 from rosterflow.operators.hot_keys import HotKey
-from rosterflow.operators.pruning import rows_of_files
+from rosterflow.operators.pruning import rows_of_deliveries, rows_of_files
 from rosterflow.operators.relational import checksum, union_all, use_all_cores
 from rosterflow.operators.staging import stage
 from rosterflow.schemas import INPUT_TABLES, REPORT_TABLES, UNDERSERVED_MEASURES
@@ -17,6 +17,7 @@ from rosterflow.sources.inputs import Input, as_source, conform
 from rosterflow.sources.scratch import checkpoint, lookup_table, scratch_table
 
 CARE_TABLES = ("raw_practices", "raw_providers")
+DETAIL_TABLES = (*CARE_TABLES, "raw_assignable", "raw_underserved")
 
 
 class Reports:
@@ -65,7 +66,8 @@ class Reports:
     def whole_roster(self) -> DataFrame:
         """Every row and value of the roster, typed."""
         columns = listings.roster_columns(listings.ROSTER_VALUES)
-        return stage(use_all_cores(self.raw("raw_assigned")), "raw_assigned", columns, strict=False)
+        dealt = use_all_cores(self.raw("raw_assigned"), "bene_mbi_id", "file_name")
+        return stage(dealt, "raw_assigned", columns, strict=False)
 
     def roster_of(self, files: DataFrame, *values: str) -> DataFrame:
         """The typed rows of some roster files, with the files' columns."""
@@ -155,6 +157,14 @@ class Reports:
         self.prepare("hot_keys", *CARE_TABLES)
         return enrichment.enrich(rows, [*self.supplements(files), self.care(files)], self.hot_keys)
 
+    def settled(self) -> DataFrame:
+        """The enriched rows of the settlement rosters. Of the other deliveries, only the file names are read."""
+        self.prepare("settlements", *DETAIL_TABLES)
+        files, tables = self.settlements, ("raw_assigned", *DETAIL_TABLES)
+        pruned = concurrently(self.spark, (partial(rows_of_deliveries, self.raw(table), files) for table in tables))
+        own = Reports(self.spark, self.source, **dict(zip(tables, pruned, strict=True)))
+        return own.enrich(own.roster(*listings.ROSTER_VALUES).join(files, "file_name"))
+
     @property
     @once
     def turnover_reasons(self) -> DataFrame:
@@ -219,3 +229,6 @@ class SharedReports(Reports):
 
     def care(self, files: DataFrame | None = None) -> DataFrame:
         return self.all_care if files is None else self.all_care.join(files, "delivery_id", "left_semi")
+
+    def settled(self) -> DataFrame:
+        return self.enrich(self.roster_of(self.settlements, *listings.ROSTER_VALUES), self.settlements)

@@ -12,11 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.file_names import name_field
 from rosterflow.operators import changes
 from rosterflow.operators.crosswalk import with_aliases
 from rosterflow.operators.deliveries import catalog_files, place_rosters
-from rosterflow.operators.pruning import rows_of_files
+from rosterflow.operators.pruning import rows_of_deliveries, rows_of_files
 from rosterflow.operators.relational import checksum, summarise, union_all, with_keys, without_keys
 from rosterflow.plans.merged import Journal, MergedSource
 from rosterflow.plans.output import Output
@@ -99,13 +98,12 @@ class _NarrowedReports(SharedReports):
         rows = self._whole.raw(table)
         if table not in REPORT_TABLES:
             return rows
-        files = self.listing_files
-        if table == "raw_turnover":
-            # Reasons count for the whole year, whichever delivery brought them.
-            return with_keys(rows, self.ids)
-        if table != "raw_assigned":
-            files = catalog_files(rows).join(files.selectExpr(name_field("delivery_id")), "delivery_id", "left_semi")
-        return with_keys(rows_of_files(rows, files), self.ids)
+        if table == "raw_assigned":
+            rows = rows_of_files(rows, self.listing_files)
+        elif table != "raw_turnover":
+            # Only the reasons for dropping out count for the whole year, whichever delivery brought them.
+            rows = rows_of_deliveries(rows, self.listing_files)
+        return with_keys(rows, self.ids)
 
 
 @dataclass(frozen=True)

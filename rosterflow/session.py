@@ -16,8 +16,13 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build generates several hundred classes; the default cache would have it compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # That cache knows a class by its name and its loader, so neither should differ from one stage to the next.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # With 177 columns, a batch of the default size no longer fits the processor's cache.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Rows are unfolded into months after their last shuffle, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Rows reach the writer gathered by partition, so a task has few files open and need not sort its wide rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }

@@ -20,6 +20,8 @@ from rosterflow.sources.folders import Folder
 
 _PARTITION = "part"
 _UNPARTITIONED = ""
+# Spark reads no size histograms, and keeping them costs time for every value of some 200 columns.
+_WRITE_OPTIONS = {"parquet.size.statistics.enabled": "false"}
 
 type Expansion = Callable[[DataFrame], DataFrame]
 
@@ -69,7 +71,7 @@ class Table:
     ):
         self.spark = spark
         self._on_commit = on_commit
-        self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        self._options = _WRITE_OPTIONS | ({"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
         self._versions = Folder(spark, f"{location}/versions")
         self.location = self._versions.location.removesuffix("/versions")
         self._partition_by = partition_by

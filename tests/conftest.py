@@ -1,7 +1,8 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
+from inspect import signature
 from pathlib import Path
 from unittest.mock import patch
 
@@ -12,10 +13,11 @@ from rosterflow.sources.folders import Folder
 from tests.expected import Expected
 from tests.made_up import Inputs
 from tests.outcomes import Outcome, run_job
+from tests.settings import settings_of
 from tests.unruly import unruly_inputs
 
-# The tests run thousands of tiny jobs, on which the optimising compiler would cost more than it saves.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
+# The tests generate and compile many thousands of classes.
+_JVM_OPTIONS = "-XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=1g -XX:+UseParallelGC -Xms3g"
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def interpreted(spark):
+    """Evaluate plans without compiling them, for modules that run many wide plans on a handful of rows."""
+    settings = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+    with settings_of(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sources(tmp_path_factory) -> dict[str, str]:
     """Folders of input tables: realistic ones, ones full of oddities, and ones without any row."""
@@ -77,22 +87,54 @@ def outcome(running_jobs, job) -> Outcome:
     return running_jobs[job].result()
 
 
-@pytest.fixture
-def stop_at():
-    """A context in which the job fails just before or after a table's given version becomes visible."""
+@pytest.fixture(scope="session")
+def stop_within():
+    """A context in which a job fails just before or after a given version of a folder's table becomes visible."""
+    add_text, stops = Folder.add_text, {}
+
+    def add_or_stop(folder: Folder, name: str, text: str) -> None:
+        path = f"{folder.location}/{name}"
+        when = next((when for (root, end), when in stops.copy().items() if root in path and path.endswith(end)), None)
+        if when != "before":
+            add_text(folder, name, text)
+        if when:
+            raise InterruptedError("stopped by the test")
 
     @contextmanager
-    def stopping(table: str, version: int, when: str):
-        add_text = Folder.add_text
+    def stopping(root: Path, table: str, version: int, when: str):
+        place = f"{root}/", f"/{table}/versions/{version:012}.json"
+        stops[place] = when
+        try:
+            yield
+        finally:
+            del stops[place]
 
-        def add_or_stop(folder: Folder, name: str, text: str) -> None:
-            stops = f"{folder.location}/{name}".endswith(f"/{table}/versions/{version:012}.json")
-            if not stops or when == "after":
-                add_text(folder, name, text)
-            if stops:
-                raise InterruptedError("stopped by the test")
+    with patch.object(Folder, "add_text", add_or_stop):
+        yield stopping
+
+
+@pytest.fixture
+def stop_at(stop_within, tmp_path):
+    return partial(stop_within, tmp_path)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark, sources, stop_within, tmp_path_factory):
+    """This module's selected tests, all started at once, as far as they need nothing but a folder of their own."""
+    pool, running = ThreadPoolExecutor(6), {}
+    for test in (item for item in request.session.items if item.module is request.module):
+        folder = tmp_path_factory.mktemp("own")
+        own = {"tmp_path": folder, "stop_at": partial(stop_within, folder), "expected_of": cache(Expected)}
+        given = {"spark": spark, "sources": sources} | own | (test.callspec.params if hasattr(test, "callspec") else {})
+        if (needed := signature(test.function).parameters.keys()) <= given.keys():
+            running[test] = pool.submit(test.function, **{name: given[name] for name in needed})
+    yield running
+    pool.shutdown(cancel_futures=True)
 
-        with patch.object(Folder, "add_text", add_or_stop):
-            yield
 
-    return stopping
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that was started ahead is not called again. It passes or fails as that run does."""
+    if started := pyfuncitem.funcargs.get("side_by_side", {}).get(pyfuncitem):
+        started.result()
+        return True
+    return None

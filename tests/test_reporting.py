@@ -12,6 +12,8 @@ from rosterflow.registry import JOBS
 from tests.expected import bag
 from tests.made_up import NEXT_Q1, Q3, Q4, SETTLEMENT, UNCLASSIFIED, Inputs
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 @pytest.fixture(scope="module")
 def faulty(tmp_path_factory) -> str:

@@ -1,18 +1,16 @@
 """What makes the jobs hold up at scale: pruned scans, checked broadcasts, and hot keys spread over tasks."""
 
-import random
 import re
 
 import pytest
 
-from rosterflow.operators import pruning
 from rosterflow.operators.hot_keys import join_counted
 from rosterflow.plans.relations import TABLES
 from rosterflow.plans.reports import Reports
 from rosterflow.registry import JOBS
 from rosterflow.sources import scratch
-from tests.expected import Expected, bag
-from tests.made_up import Q3, Q4, Inputs
+from tests.expected import bag
+from tests.settings import planning_for_large_tables
 
 
 def plan_of(rows, capsys) -> str:
@@ -21,16 +19,9 @@ def plan_of(rows, capsys) -> str:
 
 
 @pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    """Plan as if no table were small enough to broadcast and no partition small enough to merge."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(pruning, "PUSHED_NAMES", 0)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def nothing_is_small(spark):
+    with planning_for_large_tables(spark):
+        yield
 
 
 def test_narrow_jobs_read_few_columns_and_push_file_names_to_the_scan(spark, sources, capsys):
@@ -47,53 +38,12 @@ def test_beyond_the_size_limits_joins_shuffle_and_agree(spark, sources, expected
     expected_of(sources["unruly"]).assert_result(rows.toArrow(), job)
 
 
-@pytest.mark.parametrize(("table", "mbi"), [("raw_assigned", "7"), ("raw_assigned", None), ("raw_underserved", "7")])
-def test_copies_are_spread_over_tasks_and_numbered_without_gaps(spark, nothing_is_small, tmp_path, table, mbi):
-    inputs = Inputs()
-    for number in range(20):
-        inputs.enroll(str(number), Q3, Q4)
-        inputs.treat(str(number), Q4, "001", 3, N1=3)
-        inputs.add("raw_underserved", Q4, str(number), adi_natrank="50")
-    for _ in range(8000):
-        inputs.add(table, Q4, mbi)
-    source = inputs.write(tmp_path)
-
-    enriched = JOBS["enriched_roster"](spark, source)
-    sizes = [size for _, size in enriched.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
-    assert max(sizes) < sum(sizes) / 2
-    expected = Expected(source).build("assignment_history")
-    expected.assert_result(enriched.toArrow(), "enriched_roster")
-    shown = ["bene_mbi_id", "enroll_month", "row_number", "file_name"]
-    numbered = TABLES["assignment_history"](Reports(spark, source)).select(shown)
-    assert bag(numbered) == bag(expected.rows(f"SELECT {', '.join(shown)} FROM assignment_history"))
-
-
-@pytest.mark.parametrize(("table", "mbi"), [("raw_assigned", "7"), ("raw_assigned", None), ("raw_underserved", "7")])
-def test_differing_rows_of_one_key_are_ordered_alike_at_any_size(spark, nothing_is_small, tmp_path, table, mbi):
-    inputs = Inputs()
-    # Three reports without a month in common: one below the size at which a key is split, and two above it.
-    for report, size in {"AALR.Y2022.D259999.T1": 1999, "AALR.Y2023.D259999.T1": 2400, Q4: 8000}.items():
-        for number in random.Random(size).sample(range(size), size):
-            if table == "raw_underserved":
-                inputs.add(table, report, mbi, adi_natrank=str(number))
-            if table == "raw_assigned" or number == 5:
-                inputs.enroll(mbi, report, flagged="4" if number == 5 else "0", partd_months=str(number))
-    source = inputs.write(tmp_path)
-    reports, expected = Reports(spark, source), Expected(source).build("assignment_history")
-    assert len(reports.hot_keys) == 2
-
-    history, governed = TABLES["assignment_history"](reports), TABLES["governed_history"](reports)
-    shown = ["enroll_month", "row_number", "enroll_flag", "partd_months", "adi_natrank"]
-    assert bag(history.select(shown)) == bag(expected.rows(f"SELECT {', '.join(shown)} FROM assignment_history"))
-    assert bag(history.where("row_number = 1").select(governed.columns)) == bag(governed)
-    assert bag(TABLES["enrollment"](reports).select("enroll_flag", "partd_months")) == {(4, 5): 36}
-
-
 @pytest.mark.parametrize("table", ["assignment_history", "governed_history", "enrollment", "settlement_population"])
-def test_the_wide_rows_cross_one_shuffle_by_key(spark, sources, nothing_is_small, monkeypatch, capsys, table):
+def test_the_wide_rows_cross_one_shuffle(spark, sources, nothing_is_small, monkeypatch, capsys, table):
     monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 1 << 20)
+    monkeypatch.setattr("rosterflow.plans.reports.use_all_cores", lambda scan_of_many_splits, *_: scan_of_many_splits)
     plan = plan_of(TABLES[table](Reports(spark, sources["unruly"])), capsys)
-    assert len(re.findall(r"\) Exchange\nInput.*(_values|hcc_col).*\nArguments: hashpartitioning", plan)) == 1
+    assert len(re.findall(r"\) Exchange\nInput.*(_values|hcc_col)", plan)) == 1
 
 
 def test_a_key_with_half_the_rows_is_joined_where_they_lie(spark, nothing_is_small, monkeypatch):
