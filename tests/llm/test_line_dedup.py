@@ -3,12 +3,16 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from rosterflow.llm import jobs
 from rosterflow.llm.cuckoo import CuckooFilter
 from rosterflow.llm.line_dedup import LineIndex
 from tests.expected import bag
 from tests.llm.samples import ODD_ROWS, defined_result, documents
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 NOTICE = "All rights reserved by nobody at all."
 
 

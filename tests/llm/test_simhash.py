@@ -13,6 +13,8 @@ from rosterflow.llm.simhash import drop_near_copies, find_near_copies, hamming_l
 from tests.expected import bag
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, stored
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def plain_simhash(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
@@ -35,7 +37,7 @@ def plain_groups(rows) -> Counter:
 
 
 def test_the_job_finds_the_components_of_all_pairs(spark, corpus, tmp_path):
-    words = LONG_TEXT.split()
+    words = [f"word{n}" for n in range(1100)]
     drifting = [(5000 - n, " ".join(words[n : n + 900])) for n in range(120)]
     rows = [*stored(corpus).items(), *drifting]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
