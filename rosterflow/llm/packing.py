@@ -11,13 +11,15 @@ scheduler, however the data is partitioned.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.batches import map_batches, map_rows
+from rosterflow.llm.batch_encoding import BatchEncoder
+from rosterflow.llm.batches import map_batches
 from rosterflow.llm.bpe import encode_text
 from rosterflow.llm.documents import narrow_table, whole_text
 from rosterflow.llm.vocabulary import ID_BYTES, Vocabulary
@@ -27,6 +29,8 @@ from rosterflow.sources.scratch import scratch_table
 
 # Deficits are counted in these parts of a token, so that no rounding differs between tasks.
 CREDITS_PER_TOKEN = 1 << 16
+# A longer text gets the same ids from the streaming encoder, which needs no room beyond them.
+_STREAMED_CHARS = 1 << 22
 
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
@@ -106,6 +110,28 @@ def _cut(batch: pa.RecordBatch, schedule: RoundRobin, window: int, stored_as: st
     return pa.record_batch({name: batch[name].take(doc[run]) for name in ("doc_id", "source", "doc_tokens")} | pieces)
 
 
+def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, stored_as: str) -> DataFrame:
+    """Each row's ``doc_id`` and ``source``, its ``ids`` with the end id, and their number."""
+    shared = docs.sparkSession.sparkContext.broadcast(BatchEncoder(vocabulary))
+
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = batch["text"].to_pylist()
+        if len(texts) == 1 and len(texts[0]) > _STREAMED_CHARS:
+            ids = np.frombuffer(encode_text(shared.value.vocabulary, texts[0]), "<u4")
+            edges = np.array([0, len(ids)])
+        else:
+            ids, first_pre_token, _, first_id = shared.value.encode(texts)
+            edges = first_id[first_pre_token]
+        ended, edges = np.insert(ids.astype(stored_as), edges[1:], end_id), edges + np.arange(len(edges))
+        buffers = [None, pa.py_buffer((edges * ended.itemsize).astype(np.int32)), pa.py_buffer(ended)]
+        made = {"ids": pa.Array.from_buffers(pa.binary(), len(texts), buffers), "doc_tokens": np.diff(edges)}
+        return pa.record_batch({"doc_id": batch["doc_id"], "source": batch["source"]} | made)
+
+    typed = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), whole_text())
+    schema = "doc_id long, source string, ids binary, doc_tokens long"
+    return map_batches(typed.toDF("doc_id", "source", "text"), partial(map, encode), schema)
+
+
 def _queues(tokens: DataFrame, mixture: Mapping[str, float], most: int) -> tuple[Column, list[int], list[float]]:
     """Each row's queue, and the queues' sizes and shares. Queue 0 is shared by all sources without their own."""
     sizes = summarise(tokens.where("source IS NOT NULL"), ["source"], size="sum(doc_tokens)")
@@ -163,15 +189,8 @@ def pack_documents(
     mixture = dict(mixture or {})
     if min(window, grain) < 1 or any(share <= 0 for share in mixture.values()) or sum(mixture.values()) > 1 + 1e-9:
         raise ValueError("The window, the grain and the shares must be positive, and the shares at most 1 in all")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     stored_as = "<u2" if max(end_id, *vocabulary.token_bytes) < 1 << 16 else "<u4"
-
-    def encode(text: str) -> tuple[bytes, int]:
-        ids = np.frombuffer(encode_text(shared.value, text) + end_id.to_bytes(ID_BYTES, "little"), "<u4")
-        return ids.astype(stored_as).tobytes(), len(ids)
-
-    typed = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    encoded = map_rows(typed, encode, [whole_text()], "ids binary, doc_tokens long", keep=["doc_id", "source"])
+    encoded = _encoded(docs, vocabulary, end_id, stored_as)
     tokens = scratch_table(encoded.selectExpr("*", "xxhash64(doc_id, source, ids) AS draw"), compression="zstd")
 
     queue, sizes, shares = _queues(tokens, mixture, max_queues)

@@ -12,6 +12,9 @@ from pathlib import Path
 from tokenizers import Regex, pre_tokenizers
 
 ID_BYTES = 4
+# The byte-level split rule keeps runs of letters, numbers and white space apart, and cuts off these English endings.
+CHARACTER_CLASSES = (r"\p{L}", r"\p{N}", r"\s")
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _REMEMBERED_PRE_TOKENS = 1 << 20
@@ -39,20 +42,26 @@ def sufficient_lookahead(merges: Iterable[Sequence[str]]) -> int:
 
 
 @cache
-def _split_pattern(planes: int) -> re.Pattern:
-    """The byte-level split rule for text within the first few Unicode planes.
+def class_ranges(name: str, planes: int = _PLANES) -> list[tuple[int, int]]:
+    """The first and last code point of each run of a character class, within the first few Unicode planes.
 
     The classes are asked of the tokenizers library, since Python follows another version of Unicode.
     """
     characters = "".join(map(chr, chain(range(0xD800), range(0xE000, planes << 16))))
+    runs = pre_tokenizers.Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(characters)
+    return [(ord(run[0]), ord(run[-1])) for run, _ in runs]
+
+
+@cache
+def _split_pattern(planes: int) -> re.Pattern:
+    """The byte-level split rule for text within the first few Unicode planes."""
 
     def members(name: str) -> str:
-        runs = pre_tokenizers.Split(Regex(f"{name}+"), "removed", invert=True).pre_tokenize_str(characters)
-        return "".join(rf"\U{ord(run[0]):08x}-\U{ord(run[-1]):08x}" for run, _ in runs)
+        return "".join(rf"\U{first:08x}-\U{last:08x}" for first, last in class_ranges(name, planes))
 
-    letter, number, space = members(r"\p{L}"), members(r"\p{N}"), members(r"\s")
+    letter, number, space = map(members, CHARACTER_CLASSES)
     return re.compile(
-        rf" ?[{letter}]+|'(?:[stmd]|re|ve|ll)| ?[{number}]+| ?[^{space}{letter}{number}]+"
+        rf" ?[{letter}]+|'(?:{'|'.join(CONTRACTIONS)})| ?[{number}]+| ?[^{space}{letter}{number}]+"
         rf"|[{space}]+(?![^{space}])|[{space}]+"
     )
 
@@ -107,9 +116,10 @@ class Vocabulary:
         hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
         byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
 
-        self._specials = {token["content"]: token["id"] for token in file["added_tokens"]}
-        self._special = re.compile(f"({'|'.join(map(re.escape, sorted(self._specials, reverse=True))) or '(?!)'})")
-        self._byte_ids = [ids[letter] for letter in sorted(byte_of, key=byte_of.get)]
+        self.specials = {token["content"]: token["id"] for token in file["added_tokens"]}
+        spellings = "|".join(map(re.escape, sorted(self.specials, reverse=True)))
+        self.special_pattern = re.compile(f"({spellings or '(?!)'})")
+        self.byte_ids = [ids[letter] for letter in sorted(byte_of, key=byte_of.get)]
         self._merged = [ids[left + right] for left, right in merges]
         self._ranks: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 1)]
         made = set(byte_of)
@@ -120,10 +130,10 @@ class Vocabulary:
             self._ranks[ids[left]][ids[right]] = rank
 
         self.token_bytes = {ids[token]: bytes(map(byte_of.get, token)) for token in made}
-        self.token_bytes |= {token: text.encode() for text, token in self._specials.items()}
+        self.token_bytes |= {token: text.encode() for text, token in self.specials.items()}
         self.lookahead = sufficient_lookahead(merges)
         self.window = self.lookahead + max(map(len, made))
-        self.context = _SPLIT_CONTEXT + max(map(len, self._specials), default=0)
+        self.context = _SPLIT_CONTEXT + max(map(len, self.specials), default=0)
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -134,9 +144,14 @@ class Vocabulary:
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_remembered"}
 
+    def rules(self) -> list[tuple[int, int, int]]:
+        """The merges in order, as the ids of the left, the right and the merged token."""
+        ranked = sorted((rank, left, right) for left, ranks in enumerate(self._ranks) for right, rank in ranks.items())
+        return [(left, right, self._merged[rank]) for rank, left, right in ranked]
+
     def split(self, text: str) -> list[str]:
         """The pre-tokens of a text, which join to give it back. A special token is one pre-token."""
-        plain, *rest = self._special.split(text)
+        plain, *rest = self.special_pattern.split(text)
         pre_tokens = _split_plain(plain)
         for special, plain in zip(rest[::2], rest[1::2], strict=True):
             pre_tokens += [special, *_split_plain(plain)]
@@ -170,15 +185,15 @@ class Vocabulary:
         return _Remembered(self._encode_one)
 
     def _encode_one(self, pre_token: str) -> bytes:
-        if pre_token in self._specials:
-            return _pack([self._specials[pre_token]])
+        if pre_token in self.specials:
+            return _pack([self.specials[pre_token]])
         if len(data := pre_token.encode()) > self.window:
             return self.settle(data, closed=True)[0]
         return _pack(self._merge(data))
 
     def _merge(self, data: bytes) -> list[int]:
         """Merge at most a window of bytes: the earliest rule first, and its leftmost pair first."""
-        ranks, merged, byte_ids, never = self._ranks, self._merged, self._byte_ids, len(self._merged)
+        ranks, merged, byte_ids, never = self._ranks, self._merged, self.byte_ids, len(self._merged)
         tokens = [byte_ids[byte] for byte in data]
         pairs = [ranks[left].get(right, never) for left, right in pairwise(tokens)]
         while pairs and (rank := min(pairs)) < never:

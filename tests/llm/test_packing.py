@@ -86,3 +86,10 @@ def test_an_empty_table_has_no_pieces_and_impossible_shares_are_refused(spark, v
     assert pack_documents(documents(spark, []), vocabulary).collect() == []
     with pytest.raises(ValueError, match="at most 1"):
         pack_documents(documents(spark, []), vocabulary, mixture={"web": 0.7, "books": 0.7})
+
+
+def test_a_text_of_many_megabytes_is_packed_whole(spark, vocabulary, ids_of):
+    repeats = 200_000
+    ids = np.array(ids_of(" Long größe, once again.") * repeats + [0], "<u4")
+    pieces = pack_documents(documents(spark, [(1, " Long größe, once again." * repeats)]), vocabulary).collect()
+    assert b"".join(piece.ids for piece in sorted(pieces, key=lambda piece: piece.start)) == ids.tobytes()
