@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -54,17 +54,17 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def map_rows(
+def map_columns(
     rows: DataFrame, function: Callable, inputs: Sequence[str | Column], outputs: str, keep: Sequence[str]
 ) -> DataFrame:
-    """The columns ``keep``, followed by the ``outputs`` that the function makes of each row's ``inputs``."""
+    """Like :func:`map_rows`, for a function that takes a batch's inputs as lists and yields a result per row."""
     made = StructType.fromDDL(outputs)
     schema = StructType(rows.select(*keep).schema.fields + made.fields)
     types, names, kept = to_arrow_schema(made).types, schema.names, len(keep)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = map(function, *(column.to_pylist() for column in batch.columns[kept:]))
+            results = function(*(column.to_pylist() for column in batch.columns[kept:]))
             columns = map(pa.array, zip(*results, strict=True), types)
             yield pa.record_batch([*batch.columns[:kept], *columns], names=names)
 
@@ -72,6 +72,13 @@ def map_rows(
     return map_batches(named, convert, schema)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable, inputs: Sequence[str | Column], outputs: str, keep: Sequence[str]
+) -> DataFrame:
+    """The columns ``keep``, followed by the ``outputs`` that the function makes of each row's ``inputs``."""
+    return map_columns(rows, partial(map, function), inputs, outputs, keep)
+
+
 def filter_rows(rows: DataFrame, accept: Callable[..., bool], value: Column) -> DataFrame:
     """The rows whose ``value`` passes a test. Their columns may have any names."""
     numbered = rows.select("*", value).toDF(*(f"_{n}" for n in range(len(rows.columns) + 1)))

@@ -5,13 +5,16 @@ touches are encoded again with some context on either side, and the sums above t
 are a column beside the text, so both jobs run inside the scan.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
+from operator import add
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from rosterflow.llm.batches import map_rows
+from rosterflow.llm.batch_encoding import BatchEncoder
+from rosterflow.llm.batches import map_columns, map_rows
 from rosterflow.llm.documents import whole_text
 from rosterflow.llm.vocabulary import ID_BYTES, Vocabulary
 
@@ -21,6 +24,16 @@ _COUNTED = "text string, tree struct<chars: array<int>, tokens: array<int>>, n_t
 type Leaf = tuple[int, int]
 
 
+def _sums(leaves: list[int]) -> list[int]:
+    """The sum under each node, level by level from the leaves up."""
+    width = 1 << max(len(leaves) - 1, 0).bit_length()
+    nodes = level = leaves + [0] * (width - len(leaves))
+    while len(level) > 1:
+        level = list(map(add, level[::2], level[1::2]))
+        nodes = level + nodes
+    return [0, *nodes]
+
+
 class SegmentTree(NamedTuple):
     """Characters and tokens under each node. Node 1 is the root, and node n has the children 2n and 2n + 1."""
 
@@ -30,13 +43,7 @@ class SegmentTree(NamedTuple):
     @classmethod
     def over(cls, leaves: Sequence[Leaf]) -> "SegmentTree":
         """The tree of these leaves, padded with empty ones to a power of two."""
-        width = 1 << max(len(leaves) - 1, 0).bit_length()
-        tree = cls([0] * 2 * width, [0] * 2 * width)
-        for node, leaf in enumerate(leaves, width):
-            tree.chars[node], tree.tokens[node] = leaf
-        for node in range(width - 1, 0, -1):
-            tree._add_children(node)
-        return tree
+        return cls(_sums([chars for chars, _ in leaves]), _sums([tokens for _, tokens in leaves]))
 
     def find(self, position: int) -> tuple[int, int]:
         """The leaf that holds a character, or the nearest one, and where that leaf starts."""
@@ -97,13 +104,17 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
     A null text becomes the empty text, with no tokens. Rows are independent, so null or repeated ids pass
     through and an empty table stays empty. Columns that are not kept are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(BatchEncoder(vocabulary))
 
-    def count(text: str) -> tuple[str, SegmentTree, int]:
-        tree = SegmentTree.over(_leaves(shared.value, shared.value.split(text)))
-        return text, tree, tree.tokens[1]
+    def count(texts: list[str]) -> Iterator[tuple[str, SegmentTree, int]]:
+        batch = shared.value.encode(texts)
+        for text, (first, end) in zip(texts, pairwise(batch.first_pre_token), strict=True):
+            edges = np.append(np.arange(first, end, _LEAF_PRE_TOKENS), end)
+            chars, tokens = np.diff(batch.first_char[edges]), np.diff(batch.first_id[edges])
+            tree = SegmentTree(_sums(chars.tolist()), _sums(tokens.tolist()))
+            yield text, tree, tree.tokens[1]
 
-    return map_rows(docs, count, [whole_text()], _COUNTED, keep)
+    return map_columns(docs, count, [whole_text()], _COUNTED, keep)
 
 
 def apply_edits(counted: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
