@@ -142,12 +142,28 @@ def _surges_and_dives(weights: list[int], window: int, surge: int) -> Iterator[r
             yield range(next(line for line in lines if weights[line]), lines[-1] + 1)
 
 
+def _headed_article(html: str) -> int:
+    """Where the first article with a top-level heading begins, whatever it lies in; 0 if there is none."""
+    start = None
+    for tag in _MARKUP.finditer(html):
+        name = (tag["name"] or "").lower()
+        if name == "article":
+            start = None if tag["closing"] else tag.start()
+        elif name == "h1" and start is not None:
+            return start
+    return 0
+
+
 def _main_text(html: str, window: int, surge: int) -> str:
     lines = list(_lines(html.removeprefix("\N{BYTE ORDER MARK}")))
     declared = any(line.article and line.weight for line in lines)
     lines = [line if line.article or not declared else _Line("", 0, False) for line in lines]
     kept = _surges_and_dives([line.weight for line in lines], window, surge)
-    return "\n\n".join(lines[line].text for stretch in kept for line in stretch if lines[line].text)
+    text = "\n\n".join(lines[line].text for stretch in kept for line in stretch if lines[line].text)
+    if not declared and (start := _headed_article(html)):
+        # A wrapper such as "content-sidebar-wrap" only looks like furniture. Read from the article on, it is gone.
+        return max(text, _main_text(html[start:], window, surge), key=len)
+    return text
 
 
 def extract_main_text(
@@ -158,7 +174,8 @@ def extract_main_text(
     A block is ``window`` lines, and its length leaves out the text of links. A stretch between two dives is
     kept whole if it surges to ``surge`` characters, or on a sparse page to half of the page's highest block.
     What a page itself marks as furniture goes with the markup: menus, headers, footers, sidebars, notices,
-    adverts, forms and comments, and all that lies outside its article if it marks one.
+    adverts, forms and comments, and all that lies outside its article if it marks one. Where that would leave no
+    article, one with a top-level heading is taken after all if it is longer than the rest of the page's text.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an
     empty line. Null html, or html without text, gives the empty text; broken or very long html is read to its

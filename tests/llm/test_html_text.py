@@ -37,6 +37,14 @@ CASES = {
     "scripts and comments": ('<P>a<SCRIPT>var t="</p>";</SCRIPT><!-- <p>no --> b<style>p{}</style><p>c', "a b\n\nc"),
     "linked heading": (f"<article><h1><a href=/>Title</a></h1><p>Text<ul>{LINKS}</ul></article>", "Title\n\nText"),
     "page inside a form": ("<form><nav>Menu</nav><main><p>Text</main></form>", "Text"),
+    "article inside a form": ("<form><nav>Menu</nav><article><h1>Title</h1><p>Text</article></form>", "Title\n\nText"),
+    "wrapper named like furniture": (
+        f"<div>Daily News</div><div class='content-sidebar-wrap'><article><h1>Flood</h1><p>{STORY}</p>"
+        f"<div class=ad>Buy</div></article><div id=comments><article><p>{STORY}</article></div><div>Tags</div></div>",
+        f"Flood\n\n{STORY}",
+    ),
+    "teaser beside a plain story": (f"<p>{STORY}</p><aside><article><h1>Next</h1><p>More</article></aside>", STORY),
+    "only reader comments": (f"<h1></h1><div id=comments><article><p>{STORY}</article></div>", ""),
     "never closed": ("<article></div><p>kept<script>lost", "kept"),
     "huge reference": (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A"),
     "deep and long": ("<article>" + "<div><b>word</i> " * 30_000, "\n\n".join(["word"] * 30_000)),
