@@ -3,11 +3,13 @@
 Exact tables say which documents hold each line and how many they are. Sharded cuckoo filters hold the lines
 that are repeated at present, so the scan sends only their few hits on to the exact counts. A line enters its
 filter when its count reaches the threshold, and leaves when deletions take it below. Texts are never changed
-in the index, so deleting documents gives back exactly the lines that they had cost the others.
+in the index, so deleting documents gives back exactly the lines that they had cost the others. The counts of the
+most common lines are broadcast, so a line that much of the corpus shares never gathers in one task.
 """
 
 import json
 import struct
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from hashlib import sha256
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from rosterflow.llm.batches import map_rows
 from rosterflow.llm.cuckoo import CuckooFilter
 from rosterflow.llm.documents import text_key, whole_text
+from rosterflow.operators.hot_keys import join_counted
 from rosterflow.operators.relational import summarise
 from rosterflow.sources.folders import Folder
 from rosterflow.sources.scratch import scratch_table
@@ -30,6 +33,8 @@ _TABLES = {
     "counts": "high long, low long, n_docs long, keeper long",
     "filters": "shard long, slots binary",
 }
+_HITS = "hits array<struct<high: long, low: long, lines: array<int>>>"
+_IDENTITY = ["doc_id", "text_key"]
 _SETTINGS = "settings.json"
 
 
@@ -49,7 +54,7 @@ def _updated(slots: bytes, entering: list[int] | None, leaving: list[int] | None
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), text_key().alias("text_key"))
 
 
 @dataclass(frozen=True)
@@ -106,37 +111,47 @@ class LineIndex:
     def delete(self, docs: DataFrame) -> "LineIndex":
         """Take out documents by their ``doc_id`` alone. Ids that the index does not hold are ignored."""
         ids = docs.select(F.col("doc_id").cast("long"))
-        touched = scratch_table(self.references.join(ids, "doc_id", "left_semi").select(*_KEY).distinct())
+        held = self.references.join(ids, "doc_id", "left_semi").select(*_KEY).distinct()
+        touched = scratch_table(self.counts.join(held, _KEY, "left_semi"))
         if touched.isEmpty():
             return self
         references = scratch_table(self.references.join(ids, "doc_id", "left_anti"))
-        remaining = references.join(touched, _KEY, "left_semi")
+        remaining = join_counted(references, touched, _KEY, "n_docs")
         recounted = summarise(remaining, _KEY, n_docs="count(*)", keeper="max(doc_id)")
         return self._with_counts(references, self.counts.join(touched, _KEY, "left_anti").unionByName(recounted))
 
-    def dedup(self, docs: DataFrame, broadcast_bytes: int = 128 << 20) -> DataFrame:
-        """Per row: ``doc_id``, its ``text`` less the repeated lines that another keeps, ``n_lines`` and ``n_dropped``.
+    def losses(self, docs: DataFrame, broadcast_bytes: int = 128 << 20) -> DataFrame:
+        """Why rows lose lines: ``doc_id``, ``text_key``, the ``lines`` of one key, and its ``n_docs`` and ``keeper``.
 
-        Filters are sent to the scan as far as ``broadcast_bytes`` allows. Lines of the other shards go straight to
-        the exact counts, which decide in either case.
-
-        Whole texts are split at line feeds, and a null or empty text is one empty line. A keeper keeps all its
-        copies of a line. A row that was not inserted, such as one with a null id, loses every repeated line.
-        Repeated rows each get their result, an empty table stays empty, and other columns are ignored.
+        Lines count from 0. Filters are sent to the scan as far as ``broadcast_bytes`` allows. Lines of the other
+        shards go straight to the exact counts, which decide in either case. Odd rows fare as in :meth:`dedup`.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self._filters_within(broadcast_bytes))
         min_chars, shards = self.min_chars, self.shards
 
-        def suspects(text: str) -> list[list[tuple[int, int, int]]]:
-            lines = ((line, shared.value.get(line[1] % shards)) for line in _line_keys(text, min_chars))
-            return [[line for line, members in lines if members is None or line[2] in members]]
+        def suspects(text: str) -> list[list[tuple[int, int, list[int]]]]:
+            lines = defaultdict(list)
+            for number, high, low in _line_keys(text, min_chars):
+                members = shared.value.get(high % shards)
+                if members is None or low in members:
+                    lines[high, low].append(number)
+            return [[(*key, numbers) for key, numbers in lines.items()]]
 
-        texts, identity = _texts(docs).withColumn("text_key", text_key()), ["doc_id", "text_key"]
-        hits = map_rows(texts, suspects, ["text"], "hits array<struct<line: int, high: long, low: long>>", identity)
-        lost = hits.selectExpr(*identity, "inline(hits)").join(self._repeated(), _KEY).where("NOT doc_id <=> keeper")
-        drops = summarise(lost, identity, dropped="collect_set(line)").toDF("id", "key", "dropped")
+        found = map_rows(_texts(docs), suspects, ["text"], _HITS, _IDENTITY)
+        hits = scratch_table(found.selectExpr(*_IDENTITY, "inline(hits)"))
+        confirmed = join_counted(hits, self._repeated(), _KEY, "n_docs")
+        return confirmed.where("NOT doc_id <=> keeper").select(*_IDENTITY, "lines", "n_docs", "keeper")
 
-        joined = texts.join(drops, F.expr("doc_id <=> id AND text_key = key"), "left")
+    def dedup(self, docs: DataFrame, broadcast_bytes: int = 128 << 20) -> DataFrame:
+        """Per row: ``doc_id``, its ``text`` less the repeated lines that another keeps, ``n_lines`` and ``n_dropped``.
+
+        Whole texts are split at line feeds, and a null or empty text is one empty line. A keeper keeps all its
+        copies of a line. A row that was not inserted, such as one with a null id, loses every repeated line.
+        Repeated rows each get their result, an empty table stays empty, and other columns are ignored.
+        """
+        lost = self.losses(docs, broadcast_bytes)
+        drops = summarise(lost, _IDENTITY, dropped="flatten(collect_set(lines))").toDF("id", "key", "dropped")
+        joined = _texts(docs).join(drops, F.expr("doc_id <=> id AND text_key = key"), "left")
         kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n]), '\n')"
         return joined.withColumn("lines", F.split("text", "\n")).selectExpr(
             "doc_id",

@@ -7,6 +7,10 @@ import pytest
 from rosterflow.llm import jobs
 from rosterflow.llm.exact_dedup import drop_exact_copies
 from rosterflow.llm.fingerprints import merkle_trees
+from rosterflow.llm.line_dedup import LineIndex
+from tests.expected import bag
+from tests.llm.samples import documents
+from tests.settings import settings_of
 
 
 def plan_of(rows, capsys) -> str:
@@ -20,5 +24,15 @@ def test_work_on_single_documents_reads_two_columns_and_shuffles_nothing(spark,
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<doc_id:bigint,text:string>"] and "Exchange" not in plan
 
 
+def test_a_line_of_every_document_is_looked_up_where_its_holders_lie(spark):
+    notice = "A made-up notice on every page"
+    docs = documents(spark, [(n, f"{notice}\nPage {n}\n{notice}") for n in range(3000)])
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings_of(spark, large):
+        lost = LineIndex.empty(spark).insert(docs).losses(docs)
+        assert bag(lost.selectExpr("string(lines)", "n_docs", "keeper")) == {("[0, 2]", 3000, 2999): 2999}
+        assert max(bag(lost.selectExpr("spark_partition_id()")).values()) < 1500
+
+
 def test_dropping_few_copies_leaves_the_texts_where_they_are(spark, corpus, capsys):
     assert "partitioning" not in plan_of(drop_exact_copies(jobs.read_table(spark, corpus)), capsys)
