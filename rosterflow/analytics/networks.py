@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rosterflow.operators.crosswalk import reported_pairs, resolve_person_ids
 from rosterflow.operators.graphs import connected_components
+from rosterflow.operators.hot_keys import join_counted
 from rosterflow.operators.relational import summarise
 from rosterflow.sources.scratch import checkpoint
 
@@ -20,7 +21,8 @@ def describe_clusters(components: DataFrame, crosswalk: DataFrame) -> DataFrame:
     members = checkpoint(resolve_person_ids(components, crosswalk))
     # Each person has exactly one id that is not retired, and it lies in the same cluster.
     sizes = checkpoint(summarise(members, ["cluster_id"], cluster_size="count(*)", persons="count_if(NOT retired)"))
-    return members.join(sizes, "cluster_id").select("bene_mbi_id", "cluster_id", "cluster_size", "person_id", "persons")
+    described = join_counted(members, sizes, ["cluster_id"], "cluster_size")
+    return described.select("bene_mbi_id", "cluster_id", "cluster_size", "person_id", "persons")
 
 
 def care_networks(raw_providers: DataFrame) -> DataFrame:
@@ -32,6 +34,6 @@ def care_networks(raw_providers: DataFrame) -> DataFrame:
     counted = posts.selectExpr("master_id AS node", "0 AS provider").union(homes.selectExpr("home", "1"))
     practices = checkpoint(connected_components(summarise(counted, ["node"], at_home="sum(provider)"), links))
     sizes = checkpoint(summarise(practices, ["component"], practices="count(*)", providers="sum(at_home)"))
-    return practices.join(sizes, "component").selectExpr(
+    return join_counted(practices, sizes, ["component"], "practices").selectExpr(
         "node AS master_id", "component AS network_id", "practices", "providers"
     )
