@@ -1,24 +1,32 @@
 """Merkle trees of documents: equal roots mean equal texts, and differing branches lead to the edits.
 
 The leaves are the paragraphs, that is the lines. A section ends at an empty line, or after a paragraph
-picked by its own digest, so an insertion changes one section and leaves the later ones as they are. Trees
-are built inside the scan and are far smaller than their texts, so versions are compared without the texts.
+picked by its own digest, so an insertion changes one section and leaves the later ones as they are. A leaf also
+carries a short hash of each of its sentences, which narrows an edit down within a long paragraph. Trees are built
+inside the scan and are smaller than their prose, so versions are compared without the texts.
 """
 
+import re
+import struct
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
+from xxhash import xxh3_64_digest
 
 from rosterflow.llm.batches import map_rows
 from rosterflow.llm.documents import whole_text
 
-_PARAGRAPH = "struct<digest: binary, start: int, length: int>"
+_PARAGRAPH = "struct<digest: binary, start: int, length: int, sentences: binary>"
 _TREE = f"struct<root: string, sections: array<struct<digest: binary, paragraphs: array<{_PARAGRAPH}>>>>"
 _SPANS = "array<struct<start: int, length: int>>"
 _COMPARISON = f"struct<equal: boolean, likeness: double, removed: {_SPANS}, added: {_SPANS}>"
 _MEAN_SECTION_PARAGRAPHS = 4
+# One space parts two sentences, as one line feed parts two paragraphs. Each is stored as its hash and its length.
+_SENTENCE_BREAK = re.compile(r" (?<=[.!?] )")
+_SENTENCE = struct.Struct("<8sI")
 
 
 def _digest_of_children(level: bytes, children: list[dict]) -> bytes:
@@ -26,11 +34,22 @@ def _digest_of_children(level: bytes, children: list[dict]) -> bytes:
     return sha256(level + b"".join(child["digest"] for child in children)).digest()
 
 
+def _pack_sentences(line: str) -> bytes:
+    return b"".join([_SENTENCE.pack(xxh3_64_digest(part.encode()), len(part)) for part in _SENTENCE_BREAK.split(line)])
+
+
+def _sentences(paragraph: dict) -> Iterator[dict]:
+    start = paragraph["start"]
+    for digest, length in _SENTENCE.iter_unpack(paragraph["sentences"]):
+        yield {"digest": digest, "start": start, "length": length}
+        start += length + 1
+
+
 def _sections(text: str) -> Iterator[dict]:
     paragraphs, start = [], 0
     for line in text.split("\n"):
         digest = sha256(b"paragraph" + line.encode()).digest()
-        paragraphs.append({"digest": digest, "start": start, "length": len(line)})
+        paragraphs.append({"digest": digest, "start": start, "length": len(line), "sentences": _pack_sentences(line)})
         start += len(line) + 1
         if not line or digest[0] % _MEAN_SECTION_PARAGRAPHS == 0 or start > len(text):
             yield {"digest": _digest_of_children(b"section", paragraphs), "paragraphs": paragraphs}
@@ -51,18 +70,23 @@ def _unmatched(nodes: list[dict], others: list[dict]) -> Iterator[dict]:
             yield node
 
 
-def _differing_branches(tree: dict, other: dict) -> list[dict]:
-    return [leaf for section in _unmatched(tree["sections"], other["sections"]) for leaf in section["paragraphs"]]
+def _differing_sentences(old: dict, new: dict) -> tuple[list[dict], list[dict]]:
+    """Descend both trees level by level, opening only the branches that the other tree lacks."""
+    before, after = [old], [new]
+    for children in (itemgetter("sections"), itemgetter("paragraphs"), _sentences):
+        before, after = ([child for node in nodes for child in children(node)] for nodes in (before, after))
+        before, after = list(_unmatched(before, after)), list(_unmatched(after, before))
+    return before, after
 
 
-def _spans(paragraphs: Iterator[dict]) -> list[dict]:
-    """The stretches of text that these paragraphs cover, with neighbours joined."""
+def _spans(sentences: list[dict]) -> list[dict]:
+    """The stretches of text that these sentences cover, with neighbours joined."""
     spans: list[dict] = []
-    for paragraph in paragraphs:
-        if spans and spans[-1]["start"] + spans[-1]["length"] + 1 == paragraph["start"]:
-            spans[-1]["length"] += paragraph["length"] + 1
+    for sentence in sentences:
+        if spans and spans[-1]["start"] + spans[-1]["length"] + 1 == sentence["start"]:
+            spans[-1]["length"] += sentence["length"] + 1
         else:
-            spans.append({"start": paragraph["start"], "length": paragraph["length"]})
+            spans.append({"start": sentence["start"], "length": sentence["length"]})
     return spans
 
 
@@ -75,8 +99,7 @@ def _compare(old: dict | None, new: dict | None) -> dict:
     old, new = old or _tree(""), new or _tree("")
     if old["root"] == new["root"]:
         return {"equal": True, "likeness": 1.0, "removed": [], "added": []}
-    before, after = _differing_branches(old, new), _differing_branches(new, old)
-    removed, added = _spans(_unmatched(before, after)), _spans(_unmatched(after, before))
+    removed, added = map(_spans, _differing_sentences(old, new))
     changed = sum(span["length"] + 1 for span in removed + added)
     return {"equal": False, "likeness": 1 - changed / (_size(old) + _size(new)), "removed": removed, "added": added}
 
@@ -97,8 +120,8 @@ def compare_trees(rows: DataFrame, old: str, keep: Sequence[str] = ("doc_id",),
     """Per row: the columns ``keep`` and a comparison of the tree ``old`` with each named tree column.
 
     A comparison has ``equal``; ``removed`` and ``added``, the spans of the old and the new text, in code
-    points from 0, whose paragraphs the other text lacks; and ``likeness``, the share of both texts outside
-    those spans, with one line end for every paragraph. A paragraph that only moved is no edit, though it
+    points from 0, whose sentences the other text lacks; and ``likeness``, the share of both texts outside
+    those spans, with one space or line end for every sentence. A sentence that only moved is no edit, though it
     changes the root. A null tree stands for the empty text.
     """
     outputs = ", ".join(f"{name} {_COMPARISON}" for name in new)

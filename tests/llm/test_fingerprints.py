@@ -1,4 +1,4 @@
-"""Merkle trees, against comparing the paragraphs of two texts directly."""
+"""Merkle trees, against comparing the paragraphs and sentences of two texts directly."""
 
 import random
 from collections import Counter
@@ -37,6 +37,25 @@ def test_roots_and_likeness_agree_with_the_paragraphs(spark):
         assert row.change.likeness == pytest.approx(likeness)
 
 
+def test_an_edit_within_one_long_paragraph_is_narrowed_to_its_sentence(spark):
+    sentences = LONG_TEXT.split("\n")
+    old, new = " ".join(sentences), " ".join([*sentences[:3000], "Is this 🙂 new?", *sentences[3001:]])
+    (row,) = compared(spark, [(old, new)])
+    assert [old[start : start + length] for start, length in row.change.removed] == [sentences[3000]]
+    assert [new[start : start + length] for start, length in row.change.added] == ["Is this 🙂 new?"]
+    assert 0.999 < row.change.likeness < 1
+
+
+def test_likeness_agrees_with_the_sentences_however_they_fall_into_paragraphs(spark):
+    draw, sentences = random.Random(6), [".", "A.", "Why?", "No, 3.5 🙂!", "long " * 9 + "one."]
+    drawn = [draw.choices(sentences, k=draw.randrange(1, 9)) for _ in range(400)]
+    texts = ["".join(sentence + draw.choice("  \n") for sentence in parts)[:-1] for parts in drawn]
+    for n, row in enumerate(compared(spark, list(zip(texts, texts[1:], strict=False)))):
+        shared = sum(len(sentence) + 1 for sentence in (Counter(drawn[n]) & Counter(drawn[n + 1])).elements())
+        assert row.change.equal == (texts[n] == texts[n + 1])
+        assert row.change.likeness == pytest.approx(2 * shared / (len(texts[n]) + len(texts[n + 1]) + 2))
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_each_get_a_tree_and_a_null_tree_is_the_empty_text(spark, rows):
     trees = merkle_trees(documents(spark, rows)).selectExpr("*", "IF(false, tree, NULL) AS none")
