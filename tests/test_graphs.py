@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from rosterflow.analytics.networks import care_networks
 from rosterflow.analytics.providers import shared_patients
 from rosterflow.operators.graphs import connected_components, follow_links
 from rosterflow.operators.pairs import candidate_pairs
@@ -42,6 +43,16 @@ def test_components_are_named_for_their_lowest_node(spark):
     assert {row.node: row.component for row in found.collect()} == {node: min(groups[node]) for node in nodes}
 
 
+def test_every_practice_learns_the_size_of_its_network_whether_that_is_giant_or_small(spark):
+    giant = [(f"G{number:03}", "EVERYWHERE") for number in range(200)]
+    small = [(f"S{number:03}", f"N{number // 2}") for number in range(200)]
+    found = care_networks(spark.createDataFrame(giant + small, "master_id string, npi_used string"))
+    assert sorted(map(tuple, found.collect())) == [
+        *((f"G{number:03}", "G000", 200, 1) for number in range(200)),
+        *((f"S{number:03}", f"S{number - number % 2:03}", 2, 1) for number in range(200)),
+    ]
+
+
 def test_a_bucket_cut_into_blocks_gives_each_pair_once(spark):
     members = spark.range(1200).selectExpr("1 AS bucket", "id", "1200 AS size")
     pairs = candidate_pairs(members, ["bucket"], "id", "size")
