@@ -25,7 +25,15 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Rows reach the writer gathered by partition, so a task has few files open and need not sort its wide rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Noting the Python line behind every column expression takes several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Batch jobs want throughput rather than short pauses, and room for their generated code. A cluster has its own options.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+
+
+def _is_local_master(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -33,6 +41,8 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("rosterflow")
     if master:
         builder = builder.master(master)
+        if _is_local_master(master):
+            builder = builder.config("spark.driver.extraJavaOptions", _LOCAL_JVM_OPTIONS)
     spark = builder.config(map=_SETTINGS | (settings or {})).getOrCreate()
     if is_local(spark) and not spark.sparkContext.getConf().contains(_SHUFFLE_PARTITIONS):
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
@@ -41,7 +51,7 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local_master(spark.sparkContext.master)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
