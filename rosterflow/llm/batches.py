@@ -5,6 +5,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, partial
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from rosterflow.sources.scratch import shared_folder
 
 # Python objects and numpy temporaries take many times the room of the text that they are made from.
 _BATCH_BYTES = 1 << 20
+_BATCH_ROWS = 4096
 
 
 @cache
@@ -59,6 +61,8 @@ def map_columns(
 ) -> DataFrame:
     """Like :func:`map_rows`, for a function that takes a batch's inputs as lists and yields a result per row."""
     made = StructType.fromDDL(outputs)
+    if clashing := sorted({name.lower() for name in keep} & {name.lower() for name in made.names}):
+        raise ValueError(f"Cannot keep {', '.join(clashing)}: the result has its own column of that name")
     schema = StructType(rows.select(*keep).schema.fields + made.fields)
     types, names, kept = to_arrow_schema(made).types, schema.names, len(keep)
 
@@ -75,10 +79,40 @@ def map_columns(
 def map_rows(
     rows: DataFrame, function: Callable, inputs: Sequence[str | Column], outputs: str, keep: Sequence[str]
 ) -> DataFrame:
-    """The columns ``keep``, followed by the ``outputs`` that the function makes of each row's ``inputs``."""
+    """The columns ``keep``, followed by the ``outputs`` that the function makes of each row's ``inputs``.
+
+    Keeping a column that is named like an output is refused.
+    """
     return map_columns(rows, partial(map, function), inputs, outputs, keep)
 
 
+def _as_batches(rows: Iterable[tuple], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, _BATCH_ROWS):
+        yield pa.record_batch([*map(pa.array, zip(*some, strict=True), layout.types)], schema=layout)
+
+
+def map_stream(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], outputs: str) -> DataFrame:
+    """The rows that a function makes of each partition's rows, which it gets as tuples, lazily and in order."""
+    layout = to_arrow_schema(StructType.fromDDL(outputs))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        return _as_batches(function(given), layout)
+
+    return map_batches(rows, convert, outputs)
+
+
+def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Iterable[tuple]], outputs: str) -> DataFrame:
+    """The rows that a function makes of each key's rows. The caller has made sure that these fit a task."""
+    _ship_library(rows.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(outputs))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(function(pa.Table.from_batches(batches)), layout)
+
+    return rows.groupBy(key).applyInArrow(convert, outputs)
+
+
 def filter_rows(rows: DataFrame, accept: Callable[..., bool], value: Column) -> DataFrame:
     """The rows whose ``value`` passes a test. Their columns may have any names."""
     numbered = rows.select("*", value).toDF(*(f"_{n}" for n in range(len(rows.columns) + 1)))

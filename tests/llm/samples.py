@@ -1,5 +1,6 @@
 """Small corpora for the tests. All texts are made up, and the odd ones deliberately so."""
 
+import re
 from collections.abc import Iterable
 
 import duckdb
@@ -26,7 +27,8 @@ ODD_ROWS = [
     (2**63 - 1, LONG_TEXT),
 ]
 # Names that the operators use for their own columns.
-CLASHING = "score ids kept row id key text_key digest content fingerprint tree lines queue n_rows _0 place a.b".split()
+CLASHING = """score ids kept row id key text_key digest content fingerprint tree lines queue n_rows _0 place a.b
+    words k position first start length passage planes weight rank task path step shard depth""".split()
 
 # Texts that stress the split rule: contractions, runs of each class, and parts of the special token.
 _PARTS = [*"ab1é'!<|\n\t 世🙂\xa0\x1c", "'s", "'ll", "'re", "  ", " the", "<|endoftext|>", "<|endof", "text|>"]
@@ -34,13 +36,28 @@ _RUNS = st.builds(str.__mul__, st.sampled_from(_PARTS), st.sampled_from([1] * 9
 tricky_texts = st.lists(_RUNS, max_size=30).map("".join)
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """A table of ``(doc_id, text)`` or ``(doc_id, text, source)`` rows, with extra columns of clashing names."""
-    layout = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
+def table_of(spark: SparkSession, rows: Iterable[tuple], **columns: pa.DataType) -> DataFrame:
+    """A table of these rows, filled up with nulls, and with extra columns of clashing names."""
+    layout = pa.schema(columns)
     table = pa.Table.from_pylist([dict(zip(layout.names, row, strict=False)) for row in rows], layout)
     return spark.createDataFrame(table).repartition(3).select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 
 
+def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of ``(doc_id, text)`` or ``(doc_id, text, source)`` rows."""
+    return table_of(spark, rows, doc_id=pa.int64(), text=pa.string(), source=pa.string())
+
+
+def benchmark(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of ``(item_id, text)`` rows."""
+    return table_of(spark, rows, item_id=pa.int64(), text=pa.string(), doc_id=pa.int64())
+
+
+def plain_words(text: str | None) -> list[str]:
+    """The runs of letters, digits and characters beyond ASCII, with A-Z in lower case."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
+
+
 def stored(corpus: str, table: str = "documents", key: str = "doc_id", value: str = "text") -> dict:
     """One column of a stored table by another."""
     return {row[key]: row[value] for row in pq.read_table(f"{corpus}/{table}.parquet").to_pylist()}
@@ -49,5 +66,6 @@ def stored(corpus: str, table: str = "documents", key: str = "doc_id", value: st
 def defined_result(corpus: str, job: str) -> pa.Table:
     """What a job's SQL definition gives."""
     db = duckdb.connect()
-    db.read_parquet(f"{corpus}/documents.parquet").create_view("documents")
+    for table in ("documents", "benchmark"):
+        db.read_parquet(f"{corpus}/{table}.parquet").create_view(table)
     return db.sql(sql_definitions.result_query(job)).to_arrow_table()
