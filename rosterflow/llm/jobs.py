@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.bpe import decode_documents, encode_documents
+from rosterflow.llm.decontamination import find_contamination
 from rosterflow.llm.exact_dedup import find_exact_copies
 from rosterflow.llm.html_text import extract_main_text
+from rosterflow.llm.importance import rank_by_importance
 from rosterflow.llm.line_dedup import LineIndex
 from rosterflow.llm.packing import pack_documents
 from rosterflow.llm.quality import QualityModel, fit_quality_model, score_quality
@@ -104,3 +106,22 @@ def piece_manifest(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, source: str) -> DataFrame:
     """The manifest of all documents, packed so that every sequence mirrors the corpus's mixture of sources."""
     return piece_manifest(read_table(spark, source))
+
+
+def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and a digest of the items concerned."""
+    found = find_contamination(read_table(spark, source), read_table(spark, source, "benchmark"), window=10)
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def importance_ranks(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's weight towards the benchmark's texts, and its rank among the five percent that are drawn."""
+    docs, target = read_table(spark, source), read_table(spark, source, "benchmark")
+    return rank_by_importance(docs, target, percent=5, min_words=20, seed=42).drop("n_words")
