@@ -7,15 +7,18 @@ The tokens served form one stream, which is cut into windows, so only the very l
 A queue's deficit after any number of rounds follows from its quantum alone. Each task therefore starts
 from exactly the deficits that all earlier rounds left, and the result is that of one sequential
 scheduler, however the data is partitioned.
+
+Many sources are served in levels: groups of them take turns, and within a group's turns so do its members, by the
+same rule. A document then needs to know only the few queues that it competes with on each level.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.batch_encoding import BatchEncoder
@@ -25,7 +28,7 @@ from rosterflow.llm.documents import narrow_table, whole_text
 from rosterflow.llm.vocabulary import ID_BYTES, Vocabulary
 from rosterflow.operators.relational import summarise
 from rosterflow.session import shuffle_partitions
-from rosterflow.sources.scratch import scratch_table
+from rosterflow.sources.scratch import lookup_table, scratch_table
 
 # Deficits are counted in these parts of a token, so that no rounding differs between tasks.
 CREDITS_PER_TOKEN = 1 << 16
@@ -39,35 +42,54 @@ _PIECES = (
 
 @dataclass(frozen=True)
 class RoundRobin:
-    """Deficit round-robin over queues of known sizes. Rounds count from 1, and serve the queues in order."""
+    """Deficit round-robin over queues of known sizes. Rounds count from 1, and serve the queues in order.
+
+    A queue competes with its ``rivals``, which are the queues from its ``first_rival`` on and include itself.
+    """
 
     sizes: np.ndarray
     quanta: np.ndarray
     opening_deficits: np.ndarray
+    first_rival: np.ndarray
+    rivals: np.ndarray
     grain: int
 
     @classmethod
-    def plan(cls, sizes: list[int], shares: list[float], window: int, grain: int) -> "RoundRobin":
+    def plan(cls, sizes: list[int], shares: list[float], window: float, grain: int) -> "RoundRobin":
         """Rounds that serve one window each. Deficits start staggered, or small queues would all fall due at once."""
         quanta = np.rint(np.array(shares) / (sum(shares) or 1) * window * CREDITS_PER_TOKEN).astype(np.int64)
         deficits = np.arange(len(sizes)) * grain * CREDITS_PER_TOKEN // len(sizes)
-        return cls(np.array(sizes, np.int64), np.maximum(quanta, 1), deficits, grain)
+        rivals = np.full(len(sizes), len(sizes))
+        return cls(np.array(sizes, np.int64), np.maximum(quanta, 1), deficits, np.zeros_like(rivals), rivals, grain)
 
-    def round_of(self, queue: np.ndarray | int, grain: np.ndarray | int) -> np.ndarray:
+    @classmethod
+    def side_by_side(cls, plans: Sequence["RoundRobin"]) -> "RoundRobin":
+        """Several independent round-robins as one, with their queues numbered through."""
+        names, counts = ("sizes", "quanta", "opening_deficits"), np.array([len(plan.sizes) for plan in plans])
+        joined = (np.concatenate([getattr(plan, name) for plan in plans]) for name in names)
+        return cls(*joined, (counts.cumsum() - counts).repeat(counts), counts.repeat(counts), plans[0].grain)
+
+    def round_of(self, queue: np.ndarray, grain: np.ndarray) -> np.ndarray:
         """The round in which a queue can first pay for its given grain, counted from 0."""
         owed = (grain + 1) * self.grain * CREDITS_PER_TOKEN - self.opening_deficits[queue]
         return -(-owed // self.quanta[queue])
 
-    def served(self, queue: int, rounds: np.ndarray) -> np.ndarray:
+    @cached_property
+    def _last_rounds(self) -> np.ndarray:
+        return self.round_of(np.arange(len(self.sizes)), self.sizes // self.grain)
+
+    def served(self, queue: np.ndarray, rounds: np.ndarray) -> np.ndarray:
         """The tokens that a queue has handed over after some rounds: all that it has earned, less its deficit."""
-        rounds = np.minimum(rounds, self.round_of(queue, self.sizes[queue] // self.grain))
-        earned = self.opening_deficits[queue] + rounds * self.quanta[queue]
+        earned = self.opening_deficits[queue] + np.minimum(rounds, self._last_rounds[queue]) * self.quanta[queue]
         return np.minimum(earned // (self.grain * CREDITS_PER_TOKEN) * self.grain, self.sizes[queue])
 
     def served_by_others(self, queue: np.ndarray, turn: np.ndarray) -> np.ndarray:
-        """The tokens of all other queues that precede a queue's turn in a round."""
-        others = range(len(self.sizes))
-        return sum(self.served(other, turn - (other > queue)) * (other != queue) for other in others)
+        """The tokens of its rivals that precede a queue's turn in a round."""
+        first, rivals, total = self.first_rival[queue], self.rivals[queue], np.zeros_like(turn)
+        for number in range(rivals.max(initial=0)):
+            other = np.where(number < rivals, first + number, queue)
+            total += self.served(other, turn - (other > queue)) * (other != queue)
+        return total
 
 
 def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,25 +104,43 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, np.any([column[1:] != column[:-1] for column in columns], axis=0)])
 
 
-def _cut(batch: pa.RecordBatch, schedule: RoundRobin, window: int, stored_as: str) -> pa.RecordBatch:
-    """Cut documents where their queue's turn ends and where a window ends."""
-    queue, first, size = (batch[name].to_numpy() for name in ("queue", "first", "doc_tokens"))
-    grain, doc = _spread(first // schedule.grain, (first + size - 1) // schedule.grain)
-    turn = schedule.round_of(queue[doc], grain)
-    turns = _changes(doc, turn)
-    shift = schedule.served_by_others(queue[doc[turns]], turn[turns])
+def _schedule(level: pa.StructArray, window: int, grain: int) -> tuple[RoundRobin, np.ndarray]:
+    """The round-robins that a batch's documents pass on one level, and each document's queue among them."""
+    _, examples, group = np.unique(level.field("group").to_numpy(), return_index=True, return_inverse=True)
+    groups = level.take(examples).to_pylist()
+    plans = [RoundRobin.plan(own["sizes"], own["shares"], max(window * sum(own["shares"]), 1), grain) for own in groups]
+    schedule = RoundRobin.side_by_side(plans)
+    return schedule, np.unique(schedule.first_rival)[group] + level.field("place").to_numpy()
 
-    # Turns between which no other queue was served make one run of the stream.
-    runs = _changes(doc[turns], shift)
-    grain, doc, shift = grain[turns[runs]], doc[turns[runs]], shift[runs]
-    queued = np.maximum(grain * schedule.grain, first[doc])
-    begin = queued + shift
-    end = np.where(np.r_[doc[1:] == doc[:-1], False], np.roll(queued, -1), (first + size)[doc]) + shift
 
-    sequence, run = _spread(begin // window, (end - 1) // window)
+def _serve(schedule: RoundRobin, queue: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut stretches of queues where their turns end: each run's stretch, its place in the stream, and its length."""
+    grain, stretch = _spread(first // schedule.grain, (first + size - 1) // schedule.grain)
+    turn = schedule.round_of(queue[stretch], grain)
+    turns = _changes(stretch, turn)
+    shift = schedule.served_by_others(queue[stretch[turns]], turn[turns])
+
+    # Turns between which no other queue was served make one run of the stream.
+    runs = _changes(stretch[turns], shift)
+    grain, stretch, shift = grain[turns[runs]], stretch[turns[runs]], shift[runs]
+    begin = np.maximum(grain * schedule.grain, first[stretch])
+    end = np.where(np.r_[stretch[1:] == stretch[:-1], False], np.roll(begin, -1), (first + size)[stretch])
+    return stretch, begin + shift, end - begin
+
+
+def _cut(batch: pa.RecordBatch, window: int, grain: int, stored_as: str) -> pa.RecordBatch:
+    """Cut documents where a turn ends, on any level, and where a window ends."""
+    begin, doc_tokens = batch["first"].to_numpy(), batch["doc_tokens"].to_numpy()
+    doc, size = np.arange(len(begin)), doc_tokens
+    for level in batch["levels"].flatten():
+        schedule, queue = _schedule(level, window, grain)
+        run, begin, size = _serve(schedule, queue[doc], begin, size)
+        doc = doc[run]
+
+    sequence, run = _spread(begin // window, (begin + size - 1) // window)
     position = np.maximum(begin[run], sequence * window)
-    length = np.minimum(end[run], (sequence + 1) * window) - position
-    start = position - shift[run] - first[doc[run]]
+    length = np.minimum((begin + size)[run], (sequence + 1) * window) - position
+    start = length.cumsum() - length - (doc_tokens.cumsum() - doc_tokens)[doc[run]]
 
     # The pieces tile the batch's ids in order, so their ids are one buffer with new offsets.
     tokens = np.frombuffer(b"".join(batch["ids"].to_pylist()), stored_as).astype("<u4")
@@ -132,19 +172,35 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int, stored_as: st
     return map_batches(typed.toDF("doc_id", "source", "text"), partial(map, encode), schema)
 
 
-def _queues(tokens: DataFrame, mixture: Mapping[str, float], most: int) -> tuple[Column, list[int], list[float]]:
-    """Each row's queue, and the queues' sizes and shares. Queue 0 is shared by all sources without their own."""
-    sizes = summarise(tokens.where("source IS NOT NULL"), ["source"], size="sum(doc_tokens)")
-    ranked = sizes.orderBy(F.col("source").isin(list(mixture)).desc(), F.desc("size"), "source")
-    own = dict(ranked.limit(max(most, len(mixture))).collect())
-    total = tokens.selectExpr("coalesce(sum(doc_tokens), 0)").first()[0]
-
-    queues = {None: total - sum(own.values())} | own
-    unnamed = sum(size for source, size in queues.items() if source not in mixture)
-    share_per_token = max(1 - sum(mixture.values()), 0) / max(unnamed, 1)
-    shares = [mixture.get(source, size * share_per_token) for source, size in queues.items()]
-    names = F.array(*map(F.lit, own)).cast("array<string>")
-    return F.coalesce(F.array_position(names, F.col("source")), F.lit(0)), list(queues.values()), shares
+def _queues(tokens: DataFrame, mixture: Mapping[str, float]) -> DataFrame:
+    """The ``size`` of each source's ``queue``, and its ``share`` of a window."""
+    named = tokens.sparkSession.createDataFrame(
+        pa.table({"source": pa.array(mixture, pa.string()), "target": pa.array(mixture.values(), pa.float64())})
+    )
+    sizes = scratch_table(summarise(tokens, ["source", "queue"], size="sum(doc_tokens)").join(named, "source", "left"))
+    totals = "coalesce(sum(size) FILTER (WHERE target IS NULL), 0)", "sort_array(collect_list(target))"
+    unnamed, targets = sizes.selectExpr(*totals).first()
+    rest = max(1 - sum(mixture.values()), 0) if unnamed else 0
+    share = F.coalesce("target", F.col("size") * (rest / max(unnamed, 1))) / (sum(targets) + rest or 1)
+    return sizes.select("queue", "size", share.alias("share"))
+
+
+def _routes(queues: DataFrame, fan_out: int) -> DataFrame:
+    """Each queue's ``levels`` from the bottom up: its group, its place there, and the members' sizes and shares."""
+    count, depth = queues.count(), 1
+    while fan_out**depth < count:
+        depth += 1
+    nodes, routes = queues.withColumnRenamed("queue", "node"), queues.selectExpr("queue", "queue AS node")
+    for level in reversed(range(depth)):
+        grouped = nodes.selectExpr("*", f"pmod(node, {fan_out**level}) AS group")
+        listed = summarise(grouped, ["group"], members="sort_array(collect_list(struct(node, size, share)))")
+        groups = listed.selectExpr("group", "members.node AS nodes", "members.size AS sizes", "members.share AS shares")
+        seats = groups.selectExpr("*", "posexplode(nodes) AS (place, node)")
+        step = f"struct(group, place, sizes, shares) AS level_{level}"
+        routes = routes.join(seats, "node").selectExpr(*routes.drop("node").columns, step, "group AS node")
+        sums = "aggregate(sizes, 0L, (a, b) -> a + b) AS size", "aggregate(shares, 0D, (a, b) -> a + b) AS share"
+        nodes = groups.selectExpr("group AS node", *sums)
+    return lookup_table(routes.select("queue", F.struct(routes.drop("queue", "node").columns).alias("levels")))
 
 
 def _line_up(queued: DataFrame) -> DataFrame:
@@ -170,7 +226,7 @@ def pack_documents(
     mixture: Mapping[str, float] | None = None,
     end_id: int = 0,
     grain: int = 8,
-    max_queues: int = 64,
+    fan_out: int = 32,
 ) -> DataFrame:
     """Encode ``(doc_id, text, source)`` rows, end each with ``end_id``, and cut them into pieces of sequences.
 
@@ -181,7 +237,7 @@ def pack_documents(
     their sizes, so by default each window mirrors the corpus. Every token is packed exactly once: when a
     queue runs dry, the others fill its room in their proportions. A turn is a multiple of ``grain`` tokens;
     a larger grain gives longer pieces, and proportions that hold over several windows instead of each.
-    Beyond the named sources and ``max_queues``, the smallest sources share one queue with the null source.
+    Every source has its own queue, the null source too. About ``fan_out`` of them make a group.
 
     A null or empty text is the end id alone, and a long one runs over many sequences. Null ids pass through,
     repeated rows are each packed, an empty table has no pieces, and other columns are ignored.
@@ -189,17 +245,14 @@ def pack_documents(
     mixture = dict(mixture or {})
     if min(window, grain) < 1 or any(share <= 0 for share in mixture.values()) or sum(mixture.values()) > 1 + 1e-9:
         raise ValueError("The window, the grain and the shares must be positive, and the shares at most 1 in all")
+    if fan_out < 2:
+        raise ValueError("A group has room for at least two queues")
     stored_as = "<u2" if max(end_id, *vocabulary.token_bytes) < 1 << 16 else "<u4"
     encoded = _encoded(docs, vocabulary, end_id, stored_as)
-    tokens = scratch_table(encoded.selectExpr("*", "xxhash64(doc_id, source, ids) AS draw"), compression="zstd")
-
-    queue, sizes, shares = _queues(tokens, mixture, max_queues)
-    schedule = RoundRobin.plan(sizes, shares, window, grain)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut(batch, schedule, window, stored_as) for batch in batches)
-
-    return map_batches(_line_up(tokens.withColumn("queue", queue)), cut, _PIECES)
+    hashes = "xxhash64(source) AS queue", "xxhash64(doc_id, source, ids) AS draw"
+    tokens = scratch_table(encoded.selectExpr("*", *hashes), compression="zstd")
+    routed = _line_up(tokens).join(_routes(_queues(tokens, mixture), fan_out), "queue")
+    return map_batches(routed, partial(map, partial(_cut, window=window, grain=grain, stored_as=stored_as)), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:

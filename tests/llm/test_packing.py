@@ -69,9 +69,19 @@ def test_windows_hold_the_target_mixture_however_the_work_is_partitioned(spark,
     assert bag(again) == Counter(map(tuple, pieces))
 
 
+@pytest.mark.parametrize("sources", [100, 1000, 1500])
+def test_each_of_very_many_sources_keeps_its_share_from_window_to_window(spark, vocabulary, sources):
+    rows = [(n, " word" * (99 + 100 * (n % sources % 3)), f"source {n % sources}") for n in range(3000)]
+    pieces = pack_documents(documents(spark, rows), vocabulary).drop("ids").toPandas()
+    assert_full_and_gapless(pieces.itertuples(), 1024)
+    served = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).cumsum().to_numpy()
+    due = np.outer(served.sum(axis=1), served[-1] / served[-1].sum())
+    assert served.shape[1] == sources and np.abs(served - due).max() <= 3 * 8
+
+
 def test_assembled_sequences_hold_all_odd_rows_and_pad_only_the_last(spark, vocabulary, ids_of):
     rows = ODD_ROWS + MIXED[:20]
-    pieces = pack_documents(documents(spark, rows), vocabulary, window=1000, end_id=70_000, max_queues=1)
+    pieces = pack_documents(documents(spark, rows), vocabulary, window=1000, end_id=70_000, fan_out=2)
     sequences = assemble_sequences(pieces, window=1000, pad_id=80_000).orderBy("sequence_id").collect()
     stream = np.frombuffer(b"".join(row.ids for row in sequences), "<u4").tolist()
     wanted = [token for _, text, *_ in rows for token in [*ids_of(text), 70_000]]
