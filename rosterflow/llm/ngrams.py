@@ -1,5 +1,6 @@
 """Which hashed n-grams a text contains: of its tokens, and of their shapes."""
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -8,8 +9,10 @@ import numpy as np
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 
-# Longer texts are read in stretches of this many bytes, which no n-gram spans.
+# Longer texts are read in stretches of this many bytes, and on to the end of a token.
 _STRETCH = 1 << 20
+# Three shapes in a row depend on this many tokens before the last.
+_CARRIED = 4
 _SPACE, _WORD, _MARK, _LINE_END = range(4)
 _HASHED_PLACES = 16
 _LENGTH_STEPS = np.array([2, 4, 7, 13, 25])
@@ -25,47 +28,56 @@ def _kind(byte: bytes) -> int:
 _BYTES = [bytes([value]) for value in range(256)]
 _KINDS = np.array([_kind(byte) for byte in _BYTES], np.uint8)
 _CASES = np.array([byte.islower() + 2 * byte.isupper() + 4 * byte.isdigit() for byte in _BYTES], np.uint8)
+_RUN = re.compile(b"|".join(b"[%s]+" % re.escape(bytes(np.flatnonzero(_KINDS == kind).tolist())) for kind in range(4)))
 # Tabulation hashing: a fixed random number for each place in a token and each byte, whatever its case.
 _TABLE = np.random.PCG64(0).random_raw((_HASHED_PLACES, 256))[:, list(b"".join(_BYTES).lower())].ravel()
 
 
-def _tokens_and_shapes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens are words, runs of punctuation, and line ends.
-
-    A word's shape is its mix of cases and digits, its rough length, and which of the two tokens before it
-    it repeats. Shapes let a model learn shouting or stuttering once, and not for every word.
-    """
+def _tokens_and_looks(data: np.ndarray) -> np.ndarray:
+    """Two rows: the hash of each token, and for a word its mix of cases and digits and its rough length, else 0."""
     kinds = _KINDS[data]
     bounds = np.concatenate([[0], np.flatnonzero(kinds[1:] != kinds[:-1]) + 1, [len(data)]])
     starts, lengths = bounds[:-1], bounds[1:] - bounds[:-1]
     places = (np.arange(len(data)) - starts.repeat(lengths)) & (_HASHED_PLACES - 1)
-    visible = kinds[starts] != _SPACE
-    tokens = np.add.reduceat(_TABLE[places * 256 + data], starts)[visible]
+    tokens = np.add.reduceat(_TABLE[places * 256 + data], starts)
+    looks = np.bitwise_or.reduceat(_CASES[data], starts) + 8 * _LENGTH_STEPS.searchsorted(lengths, "right") + 1
+    return np.array([tokens, looks * (kinds[starts] == _WORD)], np.uint64).compress(kinds[starts] != _SPACE, axis=1)
+
 
-    shapes = np.bitwise_or.reduceat(_CASES[data], starts) + 8 * _LENGTH_STEPS.searchsorted(lengths, "right")
-    shapes = shapes[visible] + 1
+def _shapes(tokens: np.ndarray, looks: np.ndarray) -> np.ndarray:
+    """A word's shape is its look, and which of the two tokens before it it repeats.
+
+    Shapes let a model learn shouting or stuttering once, and not for every word.
+    """
+    shapes = looks.astype(np.int64)
     shapes[1:] += 64 * (tokens[1:] == tokens[:-1])
     shapes[2:] += 128 * (tokens[2:] == tokens[:-2])
-    return tokens, np.where(kinds[starts[visible]] == _WORD, shapes.astype(np.uint64), ~tokens)
+    return np.where(looks, shapes.astype(np.uint64), ~tokens)
 
 
-def _ngrams(items: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+def _ngrams(items: np.ndarray, longest: int, carried: int) -> Iterator[np.ndarray]:
+    """The n-grams that end after the items that were carried over."""
     hashes = items * _MIX
     for n in range(1, longest + 1):
-        yield (hashes >> (64 - FEATURE_BITS)).astype(np.int32)
+        yield (hashes[max(carried - n + 1, 0) :] >> (64 - FEATURE_BITS)).astype(np.int32)
         hashes = ((hashes ^ (hashes >> 29))[:-1] + items[n:]) * _MIX
 
 
-def _stretch_ngrams(data: np.ndarray) -> np.ndarray:
-    tokens, shapes = _tokens_and_shapes(data)
-    found = np.sort(np.concatenate([*_ngrams(tokens, 2), *_ngrams(shapes, 3)]))
-    return np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]])
+def _stretch_ngrams(data: bytes) -> Iterator[np.ndarray]:
+    start, carried = 0, np.zeros((2, 0), np.uint64)
+    while start < len(data):
+        end = _RUN.match(data, min(start + _STRETCH, len(data)) - 1).end()
+        read = np.concatenate([carried, _tokens_and_looks(np.frombuffer(data, np.uint8, end - start, start))], axis=1)
+        known = carried.shape[1]
+        found = np.sort(np.concatenate([*_ngrams(read[0], 2, known), *_ngrams(_shapes(*read), 3, known)]))
+        yield np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]])
+        start, carried = end, read[:, -_CARRIED:]
 
 
 def ngram_indicators(text: str) -> np.ndarray:
     """The distinct features of a whole text: 1- and 2-grams of tokens, and 1- to 3-grams of shapes.
 
-    Every text begins with a line end, so even the empty one has a feature.
+    Tokens are words, runs of punctuation, and line ends. Every text begins with a line end, so even the empty one
+    has a feature. Where a long text is cut for reading makes no difference.
     """
-    data = np.frombuffer(b"\n" + text.encode(), np.uint8)
-    return reduce(np.union1d, (_stretch_ngrams(data[at : at + _STRETCH]) for at in range(0, len(data), _STRETCH)))
+    return reduce(np.union1d, _stretch_ngrams(b"\n" + text.encode()))

@@ -23,7 +23,7 @@ _CALIBRATION_FOLDS = 3
 # Slope and intercept of the score. Without examples every margin is 0, and this keeps every document.
 _PRIOR_CALIBRATION = np.array([4.0, 1.0])
 _TOLERANCE = 0.05
-_MOST_EPOCHS = 40
+_MOST_EPOCHS = 10_000
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,10 @@ def log_count_ratios(labelled: DataFrame, smoothing: float = 1.0) -> np.ndarray:
 def dual_coordinate_descent(
     rows: Sequence[np.ndarray], labels: np.ndarray, ratios: np.ndarray, cost: float
 ) -> QualityModel:
-    """Minimise half the squared weights plus ``cost`` times the hinge loss, one example's multiplier at a time."""
+    """Minimise half the squared weights plus ``cost`` times the hinge loss, one example's multiplier at a time.
+
+    It runs until no multiplier moves by more than the tolerance, and raises if that never comes.
+    """
     weights, bias, multipliers = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
     order, active = np.random.default_rng(0), np.arange(len(rows))
     for _ in range(_MOST_EPOCHS):
@@ -95,9 +98,9 @@ def dual_coordinate_descent(
         # Only the support vectors are revisited until they settle; then all examples must confirm it.
         settled = largest_step < _TOLERANCE
         if settled and len(active) == len(rows):
-            break
+            return QualityModel(ratios, weights, float(bias))
         active = np.arange(len(rows)) if settled else np.flatnonzero(multipliers)
-    return QualityModel(ratios, weights, float(bias))
+    raise ArithmeticError(f"The support vectors have not settled after {_MOST_EPOCHS} passes; lower the cost")
 
 
 def _collect_sample(sample: DataFrame, most_indicators: int) -> tuple[list[np.ndarray], np.ndarray]:

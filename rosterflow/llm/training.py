@@ -65,5 +65,5 @@ def fit_logistic(
             step /= 2
         fitted -= step
         if np.abs(step).max() < 1e-8:
-            break
-    return fitted
+            return fitted
+    raise ArithmeticError("The calibration does not converge")

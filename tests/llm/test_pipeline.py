@@ -32,9 +32,12 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus, ids_of):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:2])
 def test_the_filters_pass_odd_rows_unchanged(spark, corpus, name, stage):
-    docs = documents(spark, ODD_ROWS)
-    kept = bag(stage(spark, docs, corpus))
-    assert kept == bag(docs) if name == "toxicity" else kept <= bag(docs)
+    good, toxic = stored(corpus, "labels", value="quality"), stored(corpus, "labels", value="toxic")
+    prose = max((text for n, text in stored(corpus).items() if good.get(n) and not toxic[n]), key=len)
+    docs = documents(spark, [*ODD_ROWS, (None, prose), (7, prose), (7, prose)])
+    model = jobs.quality_model(spark, corpus)
+    wanted = {row: n for row, n in bag(docs).items() if name == "toxicity" or model.score(row[1] or "") >= 0.7}
+    assert bag(stage(spark, docs, corpus)) == wanted and sum(n for row, n in wanted.items() if row[1] == prose) == 3
 
 
 def test_a_corpus_without_rows_or_labels_gives_no_pieces(spark, corpus, tmp_path):

@@ -1,18 +1,22 @@
 """The quality classifier: its parts against direct computation, and the whole on held-out labels."""
 
+import re
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from rosterflow.llm import jobs
+from rosterflow.llm import jobs, ngrams, quality
 from rosterflow.llm.ngrams import ngram_indicators
 from rosterflow.llm.quality import dual_coordinate_descent, fit_quality_model, log_count_ratios, score_quality
 from tests.expected import bag
-from tests.llm.samples import ODD_ROWS, documents, stored
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, stored, tricky_texts
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +65,55 @@ def test_a_mislabelled_example_pulls_no_harder_than_the_cost():
     assert [model.margin(row) for row in rows[9:11]] == pytest.approx([1, -1], abs=0.15)
 
 
+def test_descent_reaches_the_optimum_that_projected_gradients_find(monkeypatch):
+    draw = np.random.default_rng(1)
+    rows, ratios = [np.unique(draw.integers(30, size=8)) for _ in range(60)], draw.normal(size=30)
+    labels = np.array([ratios[row].sum() + draw.normal() > 0 for row in rows], int)
+    scaled = np.array([np.isin(np.arange(30), row) * ratios for row in rows])
+    signed = np.c_[scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(60)] * (2 * labels - 1)[:, None]
+    multipliers = np.zeros(60)
+    for _ in range(60_000):
+        multipliers = np.clip(multipliers + 0.01 * (1 - signed @ (multipliers @ signed)), 0, 2)
+    monkeypatch.setattr(quality, "_TOLERANCE", 1e-6)
+    model = dual_coordinate_descent(rows, labels, ratios, cost=2)
+    assert [*model.weights, model.bias] == pytest.approx(multipliers @ signed, abs=0.01)
+
+    monkeypatch.setattr(quality, "_MOST_EPOCHS", 3)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        dual_coordinate_descent(rows, labels, ratios, cost=2)
+
+
+def plain_indicators(text: str) -> list[int]:
+    found = re.findall(rb"([0-9A-Za-z\x80-\xff]+)|(\n+|[^0-9A-Za-z\x80-\xff\s]+)", b"\n" + text.encode())
+    tokens, shapes, features = [], [], set()
+    for word, other in found:
+        token = sum(int(ngrams._TABLE[n % 16 * 256 + byte]) for n, byte in enumerate(word or other)) % 2**64
+        cases = sum(bit for bit, kind in {1: b"[a-z]", 2: b"[A-Z]", 4: b"[0-9]"}.items() if re.search(kind, word))
+        look = 1 + cases + 8 * sum(len(word) >= step for step in (2, 4, 7, 13, 25))
+        repeats = 64 * (tokens[-1:] == [token]) + 128 * (tokens[-2:-1] == [token])
+        shapes.append(look + repeats if word else 2**64 - 1 - token)
+        tokens.append(token)
+    for items, longest in [(tokens, 2), (shapes, 3)]:
+        for start in range(len(items)):
+            mixed = 0
+            for item in items[start : start + longest]:
+                mixed = ((mixed ^ mixed >> 29) + item) * int(ngrams._MIX) % 2**64
+                features.add(mixed >> 46)
+    return sorted(features)
+
+
+@given(tricky_texts, st.sampled_from([1, 2, 5, 1 << 20]))
+def test_the_features_are_those_of_reading_token_by_token_wherever_the_text_is_cut(text, stretch):
+    with patch.object(ngrams, "_STRETCH", stretch):
+        assert ngram_indicators(text[:300] + " So so SO.").tolist() == plain_indicators(text[:300] + " So so SO.")
+
+
+def test_a_text_of_megabytes_has_the_features_of_an_uncut_reading():
+    cut = ngram_indicators(text := LONG_TEXT * 11)
+    with patch.object(ngrams, "_STRETCH", 1 << 30):
+        assert len(text) > 3 << 20 and cut.tolist() == ngram_indicators(text).tolist()
+
+
 def test_the_end_of_a_very_long_text_counts():
     assert set(ngram_indicators("word " * 500_000 + "last")) > set(ngram_indicators("word " * 500_000))
 
