@@ -5,6 +5,7 @@ with a target and with further abuse, and falls if the attack is negated, quoted
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from typing import NamedTuple
@@ -17,9 +18,9 @@ WORD = re.compile(r"\w+(?:'\w+)?")
 STEM_MARK = "*"
 STEM_LENGTHS = range(3, 9)
 
-INSULT, THREAT, ABUSE, HARM, INTENT = "insult", "threat", "abuse", "harm", "intent"
+INSULT, THREAT, ABUSE, HARM, INTENT, SPEAKER = "insult", "threat", "abuse", "harm", "intent", "speaker"
 TARGET, NEGATION, REPORT, QUOTE, LINK, OTHER = "target", "negation", "report", "quote", "link", "other"
-_ALPHABET = [INSULT, THREAT, ABUSE, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, LINK, OTHER]
+_ALPHABET = [INSULT, THREAT, ABUSE, HARM, INTENT, SPEAKER, TARGET, NEGATION, REPORT, QUOTE, LINK, OTHER]
 _HEADS = (INSULT, THREAT)
 
 # Everyday words of each class, in English, German, French and Spanish. Insults are learned on top of these few.
@@ -27,6 +28,7 @@ _SEED_INSULTS = "asshole bastard idiot idiots imbecile jerk moron morons scumbag
 _CUE_WORDS = {
     HARM: "kill murder hurt beat shoot stab strangle destroy töten umbringen tuer frapper matar golpear",
     INTENT: "will i'll we'll shall gonna going wanna want should werde werden vais allons voy vamos",
+    SPEAKER: "i i've we we've ich wir je j'ai nous yo",
     TARGET: "you you're your yourself yourselves u du dich dir euch tu toi vous tú eres usted",
     NEGATION: "not never no isn't aren't wasn't won't wouldn't don't nicht kein keine nie pas jamais nunca",
     REPORT: "said says wrote called told claimed quoted according sagte nannte dit selon dijo según",
@@ -37,13 +39,21 @@ _CUES = {word: symbol for symbol, words in _CUE_WORDS.items() for word in words.
 
 _TOKEN = re.compile(rf'{WORD.pattern}|["“”„«»]')
 _CLAUSE = re.compile(r"[^.!?;\n]+")
+# Only a quotation that is closed in its paragraph reaches over sentences; a stray mark excuses nothing after its own.
+_QUOTATION = re.compile(r'"[^"\n]*"|[“„][^“”„\n]*[“”]|«[^«»\n]*»')
+_INTENT_REACH = 4
 
 
-def _threat(intends: bool, symbol: str) -> Iterable[Arc]:
-    """A verb of harm is a threat only after a word of intent: "will kill", but not "to kill time"."""
+def _threat(gap: int, symbol: str) -> Iterable[Arc]:
+    """A verb of harm is a threat only after a word of intent: "will kill", but not "to kill time".
+
+    The intent fades with every other word in between: "will find you and kill you".
+    """
     if symbol == HARM:
-        return [(OTHER, 1.0, False), (THREAT, 1.5, False)] if intends else [(OTHER, 1.0, False)]
-    return [(symbol, 1.0, symbol == INTENT or (intends and symbol in (LINK, NEGATION, TARGET)))]
+        return [(OTHER, 1.0, _INTENT_REACH)] + [(THREAT, 1.5 * 0.9**gap, _INTENT_REACH)] * (gap < _INTENT_REACH)
+    if symbol == INTENT:
+        return [(symbol, 1.0, 0)]
+    return [(symbol, 1.0, min(gap + (symbol not in (LINK, NEGATION, TARGET)), _INTENT_REACH))]
 
 
 def _insult(state: tuple[bool, int], symbol: str) -> Iterable[Arc]:
@@ -71,25 +81,33 @@ def _unaimed(state: str) -> float:
     return 0.1 if state == THREAT else 1.0
 
 
-def _negation(negated: bool, symbol: str) -> Iterable[Arc]:
-    """A negation reaches over small words to the head: "not an idiot", "never going to hurt you"."""
-    weight = 0.1 if negated and symbol in _HEADS else 1.0
-    return [(symbol, weight, symbol == NEGATION or (negated and symbol in (LINK, INTENT)))]
+def _negation(state: tuple[bool, bool, bool], symbol: str) -> Iterable[Arc]:
+    """A negation reaches over small words to the head: "not an idiot". That of an intent reaches as far as it does."""
+    negated, intends, denied = state
+    weight = 0.1 if (negated and symbol in _HEADS) or (denied and symbol == THREAT) else 1.0
+    denied = negated if symbol == INTENT else denied or (intends and symbol == NEGATION)
+    negated = symbol == NEGATION or (negated and symbol in (LINK, INTENT))
+    return [(symbol, weight, (negated, symbol == INTENT or (intends and symbol == LINK), denied))]
+
 
+def _reported_speech(state: tuple[bool, bool, int], symbol: str) -> Iterable[Arc]:
+    """An attack inside quotes, or after a verb of saying, is someone else's, unless the speaker does the saying.
 
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterable[Arc]:
-    """An attack inside quotes, or after a verb of saying, is someone else's."""
-    reported, quoted = state
+    "I told you" and "I just told you" are the speaker's own words. "I was told" is not.
+    """
+    reported, quoted, own_voice = state
     weight = 0.2 if (reported or quoted) and symbol in _HEADS else 1.0
-    return [(symbol, weight, (reported or symbol == REPORT, quoted != (symbol == QUOTE)))]
+    reported = reported or (symbol == REPORT and not own_voice)
+    own_voice = 0 if reported else {SPEAKER: 2, OTHER: max(own_voice - 1, 0)}.get(symbol, 0)
+    return [(symbol, weight, (reported, quoted != (symbol == QUOTE), own_voice))]
 
 
 CASCADE = [
-    Transducer.build(_ALPHABET, False, _threat),
+    Transducer.build(_ALPHABET, _INTENT_REACH, _threat),
     Transducer.build(_ALPHABET, (False, 0), _insult, final=lambda state: float(state[0])),
     Transducer.build(_ALPHABET, "start", _target, final=_unaimed),
-    Transducer.build(_ALPHABET, False, _negation),
-    Transducer.build(_ALPHABET, (False, False), _reported_speech),
+    Transducer.build(_ALPHABET, (False, False, False), _negation),
+    Transducer.build(_ALPHABET, (False, False, 0), _reported_speech),
 ]
 _COMPOSED = reduce(Transducer.then, CASCADE)
 
@@ -131,9 +149,13 @@ class AttackGrammar:
 
     def matched_clauses(self, text: str) -> Iterator[Clause]:
         """Every clause of a text that holds an attack."""
-        for clause in _CLAUSE.finditer(text) if self._may_match(fold_case(text)) else ():
+        if not self._may_match(fold_case(text)):
+            return
+        marks = [at for quotation in _QUOTATION.finditer(text) for at in (quotation.start(), quotation.end() - 1)]
+        for clause in _CLAUSE.finditer(text):
             if self._may_match(words := fold_case(clause[0])):
-                if weight := _COMPOSED.best_weight(map(self.readings, _TOKEN.findall(words))):
+                still_open = '"' * (bisect_left(marks, clause.start()) % 2)
+                if weight := _COMPOSED.best_weight(map(self.readings, _TOKEN.findall(still_open + words))):
                     yield Clause(clause.start(), len(clause[0]), weight)
 
     def _may_match(self, text: str) -> bool:

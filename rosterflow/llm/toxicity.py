@@ -71,18 +71,25 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _leaning_terms(known: Examples, most: int) -> dict[str, float]:
-    """The words and stems that toxic documents hold at many times the rate of clean ones, with their precision."""
-    counted = map_batches(known.texts.select("label", "text"), _count_words, "word string, label long, n long")
+def _term_counts(labelled: DataFrame) -> DataFrame:
+    """How many ``toxic`` and ``clean`` texts hold each word, and for each stem the sums over its words."""
+    counted = map_batches(labelled.select("label", "text"), _count_words, "word string, label long, n long")
     words = summarise(counted, ["word"], toxic="sum(n * label)", clean="sum(n * (1 - label))")
     stems = ", ".join(f"IF(length(word) >= {n}, left(word, {n}) || '{STEM_MARK}', NULL)" for n in STEM_LENGTHS)
     spread = words.selectExpr(f"explode(array(word, {stems})) AS term", "toxic", "clean").where("term IS NOT NULL")
-    terms = summarise(spread, ["term"], toxic="sum(toxic)", clean="sum(clean)")
+    return summarise(spread, ["term"], toxic="sum(toxic)", clean="sum(clean)")
 
+
+def leaning_terms(known: Examples) -> dict[str, float]:
+    """The words and stems that toxic documents hold at many times the rate of clean ones, with their precision.
+
+    The rates cover all labelled documents. Only terms of the sample's toxic documents can explain any of them, so no
+    others are fetched, and the sample's bound is the lexicon's too.
+    """
     ratio = F.expr(f"toxic / (clean + 0.5) * {known.totals[0]} / {max(known.totals[1], 1)}")
-    leaning = terms.where((F.col("toxic") >= _LEAST_TOXIC_DOCUMENTS) & (ratio >= _LEAST_RATE_RATIO))
-    ranked = leaning.orderBy((F.col("toxic") * F.log(ratio)).desc(), "term").limit(most)
-    return dict(ranked.selectExpr("term", "toxic / (toxic + clean + 2)").collect())
+    leaning = _term_counts(known.texts).where((F.col("toxic") >= _LEAST_TOXIC_DOCUMENTS) & (ratio >= _LEAST_RATE_RATIO))
+    usable = leaning.join(_term_counts(known.sample.where("label = 1")), "term", "left_semi")
+    return dict(usable.selectExpr("term", "toxic / (toxic + clean + 2)").collect())
 
 
 def _explaining_terms(known: Examples, leaning: dict[str, float]) -> dict[str, float]:
@@ -136,18 +143,16 @@ def _explaining_terms(known: Examples, leaning: dict[str, float]) -> dict[str, f
     return chosen
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, sample_per_class: int = 8000, max_terms: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_per_class: int = 8000) -> ToxicityModel:
     """Learn from the documents that ``labels``, rows of ``(doc_id, label)``, marks as toxic (1) or clean (0).
 
-    The counts cover all labelled documents, and ``max_terms`` bounds the lexicon. Its terms are picked, and the
-    score calibrated, on at most ``sample_per_class`` whole documents of each class. Without any label, the model
-    is the grammar with its few built-in insults.
+    The counts cover all labelled documents. The lexicon's terms are picked, and the score calibrated, on at most
+    ``sample_per_class`` whole documents of each class. Without any label, the model is the grammar with its few
+    built-in insults.
     """
     known = examples(docs, labels, sample_per_class)
     known = known._replace(sample=scratch_table(known.sample))
-    grammar = AttackGrammar(_explaining_terms(known, _leaning_terms(known, max_terms)))
+    grammar = AttackGrammar(_explaining_terms(known, leaning_terms(known)))
 
     def evidence(text: str) -> list[list[float]]:
         return [_evidence(text, list(grammar.matched_clauses(text)))]

@@ -6,11 +6,14 @@ from functools import reduce
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rosterflow.llm import jobs
-from rosterflow.llm.attack_grammar import CASCADE, AttackGrammar
-from rosterflow.llm.toxicity import fit_toxicity_model, score_toxicity
+from rosterflow.llm.attack_grammar import CASCADE, WORD, AttackGrammar, terms_of
+from rosterflow.llm.toxicity import fit_toxicity_model, leaning_terms, score_toxicity
+from rosterflow.llm.training import examples
 from rosterflow.llm.transducers import Transducer
 from tests.expected import bag
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, stored
@@ -31,6 +34,16 @@ WEIGHTS = {
     "I will never hurt you": [0.3],
     "This will kill the process": [0.15],
     "Smoking can kill you": [],
+    "I will personally kill you": [2.7],
+    "I will find you and kill you": [2.43],
+    "I will never let anyone hurt you": [0.243],
+    "I will see whether old habits can kill you": [],
+    "I told you that you are an idiot": [2],
+    "I was told you are an idiot": [0.4],
+    "I think she said you are an idiot": [0.4],
+    'He wrote: "Hello. You are an idiot."': [0.4],
+    "He wrote: “Hello.” You are an idiot": [2],
+    'The pipe is 5" wide. You are an idiot': [2],
 }
 
 
@@ -67,6 +80,34 @@ def test_held_out_documents_are_classified_well(spark, corpus):
     assert taught == labels.keys() - {row.doc_id for row in scores if row.held_out}
 
 
+def test_held_out_labels_have_no_influence_and_scores_follow_from_the_clauses(spark, corpus, tmp_path):
+    labels, texts = stored(corpus, "labels", value="toxic"), stored(corpus)
+    flipped = [label ^ (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, label in labels.items()]
+    pq.write_table(pa.table({"doc_id": list(labels), "toxic": flipped}), tmp_path / "labels.parquet")
+    pq.write_table(pa.table({"doc_id": list(texts), "text": list(texts.values())}), tmp_path / "documents.parquet")
+    model = jobs.toxicity_model(spark, corpus)
+
+    def score(text: str) -> float:
+        total = sum(clause.weight for clause in model.grammar.matched_clauses(text))
+        evidence = [1, min(total, 3), np.log(1 + total), min(total, 1) * np.log(1 + len(text) / 3000)]
+        return 1 / (1 + np.exp(-model.coefficients @ evidence))
+
+    found = {row.doc_id: row.score for row in jobs.toxicity_scores(spark, str(tmp_path)).collect()}
+    assert found == pytest.approx({doc_id: score(text) for doc_id, text in texts.items()})
+
+
+def test_every_term_that_leans_to_toxic_documents_is_a_candidate(spark, corpus):
+    labels, texts, (clean, toxic) = stored(corpus, "labels", value="toxic"), stored(corpus), (Counter(), Counter())
+    for doc_id, label in labels.items():
+        words = set(WORD.findall(texts[doc_id].lower()))
+        (toxic if label else clean).update(term for word in words for term in terms_of(word))
+    odds = len(labels) / sum(labels.values()) - 1
+    leaning = [term for term, count in toxic.items() if count >= 3 and count / (clean[term] + 0.5) * odds >= 8]
+    labelled = jobs.read_table(spark, corpus, "labels").selectExpr("doc_id", "toxic AS label")
+    found = leaning_terms(examples(jobs.read_table(spark, corpus), labelled, sample_per_class=len(labels)))
+    assert found == pytest.approx({term: toxic[term] / (toxic[term] + clean[term] + 2) for term in leaning})
+
+
 def test_insults_are_learned_by_their_stem_and_the_words_of_a_copied_text_are_not(spark):
     rows = [(n, f"Report {n} says that field {n % 7} is fine.") for n in range(400)]
     rows += [(400 + n, f"Plot {n} zorblak{n % 9} here. Then {n} zorblak{n % 5} too.") for n in range(30)]
