@@ -1,15 +1,17 @@
 """The main text of web pages, found from the distribution of text over line blocks.
 
-A page is stripped of its markup, which leaves one line per block of text and empty lines where layout
-was. Summed over a sliding window of lines, the length of the text surges where the article begins and dives
-to nothing where it ends. Pages are read inside the scan, and nothing is shuffled.
+A page is stripped of its markup, which leaves one line per block of text, and empty lines where the layout moves on
+to another container. Summed over a sliding window of lines, the length of the text surges where the article begins
+and dives to nothing where it ends. What the markup says of a line, such as that it is a link or lies in a footer,
+only changes the length that it counts with; the surges and dives alone decide what is kept. Pages are read inside the
+scan, and nothing is shuffled.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from html import unescape
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ _PARAGRAPHS = frozenset("blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h
 _LAYOUT = frozenset(
     "address article aside body center details div figure footer form header main nav section summary table".split()
 )
-_FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option p td th".split())
 # Words by which pages commonly name their furniture in class, id and role attributes.
@@ -33,8 +35,16 @@ _FURNITURE_NAMES = frozenset(
     "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
+_PAGE_FURNITURE_NAMES = _FURNITURE_NAMES | {"header"}
+# Words that say only where a thing lies or what holds it, so that "share-buttons" is as much furniture as "share".
+_PLACING_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container form icons inner item items left links list "
+    "main page panel posts primary right section signup site slot stories thread top unit wrap wrapper".split()
+)
 # A name with one of these words, such as "has-sidebar" or "tag-social", describes the content and not furniture.
 _DESCRIBING_NAMES = frozenset("category enabled free has no tag with without".split())
+# The length of a line of links. It keeps a block from diving, but neither begins nor ends a stretch of text.
+_TRACE = 1
 
 # Every branch also ends at the end of the page, so broken markup is read in one pass.
 _MARKUP = re.compile(
@@ -49,40 +59,57 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})?[0-9]*+(?<=[0-9]{9})")
 
 
 class _Element(NamedTuple):
-    """An open element, with what it and its ancestors make of the text inside."""
+    """An open element, with what it and its ancestors make of the text inside.
+
+    It is ``doubtful`` if only part of its name is that of furniture, as in "social-impact". ``box`` and ``outer`` are
+    the positions of the two innermost layout elements around it.
+    """
 
     name: str = ""
     furniture: bool = False
+    doubtful: bool = False
+    form: bool = False
     article: bool = False
     link: bool = False
+    block: str = ""
+    box: int = 0
+    outer: int = 0
 
 
 class _Line(NamedTuple):
-    """A block of text, or a gap. ``weight`` counts the characters outside links, without white space."""
+    """A block of text, its ``length`` outside links and without white space, and the element of its last words."""
 
     text: str
-    weight: int
-    article: bool
+    length: int
+    element: _Element
 
 
-def _enter(parent: _Element, name: str, attributes: str) -> _Element:
+def _enter(parent: _Element, name: str, attributes: str, position: int) -> _Element:
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     article = name in ("article", "main") or values.get("role") in ("article", "main")
-    named = (set(re.split("[^a-z]+", label)) for label in labels if name not in ("html", "body", "main"))
-    words = {word for label in named if label.isdisjoint(_DESCRIBING_NAMES) for word in label}
+    suspect = _FURNITURE_NAMES if parent.article else _PAGE_FURNITURE_NAMES
+    named = (set(re.findall("[a-z]+", label)) for label in labels if name not in ("html", "body", "main"))
+    named = [words for words in named if words & suspect and not words & _DESCRIBING_NAMES]
     furniture = (
         name in _FURNITURE
-        or not words.isdisjoint(_FURNITURE_NAMES)
-        or ((name == "header" or "header" in words) and not parent.article)
+        or name == ("form" if parent.article else "header")
+        or any(words - suspect <= _PLACING_NAMES for words in named)
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
     )
-    # Some sites wrap the whole page in a form, or never close their menu; the main element is content anyway.
-    inherited = parent.furniture and name != "main"
-    # Links mark menus, but a linked heading or paragraph of the article is part of its text.
-    link = parent.link or (name == "a" and not (parent.article and parent.name in _PROSE))
-    return _Element(name, furniture or inherited, article or parent.article, link)
+    return _Element(
+        name,
+        # Some sites never close their menu; the main element is content anyway.
+        furniture or (parent.furniture and name != "main"),
+        bool(named or parent.doubtful) and not article,
+        name == "form" or parent.form,
+        article or parent.article,
+        # Links mark menus, but a linked heading or paragraph of the article is part of its text.
+        parent.link or (name == "a" and not (parent.article and parent.name in _PROSE)),
+        name if name in _PARAGRAPHS or name in _LAYOUT else parent.block,
+        *((position, parent.box) if name in _LAYOUT and name != "body" else (parent.box, parent.outer)),
+    )
 
 
 def _strip_markup(html: str) -> Iterator[tuple[str, str, _Element]]:
@@ -101,7 +128,7 @@ def _strip_markup(html: str) -> Iterator[tuple[str, str, _Element]]:
         while 0 <= still_open < open_names[ended]:
             open_names[stack.pop().name] -= 1
         if name and not tag["closing"] and name not in _VOID and not tag["attributes"].endswith((" /", '"/')):
-            stack.append(_enter(stack[-1], name, tag["attributes"]))
+            stack.append(_enter(stack[-1], name, tag["attributes"], position))
             open_names[name] += 1
     yield html[position:], "body", stack[-1]
 
@@ -114,32 +141,71 @@ def _decode(text: str) -> str:
 
 
 def _lines(html: str) -> Iterator[_Line]:
-    parts, linked, article = [], 0, False
+    """Every block of a page's text. A button or the like amid other words goes with the markup."""
+    parts: list[tuple[str, _Element]] = []
     for text, tag, element in _strip_markup(html):
-        if element.furniture:
-            continue
-        if text:
-            parts.append(_decode(text))
-            linked += len("".join(parts[-1].split())) if element.link else 0
-            article = element.article
-        if tag == "br":
-            parts.append(" ")
-        elif tag in _PARAGRAPHS or tag in _LAYOUT:
-            if block := " ".join("".join(parts).split()):
-                yield _Line(block, len(block) - block.count(" ") - linked, article)
-            parts, linked = [], 0
-            if tag in _LAYOUT and not element.article:
-                yield _Line("", 0, False)
-
-
-def _surges_and_dives(weights: list[int], window: int, surge: int) -> Iterator[range]:
-    """The ranges of lines from where the block length surges to where it dives to nothing."""
-    blocks = [sum(weights[line : line + window]) for line in range(len(weights))]
-    threshold = min(surge, max(blocks, default=0) / 2)
-    for filled, run in groupby(range(len(blocks)), key=lambda line: blocks[line] > 0):
-        lines = list(run)
-        if filled and max(blocks[line] for line in lines) >= threshold:
-            yield range(next(line for line in lines if weights[line]), lines[-1] + 1)
+        if text or tag == "br":
+            parts.append((_decode(text) + " " * (tag == "br"), element))
+        if parts and (tag in _PARAGRAPHS or tag in _LAYOUT):
+            spoken = [owner for words, owner in parts if words.strip()]
+            if own := [owner for owner in spoken if not owner.furniture]:
+                spoken, parts = own, [part for part in parts if not part[1].furniture]
+            if spoken:
+                block = " ".join("".join(words for words, _ in parts).split())
+                linked = sum(len("".join(words.split())) for words, owner in parts if owner.link)
+                yield _Line(block, len(block) - block.count(" ") - linked, spoken[-1])
+            parts = []
+
+
+def _counting_lines(lines: list[_Line], surge: int) -> set[int]:
+    """The numbers of the lines that the markup allows to be main text. A form counts if it wraps the page."""
+    usable = [number for number, line in enumerate(lines) if not line.element.furniture]
+    if any(lines[number].element.article and lines[number].length for number in usable):
+        return {number for number in usable if lines[number].element.article}
+    free = [number for number in usable if not lines[number].element.form]
+    outside, everywhere = (sum(lines[number].length for number in numbers) for numbers in (free, usable))
+    return set(usable if everywhere - outside > max(outside, surge / 2) else free)
+
+
+def _weight(line: _Line, surge: int) -> int:
+    """The length that a line counts with. A title surges by itself, and so does any line of a marked article."""
+    element = line.element
+    if not line.length:
+        return _TRACE if element.box else 0
+    if element.doubtful and element.block not in _PARAGRAPHS and line.length < surge / 2:
+        return 0
+    bonus = surge if element.article or element.block == "h1" else 0
+    return _TRACE + bonus + (-(-line.length // 2) if element.doubtful else line.length)
+
+
+def _distribution(lines: list[_Line], window: int, surge: int) -> Iterator[tuple[str, int]]:
+    """Each line's text and weight, with a window of empty lines wherever another container begins."""
+    counting, previous = _counting_lines(lines, surge), None
+    # A layout element with nothing but bare text in it is a paragraph of the element around it.
+    containers = {line.element.box if line.element.block in _PARAGRAPHS else line.element.outer for line in lines}
+    for number, line in enumerate(lines):
+        weight, element = _weight(line, surge) if number in counting else 0, line.element
+        container = "article" if element.article else element.box if element.box in containers else element.outer
+        if previous != (previous := container if weight else None):
+            yield from [("", 0)] * window
+        yield line.text, weight
+
+
+def surges_and_dives(weights: Sequence[int], window: int, surge: int) -> list[range]:
+    """The stretches of text between the first surge of the block length and the dive after the last.
+
+    A stretch runs from where the length rises from nothing to where it dives to nothing again.
+    """
+    sums = [*accumulate([*weights, *[0] * window], initial=0)]
+    blocks = [sums[line + window] - sums[line] for line in range(len(weights))]
+    stretches, peaks = [], []
+    for _, run in groupby(range(len(blocks)), key=lambda line: blocks[line] > 0):
+        if text := [line for line in run if weights[line] > _TRACE]:
+            stretches.append(range(text[0], text[-1] + 1))
+            peaks.append(max(blocks[line] for line in text))
+    threshold = min(surge, max(peaks, default=0) / 2)
+    surging = [number for number, peak in enumerate(peaks) if peak >= threshold]
+    return stretches[surging[0] : surging[-1] + 1] if surging else []
 
 
 def _headed_article(html: str) -> int:
@@ -156,12 +222,12 @@ def _headed_article(html: str) -> int:
 
 def _main_text(html: str, window: int, surge: int) -> str:
     lines = list(_lines(html.removeprefix("\N{BYTE ORDER MARK}")))
-    declared = any(line.article and line.weight for line in lines)
-    lines = [line if line.article or not declared else _Line("", 0, False) for line in lines]
-    kept = _surges_and_dives([line.weight for line in lines], window, surge)
-    text = "\n\n".join(lines[line].text for stretch in kept for line in stretch if lines[line].text)
+    laid_out = list(_distribution(lines, window, surge))
+    kept = surges_and_dives([weight for _, weight in laid_out], window, surge)
+    text = "\n\n".join(filter(None, (laid_out[line][0] for stretch in kept for line in stretch)))
+    declared = any(line.length and line.element.article and not line.element.furniture for line in lines)
     if not declared and (start := _headed_article(html)):
-        # A wrapper such as "content-sidebar-wrap" only looks like furniture. Read from the article on, it is gone.
+        # A wrapper such as "sidebar-wrap" may only look like furniture. Read from the article on, it is gone.
         return max(text, _main_text(html[start:], window, surge), key=len)
     return text
 
@@ -171,11 +237,12 @@ def extract_main_text(
 ) -> DataFrame:
     """Per row: the columns ``keep``, the main ``text`` of its ``html``, and ``n_chars``, that text's code points.
 
-    A block is ``window`` lines, and its length leaves out the text of links. A stretch between two dives is
-    kept whole if it surges to ``surge`` characters, or on a sparse page to half of the page's highest block.
-    What a page itself marks as furniture goes with the markup: menus, headers, footers, sidebars, notices,
-    adverts, forms and comments, and all that lies outside its article if it marks one. Where that would leave no
-    article, one with a top-level heading is taken after all if it is longer than the rest of the page's text.
+    A block is ``window`` lines, and its length leaves out the text of links. It surges at ``surge`` characters, or on
+    a sparse page at half of the page's highest block. All text from the first surge to the dive after the last is
+    kept, short paragraphs and lists of links too, except where the length dives to nothing in between. What a page
+    itself marks as furniture has no length: menus, headers, footers, sidebars, notices, adverts, forms and comments,
+    and all that lies outside its article if it marks one. A name that merely contains such a word halves the length
+    of prose and never removes it.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an
     empty line. Null html, or html without text, gives the empty text; broken or very long html is read to its

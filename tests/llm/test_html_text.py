@@ -3,15 +3,44 @@
 import re
 from html import unescape
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from rosterflow.llm import jobs
-from rosterflow.llm.html_text import extract_main_text
+from rosterflow.llm.html_text import extract_main_text, surges_and_dives
 from tests.llm.samples import stored
 
 STORY = "The river rose overnight and the town woke to find its bridges gone. " * 4 + "Nobody was hurt."
 LINKS = "".join(f"<li><a href='/{n}'>Section number {n}</a>" for n in range(8))
+SOURCES = "<ul>" + "".join(f"<li><a href='/{n}'>Source {n}</a></li>" for n in range(4)) + "</ul>"
+LISTED = "\n\n".join(f"Source {n}" for n in range(4))
 CASES = {
+    **{
+        f"links amid short paragraphs of {tag}": (
+            f"<{tag}><h1>Flood</h1><p>In short.</p>{SOURCES}<p>{STORY}</p>{SOURCES}<p>The end.</p></{tag}><p>© 2031",
+            f"Flood\n\nIn short.\n\n{LISTED}\n\n{STORY}\n\n{LISTED}\n\nThe end.",
+        )
+        for tag in ("article", "div")
+    },
+    "sections named in part like furniture": (
+        f"<article><p>{STORY}</p><h2 id=market-share>Share</h2><section id=social-impact><p>Large.</p></section>"
+        "<div class=ad-leaderboard>Buy now</div><div class=share-buttons><p>Tell a friend</p></div>"
+        "<section id=related-work><ul><li>An earlier flood</ul></section></article>",
+        f"{STORY}\n\nShare\n\nLarge.\n\nAn earlier flood",
+    ),
+    "article open for comments": ("<article class='post comments-open'>Bare<p>Text</article>", "Bare\n\nText"),
+    "division in a wrapper": (
+        f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{STORY}</div></div><div>© 2031</div>",
+        STORY,
+    ),
+    "division in a form": (f"<form><nav>Menu</nav><div><p>{STORY}</p></div><div><p>© 2031</p></div></form>", STORY),
+    "only a form": ("<form><p>Your name<input></p><p>Your password<input></p></form>", ""),
+    "form amid a plain story": (f"<p>{STORY}</p><form><p>Sign up</p></form><p>{STORY}</p>", f"{STORY}\n\n{STORY}"),
+    "caption between surges": (f"<p>{STORY}<figure><p>A map</figure><p>{STORY}", f"{STORY}\n\nA map\n\n{STORY}"),
+    "button amid words": ("<article><p>Read <button>Share</button>on</p></article>", "Read on"),
     "nothing": (None, ""),
     "only markup": ("<html><head><title>T</title></head><body><nav>Home</nav></body></html>", ""),
     "no markup": ("just  text", "just text"),
@@ -66,14 +95,35 @@ def test_the_main_text_of_a_page(extracted, case):
     assert extracted[case] == (CASES[case][1], len(CASES[case][1]))
 
 
-def test_stored_pages_give_every_block_of_their_article(spark, corpus):
-    def article(html: str) -> str:
-        blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+@given(st.lists(st.sampled_from([0] * 6 + [1, 1, 2, 30, 90, 400]), max_size=40), st.integers(1, 4))
+def test_the_bounds_are_those_of_a_plain_sliding_window(weights, window):
+    def joined(one: int, other: int) -> bool:
+        return all(sum(weights[line : line + window]) for line in range(min(one, other), max(one, other) + 1))
+
+    blocks = {line: sum(weights[line : line + window]) for line, weight in enumerate(weights) if weight > 1}
+    surges = [line for line, block in blocks.items() if block >= 200 or 2 * block >= max(blocks.values())]
+    text = [line for line in blocks if surges[0] < line < surges[-1] or any(joined(line, surge) for surge in surges)]
+    wanted = {line for first in text for last in text if joined(first, last) for line in range(first, last + 1)}
+    assert [line for stretch in surges_and_dives(weights, window, 200) for line in stretch] == sorted(wanted)
+
 
+def article(html: str) -> str:
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+    return "\n\n".join(filter(None, (" ".join(unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+
+
+def test_stored_pages_give_every_block_of_their_article(spark, corpus):
     wanted = {page_id: article(html) for page_id, html in stored(corpus, "pages", "page_id", "html").items()}
     assert {row.page_id: row.text for row in jobs.page_texts(spark, corpus).collect()} == wanted
 
 
+def test_without_telling_tags_or_names_menus_adverts_and_footers_go_by_their_lengths(spark, corpus, tmp_path):
+    pages = stored(corpus, "pages", "page_id", "html")
+    bare = [re.sub(r"<(/?)(nav|article|footer|div class=\"ad\")>", r"<\1div>", html) for html in pages.values()]
+    pq.write_table(pa.table({"page_id": list(pages), "url": bare, "html": bare}), tmp_path / "pages.parquet")
+    exact = [row.text == article(pages[row.page_id]) for row in jobs.page_texts(spark, str(tmp_path)).collect()]
+    assert sum(exact) > 0.95 * len(pages)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
