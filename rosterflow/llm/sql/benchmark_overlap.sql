@@ -11,7 +11,8 @@ places AS (
           FROM (SELECT *, row_number() OVER () AS number FROM texts))
     WINDOW ahead AS (PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)),
 item_windows AS (
-    SELECT id AS item_id, next_words AS passage FROM places WHERE side = 'item' AND len(next_words) = least(n_words, 10)),
+    SELECT id AS item_id, next_words AS passage
+    FROM places WHERE side = 'item' AND len(next_words) = least(n_words, 10)),
 runs AS (
     SELECT id AS doc_id, place, next_words[:length] AS passage
     FROM (SELECT *, unnest((SELECT list(DISTINCT len(passage)) FROM item_windows)) AS length

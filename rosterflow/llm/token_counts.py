@@ -19,6 +19,8 @@ from rosterflow.llm.documents import whole_text
 from rosterflow.llm.vocabulary import ID_BYTES, Vocabulary
 
 _LEAF_PRE_TOKENS = 16
+# Encoding takes many times the room of its text, so a longer text is encoded in pieces of this size.
+_PIECE_CHARS = 1 << 20
 _COUNTED = "text string, tree struct<chars: array<int>, tokens: array<int>>, n_tokens bigint"
 
 type Leaf = tuple[int, int]
@@ -98,15 +100,31 @@ def _edit(vocabulary: Vocabulary, text: str, tree: SegmentTree, edit: dict) -> t
     return edited, tree.replace(first, last, leaves), size
 
 
+def _grown_tree(vocabulary: Vocabulary, text: str) -> SegmentTree:
+    """The tree of a text that is encoded piece by piece. Pre-tokens near the end of a piece wait for the next."""
+    leaves, rest = [], ""
+    for start in range(0, len(text), _PIECE_CHARS):
+        pre_tokens, rest = vocabulary.split(rest + text[start : start + _PIECE_CHARS]), ""
+        while pre_tokens and len(rest) < vocabulary.context:
+            rest = pre_tokens.pop() + rest
+        leaves += _leaves(vocabulary, pre_tokens)
+    return SegmentTree.over(leaves + _leaves(vocabulary, vocabulary.split(rest)))
+
+
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row: the columns ``keep``, the ``text``, its ``tree`` and ``n_tokens``. Store it for :func:`apply_edits`.
 
-    A null text becomes the empty text, with no tokens. Rows are independent, so null or repeated ids pass
-    through and an empty table stays empty. Columns that are not kept are ignored.
+    A null text becomes the empty text, with no tokens. A very long one is encoded piece by piece. Rows are
+    independent, so null or repeated ids pass through and an empty table stays empty. Columns that are not kept are
+    ignored, and keeping one that is named like a result is refused.
     """
     shared = docs.sparkSession.sparkContext.broadcast(BatchEncoder(vocabulary))
 
     def count(texts: list[str]) -> Iterator[tuple[str, SegmentTree, int]]:
+        if len(texts) == 1 and len(texts[0]) > _PIECE_CHARS:
+            tree = _grown_tree(shared.value.vocabulary, texts[0])
+            yield texts[0], tree, tree.tokens[1]
+            return
         batch = shared.value.encode(texts)
         for text, (first, end) in zip(texts, pairwise(batch.first_pre_token), strict=True):
             edges = np.append(np.arange(first, end, _LEAF_PRE_TOKENS), end)
@@ -123,14 +141,17 @@ def apply_edits(counted: DataFrame, vocabulary: Vocabulary, keep: Sequence[str]
     ``edits`` is an array of ``(start, length, replacement)``, in code points from 0. They apply in order,
     each to the result of the one before. Ranges are clipped to the text, a null number is 0, a null
     replacement is empty, and a null array or edit changes nothing. The result can be edited again.
+
+    A null text is the empty one and a null tree is built first, so edits that an outer join has found no document
+    for make a new one. Other odd rows and columns fare as in :func:`count_tokens`.
     """
     shared = counted.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def apply(text: str, sums: dict, edits: list[dict | None] | None) -> tuple[str, SegmentTree, int, int]:
-        tree, reencoded = SegmentTree(**sums), 0
+    def apply(text: str, sums: dict | None, edits: list[dict | None] | None) -> tuple[str, SegmentTree, int, int]:
+        tree, reencoded = (SegmentTree(**sums), 0) if text and sums else (_grown_tree(shared.value, text), len(text))
         for edit in filter(None, edits or []):
             text, tree, size = _edit(shared.value, text, tree, edit)
             reencoded += size
         return text, tree, tree.tokens[1], reencoded
 
-    return map_rows(counted, apply, ["text", "tree", "edits"], f"{_COUNTED}, reencoded_chars bigint", keep)
+    return map_rows(counted, apply, [whole_text(), "tree", "edits"], f"{_COUNTED}, reencoded_chars bigint", keep)

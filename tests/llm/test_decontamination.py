@@ -97,8 +97,9 @@ def test_without_fingerprints_nothing_is_found(spark, monkeypatch):
 
 
 def test_odd_rows(spark):
-    items = [(1, None), (2, "?!"), (3, "WORD"), (3, "two texts"), (4, "a row"), (4, "a row"), (None, "hard space a nul")]
-    items += [(None, "ÄÖÜ"), (5, "äöü"), (6, LONG_TEXT[5000:90_000]), (10, LONG_TEXT[-200:])]
+    items = [(1, None), (2, "?!"), (3, "WORD"), (3, "two texts"), (4, "a row"), (4, "a row")]
+    items += [(None, "hard space a nul"), (None, "ÄÖÜ"), (5, "äöü")]
+    items += [(6, LONG_TEXT[5000:90_000]), (10, LONG_TEXT[-200:])]
     assert found(spark, ODD_ROWS, items) == searched(ODD_ROWS, items)
     docs = documents(spark, ODD_ROWS)
     clean = drop_contaminated(docs, benchmark(spark, items))

@@ -34,7 +34,8 @@ def ranked(docs: list[tuple], target: list[str | None], percent: int = 5, min_wo
     for total, counts in [*((held, counts) for counts in counted), *((wanted, features(text)) for text in target)]:
         total.update(counts)
     all_held, all_wanted = held.total() + 10_000, wanted.total() + 10_000
-    gains = [math.floor(1000 * math.log((wanted[n] + 1) * all_held / ((held[n] + 1) * all_wanted))) for n in range(10**4)]
+    ratios = ((wanted[n] + 1) * all_held / ((held[n] + 1) * all_wanted) for n in range(10_000))
+    gains = [math.floor(1000 * math.log(ratio)) for ratio in ratios]
 
     eligible, short = [], []
     for (doc_id, text), counts in zip(docs, counted, strict=True):

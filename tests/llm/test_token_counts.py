@@ -1,12 +1,15 @@
 """Counts that followed edits, against encoding the edited texts in full."""
 
 import random
+from unittest.mock import patch
 
 import pytest
+from hypothesis import given, settings
 
+from rosterflow.llm import token_counts
 from rosterflow.llm.token_counts import apply_edits, count_tokens
 from tests.expected import bag
-from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, tricky_texts
 
 _EDITS = "array<struct<start: long, length: long, replacement: string>>"
 _PARTS = [*"ab1é'! \n🙂", "'ll", "l", " the", "   ", "\n\n", "<|endoftext|>", "<|endof", "text|>", "x" * 70, ""]
@@ -52,3 +55,30 @@ def test_a_small_edit_to_a_long_text_encodes_little_and_odd_edits_are_clipped(sp
 def test_odd_rows_are_counted(spark, vocabulary, ids_of, rows):
     counted = count_tokens(documents(spark, rows), vocabulary).select("doc_id", "n_tokens")
     assert bag(counted) == bag({"id": doc_id, "n": len(ids_of(text))} for doc_id, text in rows)
+
+
+def test_stored_trees_are_joined_to_a_table_of_edits_with_unknown_and_repeated_ids(spark, vocabulary, ids_of, tmp_path):
+    count_tokens(documents(spark, [(1, "One text"), (2, "Left alone")]), vocabulary).write.parquet(f"{tmp_path}/trees")
+    changes = [(1, [(3, 0, " more")]), (1, [(0, 3, "No")]), (7, [(0, 0, "A new one")]), (None, [])]
+    edits = spark.createDataFrame(changes, f"doc_id long, edits {_EDITS}")
+    joined = spark.read.parquet(f"{tmp_path}/trees").join(edits, "doc_id", "full")
+    wanted = [(1, "One more text"), (1, "No text"), (2, "Left alone"), (7, "A new one"), (None, "")]
+    found = apply_edits(joined, vocabulary).select("doc_id", "text", "n_tokens")
+    assert bag(found) == {(doc_id, text, len(ids_of(text))): 1 for doc_id, text in wanted}
+    assert apply_edits(joined.limit(0), vocabulary).isEmpty()
+    with pytest.raises(ValueError, match="Cannot keep n_tokens"):
+        apply_edits(joined, vocabulary, keep=["doc_id", "N_Tokens"])
+
+
+@settings(deadline=None)
+@given(text=tricky_texts)
+def test_a_count_does_not_depend_on_the_pieces_that_a_text_is_encoded_in(vocabulary, ids_of, text):
+    with patch.object(token_counts, "_PIECE_CHARS", 7):
+        tree = token_counts._grown_tree(vocabulary, text)
+    assert (tree.chars[1], tree.tokens[1]) == (len(text), len(ids_of(text)))
+
+
+def test_a_text_of_megabytes_is_counted_and_edited(spark, vocabulary, ids_of):
+    docs = spark.createDataFrame([(LONG_TEXT * 5, [(1 << 20, 9, "!")])], f"text string, edits {_EDITS}")
+    (row,) = apply_edits(count_tokens(docs, vocabulary, ["edits"]), vocabulary, keep=[]).collect()
+    assert row.n_tokens == len(ids_of(row.text)) and row.reencoded_chars < 300
