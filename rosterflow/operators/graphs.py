@@ -1,25 +1,26 @@
-"""Following chains and finding connected groups, in a number of joins that grows with the log of their size."""
+"""Following chains and finding connected groups, in a number of joins that grows with the log of their size.
 
-from pyspark.sql import DataFrame
+Half of all nodes may lead to one root. Before each join, a sketch finds such targets, and their rows are broadcast to
+the nodes that lead there. Tasks thus stay balanced without adaptive execution.
+"""
 
-from rosterflow.operators.relational import summarise
-from rosterflow.sources.scratch import scratch_table
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-# How many times longer the known paths get from one stored pass to the next.
-_GROWTH = 4
+from rosterflow.operators.hot_keys import hot_hashes, look_up
+from rosterflow.operators.relational import summarise, union_all
+from rosterflow.sources.scratch import scratch_table
 
 
-def _extend(paths: DataFrame) -> DataFrame:
-    """Make each open path ``_GROWTH`` times as long, or follow it to its end if that comes sooner."""
+def _doubled(paths: DataFrame, hot_targets: list[int]) -> DataFrame:
+    """Make each open path twice as long, or follow it to its end if that comes sooner."""
     onward = paths.selectExpr("node AS target", "target AS _target", "hops AS _hops", "ended AS _ended")
-    extended = paths.where("NOT ended")
-    for _ in range(_GROWTH - 1):
-        extended = extended.join(onward, "target", "left").selectExpr(
-            "node",
-            "coalesce(_target, target) AS target",
-            "hops + coalesce(_hops, 0) AS hops",
-            "coalesce(_ended, true) AS ended",
-        )
+    extended = look_up(paths.where("NOT ended"), onward, "target", hot_targets).selectExpr(
+        "node",
+        "coalesce(_target, target) AS target",
+        "hops + coalesce(_hops, 0) AS hops",
+        "coalesce(_ended, true) AS ended",
+    )
     return extended.unionByName(paths.where("ended"))
 
 
@@ -29,22 +30,27 @@ def follow_links(links: DataFrame) -> DataFrame:
     Chains may have any length. Nodes on a cycle, or leading into one, get no row. The links are
     read several times, so pass them checkpointed.
     """
-    paths = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
-    reach = 1
+    paths, reach = links.selectExpr("node", "target", "1L AS hops", "false AS ended"), 1
+    measures = {
+        "open": "count_if(NOT ended)",
+        "longest": "max(IF(ended, hops, 0))",
+        "hot": hot_hashes("IF(ended, NULL, target)"),
+    }
+    state = paths.selectExpr(f"{measures['hot']} AS hot").first()
     while True:
-        paths = scratch_table(_extend(paths))
-        reach *= _GROWTH
-        state = paths.selectExpr("bool_and(ended) AS all_ended", "max(IF(ended, hops, 0)) AS longest").first()
+        observation, metrics = Observation(), (F.expr(sql).alias(name) for name, sql in measures.items())
+        paths = scratch_table(_doubled(paths, state["hot"]).observe(observation, *metrics))
+        state, reach = observation.get, 2 * reach
         # Every path shorter than the reach has ended. A longer one that ends has a tail of each shorter
         # length, so without a tail of the greatest such length, whatever is still open goes in circles.
-        if state.all_ended is not False or state.longest < reach - 1:
+        if not state["open"] or state["longest"] < reach - 1:
             return paths.where("ended").drop("ended")
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, roots: DataFrame, hot: list[int]) -> DataFrame:
     moves = roots.selectExpr(f"node AS {column}", "target AS _root")
     items = [f"coalesce(_root, {name}) AS {name}" if name == column else name for name in rows.columns]
-    return rows.join(moves, column, "left").selectExpr(*items)
+    return look_up(rows, moves, column, hot).selectExpr(*items)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -57,14 +63,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each pass hooks every node to its lowest lower neighbour and merges the trees that form, so the
     graph shrinks by half at least every second pass. No step gathers a node's neighbours in one place.
     """
-    edges = _distinct_edges(edges)
-    merges = []
-    while not edges.isEmpty():
+    edges, merges = _distinct_edges(edges), []
+    while (ends := edges.selectExpr("count(*) AS size", *(f"{hot_hashes(end)} AS {end}" for end in "ab")).first()).size:
         hooks = summarise(edges.selectExpr("b AS node", "a"), ["node"], target="min(a)")
-        roots = follow_links(scratch_table(hooks)).drop("hops")
-        merges.append(roots)
-        edges = _distinct_edges(_relabel(_relabel(edges, "a", roots), "b", roots))
+        merges.append(roots := follow_links(scratch_table(hooks)).drop("hops"))
+        edges = _distinct_edges(_relabel(_relabel(edges, "a", roots, ends.a), "b", roots, ends.b))
     labelled = nodes.selectExpr("*", "node AS component")
-    for roots in merges:
-        labelled = _relabel(labelled, "component", roots)
-    return labelled
+    if not merges:
+        return labelled
+    # The passes are chained first, so that the nodes are joined by their own names and not by a root that they share.
+    return _relabel(labelled, "component", follow_links(union_all(merges)) if merges[1:] else merges[0], [])

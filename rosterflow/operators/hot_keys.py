@@ -120,3 +120,18 @@ def join_counted(rows: DataFrame, counted: DataFrame, keys: Sequence[str], count
     most = _FREQUENT_KEYS_PER_TASK * shuffle_partitions(rows.sparkSession)
     frequent, keys = lookup_table(counted.orderBy(F.desc(count), *keys).limit(most)), list(keys)
     return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "left_anti").join(counted, keys, how))
+
+
+def hot_hashes(key: str) -> str:
+    """An aggregate that sketches the hashes of a key's hot values. Null is none of them."""
+    frequent = f"approx_top_k(IF({key} IS NULL, 0L, xxhash64({key})), {_HOT_KEYS_PER_SIDE})"
+    return f"filter({frequent}, found -> found.item != 0 AND found.count >= {_HOT_ROWS}).item"
+
+
+def look_up(rows: DataFrame, unique: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
+    """Left-join rows to a table with one row per key. The rows of the few :func:`hot_hashes` stay where they are."""
+    if not hot:
+        return rows.join(unique, key, "left")
+    is_hot = f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)})"
+    crowded = rows.where(is_hot).join(F.broadcast(unique.where(is_hot)), key, "left")
+    return crowded.unionByName(rows.where(f"NOT {is_hot}").join(unique, key, "left"))

@@ -8,8 +8,11 @@ import pytest
 
 from rosterflow.analytics.networks import care_networks
 from rosterflow.analytics.providers import shared_patients
+from rosterflow.operators import graphs
 from rosterflow.operators.graphs import connected_components, follow_links
 from rosterflow.operators.pairs import candidate_pairs
+from tests.expected import bag
+from tests.settings import settings_of
 
 
 def walk(links: dict, node):
@@ -43,6 +46,24 @@ def test_components_are_named_for_their_lowest_node(spark):
     assert {row.node: row.component for row in found.collect()} == {node: min(groups[node]) for node in nodes}
 
 
+def test_a_component_with_half_the_nodes_keeps_tasks_balanced_without_adaptive_execution(spark, monkeypatch):
+    size, loads, look_up = 40_000, [], graphs.look_up
+
+    def measured(rows, *others):
+        joined = look_up(rows.repartition(8), *others)
+        loads.extend(bag(joined.selectExpr("*", "spark_partition_id() AS task").toArrow().select(["task"])).values())
+        return joined
+
+    monkeypatch.setattr(graphs, "look_up", measured)
+    # The giant's nodes reach its root over a hundred others, so the root gets hot only on the way.
+    parent = f"CASE WHEN id <= 100 THEN 0 WHEN id < {size // 2} THEN id % 100 + 1 ELSE id - id % 2 END"
+    with settings_of(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        nodes = spark.range(size)
+        found = connected_components(nodes.toDF("node"), nodes.selectExpr("id AS a", f"{parent} AS b"))
+        assert bag(found) == {(node, 0 if node < size // 2 else node - node % 2): 1 for node in range(size)}
+    assert max(loads) < 1.3 * size / 8
+
+
 def test_every_practice_learns_the_size_of_its_network_whether_that_is_giant_or_small(spark):
     giant = [(f"G{number:03}", "EVERYWHERE") for number in range(200)]
     small = [(f"S{number:03}", f"N{number // 2}") for number in range(200)]
