@@ -16,7 +16,6 @@ from rosterflow.operators.crosswalk import reported_pairs
 from rosterflow.operators.hot_keys import join_counted
 from rosterflow.operators.pairs import candidate_pairs
 from rosterflow.operators.relational import first_per_key, summarise, union_all
-from rosterflow.session import shuffle_partitions
 from rosterflow.sources.scratch import checkpoint
 
 _REPORTED = ["bene_mbi_id", "bene_1st_name", "bene_last_name", "bene_sex_cd", "bene_brth_dt", "state_county_cd"]
@@ -47,6 +46,8 @@ _BLOCKS = (_TELLING, *combinations(_TELLING, len(_TELLING) - 1))
 
 # The number of roster files that list both ids of a pair, counted up to this.
 _MOST_SHARED = 3
+# Strangers are paired within groups of at most about this many ids, whatever the size of the cluster.
+_IDS_PER_GROUP = 100_000
 _SHARED_FILES = f"least(size(array_intersect(old.files, new.files)), {_MOST_SHARED})"
 
 
@@ -95,8 +96,8 @@ def _agrees(trait: str) -> str:
 
 def _learn_overlap(ids: DataFrame, known: DataFrame) -> DataFrame:
     """How often one person's ids share 0, 1, 2 or more files, and how often two members of an organisation do."""
-    draw = "xxhash64(bene_mbi_id)"
-    next_member = f"OVER (PARTITION BY aco_id, pmod({draw}, {shuffle_partitions(ids.sparkSession)}) ORDER BY {draw})"
+    draw, groups = "xxhash64(bene_mbi_id)", ids.count() // _IDS_PER_GROUP + 1
+    next_member = f"OVER (PARTITION BY aco_id, pmod({draw}, {groups}) ORDER BY {draw}, bene_mbi_id)"
     members = ids.selectExpr("struct(person_id, files) AS old", f"lead(struct(person_id, files)) {next_member} AS new")
     pairs = union_all(
         rows.selectExpr(f"{_SHARED_FILES} AS shared", f"{same} AS same")

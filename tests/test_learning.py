@@ -12,6 +12,7 @@ import pytest
 from rosterflow.learning import dropout, jobs, segments
 from rosterflow.learning.condition_weights import TERMS
 from rosterflow.schemas import CONDITIONS
+from rosterflow.session import concurrently
 from tests.made_up import Q1, Q2, Q3, Q4, Inputs
 from tests.outcomes import after_running
 from tests.plain_loader import stored_rows
@@ -185,3 +186,13 @@ def test_an_id_gets_at_most_one_proposal(outcome):
     found = outcome.rows
     assert len({row.prvs_num for row in found}) == len(found)
     assert all(row.prvs_num != row.crnt_num and 0.5 <= row.probability <= 1 for row in found)
+
+
+def test_proposals_and_their_weights_do_not_depend_on_the_size_of_the_cluster(spark, sources):
+    def proposed(partitions: int) -> list:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        return sorted(jobs.match_unlinked_identities(session, sources["realistic"]).collect())
+
+    few, many = concurrently(spark, [lambda: proposed(4), lambda: proposed(200)])
+    assert few == many != []
