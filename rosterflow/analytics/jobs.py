@@ -75,6 +75,19 @@ def practice_scorecard(spark: SparkSession, source: Input) -> DataFrame:
     return providers.scorecard(months, months_of(reports.files, "governed_months"))
 
 
+def voluntary_alignment(spark: SparkSession, source: Input) -> DataFrame:
+    """Find the months in which people who chose a practice and provider are attributed elsewhere, or to nobody."""
+    reports = Reports(spark, source)
+    aligned = one_per_delivery(reports.detail("raw_assignable", ["va_selection_only"], reports.governing_deliveries()))
+    people = _attributed_people(reports, "in_va_max", "va_tin", "va_npi")
+    return providers.chosen_and_attributed(attach_details(people, aligned))
+
+
+def service_area(spark: SparkSession, source: Input) -> DataFrame:
+    """Show where each organisation's members live, year by year, and how large and how sick its share there is."""
+    return risk.county_shares(unfold(Reports(spark, source).people("state_county_cd", *risk.SCORE_VALUES)))
+
+
 def shared_patient_pairs(spark: SparkSession, source: Input, at_least: int = 2) -> DataFrame:
     """Find providers who care for the same beneficiaries in governing deliveries, which attribution hides."""
     reports = Reports(spark, source)

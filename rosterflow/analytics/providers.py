@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from rosterflow.analytics.membership import unbroken_runs
 from rosterflow.functions.months import month_start, year_month
 from rosterflow.functions.scores import MONTHLY_SCORE, TYPE_SCORE
+from rosterflow.operators.listings import months_of
 from rosterflow.operators.pairs import candidate_pairs
 from rosterflow.operators.relational import first_per_key, summarise
 from rosterflow.sources.scratch import checkpoint
@@ -129,3 +130,23 @@ def shared_patients(services: DataFrame, at_least: int) -> DataFrame:
             "shared_patients / (patients_a + patients_b - shared_patients) AS overlap",
         )
     )
+
+
+def chosen_and_attributed(attributed: DataFrame) -> DataFrame:
+    """The months of the voluntarily aligned, with the care that they chose beside that which they are attributed to."""
+    compared = attributed.where("in_va_max = 1 OR va_selection_only = '1'").selectExpr(
+        "person_id",
+        "aco_id",
+        "va_selection_only <=> '1' AS selection_only",
+        "va_tin AS chosen_practice",
+        "va_npi AS chosen_provider",
+        "top_tin AS attributed_practice",
+        "top_npi AS attributed_provider",
+        """CASE WHEN top_tin IS NULL THEN 'unattributed' WHEN va_tin IS NULL THEN 'choice_missing'
+                WHEN va_tin != top_tin THEN 'other_practice' WHEN va_npi = top_npi THEN 'same_provider'
+                ELSE 'same_practice' END AS status""",
+        "first_month",
+        "months",
+    )
+    person, *others = compared.drop("first_month", "months").columns
+    return months_of(compared).select(person, "enroll_month", *others)

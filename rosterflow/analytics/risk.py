@@ -56,3 +56,28 @@ def settled_risk(settled: DataFrame) -> DataFrame:
         person_years="count(*) / 12",
         mean_score="try_divide(double(sum(score)), count(score))",
     )
+
+
+def county_shares(person_months: DataFrame) -> DataFrame:
+    """Each county's part in an organisation's year, and the organisation's share and relative risk in that county.
+
+    The months are reduced by person, where they lie, before they are summed, so a crowded county is no hot key.
+    """
+    key = ["aco_id", "calendar_year", "state_county_cd"]
+    score = f"coalesce({MONTHLY_SCORE}, {TYPE_SCORE})"
+    sums = {"member_months": "count(*)", "scored_months": f"count({score})", "score_sum": f"sum({score})"}
+    dated = person_months.selectExpr("*", "year(enroll_month) AS calendar_year")
+    residents = summarise(dated, [*key, "person_id"], **sums)
+    counties = summarise(residents, key, persons="count(*)", **{name: f"sum({name})" for name in sums})
+    own, county = (f"OVER (PARTITION BY {name}, calendar_year)" for name in ("aco_id", "state_county_cd"))
+    county_mean = f"try_divide(double(sum(score_sum) {county}), sum(scored_months) {county})"
+    return counties.selectExpr("*", "try_divide(double(score_sum), scored_months) AS mean_score").selectExpr(
+        *key,
+        "persons",
+        "member_months",
+        "member_months / 12 AS person_years",
+        f"member_months / sum(member_months) {own} AS county_weight",
+        f"member_months / sum(member_months) {county} AS market_share",
+        "mean_score",
+        f"try_divide(mean_score, {county_mean}) AS relative_risk",
+    )
