@@ -1,12 +1,13 @@
 """The data tests that ship with the build, and their verdicts."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rosterflow.audits.constraints import repeated_keys, unaccepted_values
+from rosterflow.audits.constraints import repeated_keys
+from rosterflow.functions.literals import one_of
 from rosterflow.operators.relational import summarise, union_all
 from rosterflow.operators.report_calendar import CALENDAR_KEY
 from rosterflow.schemas import ENROLLMENT_TYPES
@@ -34,35 +35,48 @@ class DataTestFailure(RuntimeError):
 
 @dataclass(frozen=True)
 class DataTest:
-    """A test of one relation. Each row that ``offenders`` returns is one failure."""
+    """A test of a ``column`` of a relation by a condition that ``offends``, or else of the relation's key.
 
-    relation: str
-    offenders: Callable[[DataFrame], DataFrame]
+    Each distinct offender is one failure, or each of its rows if the test counts ``per_row``. A relation that has no
+    key is itself a list of offenders.
+    """
 
+    relation: str
+    column: str | None = None
+    offends: str | None = None
+    per_row: bool = False
 
-def _unique(relation: str) -> DataTest:
-    return DataTest(relation, lambda rows: repeated_keys(rows, *UNIQUE_KEYS[relation]))
+    def offenders(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """Each ``offender`` as JSON, with its ``row_count``, for each value of the columns ``within``."""
+        key, month = ([self.column], None) if self.offends else UNIQUE_KEYS.get(self.relation, (rows.columns, None))
+        grouping = list(dict.fromkeys([*key, *within]))
+        if self.offends or self.relation not in UNIQUE_KEYS:
+            found = summarise(rows.where(self.offends or "true"), grouping, row_count="count(*)")
+        else:
+            found = repeated_keys(rows, grouping, month)
+        return found.selectExpr(*within, f"to_json(struct({', '.join(key)})) AS offender", "row_count")
 
 
 def _not_null(relation: str, column: str) -> DataTest:
-    return DataTest(relation, lambda rows: rows.where(f"{column} IS NULL").select(UNIQUE_KEYS[relation][0]))
+    return DataTest(relation, column, f"{column} IS NULL", per_row=True)
 
 
 def _accepted(relation: str) -> DataTest:
-    return DataTest(relation, lambda rows: unaccepted_values(rows, *ACCEPTED_VALUES[relation]))
+    column, accepted = ACCEPTED_VALUES[relation]
+    return DataTest(relation, column, f"{column} NOT IN ({', '.join(map(repr, accepted))})")
 
 
 DATA_TESTS = {
-    "history_unique": _unique("assignment_history"),
-    "parameters_unique": _unique("file_parameters"),
-    "governing_unique": _unique("governing_file"),
-    "settlement_unique": _unique("settlement_population"),
+    "history_unique": DataTest("assignment_history"),
+    "parameters_unique": DataTest("file_parameters"),
+    "governing_unique": DataTest("governing_file"),
+    "settlement_unique": DataTest("settlement_population"),
     "enroll_flag_not_null": _not_null("enrollment", "enroll_flag"),
     "delivery_id_not_null": _not_null("settlement_population", "delivery_id"),
     "is_latest_delivery_not_null": _not_null("settlement_population", "is_latest_delivery"),
     "enroll_flag_accepted": _accepted("enrollment"),
     "parameter_source_accepted": _accepted("file_parameters"),
-    "unplaced_deliveries": DataTest("unplaced_deliveries", lambda rows: rows),
+    "unplaced_deliveries": DataTest("unplaced_deliveries"),
 }
 
 
@@ -83,16 +97,23 @@ def choose_severities(default: str = "error", overrides: Mapping[str, str] | Non
 
 
 def find_failures(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per failure of any test of these relations: ``test_name`` and the offender as JSON."""
+    """The offenders of all tests of these relations, each with its ``test_name``."""
     return union_all(
-        test.offenders(relations[test.relation]).selectExpr(f"'{name}' AS test_name", "to_json(struct(*)) AS offender")
+        test.offenders(relations[test.relation]).selectExpr(f"'{name}' AS test_name", "*")
         for name, test in checks_of(relations).items()
     )
 
 
+def failure_counts(failures: DataFrame) -> DataFrame:
+    """The ``failures`` of each test that has any. An offender that was found in several partitions counts once."""
+    per_row = one_of("test_name", (name for name, test in DATA_TESTS.items() if test.per_row))
+    return summarise(failures, ["test_name"], failures=f"IF({per_row}, sum(row_count), count(DISTINCT offender))")
+
+
 def verdicts(failures: DataFrame, severities: Mapping[str, str]) -> DataFrame:
     """One row per test in ``severities``, whether it failed or not."""
-    counts = summarise(failures, [], **{name: f"count_if(test_name = '{name}')" for name in severities})
+    totals = {name: f"coalesce(sum(IF(test_name = '{name}', failures, 0)), 0)" for name in severities}
+    counts = summarise(failure_counts(failures), [], **totals)
     tests = ", ".join(
         f"struct('{name}' AS test_name, '{severity}' AS severity, {name} AS failures)"
         for name, severity in severities.items()

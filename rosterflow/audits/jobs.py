@@ -39,13 +39,13 @@ _REQUIRED_COLUMNS = {
 
 def unplaced_deliveries_of(reports: Reports) -> DataFrame:
     """The deliveries of the roster and turnover tables that cannot be placed."""
-    raw = [reports.raw("raw_assigned"), reports.raw("raw_turnover")]
-    return deliveries.unplaced_deliveries(raw, reports.parameters)
+    names = [reports.file_names("raw_assigned"), reports.file_names("raw_turnover")]
+    return deliveries.unplaced_deliveries(names, reports.parameters)
 
 
 def _history(reports: Reports) -> DataFrame:
     reports.prepare("files", "hot_keys")
-    return all_months(enrich(reports.versions(), reports.supplements(reports.files), reports.hot_keys))
+    return all_months(enrich(reports.versions(), reports.supplements(), reports.hot_keys))
 
 
 def _population(reports: Reports) -> DataFrame:

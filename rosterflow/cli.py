@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.audits import data_tests
 from rosterflow.audits.jobs import run_data_tests
 from rosterflow.operators.report_calendar import standard_calendar
-from rosterflow.plans.build import full_build, update_build
+from rosterflow.plans.build import full_build, synchronise, update_build
 from rosterflow.plans.inspection import audit_build, check_control_totals
 from rosterflow.plans.loading import load_folder, load_new_files
 from rosterflow.plans.output import Output
@@ -69,6 +69,11 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(update_build(output, _source(spark, args), inbox, _severities(args), strict=not args.lenient))
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    output = Output(spark, args.output, args.prefix)
+    _show(synchronise(output, _source(spark, args), _severities(args), strict=not args.lenient))
+
+
 def _test(spark: SparkSession, args: argparse.Namespace) -> None:
     results = checkpoint(run_data_tests(spark, _source(spark, args), _severities(args), _published(spark, args)))
     _show(results)
@@ -143,7 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, "publish and test all views and tables", reading, writing, testing)
     update = command("update", _update, "merge delivered CSV files into a published build", reading, writing, testing)
     update.add_argument("--inbox", required=True, help="folder tree of delivered files")
-    for publishing in (build, update):
+    sync = command("sync", _sync, "make a published build true to its changed sources", reading, writing, testing)
+    for publishing in (build, update, sync):
         publishing.add_argument("--lenient", action="store_true", help="take unreadable numbers as null")
     test = command("test", _test, "run the data tests without publishing", reading, testing)
     audit = command("audit", _audit, "compare a published build with its sources, row by row", reading, judging)

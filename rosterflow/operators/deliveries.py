@@ -33,9 +33,19 @@ _VERSION_ORDER = f"{_REPORT_ORDER}, iteration DESC"
 _FOUR_DIGIT_YEAR = r"r'^[1-9]\d{3}\z'"
 
 
+def count_files(raw: DataFrame) -> DataFrame:
+    """One row per ``file_name`` of a report table, null included, with its ``row_count``."""
+    return summarise(raw, ["file_name"], row_count="count(*)")
+
+
+def describe_files(counted: DataFrame) -> DataFrame:
+    """Counted files with what their names say."""
+    return counted.selectExpr("file_name", name_fields(), "row_count")
+
+
 def catalog_files(raw: DataFrame) -> DataFrame:
     """One row per file name of a report table, null included, with what the name says and its row count."""
-    return summarise(raw, ["file_name"], row_count="count(*)").selectExpr("file_name", name_fields(), "row_count")
+    return describe_files(count_files(raw))
 
 
 def place(files: DataFrame, parameters: DataFrame, how: str = "inner") -> DataFrame:

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rosterflow.functions.months import WHOLE_WINDOW
 from rosterflow.functions.packing import flatten
 from rosterflow.operators.deliveries import PLACEMENT
 from rosterflow.operators.enrichment import DETAIL_COLUMNS, LISTED_KEY, SUPPLEMENT_COLUMNS, by_listed_key
 from rosterflow.operators.hot_keys import HotKey, numbered_left_joins
-from rosterflow.operators.listings import ROSTER_VALUES, all_months, numbered_months, unfold, with_flag, with_listed_id
+from rosterflow.operators.listings import ROSTER_VALUES, numbered_months, unfold, with_listed_id
 from rosterflow.operators.relational import colocate, summarise, union_all
 from rosterflow.operators.staging import staged_columns
 from rosterflow.schemas import ENROLL_FLAGS, TURNOVER_REASONS, WINDOW_MONTHS
@@ -74,13 +75,13 @@ def ranked_versions(
     sides = [listed.drop("file_name"), *supplements, by_listed_key(care), by_file]
     placed = numbered_left_joins(sides, LISTED_KEY, hot, "file_rank", [*ROSTER_VALUES, *SUPPLEMENT_COLUMNS])
     own = placed.selectExpr("* EXCEPT (listed_id, delivery_id, by_file)", "by_file[file_rank] AS own")
-    return own.selectExpr("* EXCEPT (own)", "own.*").join(files, "file_rank")
+    return own.selectExpr("* EXCEPT (own)", "own.*", f"{WHOLE_WINDOW} AS months").join(files, "file_rank")
 
 
 def history_table(versions: DataFrame) -> DataFrame:
     """Twelve flat rows per ranked version, numbered by precedence within id and month."""
     number = "int(ahead[month_number - 1] + place) AS row_number"
-    return flatten(with_flag(all_months(versions)).selectExpr("*", number), HISTORY_COLUMNS)
+    return flatten(unfold(versions).selectExpr("*", number), HISTORY_COLUMNS)
 
 
 def governed_table(listings: DataFrame) -> DataFrame:

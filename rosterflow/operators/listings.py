@@ -11,8 +11,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.months import WHOLE_WINDOW, eligible_mask, month_start
-from rosterflow.operators.pruning import rows_of_files, split_by_files
+from rosterflow.functions.months import WHOLE_WINDOW, eligible_mask, month_start, shifted_mask
+from rosterflow.operators.pruning import rows_of_files
 from rosterflow.operators.relational import colocate, first_per_key, left_joins, union_all
 from rosterflow.schemas import DEMOGRAPHIC_SCORES, REPORT_TABLES, SERIES, TYPE_SCORES, WINDOW_MONTHS
 
@@ -75,23 +75,25 @@ def _with_file(listings: DataFrame, files: DataFrame) -> DataFrame:
     return named.join(files, "file_rank").drop("governed_months")
 
 
-def governed_listings(roster: DataFrame, files: DataFrame) -> DataFrame:
+def governed_listings(roster: DataFrame, files: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """The listings that hold each id's best-ranked row of a month, where that row's file governs the month.
 
     Ranking runs across organisations, and nothing falls back on a weaker row: someone whose best row
     lies in a file that does not govern has no such month. Null ids count as one id.
 
-    ``roster`` holds :func:`roster_columns`; ``files`` comes from ``deliveries.rank_files``.
+    ``roster`` holds :func:`roster_columns`; ``files`` comes from ``deliveries.rank_files``. If the ids and file
+    names of all rows are given as ``listed``, the roster need only hold the files that govern.
     """
     standing = files.selectExpr("file_name", "file_rank", "first_month", "governed_months AS months")
     # A file that governs nothing can still outrank others, but only its ids need be read for that.
-    governing, others = split_by_files(roster, files.where("governed_months != 0"))
-    rows = union_all([_bundled(governing), others.select("bene_mbi_id", "file_name")]).join(standing, "file_name")
+    governing = _bundled(rows_of_files(roster, files.where("governed_months != 0")))
+    everyone = (roster if listed is None else listed).select("bene_mbi_id", "file_name")
+    rows = union_all([governing, everyone]).join(standing, "file_name").where("months = 0 OR _values IS NOT NULL")
     best_per_window = first_per_key(rows, ["bene_mbi_id", "first_month"], "file_rank, _values DESC")
     return _with_file(yield_to_better(best_per_window, ["bene_mbi_id"], "file_rank", str(WHOLE_WINDOW)), files)
 
 
-def wide_governed_listings(roster: DataFrame, files: DataFrame, *details: DataFrame) -> DataFrame:
+def wide_governed_listings(roster: DataFrame, files: DataFrame, listed: DataFrame, *details: DataFrame) -> DataFrame:
     """The same listings as :func:`governed_listings`, for a roster with many values, and with details attached.
 
     The contest is settled on ids and file ranks alone. The values cross one shuffle, where they meet its outcome
@@ -99,7 +101,7 @@ def wide_governed_listings(roster: DataFrame, files: DataFrame, *details: DataFr
     """
     key, governing = ["listed_id", "file_rank"], files.where("governed_months != 0")
     standing = files.selectExpr("file_name", "file_rank", "first_month", "governed_months AS months")
-    contenders = with_listed_id(roster).join(standing, "file_name").select(*key, "first_month", "months")
+    contenders = with_listed_id(listed).join(standing, "file_name").select(*key, "first_month", "months")
     best_per_window = first_per_key(contenders, ["listed_id", "first_month"], "file_rank")
     held = yield_to_better(best_per_window, ["listed_id"], "file_rank", str(WHOLE_WINDOW)).drop("first_month")
 
@@ -124,6 +126,12 @@ def enrolled(listings: DataFrame) -> DataFrame:
     return keep_months(listings, eligible_mask())
 
 
+def by_quarter(listings: DataFrame) -> DataFrame:
+    """Cut each listing into one for every calendar ``quarter`` that it has months in."""
+    quarters = f"explode(sequence(first_month div 3, (first_month + {WINDOW_MONTHS - 1}) div 3)) AS quarter"
+    return keep_months(listings.selectExpr("*", quarters), shifted_mask(str(0b111), "int(quarter * 3 - first_month)"))
+
+
 def numbered_months(rows: DataFrame) -> DataFrame:
     """Twelve rows per row, with ``month_number`` counting through the window."""
     return rows.selectExpr("*", f"explode(sequence(1, {WINDOW_MONTHS})) AS month_number")

@@ -1,44 +1,35 @@
-"""Reading only the rows of chosen files."""
-
-import re
+"""Reading only the rows of chosen files, from tables in which the rows of a file lie together."""
 
 from pyspark.sql import DataFrame
 
 from rosterflow.functions.file_names import name_fields
+from rosterflow.functions.literals import one_of
 from rosterflow.sources.scratch import lookup_table
 
 # About 2 MB of names, which every task of the scan receives.
 PUSHED_NAMES = 30_000
 
 
-def _literal(text: str) -> str:
-    """Text as SQL. Anything unusual is spelled in hexadecimal, which needs no escaping."""
-    return f"'{text}'" if re.fullmatch(r"[\w.-]*", text) else f"string(X'{text.encode().hex()}')"
-
-
-def split_by_files(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``file_name`` is among ``files``, and all other rows.
+def split_by_files(rows: DataFrame, files: DataFrame, name: str = "file_name") -> tuple[DataFrame, DataFrame]:
+    """The rows whose column ``name`` is among that of ``files``, and all other rows.
 
     Up to ``PUSHED_NAMES`` names become a filter that reaches the scan. The rows of a file lie together,
     so Parquet then skips whole row groups, and no other row is typed. More names are joined instead.
     """
-    names = files.select("file_name").take(PUSHED_NAMES + 1)
+    names = files.select(name).take(PUSHED_NAMES + 1)
     if len(names) > PUSHED_NAMES:
-        files = lookup_table(files.select("file_name"))
-        return rows.join(files, "file_name", "left_semi"), rows.join(files, "file_name", "left_anti")
-    literals = sorted({_literal(name) for (name,) in names if name is not None})
-    chosen = f"file_name IN ({', '.join(literals)})" if literals else "false"
-    return rows.where(chosen), rows.where(f"file_name IS NULL OR NOT {chosen}")
+        files = lookup_table(files.select(name))
+        return rows.join(files, name, "left_semi"), rows.join(files, name, "left_anti")
+    chosen = one_of(name, (text for (text,) in names if text is not None))
+    return rows.where(chosen), rows.where(f"{name} IS NULL OR NOT {chosen}")
 
 
-def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows whose ``file_name`` is among ``files``."""
-    return split_by_files(rows, files)[0]
+def rows_of_files(rows: DataFrame, files: DataFrame, name: str = "file_name") -> DataFrame:
+    """The rows whose column ``name`` is among that of ``files``."""
+    return split_by_files(rows, files, name)[0]
 
 
-def rows_of_deliveries(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows that came in the same deliveries as ``files``. Parquet prunes by name, so names are found first."""
-    own, wanted = (
-        side.select("file_name").distinct().selectExpr("*", name_fields(["delivery_id"])) for side in (rows, files)
-    )
+def rows_of_deliveries(rows: DataFrame, names: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows that came in the same deliveries as ``files``. Parquet prunes by name, so it takes their ``names``."""
+    own, wanted = (side.selectExpr("file_name", name_fields(["delivery_id"])) for side in (names, files))
     return rows_of_files(rows, own.join(wanted, "delivery_id", "left_semi"))

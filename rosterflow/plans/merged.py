@@ -1,90 +1,73 @@
-"""The report files that have reached an output since it was built, and whom they concern.
+"""The rows that have reached an output since it was built, by delivery or by stream.
 
-Updates never change or copy their source. The rows of later files are kept in the output, and stand in for the
-source's rows of the same name. Before any row is kept, a journal gets an entry with the ids whose published rows
-it can change. Each table records the last entry that it reflects, so any later run can bring it up to date.
+Updates never change or copy their source. Later rows are kept in the output, where they count as more stored files of
+the source. A delivered file stands in for all earlier rows of its name, and a streamed row adds to them.
+
+A stream's checkpoint lies in the same folder as the rows that it has brought. A new build leaves that folder behind
+as a whole, so no checkpoint can count a row as done that the tables no longer reflect.
 """
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from rosterflow.operators.deliveries import catalog_files, governing_files, place_rosters, settlement_files
-from rosterflow.operators.pruning import rows_of_files, split_by_files
-from rosterflow.operators.relational import summarise, union_all
+from rosterflow.operators.pruning import split_by_files
+from rosterflow.operators.relational import union_all
 from rosterflow.operators.report_files import ReportFiles
 from rosterflow.plans.output import Output
 from rosterflow.schemas import INPUT_TABLES, REPORT_TABLES
 from rosterflow.session import concurrently, once
+from rosterflow.sources.folders import Folder
 from rosterflow.sources.inbox import Inbox
-from rosterflow.sources.inputs import Source, quoted
-from rosterflow.sources.scratch import checkpoint, scratch_table
+from rosterflow.sources.inputs import Source, StoredFiles, quoted
 from rosterflow.sources.tables import Table, hash_buckets
 
 
-class Journal:
-    """Numbered entries of ``(bene_mbi_id, file_name)``: ids whose rows may have changed in that file's months."""
-
-    def __init__(self, output: Output):
-        self._table = output.table(f"{output.namespace('merged')}/journal", partition_by="entry")
-
-    @property
-    def latest(self) -> int:
-        """The number of the last entry."""
-        return self._table.version.number if self._table.exists else 0
-
-    @property
-    def start(self) -> int:
-        """The number at which a build last started afresh from its source."""
-        return self._table.version.basis["start"] if self._table.exists else 0
-
-    def after(self, entry: int) -> DataFrame:
-        """The rows of all later entries, of which there must be some."""
-        return self._table.read({str(number) for number in range(entry + 1, self.latest + 1)}).drop("entry")
-
-    def add(self, rows: DataFrame) -> None:
-        """Add an entry."""
-        numbered = rows.selectExpr("*", f"{self.latest + 1} AS entry")
-        self._table.replace_partitions(numbered, (), basis={"start": self.start})
-
-    def restart(self) -> None:
-        """Set aside, in one step, all files that were merged so far."""
-        if self.latest > self.start:
-            self._table.replace(self._table.read(partitions=()), basis={"start": self.latest + 1})
-
-
-def _standing(names: DataFrame, calendar: DataFrame) -> DataFrame:
-    """A row for each month that one of these roster files governs, and for each latest settlement."""
-    placed = place_rosters(catalog_files(names), calendar)
-    latest = settlement_files(placed).where("is_latest_delivery").select("file_name")
-    return union_all([governing_files(placed).select("file_name", "enroll_month"), latest])
+def _replay_mark(source: Source) -> str:
+    return f"replayed-{sha256(json.dumps(source.address(), sort_keys=True).encode()).hexdigest()}"
 
 
 class MergedSource(Source):
-    """A source, or none, together with the files that were merged into an output. It shows one moment."""
+    """A source, or none, together with the rows that were merged into an output. It shows one moment."""
 
     def __init__(self, output: Output, base: Source | None):
         super().__init__(output.spark, output.location)
-        self.output, self.journal, self._base = output, Journal(output), base
-        self._folder = f"{output.namespace('merged')}/since-{self.journal.start}"
+        self.output, self._base = output, base
+        self._builds = Folder(self.spark, output.path(f"{output.namespace('merged')}/builds"))
+        self._build = sum(map(str.isdigit, self._builds.names()))
+        self._folder = f"{output.namespace('merged')}/build-{self._build}"
+
+    @classmethod
+    def resume(cls, output: Output, base: Source | None) -> "MergedSource":
+        """The merged source for an update. Rows that were replayed from the base itself give way to it."""
+        merged = cls(output, base)
+        return merged.without_stream() if base and merged.stream_folder.holds(_replay_mark(base)) else merged
+
+    @property
+    def stream_folder(self) -> Folder:
+        """Where the stream that feeds these rows keeps its progress."""
+        number = self._kept("raw_assigned").basis.get("stream", 0)
+        return Folder(self.spark, self.output.path(f"{self._folder}/stream-{number}"))
+
+    def reopened(self) -> "MergedSource":
+        return MergedSource(self.output, self._base and self._base.reopened())
 
     def address(self) -> dict | None:
-        return self._base.address() if self._base else None
+        return self._base and self._base.address()
 
-    def loaded(self, table: str) -> DataFrame:
-        if self._base:
-            return self._base.table(table)
-        columns = ", ".join(f"{kind}(NULL) AS {name}" for name, kind in INPUT_TABLES[table].items())
-        return self.spark.sql(f"SELECT {columns} LIMIT 0")
+    def is_stored_by_delivery(self, table: str) -> bool:
+        return self._base is not None and self._base.is_stored_by_delivery(table)
 
-    @once
-    def table(self, table: str) -> DataFrame:
+    def table(self, table: str, files: DataFrame | None = None) -> DataFrame:
+        loaded = self._base.table(table, files) if self._base else self._no_rows(table)
         if not self._kept(table).exists:
-            return self.loaded(table)
+            return loaded
         kept = self._kept(table).read()
-        _, unreplaced = split_by_files(self.loaded(table), kept.where("replaces"))
-        return unreplaced.unionByName(kept.where("NOT replaces").drop("replaces"))
+        _, unreplaced = split_by_files(loaded, kept.where("kind = 'marker'")) if self._base else (None, loaded)
+        return unreplaced.union(kept.where("kind != 'marker'").drop("kind"))
 
     def query(self, table: str) -> str:
         if not self._kept(table).exists:
@@ -92,39 +75,58 @@ class MergedSource(Source):
         kept, columns = f"parquet.{quoted(self._kept(table).glob())}", ", ".join(INPUT_TABLES[table])
         return f"""
             SELECT {columns} FROM ({self._base.query(table)})
-            LEFT ANTI JOIN (SELECT file_name FROM {kept} WHERE replaces) USING (file_name)
-            UNION ALL SELECT {columns} FROM {kept} WHERE NOT replaces"""
+            LEFT ANTI JOIN (SELECT file_name FROM {kept} WHERE kind = 'marker') USING (file_name)
+            UNION ALL SELECT {columns} FROM {kept} WHERE kind != 'marker'"""
+
+    def stored_files(self, table: str) -> StoredFiles:
+        kept = self._kept(table)
+        if self._base and not kept.exists:
+            return self._base.stored_files(table)
+        paths = kept.paths() if kept.exists else []
+        own = StoredFiles.under(self.spark, paths, partial(self._kept_rows, table, "path"))
+        return self._base.stored_files(table) | own if self._base else own
+
+    def set_aside(self) -> None:
+        """Leave behind, in one step, all rows that were merged so far and the progress of their stream."""
+        if Folder(self.spark, self.output.path(self._folder)).names():
+            self._builds.add_text(str(self._build + 1), "")
 
     def with_inbox(self, inbox: Inbox, tables: Iterable[str] = REPORT_TABLES) -> "MergedSource":
         """Merge an inbox's files, each in the place of all earlier rows of its name, and quarantine what is unfit."""
         account = self.output.table(f"{self._folder}/loaded_files")
         checked = ReportFiles(inbox, account.read() if account.exists else None)
         (delivered,) = checked.files.where("status = 'loaded'").selectExpr("collect_set(table_name)").first()
-        changing = [table for table in tables if table in ("raw_assigned", *delivered)]
-        names = {table: checked.loaded(table).select("file_name") for table in changing}
-        read = concurrently(self.spark, (partial(scratch_table, checked.rows(table)) for table in names))
-        rows = dict(zip(names, read, strict=True))
-        self._announce(rows, names, self.loaded("report_calendar"))
 
         def keep(table: str) -> None:
             # A marker row hides the source's rows of its file, and so is committed together with the new ones.
-            markers = names[table].selectExpr("*", "true AS replaces")
-            marked = union_all([rows[table].selectExpr("*", "false AS replaces"), markers])
-            self._open(table).replace_keys(marked, names[table])
+            names = checked.loaded(table).select("file_name")
+            kinds = {"delivered": checked.rows(table), "marker": names}
+            marked = union_all(rows.selectExpr("*", f"'{kind}' AS kind") for kind, rows in kinds.items())
+            self._open(table).replace_keys(marked, names)
 
         paths = checked.files.select("file_path")
         quarantine = self.output.table(f"{self.output.namespace('merged')}/quarantine")
-        steps = [partial(keep, table) for table in names]
+        steps = [partial(keep, table) for table in tables if table in delivered]
         concurrently(self.spark, [*steps, partial(quarantine.replace_keys, checked.quarantine(), paths)])
         account.replace_keys(checked.account(), paths)
-        return MergedSource(self.output, self._base)
+        return self.reopened()
 
-    def with_roster_rows(self, rows: DataFrame, calendar: DataFrame, batch_id: int) -> "MergedSource":
+    def with_roster_rows(self, rows: DataFrame, batch_id: int) -> "MergedSource":
         """Add a stream batch's rows to those of their files, unless that batch was added before."""
         if not self._kept("raw_assigned").holds_batch(batch_id):
-            self._announce({"raw_assigned": rows}, {"raw_assigned": rows.select("file_name").limit(0)}, calendar)
-            self._open("raw_assigned").append(rows.selectExpr("*", "false AS replaces"), batch_id)
-        return MergedSource(self.output, self._base)
+            self._open("raw_assigned").append(rows.selectExpr("*", "'streamed' AS kind"), batch_id)
+        return self.reopened()
+
+    def note_replay(self, source: Source) -> None:
+        """Remember that the stream's rows come from a stored source."""
+        if not self.stream_folder.holds(_replay_mark(source)):
+            self.stream_folder.add_text(_replay_mark(source), "")
+
+    def without_stream(self) -> "MergedSource":
+        """Take back all streamed rows, and in the same step give the stream a new folder to start afresh in."""
+        kept, others = self._open("raw_assigned"), self._kept_rows("raw_assigned").where("kind != 'streamed'")
+        kept.replace(others, basis={"stream": kept.basis.get("stream", 0) + 1})
+        return self.reopened()
 
     def _open(self, table: str) -> Table:
         return self.output.table(f"{self._folder}/{table}", hash_buckets(self.spark, "file_name"))
@@ -133,21 +135,12 @@ class MergedSource(Source):
     def _kept(self, table: str) -> Table:
         return self._open(table)
 
-    def _announce(self, rows: Mapping[str, DataFrame], replaced: Mapping[str, DataFrame], calendar: DataFrame) -> None:
-        """Journal the ids of the new rows, of the rows that they replace, and of the files whose standing changes."""
-
-        def listed(table: str, files: DataFrame) -> DataFrame:
-            return rows_of_files(self.table(table).select("bene_mbi_id", "file_name"), files)
+    def _no_rows(self, table: str, *more: str) -> DataFrame:
+        types = INPUT_TABLES[table] | dict.fromkeys(more, "string")
+        return self.spark.sql(f"SELECT {', '.join(f'{kind}(NULL) AS {name}' for name, kind in types.items())} LIMIT 0")
 
-        def displaced() -> DataFrame:
-            before = checkpoint(self.table("raw_assigned").select("file_name").distinct())
-            kept = before.join(replaced["raw_assigned"], "file_name", "left_anti")
-            after = kept.union(rows["raw_assigned"].select("file_name"))
-            both = union_all(_standing(names, calendar) for names in (before, after))
-            moved = summarise(both, ["file_name", "enroll_month"], sides="count(*)").where("sides = 1")
-            # These ids change only in the months of the arriving files, so they bring no file of their own.
-            return listed("raw_assigned", moved.select("file_name").distinct()).drop("file_name")
-
-        earlier = concurrently(self.spark, [displaced, *(partial(listed, *pair) for pair in replaced.items())])
-        arriving = [new.select("bene_mbi_id", "file_name") for new in rows.values()]
-        self.journal.add(union_all([*arriving, *earlier]).distinct())
+    def _kept_rows(self, table: str, *path: str) -> DataFrame:
+        """The kept rows with their ``kind``, and with their stored file if a column is named for it."""
+        if not self._kept(table).exists:
+            return self._no_rows(table, "kind", *path)
+        return self._kept(table).read().selectExpr("*", *(f"_metadata.file_path AS {name}" for name in path))

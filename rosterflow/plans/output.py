@@ -3,14 +3,14 @@
 import uuid
 from collections.abc import Sequence
 from functools import partial
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.plans.descriptions import COLUMN_DESCRIPTIONS, RELATION_DESCRIPTIONS
+from rosterflow.sources import catalog
 from rosterflow.sources.inputs import quoted
 from rosterflow.sources.scratch import fresh_folder
-from rosterflow.sources.tables import Table
+from rosterflow.sources.tables import Partitioning, Table
 
 STAGED_VIEWS = {
     "stage_assigned": "raw_assigned",
@@ -35,11 +35,6 @@ NAMESPACES = {
 }
 
 
-def _folder_mark(table: Table) -> str:
-    """How the catalog knows a table's folder. Spark would redact some paths, so this is a digest."""
-    return sha256(table.location.encode()).hexdigest()
-
-
 class Output:
     """A folder of published tables. Without a location, a new folder in the shared checkpoint folder is used."""
 
@@ -63,7 +58,7 @@ class Output:
         """The path of a folder that no earlier run has used."""
         return f"{self.location}/{purpose}/{uuid.uuid4().hex}"
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str, partition_by: Partitioning = None) -> Table:
         """A table of this output, which need not exist yet. Its name in the catalog moves with every version."""
         return Table(self.spark, self.path(name), partition_by, on_commit=partial(self.follow, name))
 
@@ -73,7 +68,7 @@ class Output:
             if not self.table(name).exists:
                 raise FileNotFoundError(f"There is no {name} at {self.path(name)}")
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, partition_by: Partitioning = None) -> DataFrame:
         """Replace a table in full and return it as read back."""
         return self.table(name, partition_by).replace(rows).read()
 
@@ -81,25 +76,25 @@ class Output:
         """The name under which a relation of the build is read."""
         return f"{quoted(self.namespace(NAMESPACES[relation]))}.{relation}"
 
-    def expose(self, relation: str, query: str, columns: Sequence[str], folder_mark: str = "") -> None:
-        """Make a relation's name show a query, with the descriptions of the relation and its columns."""
+    def _create_namespace(self, relation: str) -> None:
         namespace = self.namespace(NAMESPACES[relation])
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION {f'{self.location}/{namespace}'!r}")
+
+    def expose(self, relation: str, query: str, columns: Sequence[str]) -> None:
+        """Make a relation's name a view of a query, with the descriptions of the relation and its columns."""
+        self._create_namespace(relation)
         described = ", ".join(f"{name} COMMENT {COLUMN_DESCRIPTIONS[name]!r}" for name in columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.catalog_name(relation)} ({described})"
-            f" COMMENT {RELATION_DESCRIPTIONS[relation]!r} TBLPROPERTIES (folder = '{folder_mark}') AS {query}"
+            f" COMMENT {RELATION_DESCRIPTIONS[relation]!r} AS {query}"
         )
 
     def expose_table(self, relation: str, table: Table) -> None:
-        """Make a relation's name show the present files of its table."""
-        columns = table.read(partitions=()).columns
-        query = f"SELECT {', '.join(columns)} FROM parquet.{quoted(table.glob())}"
-        self.expose(relation, query, columns, _folder_mark(table))
+        """Make a relation's name a catalog table of its present files."""
+        self._create_namespace(relation)
+        catalog.register(self.catalog_name(relation), table, RELATION_DESCRIPTIONS[relation], COLUMN_DESCRIPTIONS)
 
     def follow(self, name: str, table: Table) -> None:
         """Move a name to the present version of its table, unless the name is unknown or another build's."""
-        if name in NAMESPACES and self.spark.catalog.tableExists(self.catalog_name(name)):
-            shown = self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name(name)} (folder)").first().value
-            if shown == _folder_mark(table):
-                self.expose_table(name, table)
+        if name in NAMESPACES and catalog.shows(self.catalog_name(name), table):
+            self.expose_table(name, table)

@@ -3,52 +3,80 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from rosterflow.functions.months import month_index, read_year_month
 from rosterflow.operators.attribution import attribution_table
 from rosterflow.operators.deliveries import governing_files
 from rosterflow.operators.enrichment import one_per_delivery
 from rosterflow.operators.enrollment import enrollment_table
 from rosterflow.operators.history import governed_table, history_table, ranked_versions
-from rosterflow.operators.listings import enrolled
+from rosterflow.operators.listings import by_quarter, enrolled
 from rosterflow.operators.pruning import rows_of_files
 from rosterflow.operators.settlement import settlement_table
 from rosterflow.plans.reports import CARE_TABLES, DETAIL_TABLES, Reports
-from rosterflow.sources.tables import Expansion, hash_buckets, unchanged
+from rosterflow.session import concurrently, shuffle_partitions
 
 _ROSTERS = ("raw_assigned", "report_calendar")
 _ENRICHED = (*_ROSTERS, *DETAIL_TABLES)
+# A partition per period and roster file lets an update rewrite one organisation's rows alone. It is given up only
+# where it would make a heap of tiny files: where there are more rosters than this, of fewer rows than that.
+FEW_ROSTERS, LARGE_ROSTER_ROWS = 12, 100_000
+# Few keys load few hash buckets unevenly. Of many buckets, adaptive execution makes tasks of equal size.
+_LEAST_BUCKETS = 64
 
 
 class Relation(NamedTuple):
     """A table as ``compact`` rows, which ``expand`` without a shuffle, and the input tables that it reads.
 
-    A table about people names the column of the ``person``, and has SQL for a row's ``month`` index if it has
-    months. Updates recompute such a table by person and month; the others are small, and are replaced.
+    ``period`` are the columns that tell a row's month or year. A table about people names the column of the
+    ``person``, and the tables of files whose ``standings`` decide its rows. Updates recompute such a table by person
+    and month; the others are small, and are recomputed whole.
     """
 
     compact: Callable[[Reports], DataFrame]
     inputs: tuple[str, ...] = _ROSTERS
-    expand: Expansion = unchanged
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    period: tuple[str, ...] = ()
     person: str | None = None
-    month: str | None = None
+    standings: tuple[str, ...] = ()
 
     def __call__(self, reports: Reports) -> DataFrame:
         """The flat rows."""
         return self.expand(self.compact(reports))
 
+    @property
+    def monthly(self) -> bool:
+        """Whether the compact rows are listings, which expand into months."""
+        return "files" in self.standings
 
-def by_organisation_and_year(spark: SparkSession) -> str:
-    """The partitioning of the tables about people: a delivery changes its own organisation's year, and little else."""
-    organisation = hash_buckets(spark, "substring_index(file_name, '.', 2)")
-    return rf"regexp_extract(file_name, r'\.D(\d\d)') || '-' || {organisation}"
+    @property
+    def report(self) -> str:
+        """The column that tells a row's report. No key that is tested spans two reports."""
+        return "file_name" if self.monthly else "delivery_id"
+
+    def partitioning(self, reports: Reports) -> list[str] | None:
+        """The partition columns: the period, and for a table about people the report, if that pays."""
+        if self.person is None:
+            return list(self.period) or None
+        rosters, rows = reports.roster_size
+        return [*self.period, self.report] if rosters <= max(FEW_ROSTERS, rows / LARGE_ROSTER_ROWS) else [*self.period]
+
+    def gathered(self, compact: DataFrame, partition_by: list[str] | None) -> DataFrame:
+        """The flat rows, gathered by partition while they are still compact. A large partition gets many tasks.
+
+        They are sorted as well, since a task that switches between many wide files writes at half the speed.
+        """
+        if not partition_by:
+            return self.expand(compact)
+        key, buckets = partition_by[-1], max(shuffle_partitions(compact.sparkSession), _LEAST_BUCKETS)
+        if self.monthly and key != self.report:
+            compact, key = by_quarter(compact), "quarter"
+        return self.expand(compact.hint("rebalance", buckets, key).sortWithinPartitions(key))
 
 
 def _history(reports: Reports) -> DataFrame:
     reports.prepare("files", "hot_keys", "turnover_reasons", *CARE_TABLES)
-    files = reports.files
-    details = reports.supplements(files), reports.care(files), reports.turnover_reasons
+    files, details = reports.files, (reports.supplements(), reports.care(), reports.turnover_reasons)
     return ranked_versions(rows_of_files(reports.whole_roster(), files), files, *details, reports.hot_keys)
 
 
@@ -56,30 +84,41 @@ def _governed(reports: Reports) -> DataFrame:
     """Unlike in history, repeated supplements do not multiply these rows."""
     reports.prepare("files", *_ENRICHED)
     governing = reports.governing_deliveries()
-    return reports.wholly_governed(reports.care(governing), *map(one_per_delivery, reports.supplements(governing)))
+    steps = [lambda: reports.care(governing), lambda: reports.supplements(governing)]
+    care, supplements = concurrently(reports.spark, steps)
+    return reports.wholly_governed(care, *map(one_per_delivery, supplements))
 
 
 def _enrollment(reports: Reports) -> DataFrame:
     return enrolled(reports.wholly_governed())
 
 
+_MONTH = ("enroll_month",)
+_ENROLLED_MONTH = ("enrollment_start_date", "enrollment_end_date", "bene_member_month")
+
 TABLES = {
-    "report_calendar": Relation(lambda reports: reports.raw("report_calendar")),
+    "report_calendar": Relation(lambda reports: reports.raw("report_calendar"), ("report_calendar",)),
     "file_parameters": Relation(lambda reports: reports.parameters),
-    "governing_file": Relation(lambda reports: governing_files(reports.placed)),
+    "governing_file": Relation(lambda reports: governing_files(reports.placed), period=_MONTH),
     "assignment_history": Relation(
-        _history, (*_ENRICHED, "raw_turnover"), history_table, "bene_mbi_id", month_index("enroll_month")
+        _history, (*_ENRICHED, "raw_turnover"), history_table, _MONTH, "bene_mbi_id", ("files", "turnover_files")
     ),
-    "governed_history": Relation(_governed, _ENRICHED, governed_table, "bene_mbi_id", month_index("enroll_month")),
-    "settlement_population": Relation(lambda reports: reports.settled(), _ENRICHED, settlement_table, "bene_mbi_id"),
-    "enrollment": Relation(
-        _enrollment, _ROSTERS, enrollment_table, "current_bene_mbi_id", month_index("enrollment_start_date")
+    "governed_history": Relation(_governed, _ENRICHED, governed_table, _MONTH, "bene_mbi_id", ("files",)),
+    "settlement_population": Relation(
+        lambda reports: reports.settled(),
+        _ENRICHED,
+        settlement_table,
+        ("performance_year",),
+        "bene_mbi_id",
+        ("settlements",),
     ),
+    "enrollment": Relation(_enrollment, _ROSTERS, enrollment_table, _ENROLLED_MONTH, "current_bene_mbi_id", ("files",)),
     "provider_attribution": Relation(
         lambda reports: reports.attributed(),
         (*_ROSTERS, *CARE_TABLES, "raw_crosswalk"),
         attribution_table,
+        ("year_month",),
         "person_id",
-        month_index(read_year_month("year_month")),
+        ("files",),
     ),
 }

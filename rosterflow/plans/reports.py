@@ -9,7 +9,7 @@ from rosterflow.operators import attribution, crosswalk, deliveries, enrichment,
 from rosterflow.operators.enrichment import DELIVERY_KEY
 from rosterflow.operators.hot_keys import HotKey
 from rosterflow.operators.pruning import rows_of_deliveries, rows_of_files
-from rosterflow.operators.relational import checksum, union_all, use_all_cores
+from rosterflow.operators.relational import use_all_cores
 from rosterflow.operators.staging import stage
 from rosterflow.schemas import INPUT_TABLES, REPORT_TABLES, UNDERSERVED_MEASURES
 from rosterflow.session import concurrently, once
@@ -39,29 +39,44 @@ class Reports:
         """An input table."""
         return conform(self._replaced[table], table) if table in self._replaced else self.source.table(table)
 
-    @once
-    def signatures(self, *tables: str) -> dict[str, list[int]]:
-        """Each loaded table's row count and checksum. That of a report table covers only its file names."""
+    def file_names(self, table: str) -> DataFrame:
+        """One row per ``file_name`` of a report table, with its ``row_count``."""
+        return deliveries.count_files(self.raw(table))
+
+    def _by_delivery(self, table: str) -> bool:
+        return table not in self._replaced and self.source.is_stored_by_delivery(table)
+
+    def near(self, table: str, files: DataFrame | None) -> DataFrame:
+        """A report table, less the other deliveries than those of ``files`` if it has a folder for each."""
+        return self.source.table(table, files) if files is not None and self._by_delivery(table) else self.raw(table)
 
-        def signature(table: str) -> DataFrame:
-            rows = self.raw(table) if table in self._replaced else self.source.loaded(table)
-            columns = ["file_name"] if table in REPORT_TABLES else rows.columns
-            return rows.selectExpr(f"'{table}' AS name", "count(*) AS size", f"{checksum(columns)} AS total")
+    def delivered(self, table: str, files: DataFrame | None) -> DataFrame:
+        """Like :meth:`near`, but in a table without such folders, other deliveries are skipped by their names."""
+        if files is None or self._by_delivery(table):
+            return self.near(table, files)
+        return rows_of_deliveries(self.raw(table), self.file_names(table), files)
 
-        return {name: [size, int(total)] for name, size, total in union_all(map(signature, tables)).collect()}
+    def listed_in(self, table: str, files: DataFrame) -> DataFrame:
+        """The ``bene_mbi_id`` and ``file_name`` of the rows of some files of a report table."""
+        return rows_of_files(self.near(table, files).select("bene_mbi_id", "file_name"), files)
 
     def report_tables(self) -> dict[str, DataFrame]:
         """The six raw report tables by name."""
         self.prepare(*REPORT_TABLES)
         return {table: self.raw(table) for table in REPORT_TABLES}
 
-    def staged(self, table: str, *columns: str) -> DataFrame:
-        """Typed columns of a report table; all of them if none is named."""
-        return stage(self.raw(table), table, columns, strict=False)
+    def staged(self, table: str, *columns: str, near: DataFrame | None = None) -> DataFrame:
+        """Typed columns of a report table, all of them if none is named, at least for the files ``near``."""
+        return stage(self.near(table, near), table, columns, strict=False)
 
-    def roster(self, *values: str) -> DataFrame:
+    def roster(self, *values: str, near: DataFrame | None = None) -> DataFrame:
         """The typed roster, with what it takes to choose among its rows."""
-        return self.staged("raw_assigned", *listings.roster_columns(values))
+        return self.staged("raw_assigned", *listings.roster_columns(values), near=near)
+
+    def _contest(self, *values: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The values of the governing files, the ranked files, and the ids of all files."""
+        listed = self.staged("raw_assigned", "bene_mbi_id", "file_name")
+        return self.roster(*values, near=self.governing_deliveries()), self.files, listed
 
     def whole_roster(self) -> DataFrame:
         """Every row and value of the roster, typed."""
@@ -71,14 +86,20 @@ class Reports:
 
     def roster_of(self, files: DataFrame, *values: str) -> DataFrame:
         """The typed rows of some roster files, with the files' columns."""
-        rows = self.staged("raw_assigned", "bene_mbi_id", "file_name", *values)
+        rows = self.staged("raw_assigned", "bene_mbi_id", "file_name", *values, near=files)
         return rows_of_files(rows, files).join(files, "file_name")
 
     @property
     @once
     def catalog(self) -> DataFrame:
         """One row per roster file."""
-        return deliveries.catalog_files(self.raw("raw_assigned"))
+        return deliveries.describe_files(self.file_names("raw_assigned"))
+
+    @property
+    @once
+    def roster_size(self) -> tuple[int, int]:
+        """The numbers of roster files and of their rows."""
+        return self.file_names("raw_assigned").selectExpr("count(*)", "coalesce(sum(row_count), 0)").first()
 
     @property
     @once
@@ -134,23 +155,21 @@ class Reports:
         return self.files.where("governed_months != 0")
 
     def detail(self, table: str, columns: Iterable[str], files: DataFrame | None = None) -> DataFrame:
-        """Typed columns by beneficiary and delivery, for the deliveries of ``files`` if given."""
-        rows = self.staged(table, *DELIVERY_KEY, *columns)
+        """Typed columns by beneficiary and delivery. If ``files`` are given, only their deliveries are read."""
+        rows = stage(self.delivered(table, files), table, [*DELIVERY_KEY, *columns], strict=False)
         return rows if files is None else rows.join(files, "delivery_id", "left_semi")
 
+    def _details(self, files: DataFrame | None, **columns: Iterable[str]) -> list[DataFrame]:
+        return concurrently(self.spark, (partial(self.detail, *wanted, files) for wanted in columns.items()))
+
     def care(self, files: DataFrame | None = None) -> DataFrame:
         """The top practice and provider by beneficiary and delivery."""
-        return enrichment.top_care(
-            self.detail("raw_practices", ["master_id", "b_em_line_cnt_t"], files),
-            self.detail("raw_providers", ["master_id", "npi_used", "pcs_count"], files),
-        )
+        practices, providers = ["master_id", "b_em_line_cnt_t"], ["master_id", "npi_used", "pcs_count"]
+        return enrichment.top_care(*self._details(files, raw_practices=practices, raw_providers=providers))
 
     def supplements(self, files: DataFrame | None = None) -> list[DataFrame]:
         """Voluntary alignment and the underserved measures: the two details that can multiply rows."""
-        return [
-            self.detail("raw_assignable", ["va_selection_only"], files),
-            self.detail("raw_underserved", UNDERSERVED_MEASURES, files),
-        ]
+        return self._details(files, raw_assignable=["va_selection_only"], raw_underserved=UNDERSERVED_MEASURES)
 
     def enrich(self, rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
         """Add practice, provider and supplements to roster rows that come from ``files``."""
@@ -158,10 +177,10 @@ class Reports:
         return enrichment.enrich(rows, [*self.supplements(files), self.care(files)], self.hot_keys)
 
     def settled(self) -> DataFrame:
-        """The enriched rows of the settlement rosters. Of the other deliveries, only the file names are read."""
+        """The enriched rows of the settlement rosters. Of the other deliveries, at most the file names are read."""
         self.prepare("settlements", *DETAIL_TABLES)
         files, tables = self.settlements, ("raw_assigned", *DETAIL_TABLES)
-        pruned = concurrently(self.spark, (partial(rows_of_deliveries, self.raw(table), files) for table in tables))
+        pruned = concurrently(self.spark, (partial(self.delivered, table, files) for table in tables))
         own = Reports(self.spark, self.source, **dict(zip(tables, pruned, strict=True)))
         return own.enrich(own.roster(*listings.ROSTER_VALUES).join(files, "file_name"))
 
@@ -177,11 +196,11 @@ class Reports:
 
     def governed(self, *values: str) -> DataFrame:
         """The listings that speak for governed months, enrolled or not."""
-        return listings.governed_listings(self.roster(*values), self.files)
+        return listings.governed_listings(*self._contest(*values))
 
     def wholly_governed(self, *details: DataFrame) -> DataFrame:
         """Those listings with every roster value, and with details that have one row per beneficiary and delivery."""
-        return listings.wide_governed_listings(self.roster(*listings.ROSTER_VALUES), self.files, *details)
+        return listings.wide_governed_listings(*self._contest(*listings.ROSTER_VALUES), *details)
 
     def enrolled(self, *values: str) -> DataFrame:
         """The listings of enrolled months."""
@@ -189,7 +208,8 @@ class Reports:
 
     def enrolled_by_aco(self) -> DataFrame:
         """The listings of enrolled months, with each organisation built on its own."""
-        return listings.enrolled(listings.governed_listings_by_aco(self.roster(), self.files))
+        roster = self.roster(near=self.governing_deliveries())
+        return listings.enrolled(listings.governed_listings_by_aco(roster, self.files))
 
     def resolved(self, *values: str) -> DataFrame:
         """The enrolled listings with their ``person_id``. Several may hold the same month of a person."""
@@ -202,8 +222,12 @@ class Reports:
 
     def attributed(self, *values: str) -> DataFrame:
         """Like :meth:`people`, with practice and provider, and with null ids kept as one person."""
-        self.prepare("files", "crosswalk", *CARE_TABLES)
-        return attribution.attribute(self.resolved(*values), self.care(self.governing_deliveries()))
+
+        def governing_care() -> DataFrame:
+            self.prepare("files", *CARE_TABLES)
+            return self.care(self.governing_deliveries())
+
+        return attribution.attribute(*concurrently(self.spark, [partial(self.resolved, *values), governing_care]))
 
 
 class SharedReports(Reports):
@@ -224,8 +248,10 @@ class SharedReports(Reports):
     def whole_roster(self) -> DataFrame:
         return self.typed_roster
 
-    def staged(self, table: str, *columns: str) -> DataFrame:
-        return self.typed_roster.selectExpr(*columns) if table == "raw_assigned" else super().staged(table, *columns)
+    def staged(self, table: str, *columns: str, near: DataFrame | None = None) -> DataFrame:
+        if table == "raw_assigned":
+            return self.typed_roster.selectExpr(*columns)
+        return super().staged(table, *columns, near=near)
 
     def care(self, files: DataFrame | None = None) -> DataFrame:
         return self.all_care if files is None else self.all_care.join(files, "delivery_id", "left_semi")

@@ -1,72 +1,67 @@
 """Publishing the tables of the build, and bringing them up to date at the cost of what has changed.
 
-An update recomputes only the people in the journal, and only in the months that the new files cover. It compares
-the result with their stored rows, and rewrites the partitions in which they differ. A change that reaches another
-organisation through a shared person is found like any other.
+Each table records the states of the inputs that it was made from. An update recomputes only the people whose rows
+differ since, or whose files have won or lost standing, and only in the months of those files. It compares the result
+with their stored rows, and rewrites the partitions in which they differ. A change that reaches another organisation
+through a shared person is found like any other.
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from rosterflow.functions.file_names import name_field
+from rosterflow.functions.literals import one_of
 from rosterflow.operators import changes
+from rosterflow.operators.changes import Months
 from rosterflow.operators.crosswalk import with_aliases
-from rosterflow.operators.deliveries import catalog_files, place_rosters
-from rosterflow.operators.pruning import rows_of_deliveries, rows_of_files
-from rosterflow.operators.relational import checksum, summarise, union_all, with_keys, without_keys
-from rosterflow.plans.merged import Journal, MergedSource
+from rosterflow.operators.pruning import rows_of_files
+from rosterflow.operators.relational import digest, summarise, union_all, with_keys, without_keys
+from rosterflow.plans.capture import Snapshot, TrackedReports, changed_people, file_changes
+from rosterflow.plans.merged import MergedSource
 from rosterflow.plans.output import Output
-from rosterflow.plans.relations import TABLES, Relation, by_organisation_and_year
+from rosterflow.plans.relations import TABLES
 from rosterflow.plans.reports import Reports, SharedReports
-from rosterflow.schemas import FILE_SUFFIXES, REPORT_TABLES
+from rosterflow.plans.testing import write_tested
+from rosterflow.schemas import REPORT_TABLES
 from rosterflow.session import concurrently, once
 from rosterflow.sources.inputs import Source, SourceError
 from rosterflow.sources.scratch import checkpoint, lookup_table
-from rosterflow.sources.tables import Table
+from rosterflow.sources.tables import Table, partition_label
 
 log = logging.getLogger(__name__)
 
 
-def _basis(reports: Reports, output: Output, relation: Relation) -> dict:
-    """What a table made from these reports reflects: its source, and the journal up to some entry, or not at all."""
-    source = reports.source
-    journal = source.journal if isinstance(source, MergedSource) else Journal(output)
-    complete = isinstance(source, MergedSource) or journal.latest == journal.start
-    if not complete:
-        log.warning("Publishing from the source alone; the next update brings back the files merged since the build")
-    inputs = reports.signatures(*relation.inputs)
-    return {"source": source.address(), "inputs": inputs, "entry": journal.latest if complete else None}
-
-
-def publish_table(reports: Reports, output: Output, name: str, updatable: bool = True) -> Table:
-    """Replace a table of the build in full. If ``updatable``, it is partitioned and records what it was made from."""
-    relation = TABLES[name]
-    if not (updatable and relation.person):
-        return output.table(name).replace(relation(reports))
-    rows, basis = concurrently(
-        output.spark, [lambda: relation.compact(reports), lambda: _basis(reports, output, relation)]
-    )
-    return output.table(name, by_organisation_and_year(output.spark)).replace(rows, basis=basis, expand=relation.expand)
+def publish_table(reports: TrackedReports, name: str) -> Table:
+    """Replace a table of the build in full, partitioned, tested, and with a record of what it was made from."""
+    relation, output = TABLES[name], reports.output
+    reports.prepare(*relation.inputs, "snapshot")
+    steps = [relation.compact, relation.partitioning, lambda own: own.prepare(*relation.standings)]
+    compact, partition_by, _ = concurrently(reports.spark, (partial(step, reports) for step in steps))
+    write = partial(output.table(name, partition_by).replace, basis=reports.basis(relation.inputs), gathered=True)
+    return write_tested(output, name, relation.gathered(compact, partition_by), partition_by, write)
 
 
 def origin(output: Output, name: str) -> Source | None:
     """The source that a published table was built from; none if there is no table, or if a stream made all of it."""
     table = output.table(name)
-    if table.exists and table.version.basis is None:
+    if table.exists and "source" not in table.basis:
         raise SourceError(f"The table at {table.location} does not tell what it was built from; publish it again")
-    address = table.version.basis["source"] if table.exists else None
-    return Source(output.spark, **address) if address else None
+    return Source(output.spark, **address) if (address := table.basis.get("source")) else None
 
 
 class _NarrowedReports(SharedReports):
-    """The reports as far as they concern some ids in some months, or in all. Files keep their standing in the whole."""
+    """The reports as far as they concern some ``ids`` in some ``months``, or in all. Files keep their standing.
+
+    ``reached`` are the files that have changed, and ``kinds`` name the tables of files that are of interest.
+    """
 
-    def __init__(self, whole: Reports, ids: DataFrame, months: Collection[int] | None):
+    def __init__(self, whole: Reports, ids: DataFrame, months: Months | None, reached: DataFrame, kinds: list[str]):
         super().__init__(whole.spark, whole.source)
-        self.ids, self.months, self._whole = ids, months, whole
+        self.ids, self.months, self.reached, self._whole, self._kinds = ids, months, reached, whole, kinds
 
     @property
     def parameters(self) -> DataFrame:
@@ -88,136 +83,180 @@ class _NarrowedReports(SharedReports):
     @once
     def listing_files(self) -> DataFrame:
         """The roster files that list any of the ids, in those months or in a settlement. Only these are read whole."""
-        self._whole.prepare("files", "settlements")
-        candidates = self.files.select("file_name").union(self.settlements.select("file_name"))
-        listed = with_keys(rows_of_files(self._whole.raw("raw_assigned"), candidates), self.ids)
-        return checkpoint(listed.select("file_name").distinct())
+        rosters = (getattr(self, kind) for kind in self._kinds if changes.STANDING_TABLES[kind] == "raw_assigned")
+        listed = self._whole.listed_in("raw_assigned", union_all(files.select("file_name") for files in rosters))
+        return checkpoint(with_keys(listed, self.ids).select("file_name").distinct())
 
     @once
     def raw(self, table: str) -> DataFrame:
-        rows = self._whole.raw(table)
         if table not in REPORT_TABLES:
-            return rows
+            return self._whole.raw(table)
         if table == "raw_assigned":
-            rows = rows_of_files(rows, self.listing_files)
-        elif table != "raw_turnover":
-            # Only the reasons for dropping out count for the whole year, whichever delivery brought them.
-            rows = rows_of_deliveries(rows, self.listing_files)
+            return with_keys(rows_of_files(self._whole.near(table, self.listing_files), self.listing_files), self.ids)
+        # Only the reasons for dropping out count for the whole year, whichever delivery brought them.
+        rows = self._whole.raw(table) if table == "raw_turnover" else self._whole.delivered(table, self.listing_files)
         return with_keys(rows, self.ids)
 
+    def near(self, table: str, files: DataFrame | None) -> DataFrame:
+        return self.raw(table)
+
+    delivered = near
+
 
 @dataclass(frozen=True)
 class Revision:
-    """A table's rows about some ``people`` in some months, recomputed but not yet applied. Without people, all rows."""
+    """A table's rows within a ``scope``, or all of them, recomputed but not yet applied."""
 
+    reports: TrackedReports
+    name: str
     table: Table
-    relation: Relation
-    basis: dict
-    compact: DataFrame
-    in_months: Column
-    people: DataFrame | None = None
-    partitions: set[str] | None = None
+    scope: _NarrowedReports | None
+
+    @cached_property
+    def _compact(self) -> DataFrame:
+        return checkpoint(TABLES[self.name].compact(self.scope or self.reports))
+
+    @cached_property
+    def _periods(self) -> set[str] | None:
+        if self.scope is None or self.scope.months is None or not TABLES[self.name].monthly:
+            return None
+        return {text for spellings in self.scope.months.values() for text in spellings}
+
+    def _partitions(self) -> set[str]:
+        """The partitions that can hold rows within the scope."""
+        values, report = self.table.partition_values(), TABLES[self.name].report
+        if report in self.table.partition_by:
+            files = self.scope.listing_files.union(self.scope.reached).selectExpr("*", name_field("delivery_id"))
+            names = {name for (name,) in files.select(report).collect()}
+            values = {label: own for label, own in values.items() if own[-1] in names}
+        return {label for label, own in values.items() if self._periods is None or own[0] in self._periods}
+
+    @property
+    def people(self) -> DataFrame:
+        """The ids whose rows were recomputed."""
+        return self.scope.ids.toDF(TABLES[self.name].person)
 
     @property
     def before(self) -> DataFrame:
         """The stored rows that were recomputed."""
-        rows = self.table.read(self.partitions).where(self.in_months)
-        return rows if self.people is None else with_keys(rows, self.people)
+        return with_keys(self.table.read(self._partitions()), self.people) if self.scope else self.table.read()
 
     @property
     def after(self) -> DataFrame:
         """The rows that take their place."""
-        return self.relation.expand(self.compact).where(self.in_months)
+        relation, rows = TABLES[self.name], TABLES[self.name].expand(self._compact)
+        return rows if self._periods is None else rows.where(one_of(f"string({relation.period[0]})", self._periods))
 
     def apply(self) -> Table:
         """Commit the new rows in one step. Partitions in which no row differs keep their files."""
-        if self.people is None:
-            return self.table.replace(self.compact, basis=self.basis, expand=self.relation.expand)
-        before, after = self.before, self.after
-        totals = union_all(summarise(rows, ["file_name"], total=checksum(before.columns)) for rows in (before, after))
-        changed = self.table.partitions_of(summarise(totals, totals.columns, sides="count(*)").where("sides = 1"))
-        stored = self.table.read(changed)
-        kept = stored.where(~self.in_months).unionByName(without_keys(stored.where(self.in_months), self.people))
+        relation, table = TABLES[self.name], self.table
+        label, basis = partition_label(table.partition_by), self.reports.basis(relation.inputs)
+        sides = union_all(
+            rows.selectExpr(f"{label} AS part", f"{sign} * CAST({digest(rows.columns)} AS decimal(20)) AS signed")
+            for sign, rows in {1: self.after, -1: self.before}.items()
+        )
+        changed = {part for part, drift in summarise(sides, ["part"], drift="sum(signed)").collect() if drift}
+        if not changed:
+            return table.record(basis)
+        rows = relation.gathered(self._compact, table.partition_by).where(one_of(label, changed))
+        if self.scope:
+            rows = rows.union(without_keys(table.read(changed), self.people))
+        write = partial(table.replace_partitions, partitions=changed, basis=basis, gathered=True)
+        return write_tested(self.reports.output, self.name, rows, table.partition_by, write)
 
-        def expand(rows: DataFrame) -> DataFrame:
-            return self.relation.expand(rows).where(self.in_months).unionByName(kept)
 
-        rows = self.table.within(self.compact, changed)
-        return self.table.replace_partitions(rows, changed, basis=self.basis, expand=expand)
+class Upkeep:
+    """Brings some tables of an output up to date with a merged source. They share one recomputation."""
 
+    def __init__(self, source: MergedSource, names: Collection[str], **replaced: DataFrame):
+        self._output, self._tables = source.output, {name: source.output.table(name) for name in names}
+        self._since = {name: table.basis.get("states", {}) for name, table in self._tables.items()}
+        inputs = {table for name in names for table in TABLES[name].inputs}
+        self.reports = TrackedReports(source.output, source, inputs, **replaced)
 
-class Upkeep:
-    """Brings some tables of an output up to date with the files merged into it. They share one recomputation.
+    def _earlier(self, names: Collection[str]) -> dict[str, str]:
+        return {table: state for name in names for table, state in self._since[name].items()}
 
-    ``reports`` are those of a ``MergedSource``. ``moved`` are further ids to recompute, in all their months.
-    """
+    def capture_baseline(self, tables: Collection[str]) -> None:
+        """Keep the inventories of those inputs that are still as the tables reflect them, before rows are merged."""
+        earlier, now = self._earlier(self._tables), self.reports.snapshot.states
+        self.reports.capture([table for table in tables if earlier.get(table) == now[table]], {})
+
+    @once
+    def _capture(self) -> None:
+        earlier, now = self._earlier(self._tables), self.reports.snapshot.states
+        seen = {name: since.items() for name, since in self._since.items()}
+        moved = {table for name in seen for table in TABLES[name].inputs if (table, now[table]) not in seen[name]}
+        self.reports.capture(moved & REPORT_TABLES.keys(), earlier)
 
-    def __init__(self, reports: Reports, names: Collection[str], moved: DataFrame | None = None):
-        self.reports, self._names, self._moved = reports, names, moved
-        self._output, self._journal = reports.source.output, reports.source.journal
+    def is_current(self, name: str) -> bool:
+        """Whether a table was made from the inputs as they are now. A listing of their files tells."""
+        return self._since[name] == self.reports.basis(TABLES[name].inputs)["states"]
 
     def update(self, name: str) -> Table:
         """Make a table equal to a full rebuild, and move its name in the catalog."""
-        table = self._output.table(name)
-        if not (table.exists and TABLES[name].person):
-            return publish_table(self.reports, self._output, name)
-        if table.version.basis != _basis(self.reports, self._output, TABLES[name]):
-            return self.revise(name).apply()
-        # A run that was stopped right after its commit has not moved the name yet.
-        self._output.follow(name, table)
-        return table
-
-    def revise(self, name: str, earlier: Mapping[str, list[int]] | None = None) -> Revision:
-        """Recompute what may have changed in a published table.
-
-        The journal knows only of merged files. If the source itself has changed, all rows are recomputed, and if
-        it has lost rows, nothing is. ``earlier`` has former signatures of tables whose changes ``moved`` covers.
-        """
-        relation, table = TABLES[name], self._output.table(name, by_organisation_and_year(self._output.spark))
-        basis = _basis(self.reports, self._output, relation)
-        known = table.version.basis or {"inputs": {}, "entry": None}
-        for source_table, (size, _) in known["inputs"].items():
-            if source_table in REPORT_TABLES and basis["inputs"][source_table][0] < size:
-                raise SourceError(f"{source_table} lacks rows that {name} was built from; only a build drops rows")
-
-        same_source = known["inputs"] in (basis["inputs"], basis["inputs"] | dict(earlier or {}))
-        if not same_source or known["entry"] is None or known["entry"] < self._journal.start:
-            log.warning("Recomputing all of %s, which was built from other inputs", name)
-            return Revision(table, relation, basis, relation.compact(self.reports), F.lit(True))
-
-        narrowed, arrived = self._narrowed(known["entry"])
-        by_month = relation.month and narrowed.months is not None
-        in_months = F.expr(relation.month).isin(sorted(narrowed.months)) if by_month else F.lit(True)
-        compact = checkpoint(relation.compact(narrowed))
-        partitions = table.partitions_of(narrowed.listing_files.union(arrived))
-        return Revision(table, relation, basis, compact, in_months, narrowed.ids.toDF(relation.person), partitions)
+        table = self._tables[name]
+        if self.is_current(name):
+            # A run that was stopped right after its commit has not moved the name yet.
+            self._output.follow(name, table)
+            return table
+        self._capture()
+        if not table.exists:
+            return publish_table(self.reports, name)
+        steps = [partial(TABLES[name].partitioning, self.reports), partial(self.revise, name)]
+        partition_by, revision = concurrently(self.reports.spark, steps)
+        if partition_by != table.partition_by:
+            return publish_table(self.reports, name)
+        if revision.scope and revision.people.isEmpty():
+            return table.record(self.reports.basis(TABLES[name].inputs))
+        return revision.apply()
+
+    def revise(self, name: str) -> Revision:
+        """Find what may have changed in a published table. Where its earlier inputs are unknown, that is all of it."""
+        self._capture()
+        scope, alike = None, [name]
+        if TABLES[name].person and self._since[name]:
+            for other, since in self._since.items():
+                known = self._earlier(alike)
+                if TABLES[other].person and since and not self.is_current(other) and known | since == since | known:
+                    alike.append(other)
+            try:
+                scope = self._narrowed(*sorted(set(alike)))
+            except FileNotFoundError:
+                log.warning("Recomputing all of %s, since no inventory of its earlier inputs was kept", name)
+        return Revision(self.reports, name, self._tables[name], scope)
 
     @once
-    def _narrowed(self, entry: int) -> tuple[_NarrowedReports, DataFrame]:
-        """The reports narrowed to what has happened since a journal entry, and the names of the files that arrived."""
-        pending = [self._journal.after(entry)] if entry < self._journal.latest else []
-        if self._moved is not None:
-            pending.append(self._moved.toDF("bene_mbi_id").selectExpr("*", "string(NULL) AS file_name"))
-        touched = union_all(pending)
+    def _narrowed(self, *names: str) -> _NarrowedReports:
+        """The reports narrowed to what has changed for some tables that were made from the same states."""
+        reports, then, now = self.reports, Snapshot(self._output, self._earlier(names)), self.reports.snapshot
+        differing = [table for table, state in then.states.items() if state != now.states[table]]
+        edited = [table for table in differing if table in REPORT_TABLES]
+        kinds = sorted({kind for name in names for kind in TABLES[name].standings})
+        stood = {kind: then.table(kind).read() for kind in kinds}
+
+        def compare_standings() -> DataFrame:
+            reports.prepare(*kinds)
+            return checkpoint(changes.standing_changes(stood, {kind: getattr(reports, kind) for kind in kinds}))
+
+        steps = [compare_standings, lambda: [checkpoint(file_changes(then, now, edited))] if edited else []]
+        standings, edits = concurrently(reports.spark, steps)
+        moved = standings.where("moved").select("table_name", "file_name")
+        reached = union_all([moved, *edits]).select(moved.columns)
 
         def people() -> DataFrame:
-            ids = touched.select("bene_mbi_id").distinct()
-            if "provider_attribution" in self._names:
-                ids = with_aliases(ids, self.reports.crosswalk)
-            return lookup_table(ids)
-
-        def months() -> set[int] | None:
-            return self._months(touched) if self._moved is None else None
-
-        ids, reached, _ = concurrently(self.reports.spark, [people, months, lambda: self.reports.files])
-        return _NarrowedReports(self.reports, ids, reached), touched.select("file_name")
-
-    def _months(self, touched: DataFrame) -> set[int]:
-        """The months of the new files, of the rosters that they add details to, and of years with new reasons."""
-        arrived = place_rosters(catalog_files(touched), self.reports.raw("report_calendar"))
-        reached = [arrived]
-        if set(self._names) != {"enrollment"}:
-            turnover = arrived.where(F.col("file_name").endswith(FILE_SUFFIXES["raw_turnover"]))
-            reached.append(self.reports.placed.join(arrived, "delivery_id", "left_semi"))
-            reached.append(self.reports.placed.join(turnover, "performance_year", "left_semi"))
-        return changes.months_reached(union_all(reached))
+            listing = {changes.STANDING_TABLES[kind] for kind in kinds}
+            steps = [partial(reports.listed_in, table, moved.where(f"table_name = '{table}'")) for table in listing]
+            steps += [partial(changed_people, then, now, table, *edits) for table in edited]
+            found = [rows.select("bene_mbi_id") for rows in concurrently(reports.spark, steps)]
+            if "raw_crosswalk" in differing:
+                persons = changes.moved_persons(then.table("crosswalk").read(), reports.crosswalk)
+                found.append(persons.toDF("bene_mbi_id"))
+            ids = union_all(found).distinct()
+            return lookup_table(with_aliases(ids, reports.crosswalk) if "raw_crosswalk" in then.states else ids)
+
+        def months() -> Months | None:
+            return None if "raw_crosswalk" in differing else changes.months_concerned(standings, reached)
+
+        ids, concerned = concurrently(reports.spark, [people, months])
+        return _NarrowedReports(reports, ids, concerned, reached.select("file_name"), kinds)

@@ -102,6 +102,8 @@ INPUT_TABLES: dict[str, dict[str, str]] = {
 # Columns that read as null where a table lacks them. A ready-made id map has no files.
 OPTIONAL_COLUMNS = {"raw_crosswalk": ("file_name", "file_date")}
 
+BUILD_INPUTS = (*REPORT_TABLES, "report_calendar", "raw_crosswalk")
+
 
 def delivered_columns(table: str) -> list[str]:
     """The columns that a delivered file of this report table must have."""

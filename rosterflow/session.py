@@ -43,6 +43,8 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
         builder = builder.master(master)
         if _is_local_master(master):
             builder = builder.config("spark.driver.extraJavaOptions", _LOCAL_JVM_OPTIONS)
+            # One machine lists a table's folders sooner than it starts a job to list them.
+            builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "2000")
     spark = builder.config(map=_SETTINGS | (settings or {})).getOrCreate()
     if is_local(spark) and not spark.sparkContext.getConf().contains(_SHUFFLE_PARTITIONS):
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)

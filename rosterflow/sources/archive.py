@@ -48,7 +48,7 @@ def restore_files(inbox_lines: DataFrame, location: str) -> int:
     Lines are sorted and joined in chunks, all over the cluster. A file has one writer, which only appends those
     chunks, and it gets its name only when it is whole, so a retried task does no harm.
     """
-    uri = Folder(inbox_lines.sparkSession, location).uri.replace("s3a://", "s3://", 1)
+    uri = Folder(inbox_lines.sparkSession, location).arrow_uri
 
     # Defined here so that it travels with the job, and executors need not have this package.
     def write_files(batches):

@@ -1,20 +1,10 @@
 """Folders on any file system that the session's Hadoop configuration can reach."""
 
 import uuid
-from collections.abc import Iterator
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class File(NamedTuple):
-    """A file in a folder tree: its relative path, its bytes, and the time of its last change."""
-
-    path: str
-    size: int
-    modified: int
-
-
 class Folder:
     """A folder for listing and for small text files. It cannot delete anything that it did not make."""
 
@@ -25,6 +15,8 @@ class Folder:
         self._path = self._files.makeQualified(path)
         self.location: str = self._path.toString()
         self.uri: str = self._path.toUri().toASCIIString()
+        # How pyarrow, which executors reach files with, knows the same place.
+        self.arrow_uri = self.uri.replace("s3a://", "s3://", 1)
 
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
@@ -39,20 +31,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
-    def files(self) -> Iterator[File]:
-        """Every file in the tree, hidden and empty ones too."""
-        if not self._files.exists(self._path):
-            raise FileNotFoundError(f"There is no folder {self.location}")
-        waiting = [("", self._path)]
-        while waiting:
-            above, folder = waiting.pop()
-            for status in self._files.listStatus(folder):
-                path = above + status.getPath().getName()
-                if status.isDirectory():
-                    waiting.append((f"{path}/", status.getPath()))
-                else:
-                    yield File(path, status.getLen(), status.getModificationTime())
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

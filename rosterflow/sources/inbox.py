@@ -1,14 +1,14 @@
 """Delivered files as lines of text, from a folder tree or from a table of lines."""
 
 import re
-from collections.abc import Collection
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.operators.pruning import rows_of_files
 from rosterflow.operators.relational import summarise
 from rosterflow.sources.folders import Folder
+from rosterflow.sources.listing import list_files
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LINE_COLUMNS = ("_metadata.file_path AS file_id", "_metadata.file_block_start AS split_start", "value AS line_text")
@@ -16,6 +16,13 @@ _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 _PATTERN_CHARACTERS = re.compile(r"[{}\[\]*?\\]")
 
 
+def _relative_path(spark: SparkSession, folder: str) -> str:
+    """The path of ``file_id`` below a folder."""
+    root = re.sub(_SCHEME_AND_HOST, "", Folder(spark, folder).location).rstrip("/")
+    absolute = f"url_decode(replace(regexp_replace(file_id, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
+    return f"substr({absolute}, {len(root) + 2})"
+
+
 @dataclass(frozen=True)
 class Inbox:
     """Files that wait to be loaded.
@@ -35,29 +42,31 @@ class Inbox:
         return cls(inbox_lines.selectExpr(file_id, "line_text"), headers.selectExpr(file_id, "*"))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, paths: Collection[str] | None = None) -> "Inbox":
-        """Every file in a folder tree, or those with the given relative paths.
+    def from_folder(cls, spark: SparkSession, folder: str, files: DataFrame | None = None) -> "Inbox":
+        """Every file in a folder tree, or those ``files`` of its listing.
 
-        A scan of the tree would pass over empty files and over names that start with ``.`` or ``_``, so the tree is
-        listed and its files are named one by one. Spark still reads no file whose own name is hidden like that;
-        such a file has no header, and is accounted for like an empty one.
+        A scan of the tree passes over empty files and over names that start with ``.`` or ``_``, so the tree is listed,
+        and hidden folders are named to the scan. Spark still reads no file whose own name is hidden like that; such a
+        file has no header, and is accounted for like an empty one. Only names of folders are collected.
         """
-        root = Folder(spark, folder)
-        paths = [file.path for file in root.files()] if paths is None else list(paths)
-        literal = [_PATTERN_CHARACTERS.sub(r"\\\g<0>", f"{root.location}/{path}") for path in paths]
-        scanned = cls.from_scan(spark.read.options(**_TEXT_OPTIONS).text(literal).selectExpr(*_LINE_COLUMNS), folder)
-        listed = spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
-        headers = listed.join(scanned.headers, "file_path", "left")
+        listed, root = list_files(spark, folder) if files is None else files, Folder(spark, folder).location
+        above = r"^(.*/)?[._][^/]*/" if files is None else "^.*/"
+        folders = listed.selectExpr(f"regexp_extract(path, r'(?s){above}', 0)").distinct().collect()
+        literal = [_PATTERN_CHARACTERS.sub(r"\\\g<0>", f"{root}/{path}") for (path,) in folders]
+        lines = spark.read.options(**_TEXT_OPTIONS).text(literal).selectExpr(*_LINE_COLUMNS)
+        if files is not None:
+            placed = lines.selectExpr("*", f"{_relative_path(spark, folder)} AS path")
+            lines = rows_of_files(placed, files, "path").drop("path")
+        scanned = cls.from_scan(lines, folder)
+        headers = listed.selectExpr("path AS file_path").join(scanned.headers, "file_path", "left")
         return cls(scanned.lines, headers.selectExpr("coalesce(file_id, file_path) AS file_id", "file_path", "header"))
 
     @classmethod
     def from_scan(cls, scanned: DataFrame, folder: str) -> "Inbox":
         """The files in a scan of ``folder``, such as a batch of :func:`watch_folder`. Large files stay split."""
-        root = re.sub(_SCHEME_AND_HOST, "", Folder(scanned.sparkSession, folder).location).rstrip("/")
-        absolute = f"url_decode(replace(regexp_replace(file_id, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
         first_splits = scanned.where("split_start = 0").selectExpr("*", "monotonically_increasing_id() AS line_no")
         headers = summarise(first_splits, ["file_id"], header="min_by(line_text, line_no)").selectExpr(
-            "file_id", f"substr({absolute}, {len(root) + 2}) AS file_path", "header"
+            "file_id", f"{_relative_path(scanned.sparkSession, folder)} AS file_path", "header"
         )
         return cls(scanned.drop("split_start"), headers)
 

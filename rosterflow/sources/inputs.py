@@ -1,15 +1,24 @@
 """Finding the input tables and checking their columns."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.functions.file_names import NAME_FIELDS
+from rosterflow.operators.relational import checksum
 from rosterflow.schemas import INPUT_TABLES, OPTIONAL_COLUMNS
-from rosterflow.session import once
+from rosterflow.session import once, shuffle_partitions
 from rosterflow.sources.folders import Folder
-from rosterflow.sources.tables import Table
+from rosterflow.sources.scratch import checkpoint, lookup_table
+from rosterflow.sources.tables import PARTITION, Table, partition_label
+
+# The partitioning of report tables that gives every delivery a folder of its own.
+BY_DELIVERY = NAME_FIELDS["delivery_id"]
 
 _CATALOG = "catalog:"
+_FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 class SourceError(ValueError):
@@ -40,6 +49,33 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+@dataclass(frozen=True)
+class StoredFiles:
+    """A ``listing`` of the ``path`` and ``stamp`` of a table's files, and how to open its ``rows``.
+
+    Those carry their ``path`` and their ``kind``, which is ``loaded`` unless an update has merged them in.
+    """
+
+    listing: DataFrame
+    rows: Callable[[], DataFrame]
+
+    @classmethod
+    def under(cls, spark: SparkSession, paths: list[str], rows: Callable[[], DataFrame]) -> "StoredFiles":
+        """The files that are at or below some paths now, stamped with their size and time. None is opened."""
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        stamp = "_metadata.file_size || '@' || unix_millis(_metadata.file_modification_time) AS stamp"
+        return cls(files.selectExpr("_metadata.file_path AS path", stamp).coalesce(shuffle_partitions(spark)), rows)
+
+    @classmethod
+    def by_content(cls, rows: DataFrame) -> "StoredFiles":
+        """A view or any other table that is not plain files, as one file that is stamped with its checksum."""
+        listing = checkpoint(rows.selectExpr("'' AS path", f"string({checksum(rows.columns)}) AS stamp"))
+        return cls(listing, lambda: rows.selectExpr("*", "'loaded' AS kind", "'' AS path"))
+
+    def __or__(self, other: "StoredFiles") -> "StoredFiles":
+        return StoredFiles(self.listing.union(other.listing), lambda: self.rows().union(other.rows()))
+
+
 class Source:
     """Where the input tables lie: in a folder, or in a catalog namespace given as ``catalog:<namespace>``.
 
@@ -52,47 +88,77 @@ class Source:
         self.location = str(location)
         self._names = dict(names or {})
 
-    def table(self, table: str) -> DataFrame:
-        """An input table in its standard layout."""
-        return conform(self._resolve(table)[0], table)
+    def table(self, table: str, files: DataFrame | None = None) -> DataFrame:
+        """An input table in its standard layout.
+
+        If it is stored by delivery, and ``files`` are given by ``file_name``, only their deliveries are opened.
+        Spark prunes the folders by the join, so there may be any number of them.
+        """
+        if files is None or not self.is_stored_by_delivery(table):
+            return conform(self._opened(table), table)
+        wanted = lookup_table(files.selectExpr(f"{partition_label(BY_DELIVERY)} AS {PARTITION}").distinct())
+        # Spark prunes only by a side that has a filter of its own. No partition is nameless, so this one drops nothing.
+        rows = self._located(table).read_labelled().join(wanted.where(f"{PARTITION} > ''"), PARTITION, "left_semi")
+        return conform(rows, table)
 
-    def loaded(self, table: str) -> DataFrame:
-        """An input table without any files that updates have merged in."""
-        return self.table(table)
+    def is_stored_by_delivery(self, table: str) -> bool:
+        """Whether every delivery of a table has a folder of its own."""
+        return isinstance(place := self._located(table), Table) and place.partition_by == BY_DELIVERY
 
     def address(self) -> dict | None:
         """The arguments with which a later job opens this source again."""
-        location = self.location if self.location.startswith(_CATALOG) else Folder(self.spark, self.location).location
+        location = self.location if self._in_catalog else Folder(self.spark, self.location).location
         return {"location": location, "names": self._names}
 
+    def reopened(self) -> "Source":
+        """The same source, with its files as they are from now on."""
+        return Source(self.spark, self.location, self._names)
+
     def query(self, table: str) -> str:
         """The same table as a SQL query, on which catalog views can be defined."""
-        rows, relation = self._resolve(table)
-        return f"SELECT {', '.join(conforming_columns(rows, table))} FROM {relation}"
+        place = self._located(table)
+        name = place if self._in_catalog else f"parquet.{quoted(place.glob() if isinstance(place, Table) else place)}"
+        return f"SELECT {', '.join(conforming_columns(self._opened(table), table))} FROM {name}"
+
+    def stored_files(self, table: str) -> StoredFiles:
+        """The files that hold an input table now."""
+
+        def rows() -> DataFrame:
+            columns = conforming_columns(self._opened(table), table)
+            return self._opened(table).selectExpr(*columns, "'loaded' AS kind", "_metadata.file_path AS path")
+
+        place = self._located(table)
+        if not self._in_catalog:
+            return StoredFiles.under(self.spark, place.paths() if isinstance(place, Table) else [place], rows)
+        self.spark.catalog.refreshTable(place)
+        facts = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {place}").collect()}
+        if facts.get("Provider", "").lower() not in _FILE_FORMATS:
+            return StoredFiles.by_content(self.table(table))
+        return StoredFiles.under(self.spark, [*map(unquote, self._opened(table).inputFiles())], rows)
+
+    @property
+    def _in_catalog(self) -> bool:
+        return self.location.startswith(_CATALOG)
 
     @once
-    def _resolve(self, table: str) -> tuple[DataFrame, str]:
-        """A table as stored, and its name in SQL. It is looked up once, so all steps of a job see the same files."""
+    def _located(self, table: str) -> str | Table:
+        """A table's name in the catalog, its path, or the table that this library published."""
         name = self._names.get(table, table)
-        found = self._in_catalog(name) if self.location.startswith(_CATALOG) else self._in_folder(name)
-        if found is None:
-            raise SourceError(f"Table {name} is missing from {self.location}")
-        return found
-
-    def _in_catalog(self, name: str) -> tuple[DataFrame, str] | None:
-        relation = f"{self.location.removeprefix(_CATALOG)}.{quoted(name)}"
-        return (self.spark.table(relation), relation) if self.spark.catalog.tableExists(relation) else None
-
-    def _in_folder(self, name: str) -> tuple[DataFrame, str] | None:
-        folder = Folder(self.spark, self.location)
-        stored = next(filter(folder.holds, [f"{name}.parquet", name]), None)
-        if stored is None:
-            return None
-        path = f"{folder.location}/{stored}"
-        if stored == name and folder.holds(f"{name}/versions"):
-            published = Table(self.spark, path)
-            return published.read(), f"parquet.{quoted(published.glob())}"
-        return self.spark.read.parquet(path), f"parquet.{quoted(path)}"
+        if self._in_catalog:
+            if self.spark.catalog.tableExists(found := f"{self.location.removeprefix(_CATALOG)}.{quoted(name)}"):
+                return found
+        elif stored := next(filter((folder := Folder(self.spark, self.location)).holds, [f"{name}.parquet", name]), ""):
+            path = f"{folder.location}/{stored}"
+            return Table(self.spark, path) if stored == name and folder.holds(f"{name}/versions") else path
+        raise SourceError(f"Table {name} is missing from {self.location}")
+
+    @once
+    def _opened(self, table: str) -> DataFrame:
+        """A table as stored. It is opened once, so all steps of a job see the same files."""
+        place = self._located(table)
+        if self._in_catalog:
+            return self.spark.table(place)
+        return place.read() if isinstance(place, Table) else self.spark.read.parquet(place)
 
 
 # What a job takes as its source: a location, or a Source where tables go by other names.

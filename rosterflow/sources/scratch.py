@@ -49,11 +49,15 @@ def scratch_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Checkpoint a table that is expected to be small, and mark it for broadcast only if it really is.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure stored rows, and mark them for broadcast only if they are within the limit.
 
-    Beyond the limit, joins with it shuffle, and adaptive execution splits their hot keys.
+    Beyond it, joins with them shuffle, and adaptive execution splits their hot keys.
     """
-    stored = checkpoint(rows)
     size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored.hint("merge")
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Checkpoint a table that is expected to be small, and mark it for broadcast only if it really is."""
+    return broadcast_if_small(checkpoint(rows))

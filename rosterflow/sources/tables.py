@@ -9,21 +9,22 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterflow.operators.relational import without_keys
 from rosterflow.session import shuffle_partitions
 from rosterflow.sources.folders import Folder
 
-_PARTITION = "part"
+PARTITION = "part"
 _UNPARTITIONED = ""
+_ODD = "odd_value"
 # Spark reads no size histograms, and keeping them costs time for every value of some 200 columns.
 _WRITE_OPTIONS = {"parquet.size.statistics.enabled": "false"}
 
-type Expansion = Callable[[DataFrame], DataFrame]
+# A SQL expression, or a list of columns, which a catalog can then know as the table's partition columns.
+type Partitioning = str | list[str] | None
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Version:
 
     number: int
     schema: str
-    partition_by: str | None
+    partition_by: Partitioning
     folders: dict[str, list[str]]
     batch_id: int | None
     basis: dict | None = None
@@ -43,29 +44,29 @@ def hash_buckets(spark: SparkSession, *columns: str) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {shuffle_partitions(spark)})"
 
 
-def _label(expression: str) -> str:
-    """A partition's folder name: its value if that is safe in a path, else a digest of it."""
-    text = f"string({expression})"
-    return rf"IF({text} RLIKE r'^[A-Za-z0-9-]{{1,64}}\z', {text}, concat_ws('_', 'odd_value', md5({text})))"
+def _safe_in_path(value: str) -> str:
+    text = f"string({value})"
+    return rf"IF({text} RLIKE r'^(?!{_ODD})[\w.-]{{1,100}}\z', {text}, concat_ws('_', '{_ODD}', md5({text})))"
 
 
-def unchanged(rows: DataFrame) -> DataFrame:
-    """The expansion of rows that are written as they are."""
-    return rows
+def partition_label(partition_by: Partitioning) -> str:
+    """The name of a row's partition: its values where they are safe in a path, else digests of them."""
+    values = [partition_by] if isinstance(partition_by, str) else partition_by
+    return f"concat_ws('@', {', '.join(map(_safe_in_path, values))})" if values else repr(_UNPARTITIONED)
 
 
 class Table:
-    """A published table. ``partition_by`` is a SQL expression, which holds until the table is replaced.
+    """A published table. ``partition_by`` holds until the table is replaced.
 
-    A write may name a function to ``expand`` its rows with. They are then gathered by partition while they are
-    still compact, and expanded as they are written. ``on_commit`` is called after each new version.
+    A write first gathers its rows by partition, unless they come ``gathered``. ``on_commit`` is called after each
+    new version.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        partition_by: str | None = None,
+        partition_by: Partitioning = None,
         rows_per_file: int = 0,
         on_commit: Callable[["Table"], None] | None = None,
     ):
@@ -84,10 +85,15 @@ class Table:
         return self.version is not None
 
     @property
-    def partition_by(self) -> str | None:
+    def partition_by(self) -> Partitioning:
         """The partitioning in force."""
         return self.version.partition_by if self.exists else self._partition_by
 
+    @property
+    def basis(self) -> dict:
+        """What the table's writer has recorded of its making, if anything."""
+        return (self.version.basis if self.exists else None) or {}
+
     def holds_batch(self, batch_id: int) -> bool:
         """Whether this stream batch was already applied, as happens when a stream restarts."""
         return self.exists and self.version.batch_id is not None and self.version.batch_id >= batch_id
@@ -113,21 +119,31 @@ class Table:
         paths = self.paths(partitions)
         return self.spark.read.schema(self.version.schema).parquet(*paths)
 
+    def read_labelled(self) -> DataFrame:
+        """The rows with the name of their partition as a partition column, by which Spark can skip folders."""
+        reader = self.spark.read.schema(f"{self.version.schema}, write string, {PARTITION} string")
+        return reader.option("basePath", f"{self.location}/data").parquet(*self.paths()).drop("write")
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows, or keys, fall in."""
         if self.partition_by is None:
             return {_UNPARTITIONED}
-        return {row[0] for row in rows.selectExpr(_label(self.partition_by)).distinct().collect()}
+        return {row[0] for row in rows.selectExpr(partition_label(self.partition_by)).distinct().collect()}
 
-    def within(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """Those of the rows that fall in these partitions."""
-        return rows.where(F.expr(_label(self.partition_by)).isin(sorted(partitions)))
+    def partition_values(self) -> dict[str, list[str]]:
+        """For a table that is partitioned by columns, their values in each partition, as text."""
+        values = {label: label.split("@") for label in self.version.folders if label != _UNPARTITIONED}
+        if odd := {label for label in values if _ODD in label}:
+            texts = (f"string({name})" for name in self.partition_by)
+            found = self.read(odd).selectExpr(partition_label(self.partition_by), *texts).distinct()
+            values |= {label: rest for label, *rest in found.collect()}
+        return values
 
     def replace(
-        self, rows: DataFrame, batch_id: int | None = None, basis: dict | None = None, expand: Expansion = unchanged
+        self, rows: DataFrame, batch_id: int | None = None, basis: dict | None = None, gathered: bool = False
     ) -> "Table":
         """Replace every row, and take on the partitioning that this object was given."""
-        return self._commit(rows, expand, {}, self._partition_by, batch_id, basis)
+        return self._add(rows, Version(0, "", self._partition_by, {}, batch_id, basis), gathered)
 
     def replace_partitions(
         self,
@@ -135,16 +151,19 @@ class Table:
         partitions: Collection[str],
         batch_id: int | None = None,
         basis: dict | None = None,
-        expand: Expansion = unchanged,
+        gathered: bool = False,
     ) -> "Table":
         """Empty these partitions and add the rows. The files of other partitions are not touched."""
         current = self.version.folders if self.exists else {}
         kept = {label: folders for label, folders in current.items() if label not in partitions}
         last_batch = self.version.batch_id if self.exists and batch_id is None else batch_id
-        return self._commit(rows, expand, kept, self.partition_by, last_batch, basis)
+        return self._add(rows, Version(0, "", self.partition_by, kept, last_batch, basis or self.basis), gathered)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "Table":
-        """Add rows."""
+        """Add rows. A catalog knows one folder per partition, so those of partition columns are written anew."""
+        if self.exists and isinstance(self.partition_by, list):
+            touched = self.partitions_of(rows)
+            return self.replace_partitions(self.read(touched).unionByName(rows), touched, batch_id)
         return self.replace_partitions(rows, (), batch_id)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> "Table":
@@ -156,47 +175,42 @@ class Table:
             return self
         return self.replace_partitions(without_keys(self.read(touched), keys).unionByName(rows), touched)
 
+    def record(self, basis: dict) -> "Table":
+        """Note that the same rows now follow from another basis."""
+        return self._commit(replace(self.version, basis=basis))
+
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not name. They may go once no job reads or writes them."""
         used = {path.removeprefix(f"{self.location}/data/").split("/")[0] for path in self.paths()}
         data = Folder(self.spark, f"{self.location}/data")
         return [f"{data.location}/{name}" for name in data.names() if name not in used]
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, partition_by: Partitioning, gathered: bool) -> dict[str, str]:
+        folder = f"data/write={uuid.uuid4().hex}"
         path = f"{self.location}/{folder}"
         if partition_by is None:
             rows.write.options(**self._options).parquet(path)
             return {_UNPARTITIONED: folder}
-        labelled = rows.withColumn(_PARTITION, F.expr(_label(partition_by)))
-        labelled.write.options(**self._options).partitionBy(_PARTITION).parquet(path)
-        prefix = f"{_PARTITION}="
+        labelled = rows.selectExpr("*", f"{partition_label(partition_by)} AS {PARTITION}")
+        # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
+        labelled = labelled if gathered else labelled.hint("rebalance", PARTITION)
+        labelled.write.options(**self._options).partitionBy(PARTITION).parquet(path)
+        prefix = f"{PARTITION}="
         written = [name for name in Folder(self.spark, path).names() if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in written}
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        expand: Expansion,
-        kept: dict[str, list[str]],
-        partition_by: str | None,
-        batch_id: int | None,
-        basis: dict | None,
-    ) -> "Table":
-        if partition_by is not None:
-            # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
-            labelled = rows.withColumn(_PARTITION, F.expr(_label(partition_by)))
-            rows = labelled.hint("rebalance", _PARTITION).drop(_PARTITION)
-        rows = expand(rows)
-        written = self._write(rows, partition_by)
-        if not written and not kept:
-            # An empty table still gets one file, so that any Parquet reader finds its columns.
-            written = self._write(rows.limit(0), None)
-        folders = kept | {label: [*kept.get(label, []), folder] for label, folder in written.items()}
-        number = self.version.number + 1 if self.exists else 1
+    def _add(self, rows: DataFrame, kept: Version, gathered: bool) -> "Table":
+        folders = {label: paths for label, paths in kept.folders.items() if label or kept.partition_by is None}
+        for label, folder in self._write(rows, kept.partition_by, gathered).items():
+            folders[label] = [*folders.get(label, []), folder]
+        # An empty table still gets one file, so that any Parquet reader finds its columns.
+        folders = folders or {_UNPARTITIONED: [*self._write(rows.limit(0), None, gathered).values()]}
         schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        version = Version(number, schema, partition_by, folders, batch_id, basis)
-        self._versions.add_text(f"{number:012}.json", json.dumps(asdict(version)))
+        return self._commit(replace(kept, schema=schema, folders=folders))
+
+    def _commit(self, version: Version) -> "Table":
+        version = replace(version, number=self.version.number + 1 if self.exists else 1)
+        self._versions.add_text(f"{version.number:012}.json", json.dumps(asdict(version)))
         self.version = version
         if self._on_commit:
             self._on_commit(self)

@@ -2,7 +2,7 @@
 
 import calendar
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -114,8 +114,8 @@ class Inputs:
         numbered = enumerate(lines, start=1)
         self.rows["inbox_lines"] += [{"file_path": path, "line_no": n, "line_text": text} for n, text in numbered]
 
-    def write(self, folder: Path) -> str:
+    def write(self, folder: Path, only: Iterable[str] = INPUT_TABLES) -> str:
         folder.mkdir(parents=True, exist_ok=True)
-        for table in INPUT_TABLES:
+        for table in only:
             pq.write_table(arrow_table(table, self.rows[table]), folder / f"{table}.parquet")
         return str(folder)

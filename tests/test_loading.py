@@ -171,3 +171,19 @@ def test_a_file_with_most_of_the_lines_is_restored_in_order(spark, tmp_path):
     loading.load_report_files(spark, source, f"{tmp_path}/raw")
     assert_landed(Output(spark, f"{tmp_path}/raw"), source)
     assert next(tmp_path.glob(f"raw/inbox/*/{name}")).read_text(encoding="utf-8").splitlines() == lines
+
+
+def test_the_calls_to_the_jvm_do_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **options: calls.append(text[0]) or send(text, **options))
+
+    def calls_to_account_for(files: int) -> int:
+        for number in range(files):
+            (folder := tmp_path / f"{files}/a{number % 3}/_b{number % 2}/c/d").mkdir(parents=True, exist_ok=True)
+            (folder / f"note {number}.txt").write_text("no report" * (number % 50 == 0))
+        calls.clear()
+        assert Inbox.from_folder(spark, f"{tmp_path}/{files}").headers.count() == files
+        return calls.count("c")
+
+    assert calls_to_account_for(6) + 20 > calls_to_account_for(3000)
