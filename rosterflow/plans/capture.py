@@ -13,6 +13,7 @@ one step, so any two states can be compared, and a stopped run leaves nothing to
 
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -56,6 +57,13 @@ class Snapshot:
         state = "-".join(self.states[table] for table in _DERIVED.get(name, [name]))
         return self._output.table(f"{self._folder}/{name}/{state}")
 
+    def keep(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """One of these tables, computed unless it is there. If another job is faster, its rows are the same."""
+        if not (table := self.table(name)).exists:
+            with suppress(FileExistsError):
+                table.replace(compute())
+        return (table if table.exists else self.table(name)).read()
+
     def inventory(self, table: str) -> DataFrame:
         """One ``entry`` per stored file and report file, unless a later delivery has replaced its rows."""
         return self.table(table).read().where("counts")
@@ -80,8 +88,9 @@ class Snapshot:
 
     def take(self, table: str, stored: StoredFiles, earlier: "Snapshot") -> None:
         """Keep an input's inventory, unless it is known already."""
-        if self.knows(table):
-            return
+        self.keep(table, partial(self._entries, table, stored, earlier))
+
+    def _entries(self, table: str, stored: StoredFiles, earlier: "Snapshot") -> DataFrame:
         folder, (file_name, person) = uuid.uuid4().hex, _SUBJECTS.get(table, ("file_name", "bene_mbi_id"))
         earlier.unknown_rows(table, stored).selectExpr(
             f"'{folder}/' || {digest(['path', file_name, 'kind'])} AS entry",
@@ -97,7 +106,7 @@ class Snapshot:
             unchanged = earlier.table(table).read().join(stored.listing, ["path", "stamp"], "left_semi")
             entries = entries.unionByName(unchanged.drop("counts"))
         replaced = "kind = 'loaded' AND bool_or(kind = 'marker') OVER (PARTITION BY file_name)"
-        self.table(table).replace(entries.selectExpr("*", f"NOT (kind = 'marker' OR {replaced}) AS counts"))
+        return entries.selectExpr("*", f"NOT (kind = 'marker' OR {replaced}) AS counts")
 
 
 def file_changes(before: Snapshot, after: Snapshot, tables: Collection[str]) -> DataFrame:
@@ -184,28 +193,24 @@ class TrackedReports(Reports):
             return super().file_names(table)
         return summarise(self.snapshot.inventory(table), ["file_name"], row_count="sum(row_count)")
 
-    def _kept(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        table = self.snapshot.table(name)
-        return (table if table.exists else table.replace(compute())).read()
-
     @property
     @once
     def files(self) -> DataFrame:
-        return broadcast_if_small(self._kept("files", lambda: deliveries.rank_files(self.placed)))
+        return broadcast_if_small(self.snapshot.keep("files", lambda: deliveries.rank_files(self.placed)))
 
     @property
     @once
     def settlements(self) -> DataFrame:
-        return broadcast_if_small(self._kept("settlements", lambda: deliveries.settlement_files(self.placed)))
+        return broadcast_if_small(self.snapshot.keep("settlements", lambda: deliveries.settlement_files(self.placed)))
 
     @property
     @once
     def turnover_files(self) -> DataFrame:
         """The turnover files that can be placed, with their priorities."""
         named = deliveries.describe_files(self.file_names("raw_turnover"))
-        return self._kept("turnover_files", lambda: deliveries.place(named, self.parameters))
+        return self.snapshot.keep("turnover_files", lambda: deliveries.place(named, self.parameters))
 
     @property
     @once
     def crosswalk(self) -> DataFrame:
-        return self._kept("crosswalk", lambda: super(TrackedReports, self).crosswalk)
+        return self.snapshot.keep("crosswalk", lambda: super(TrackedReports, self).crosswalk)

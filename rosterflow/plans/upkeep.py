@@ -200,9 +200,9 @@ class Upkeep:
             # A run that was stopped right after its commit has not moved the name yet.
             self._output.follow(name, table)
             return table
-        self._capture()
         if not table.exists:
-            return publish_table(self.reports, name)
+            return concurrently(self.reports.spark, [partial(publish_table, self.reports, name), self._capture])[0]
+        self._capture()
         steps = [partial(TABLES[name].partitioning, self.reports), partial(self.revise, name)]
         partition_by, revision = concurrently(self.reports.spark, steps)
         if partition_by != table.partition_by:
