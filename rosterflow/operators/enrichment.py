@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 
 from rosterflow.operators.deliveries import place
 from rosterflow.operators.hot_keys import HotKey, balanced_left_joins, find_hot_keys
-from rosterflow.operators.listings import with_listed_id
+from rosterflow.operators.listings import LISTED_KEY, with_listed_id
 from rosterflow.operators.relational import first_per_key, left_joins
 from rosterflow.schemas import TURNOVER_REASONS, UNDERSERVED_MEASURES
 
 DELIVERY_KEY = ["bene_mbi_id", "delivery_id"]
-# The same key in a form that is never null, so that rows without an id can meet what is worked out for them.
-LISTED_KEY = ["listed_id", "delivery_id"]
 TURNOVER_KEY = ["bene_mbi_id", "performance_year"]
 CARE_COLUMNS = ["top_tin", "tin_em_count", "top_npi", "npi_em_count"]
 SUPPLEMENT_COLUMNS = ["va_selection_only", *UNDERSERVED_MEASURES]

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from rosterflow.functions.months import WHOLE_WINDOW
 from rosterflow.functions.packing import flatten
 from rosterflow.operators.deliveries import PLACEMENT
-from rosterflow.operators.enrichment import DETAIL_COLUMNS, LISTED_KEY, SUPPLEMENT_COLUMNS, by_listed_key
+from rosterflow.operators.enrichment import DETAIL_COLUMNS, SUPPLEMENT_COLUMNS, by_listed_key
 from rosterflow.operators.hot_keys import HotKey, numbered_left_joins
-from rosterflow.operators.listings import ROSTER_VALUES, numbered_months, unfold, with_listed_id
+from rosterflow.operators.listings import LISTED_KEY, ROSTER_VALUES, numbered_months, unfold, with_files, with_listed_id
 from rosterflow.operators.relational import colocate, summarise, union_all
 from rosterflow.operators.staging import staged_columns
 from rosterflow.schemas import ENROLL_FLAGS, TURNOVER_REASONS, WINDOW_MONTHS
@@ -60,7 +60,7 @@ def ranked_versions(
     only row counts meet in a window, and the wide rows cross one shuffle, that of the enrichment. Rows that tie
     are placed by their values, so the first is the one that enrollment takes, however many there are.
     """
-    listed = with_listed_id(roster).join(files.select("file_name", "delivery_id", "file_rank"), "file_name")
+    listed = with_files(with_listed_id(roster), files.select("file_name", "delivery_id", "file_rank"))
     supplements = [*map(by_listed_key, supplements)]
     year = ["listed_id", "performance_year"]
     runs = (

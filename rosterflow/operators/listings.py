@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.months import WHOLE_WINDOW, eligible_mask, month_start, shifted_mask
 from rosterflow.operators.pruning import rows_of_files
-from rosterflow.operators.relational import colocate, first_per_key, left_joins, union_all
+from rosterflow.operators.relational import colocate, first_per_key, left_joins, summarise, union_all
 from rosterflow.schemas import DEMOGRAPHIC_SCORES, REPORT_TABLES, SERIES, TYPE_SCORES, WINDOW_MONTHS
 
+# A beneficiary and delivery in a form that is never null, so that rows without an id can meet what is theirs.
+LISTED_KEY = ["listed_id", "delivery_id"]
+
 _ERA_MONTHS = 48
 
 _MOST_READ = ("enrollflags", "bene_brth_dt", "bene_death_dt", *TYPE_SCORES, "bene_rsk_r_scres", *DEMOGRAPHIC_SCORES)
@@ -37,10 +40,17 @@ def roster_columns(values: Collection[str] = ()) -> list[str]:
 
 
 def with_listed_id(rows: DataFrame) -> DataFrame:
-    """Add ``listed_id``, a join key that is equal for equal ids and for null ones."""
+    """Add ``listed_id``, a join key that is equal for equal ids and for null ones, unless the rows have it."""
+    if "listed_id" in rows.columns:
+        return rows
     return rows.selectExpr("*", "coalesce('=' || bene_mbi_id, '') AS listed_id")
 
 
+def with_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Roster rows with the columns of their files. Rows that are bucketed keep their own ``delivery_id``."""
+    return rows.join(files.drop("delivery_id") if "delivery_id" in rows.columns else files, "file_name")
+
+
 def keep_months(listings: DataFrame, mask: str) -> DataFrame:
     """Narrow each listing to the months in ``mask``, dropping listings that have none left."""
     return listings.withColumn("months", F.expr(f"months & {mask}")).where("months != 0")
@@ -65,9 +75,9 @@ def yield_to_better(listings: DataFrame, keys: Sequence[str], order: str, claim:
     return keep_months(contested, "~_lost").drop("_lost")
 
 
-def _bundled(roster: DataFrame) -> DataFrame:
+def _bundled(roster: DataFrame, *keys: str) -> DataFrame:
     values = ", ".join(name for name in ROSTER_VALUES if name in roster.columns)
-    return roster.selectExpr("bene_mbi_id", "file_name", f"struct({values}) AS _values")
+    return roster.selectExpr(*keys, "bene_mbi_id", "file_name", f"struct({values}) AS _values")
 
 
 def _with_file(listings: DataFrame, files: DataFrame) -> DataFrame:
@@ -93,6 +103,14 @@ def governed_listings(roster: DataFrame, files: DataFrame, listed: DataFrame | N
     return _with_file(yield_to_better(best_per_window, ["bene_mbi_id"], "file_rank", str(WHOLE_WINDOW)), files)
 
 
+def _held_months(listed: DataFrame, files: DataFrame) -> DataFrame:
+    """The governed ``months`` that each ``listed_id`` has from each ``file_rank``."""
+    standing = files.selectExpr("file_name", "file_rank", "first_month", "governed_months AS months")
+    contenders = with_listed_id(listed).join(standing, "file_name").select("listed_id", *standing.columns[1:])
+    best_per_window = first_per_key(contenders, ["listed_id", "first_month"], "file_rank")
+    return yield_to_better(best_per_window, ["listed_id"], "file_rank", str(WHOLE_WINDOW)).drop("first_month")
+
+
 def wide_governed_listings(roster: DataFrame, files: DataFrame, listed: DataFrame, *details: DataFrame) -> DataFrame:
     """The same listings as :func:`governed_listings`, for a roster with many values, and with details attached.
 
@@ -100,10 +118,7 @@ def wide_governed_listings(roster: DataFrame, files: DataFrame, listed: DataFram
     and the ``details``, which have one row at most per ``bene_mbi_id`` and ``delivery_id``.
     """
     key, governing = ["listed_id", "file_rank"], files.where("governed_months != 0")
-    standing = files.selectExpr("file_name", "file_rank", "first_month", "governed_months AS months")
-    contenders = with_listed_id(listed).join(standing, "file_name").select(*key, "first_month", "months")
-    best_per_window = first_per_key(contenders, ["listed_id", "first_month"], "file_rank")
-    held = yield_to_better(best_per_window, ["listed_id"], "file_rank", str(WHOLE_WINDOW)).drop("first_month")
+    held = _held_months(listed, files)
 
     def ranked(rows: DataFrame, column: str) -> DataFrame:
         return with_listed_id(rows).join(governing.select(column, "file_rank"), column).drop(column)
@@ -114,6 +129,20 @@ def wide_governed_listings(roster: DataFrame, files: DataFrame, listed: DataFram
     return listings.join(files, "file_rank").drop("governed_months")
 
 
+def governed_in_buckets(roster: DataFrame, files: DataFrame, listed: DataFrame, *details: DataFrame) -> DataFrame:
+    """Like :func:`wide_governed_listings`, for a roster in buckets of ``LISTED_KEY``. Its values cross no shuffle."""
+    governing = files.where("governed_months != 0")
+    held = _held_months(listed, files).join(governing.select("file_rank", "delivery_id", "file_name"), "file_rank")
+    # A delivery nearly always has one roster file, but a renamed copy shares its id.
+    by_file = summarise(held, LISTED_KEY, held="map_from_entries(collect_list(struct(file_name, months)))")
+    rows = _bundled(rows_of_files(roster, governing), *LISTED_KEY)
+    values = first_per_key(rows, [*LISTED_KEY, "file_name"], "_values DESC")
+    known = (with_listed_id(rows.where("bene_mbi_id IS NOT NULL")).drop("bene_mbi_id") for rows in details)
+    joined = left_joins(values.join(by_file, LISTED_KEY), known, LISTED_KEY)
+    listings = joined.selectExpr("* EXCEPT (listed_id, held, _values)", "held[file_name] AS months", "_values.*")
+    return with_files(listings.where("months IS NOT NULL"), files).drop("governed_months")
+
+
 def governed_listings_by_aco(roster: DataFrame, files: DataFrame) -> DataFrame:
     """The listings of every governing file, as if each organisation had been loaded alone."""
     standing = files.selectExpr("file_name", "file_rank", "governed_months AS months")

@@ -76,13 +76,15 @@ class Output:
         """The name under which a relation of the build is read."""
         return f"{quoted(self.namespace(NAMESPACES[relation]))}.{relation}"
 
-    def _create_namespace(self, relation: str) -> None:
+    def create_namespace(self, relation: str) -> str:
+        """Make sure that the catalog has a relation's namespace, and return its name."""
         namespace = self.namespace(NAMESPACES[relation])
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION {f'{self.location}/{namespace}'!r}")
+        return quoted(namespace)
 
     def expose(self, relation: str, query: str, columns: Sequence[str]) -> None:
         """Make a relation's name a view of a query, with the descriptions of the relation and its columns."""
-        self._create_namespace(relation)
+        self.create_namespace(relation)
         described = ", ".join(f"{name} COMMENT {COLUMN_DESCRIPTIONS[name]!r}" for name in columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.catalog_name(relation)} ({described})"
@@ -91,7 +93,7 @@ class Output:
 
     def expose_table(self, relation: str, table: Table) -> None:
         """Make a relation's name a catalog table of its present files."""
-        self._create_namespace(relation)
+        self.create_namespace(relation)
         catalog.register(self.catalog_name(relation), table, RELATION_DESCRIPTIONS[relation], COLUMN_DESCRIPTIONS)
 
     def follow(self, name: str, table: Table) -> None:

@@ -5,16 +5,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.functions.file_names import name_field
 from rosterflow.operators import attribution, crosswalk, deliveries, enrichment, listings
 from rosterflow.operators.enrichment import DELIVERY_KEY
 from rosterflow.operators.hot_keys import HotKey
+from rosterflow.operators.listings import LISTED_KEY
 from rosterflow.operators.pruning import rows_of_deliveries, rows_of_files
 from rosterflow.operators.relational import use_all_cores
-from rosterflow.operators.staging import stage
+from rosterflow.operators.staging import stage, staging_items
 from rosterflow.schemas import INPUT_TABLES, REPORT_TABLES, UNDERSERVED_MEASURES
 from rosterflow.session import concurrently, once
 from rosterflow.sources.inputs import Input, as_source, conform
-from rosterflow.sources.scratch import checkpoint, lookup_table, scratch_table
+from rosterflow.sources.scratch import bucketed_table, checkpoint, lookup_table, scratch_table
 
 CARE_TABLES = ("raw_practices", "raw_providers")
 DETAIL_TABLES = (*CARE_TABLES, "raw_assignable", "raw_underserved")
@@ -87,7 +89,7 @@ class Reports:
     def roster_of(self, files: DataFrame, *values: str) -> DataFrame:
         """The typed rows of some roster files, with the files' columns."""
         rows = self.staged("raw_assigned", "bene_mbi_id", "file_name", *values, near=files)
-        return rows_of_files(rows, files).join(files, "file_name")
+        return listings.with_files(rows_of_files(rows, files), files)
 
     @property
     @once
@@ -258,3 +260,33 @@ class SharedReports(Reports):
 
     def settled(self) -> DataFrame:
         return self.enrich(self.roster_of(self.settlements, *listings.ROSTER_VALUES), self.settlements)
+
+
+class BucketedReports(SharedReports):
+    """Shared reports whose roster is shuffled once, into buckets by id and delivery, and never for a join.
+
+    A hot key would fill one bucket, so a source that has any gets the sliced joins of plain shared reports instead.
+    """
+
+    def scratch_namespace(self) -> str:
+        """Where in the catalog the buckets may be declared."""
+        return "default"
+
+    @property
+    @once
+    def typed_roster(self) -> DataFrame:
+        if self.hot_keys:
+            return super().typed_roster
+        keyed = listings.with_listed_id(self.raw("raw_assigned")).selectExpr("*", name_field("delivery_id"))
+        items = staging_items("raw_assigned", listings.roster_columns(listings.ROSTER_VALUES), strict=False)
+        typed = use_all_cores(keyed, *LISTED_KEY).selectExpr(*LISTED_KEY, *items)
+        return bucketed_table(typed, self.scratch_namespace(), LISTED_KEY, "file_name")
+
+    def staged(self, table: str, *columns: str, near: DataFrame | None = None) -> DataFrame:
+        is_wide = table == "raw_assigned" and set(columns).issuperset(listings.ROSTER_VALUES)
+        return self.typed_roster if is_wide else super().staged(table, *columns, near=near)
+
+    def wholly_governed(self, *details: DataFrame) -> DataFrame:
+        if self.hot_keys:
+            return super().wholly_governed(*details)
+        return listings.governed_in_buckets(*self._contest(*listings.ROSTER_VALUES), *details)

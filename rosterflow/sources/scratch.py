@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.session import is_local
+from rosterflow.session import is_local, shuffle_partitions
 from rosterflow.sources.folders import Folder
 
 # Measured as JSON, which takes more room than the rows that Spark broadcasts.
@@ -49,6 +50,20 @@ def scratch_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def bucketed_table(rows: DataFrame, namespace: str, keys: Sequence[str], order: str) -> DataFrame:
+    """Like :func:`scratch_table`, in a bucket per shuffle partition, so joins on these keys move only their other side.
+
+    Spark learns of buckets from the catalog alone. The table has a name in ``namespace`` just until it is opened.
+    """
+    spark, name = rows.sparkSession, f"{namespace}.scratch_{uuid.uuid4().hex}"
+    buckets, folder = shuffle_partitions(spark), Folder(spark, shared_folder(spark)).add_temporary_folder()
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(order)
+    writer.saveAsTable(name, "parquet", path=f"{folder}/rows")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure stored rows, and mark them for broadcast only if they are within the limit.
 

@@ -6,10 +6,11 @@ import pytest
 
 from rosterflow.operators.hot_keys import join_counted
 from rosterflow.plans.relations import TABLES
-from rosterflow.plans.reports import Reports
+from rosterflow.plans.reports import BucketedReports, Reports
 from rosterflow.registry import JOBS
 from rosterflow.sources import scratch
 from tests.expected import bag
+from tests.made_up import Q4, Inputs
 from tests.settings import planning_for_large_tables
 
 
@@ -46,6 +47,21 @@ def test_the_wide_rows_cross_one_shuffle(spark, sources, nothing_is_small, monke
     assert len(re.findall(r"\) Exchange\nInput.*(_values|hcc_col)", plan)) == 1
 
 
+def test_in_a_build_no_join_shuffles_the_wide_rows(spark, sources, expected_of, nothing_is_small, monkeypatch, capsys):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 1 << 20)
+    reports = BucketedReports(spark, sources["unruly"])
+    for table in ("assignment_history", "governed_history", "enrollment", "settlement_population"):
+        plan = plan_of(rows := TABLES[table](reports), capsys)
+        assert "Bucketed: true" in plan and not re.search(r"Exchange\nInput.*(_values|hcc_col)", plan)
+        expected_of(sources["unruly"]).assert_rows(rows.toArrow(), table)
+
+
+def test_a_roster_with_a_hot_key_is_not_put_in_buckets(spark, tmp_path, capsys):
+    inputs = Inputs()
+    inputs.enroll(None, *[Q4] * 2500)
+    assert "Bucketed: true" not in plan_of(TABLES["enrollment"](BucketedReports(spark, inputs.write(tmp_path))), capsys)
+
+
 def test_a_key_with_half_the_rows_is_joined_where_they_lie(spark, nothing_is_small, monkeypatch):
     monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 1 << 20)
     rows = spark.range(0, 8000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, -1, id % 999) AS key")
