@@ -1,5 +1,5 @@
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from functools import cache, partial
 from inspect import signature
@@ -18,6 +18,8 @@ from tests.unruly import unruly_inputs
 
 # The tests generate and compile many thousands of classes.
 _JVM_OPTIONS = "-XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=1g -XX:+UseParallelGC -Xms3g"
+# Fixtures that no test changes, so that tests which run at the same time can share them.
+_SHAREABLE = {"spark", "sources", "corpus", "vocabulary", "ids_of"}
 
 
 @pytest.fixture(scope="session")
@@ -119,22 +121,25 @@ def stop_at(stop_within, tmp_path):
 
 
 @pytest.fixture(scope="module")
-def side_by_side(request, spark, sources, stop_within, tmp_path_factory):
-    """This module's selected tests, all started at once, as far as they need nothing but a folder of their own."""
+def side_by_side(request, stop_within, tmp_path_factory):
+    """This module's selected Spark tests, all started at once, as far as they need just a folder of their own."""
     pool, running = ThreadPoolExecutor(6), {}
     for test in (item for item in request.session.items if item.module is request.module):
-        folder = tmp_path_factory.mktemp("own")
-        own = {"tmp_path": folder, "stop_at": partial(stop_within, folder), "expected_of": cache(Expected)}
-        given = {"spark": spark, "sources": sources} | own | (test.callspec.params if hasattr(test, "callspec") else {})
-        if (needed := signature(test.function).parameters.keys()) <= given.keys():
-            running[test] = pool.submit(test.function, **{name: given[name] for name in needed})
+        folder, needed = tmp_path_factory.mktemp("own"), signature(test.function).parameters.keys()
+        given = {"tmp_path": folder, "stop_at": partial(stop_within, folder), "expected_of": cache(Expected)}
+        given |= test.callspec.params if hasattr(test, "callspec") else {}
+        if "spark" in needed and needed <= given.keys() | _SHAREABLE:
+            values = {name: given[name] if name in given else request.getfixturevalue(name) for name in needed}
+            running[test] = pool.submit(test.function, **values)
     yield running
     pool.shutdown(cancel_futures=True)
 
 
 def pytest_pyfunc_call(pyfuncitem):
-    """A test that was started ahead is not called again. It passes or fails as that run does."""
-    if started := pyfuncitem.funcargs.get("side_by_side", {}).get(pyfuncitem):
+    """A test that was started ahead passes or fails as that run does. The module's other tests run after all those."""
+    running = pyfuncitem.funcargs.get("side_by_side", {})
+    if started := running.get(pyfuncitem):
         started.result()
         return True
+    wait(running.values())
     return None
