@@ -83,7 +83,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str
 
     The ids are those of the tokenizers library, with no token added and none cut off; a special token
     written in the text gets its id. A null or empty text has no ids. Rows are independent, so null or
-    repeated ids pass through and an empty table stays empty. Columns that are not kept are ignored.
+    repeated ids pass through and an empty table stays empty. Columns that are not kept are ignored, and keeping one
+    that is named like a result is refused.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -108,8 +108,9 @@ def merkle_trees(docs: DataFrame, keep: Sequence[str] = ("doc_id",), **texts: st
     """Per row: the columns ``keep`` and a tree of each named text column; by default ``tree="text"``.
 
     A tree's field ``root`` is the fingerprint, as hex. A null text is the empty text, which has one empty
-    paragraph. Rows are independent, so null or repeated ids pass through and an empty table stays empty.
-    Columns that are not kept are ignored.
+    paragraph. A very long text is hashed whole, paragraph by paragraph, and its tree grows in proportion. Rows are
+    independent, so null or repeated ids pass through and an empty table stays empty. Columns that are not kept are
+    ignored, and keeping one that is named like a result is refused.
     """
     texts = texts or {"tree": "text"}
     outputs = ", ".join(f"{name} {_TREE}" for name in texts)

@@ -247,6 +247,7 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an
     empty line. Null html, or html without text, gives the empty text; broken or very long html is read to its
     end. Null or repeated ids pass through, an empty table stays empty, and columns not kept are ignored.
+    Keeping one that is named like a result is refused.
     """
 
     def extract(html: str) -> tuple[str, int]:

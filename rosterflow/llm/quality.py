@@ -142,7 +142,7 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("
     """Per row: the columns ``keep`` and ``score``, from 0 to 1, which depends on the whole text and nothing else.
 
     A null text scores as the empty text. Rows are independent, so null or repeated ids pass through and an
-    empty table stays empty. Columns that are not kept are ignored.
+    empty table stays empty. Columns that are not kept are ignored, and keeping one named ``score`` is refused.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_rows(docs, lambda text: [shared.value.score(text)], [whole_text()], "score double", keep)

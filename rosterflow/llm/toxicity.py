@@ -168,7 +168,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
 
     The score depends on the whole text and nothing else. A null text is the empty text, which has no clause and
     scores as any text without one. Rows are independent, so null or repeated ids pass through and an empty table
-    stays empty. Columns that are not kept are ignored.
+    stays empty. Columns that are not kept are ignored, and keeping one that is named like a result is refused.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     outputs = "score double, clauses array<struct<start: int, length: int, weight: double>>"
