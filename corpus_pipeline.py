@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept. The two classifiers learn from the labelled documents
 of the source folder, so what they reject does not depend on earlier stages. All stages but the last return rows
-unchanged, with whatever columns they have; a null text counts as empty, and an empty table stays empty.
+unchanged, with whatever columns they have; a null text counts as empty, and an empty table stays empty. Every stage
+reads a very long text to its end, and decides on it as a whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession

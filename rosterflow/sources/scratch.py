@@ -56,7 +56,8 @@ def bucketed_table(rows: DataFrame, namespace: str, keys: Sequence[str], order:
     Spark learns of buckets from the catalog alone. The table has a name in ``namespace`` just until it is opened.
     """
     spark, name = rows.sparkSession, f"{namespace}.scratch_{uuid.uuid4().hex}"
-    buckets, folder = shuffle_partitions(spark), Folder(spark, shared_folder(spark)).add_temporary_folder()
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    folder = Folder(spark, shared_folder(spark)).add_temporary_folder()
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(order)
     writer.saveAsTable(name, "parquet", path=f"{folder}/rows")
     stored = spark.table(name)
