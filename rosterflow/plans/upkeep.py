@@ -184,10 +184,12 @@ class Upkeep:
 
     @once
     def _capture(self) -> None:
+        """Take the inventories of the report tables that have changed, and open the inputs meanwhile."""
         earlier, now = self._earlier(self._tables), self.reports.snapshot.states
         seen = {name: since.items() for name, since in self._since.items()}
         moved = {table for name in seen for table in TABLES[name].inputs if (table, now[table]) not in seen[name]}
-        self.reports.capture(moved & REPORT_TABLES.keys(), earlier)
+        capture = partial(self.reports.capture, moved & REPORT_TABLES.keys(), earlier)
+        concurrently(self.reports.spark, [capture, partial(self.reports.prepare, *self.reports.inputs)])
 
     def is_current(self, name: str) -> bool:
         """Whether a table was made from the inputs as they are now. A listing of their files tells."""
@@ -241,8 +243,7 @@ class Upkeep:
 
         steps = [compare_standings, lambda: [checkpoint(file_changes(then, now, edited))] if edited else []]
         standings, edits = concurrently(reports.spark, steps)
-        moved = standings.where("moved").select("table_name", "file_name")
-        reached = union_all([moved, *edits]).select(moved.columns)
+        moved = standings.where("moved")
 
         def people() -> DataFrame:
             listing = {changes.STANDING_TABLES[kind] for kind in kinds}
@@ -256,7 +257,7 @@ class Upkeep:
             return lookup_table(with_aliases(ids, reports.crosswalk) if "raw_crosswalk" in then.states else ids)
 
         def months() -> Months | None:
-            return None if "raw_crosswalk" in differing else changes.months_concerned(standings, reached)
+            return None if "raw_crosswalk" in differing else changes.months_concerned(standings, *edits)
 
         ids, concerned = concurrently(reports.spark, [people, months])
-        return _NarrowedReports(reports, ids, concerned, reached.select("file_name"), kinds)
+        return _NarrowedReports(reports, ids, concerned, union_all([moved, *edits]).select("file_name"), kinds)
