@@ -1,27 +1,34 @@
 """Dropping lines that many documents share, with an index that documents can join and leave.
 
 Exact tables say which documents hold each line and how many they are. Sharded cuckoo filters hold the lines
-that are repeated at present, so the scan sends only their few hits on to the exact counts. A line enters its
+that are repeated at present, so the scan takes only their few hits to the exact counts. A line enters its
 filter when its count reaches the threshold, and leaves when deletions take it below. Texts are never changed
-in the index, so deleting documents gives back exactly the lines that they had cost the others. The counts of the
-most common lines are broadcast, so a line that much of the corpus shares never gathers in one task.
+in the index, so deleting documents gives back exactly the lines that they had cost the others.
+
+All tables are stored by the hash of the line, and a change rewrites only the parts that its lines fall in. While
+the exact entries of the repeated lines fit a measured broadcast, no text is shuffled; beyond that, only texts with a
+hit are. The most common lines are then still broadcast, so one that much of the corpus shares never gathers in a task.
 """
 
 import json
 import struct
+from array import array
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.batches import map_rows
+from rosterflow.llm.batches import filter_rows, map_rows
 from rosterflow.llm.cuckoo import CuckooFilter
 from rosterflow.llm.documents import text_key, whole_text
+from rosterflow.llm.sharded import ShardedTable
 from rosterflow.operators.hot_keys import join_counted
 from rosterflow.operators.relational import summarise
+from rosterflow.session import shuffle_partitions
 from rosterflow.sources.folders import Folder
 from rosterflow.sources.scratch import scratch_table
 
@@ -29,13 +36,15 @@ from rosterflow.sources.scratch import scratch_table
 _KEY = ["high", "low"]
 _HALVES = struct.Struct("<qq")
 _TABLES = {
-    "references": "high long, low long, doc_id long",
-    "counts": "high long, low long, n_docs long, keeper long",
-    "filters": "shard long, slots binary",
+    "reference_table": ("high long, low long, doc_id long", "high"),
+    "count_table": ("high long, low long, n_docs long, keeper long", "high"),
+    "filter_table": ("shard long, slots binary", "shard"),
 }
 _HITS = "hits array<struct<high: long, low: long, lines: array<int>>>"
 _IDENTITY = ["doc_id", "text_key"]
 _SETTINGS = "settings.json"
+# A repeated key's two halves and its keeper, and room for its share of a filter.
+_ENTRY_BYTES = 32
 
 
 def _line_keys(text: str, min_chars: int) -> Iterator[tuple[int, int, int]]:
@@ -53,6 +62,18 @@ def _updated(slots: bytes, entering: list[int] | None, leaving: list[int] | None
     return [bytes(members) if fits else None]
 
 
+def _packed(entries: list[dict]) -> list[bytes]:
+    return [array("q", [entry[name] for name in ("low", "high", "keeper") for entry in entries]).tobytes()]
+
+
+def _keeper(packed: bytes, high: int, low: int) -> int | None:
+    """Who keeps a key, by the packed entries of its shard; nobody if it is not repeated."""
+    values = memoryview(packed).cast("q")
+    size = len(values) // 3
+    alike = range(bisect_left(values, low, 0, size), bisect_right(values, low, 0, size))
+    return next((values[2 * size + n] for n in alike if values[size + n] == high), None)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), text_key().alias("text_key"))
 
@@ -65,34 +86,58 @@ class LineIndex:
     it has ``min_chars`` code points and is found in ``min_docs`` documents; the largest id of those keeps it.
     """
 
-    references: DataFrame
-    counts: DataFrame
-    filters: DataFrame
+    reference_table: ShardedTable
+    count_table: ShardedTable
+    filter_table: ShardedTable
     min_chars: int
     min_docs: int
     keys_per_shard: int
     shards: int = 1
+    n_repeated: int = 0
 
     @classmethod
     def empty(
-        cls, spark: SparkSession, min_chars: int = 20, min_docs: int = 3, keys_per_shard: int = 4096
+        cls,
+        spark: SparkSession,
+        min_chars: int = 20,
+        min_docs: int = 3,
+        keys_per_shard: int = 4096,
+        parts: int | None = None,
     ) -> "LineIndex":
-        """An index of no documents. Shards double in number to hold ``keys_per_shard`` repeated keys on average."""
-        tables = (spark.sql(f"SELECT inline(array(NULL::struct<{columns}>)) LIMIT 0") for columns in _TABLES.values())
+        """An index of no documents. Shards double in number to hold ``keys_per_shard`` repeated keys on average.
+
+        The tables are stored in ``parts``, by default one per shuffle partition, rounded down to a power of two.
+        """
+        parts = 1 << (parts or shuffle_partitions(spark)).bit_length() - 1
+        tables = (ShardedTable(spark, *layout, parts) for layout in _TABLES.values())
         return cls(*tables, min_chars, min_docs, keys_per_shard)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "LineIndex":
         """The index that :meth:`save` put in a folder."""
         settings = json.loads(Folder(spark, location).read_text(_SETTINGS))
-        return cls(*(spark.read.parquet(f"{location}/{name}") for name in _TABLES), **settings)
+        parts = settings.pop("parts")
+        tables = (ShardedTable(spark, *layout, parts).at(f"{location}/{name}") for name, layout in _TABLES.items())
+        return cls(*tables, **settings)
 
     def save(self, location: str) -> None:
         """Write the index to a new folder. The settings go last, so that a half-written index cannot be loaded."""
         for name in _TABLES:
-            getattr(self, name).write.parquet(f"{location}/{name}")
+            table = getattr(self, name)
+            table.of(table.read(), f"{location}/{name}")
         settings = {name: value for name, value in vars(self).items() if name not in _TABLES}
-        Folder(self.counts.sparkSession, location).add_text(_SETTINGS, json.dumps(settings))
+        settings["parts"] = self.count_table.parts
+        Folder(self.count_table.spark, location).add_text(_SETTINGS, json.dumps(settings))
+
+    @property
+    def counts(self) -> DataFrame:
+        """Every key's ``n_docs`` and ``keeper``."""
+        return self.count_table.read()
+
+    @property
+    def filters(self) -> DataFrame:
+        """The ``slots`` of each ``shard``'s filter."""
+        return self.filter_table.read()
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Add documents, in the place of any with their ids. Rows of one id are one document; null ids are left out."""
@@ -103,22 +148,25 @@ class LineIndex:
 
         named = _texts(docs).where("doc_id IS NOT NULL")
         found = map_rows(named, keys, ["text"], "keys array<struct<high: long, low: long>>", ["doc_id"])
-        added = scratch_table(found.selectExpr("inline(keys)", "doc_id").distinct())
-        tallies = index.counts.unionByName(added.selectExpr(*_KEY, "1L AS n_docs", "doc_id AS keeper"))
+        added = index.reference_table.of(found.selectExpr("inline(keys)", "doc_id").distinct())
+        tallies = added.read().selectExpr(*_KEY, "1L AS n_docs", "doc_id AS keeper")
+        tallies = tallies.unionByName(index.count_table.read(added.filled))
         counts = summarise(tallies, _KEY, n_docs="sum(n_docs)", keeper="max(keeper)")
-        return index._with_counts(index.references.unionByName(added), counts)
+        return index._with_counts(index.reference_table | added, counts, added.filled)
 
     def delete(self, docs: DataFrame) -> "LineIndex":
         """Take out documents by their ``doc_id`` alone. Ids that the index does not hold are ignored."""
-        ids = docs.select(F.col("doc_id").cast("long"))
-        held = self.references.join(ids, "doc_id", "left_semi").select(*_KEY).distinct()
-        touched = scratch_table(self.counts.join(held, _KEY, "left_semi"))
-        if touched.isEmpty():
+        table, ids = self.reference_table, docs.select(F.col("doc_id").cast("long"))
+        leaving = table.of(table.read().join(ids, "doc_id", "left_semi")) if table.filled else table
+        if not (parts := leaving.filled):
             return self
-        references = scratch_table(self.references.join(ids, "doc_id", "left_anti"))
-        remaining = join_counted(references, touched, _KEY, "n_docs")
+        counts = self.count_table.read(parts)
+        touched = scratch_table(counts.join(leaving.read().select(*_KEY).distinct(), _KEY, "left_semi"))
+        staying = table.of(table.read(parts).join(ids, "doc_id", "left_anti"))
+        remaining = join_counted(staying.read(), touched, _KEY, "n_docs")
         recounted = summarise(remaining, _KEY, n_docs="count(*)", keeper="max(doc_id)")
-        return self._with_counts(references, self.counts.join(touched, _KEY, "left_anti").unionByName(recounted))
+        counts = counts.join(touched, _KEY, "left_anti").unionByName(recounted)
+        return self._with_counts(table.without(parts) | staying, counts, parts)
 
     def losses(self, docs: DataFrame, broadcast_bytes: int = 128 << 20) -> DataFrame:
         """Why rows lose lines: ``doc_id``, ``text_key``, the ``lines`` of one key, and its ``n_docs`` and ``keeper``.
@@ -126,63 +174,103 @@ class LineIndex:
         Lines count from 0. Filters are sent to the scan as far as ``broadcast_bytes`` allows. Lines of the other
         shards go straight to the exact counts, which decide in either case. Odd rows fare as in :meth:`dedup`.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self._filters_within(broadcast_bytes))
+        return self._losses(_texts(docs), self._screen(broadcast_bytes))
+
+    def dedup(self, docs: DataFrame, broadcast_bytes: int = 128 << 20) -> DataFrame:
+        """Per row: ``doc_id``, its ``text`` less the repeated lines that another keeps, ``n_lines`` and ``n_dropped``.
+
+        Whole texts are split at line feeds, and a null or empty text is one empty line. A keeper keeps all its
+        copies of a line. A row that was not inserted, such as one with a null id, loses every repeated line.
+        Repeated rows each get their result, an empty table stays empty, and other columns are ignored.
+        ``broadcast_bytes`` decides where the hits are confirmed, and does not change the result.
+        """
+        confirm = self._in_the_scan if self.n_repeated * _ENTRY_BYTES <= broadcast_bytes else self._by_joins
+        return confirm(_texts(docs), self._screen(broadcast_bytes))
+
+    def _screen(self, broadcast_bytes: int) -> Callable[[str], list[tuple[int, int, list[int]]]]:
+        """A function that gives the keys of a text that the filters do not rule out, each with its lines."""
+        shared = self.filter_table.spark.sparkContext.broadcast(self._filters_within(broadcast_bytes))
         min_chars, shards = self.min_chars, self.shards
 
-        def suspects(text: str) -> list[list[tuple[int, int, list[int]]]]:
+        def suspects(text: str) -> list[tuple[int, int, list[int]]]:
             lines = defaultdict(list)
             for number, high, low in _line_keys(text, min_chars):
                 members = shared.value.get(high % shards)
                 if members is None or low in members:
                     lines[high, low].append(number)
-            return [[(*key, numbers) for key, numbers in lines.items()]]
+            return [(*key, numbers) for key, numbers in lines.items()]
+
+        return suspects
 
-        found = map_rows(_texts(docs), suspects, ["text"], _HITS, _IDENTITY)
+    def _losses(self, texts: DataFrame, suspects: Callable) -> DataFrame:
+        found = map_rows(texts, lambda text: [suspects(text)], ["text"], _HITS, _IDENTITY)
         hits = scratch_table(found.selectExpr(*_IDENTITY, "inline(hits)"))
         confirmed = join_counted(hits, self._repeated(), _KEY, "n_docs")
         return confirmed.where("NOT doc_id <=> keeper").select(*_IDENTITY, "lines", "n_docs", "keeper")
 
-    def dedup(self, docs: DataFrame, broadcast_bytes: int = 128 << 20) -> DataFrame:
-        """Per row: ``doc_id``, its ``text`` less the repeated lines that another keeps, ``n_lines`` and ``n_dropped``.
+    def _in_the_scan(self, texts: DataFrame, suspects: Callable) -> DataFrame:
+        listed = summarise(self._repeated(), ["shard"], entries="sort_array(collect_list(struct(low, high, keeper)))")
+        packed = dict(map_rows(listed, _packed, ["entries"], "packed binary", ["shard"]).collect())
+        exact, shards = texts.sparkSession.sparkContext.broadcast(packed), self.shards
 
-        Whole texts are split at line feeds, and a null or empty text is one empty line. A keeper keeps all its
-        copies of a line. A row that was not inserted, such as one with a null id, loses every repeated line.
-        Repeated rows each get their result, an empty table stays empty, and other columns are ignored.
-        """
-        lost = self.losses(docs, broadcast_bytes)
+        def cut(doc_id: int | None, text: str) -> tuple[str, int, int]:
+            dropped, lines = set(), text.split("\n")
+            for high, low, numbers in suspects(text):
+                if _keeper(exact.value.get(high % shards, b""), high, low) not in (None, doc_id):
+                    dropped.update(numbers)
+            return "\n".join(line for n, line in enumerate(lines) if n not in dropped), len(lines), len(dropped)
+
+        return map_rows(texts, cut, ["doc_id", "text"], "text string, n_lines long, n_dropped long", ["doc_id"])
+
+    def _by_joins(self, texts: DataFrame, suspects: Callable) -> DataFrame:
+        lost = self._losses(texts, suspects)
         drops = summarise(lost, _IDENTITY, dropped="flatten(collect_set(lines))").toDF("id", "key", "dropped")
-        joined = _texts(docs).join(drops, F.expr("doc_id <=> id AND text_key = key"), "left")
+        clear = filter_rows(texts, lambda text: not suspects(text), F.col("text"))
+        hit = filter_rows(texts, lambda text: bool(suspects(text)), F.col("text"))
+        joined = hit.join(drops, F.expr("doc_id <=> id AND text_key = key"), "left")
+        split = joined.unionByName(clear, allowMissingColumns=True).withColumn("lines", F.split("text", "\n"))
         kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n]), '\n')"
-        return joined.withColumn("lines", F.split("text", "\n")).selectExpr(
+        return split.selectExpr(
             "doc_id",
             f"IF(dropped IS NULL, text, {kept}) AS text",
             "bigint(size(lines)) AS n_lines",
             "bigint(coalesce(array_size(dropped), 0)) AS n_dropped",
         )
 
-    def _repeated(self) -> DataFrame:
-        return self.counts.where(f"n_docs >= {self.min_docs}").selectExpr("*", f"pmod(high, {self.shards}) AS shard")
+    def _repeated(self, parts: frozenset[int] | None = None) -> DataFrame:
+        repeated = self.count_table.read(parts).where(f"n_docs >= {self.min_docs}")
+        return repeated.selectExpr("*", f"pmod(high, {self.shards}) AS shard")
 
     def _filters_within(self, most_bytes: int) -> dict[int, CuckooFilter]:
-        largest = self.filters.selectExpr("coalesce(max(length(slots)), 1)").first()[0]
-        shards = min(self.shards, most_bytes // largest)
-        stored = {shard: CuckooFilter(slots) for shard, slots in self.filters.where(f"shard < {shards}").collect()}
+        filters = self.filters
+        shards = min(self.shards, most_bytes // filters.selectExpr("coalesce(max(length(slots)), 1)").first()[0])
+        stored = {shard: CuckooFilter(slots) for shard, slots in filters.where(f"shard < {shards}").collect()}
         return dict.fromkeys(range(shards), CuckooFilter.of([])) | stored
 
-    def _with_counts(self, references: DataFrame, counts: DataFrame) -> "LineIndex":
-        """Take on new exact tables. Filters follow key by key; those that are new, split or overflown are rebuilt."""
-        index = replace(self, references=references, counts=scratch_table(counts))
-        needed = 1 << (index._repeated().count() // self.keys_per_shard).bit_length()
-        index = replace(index, shards=max(self.shards, needed))
-        before, after, filters = self._repeated(), index._repeated(), self.filters.limit(0)
-
-        if index.shards == self.shards and not self.filters.isEmpty():
+    def _with_counts(self, references: ShardedTable, counts: DataFrame, parts: frozenset[int]) -> "LineIndex":
+        """Take on new counts for some parts. Filters follow key by key; new, split or overflown ones are rebuilt."""
+        if not parts:
+            return self
+        count_table = self.count_table.without(parts) | self.count_table.of(counts)
+        index = replace(self, reference_table=references, count_table=count_table)
+        before, after = self._repeated(parts), index._repeated(parts)
+        n_repeated = self.n_repeated - before.count() + after.count()
+        needed = 1 << (n_repeated // self.keys_per_shard).bit_length()
+        index = replace(index, shards=max(self.shards, needed), n_repeated=n_repeated)
+
+        # Both numbers are powers of two, so a shard lies within one part, or a part within one shard.
+        every = frozenset(range(count_table.parts))
+        stale = frozenset(part % self.shards for part in parts) if index.shards == self.shards else every
+        filters = self.filter_table.read(())
+        if index.shards == self.shards and stale & self.filter_table.filled:
             entering = summarise(after.join(before, _KEY, "left_anti"), ["shard"], entering="collect_list(low)")
             leaving = summarise(before.join(after, _KEY, "left_anti"), ["shard"], leaving="collect_list(low)")
-            changes = self.filters.join(entering, "shard", "left").join(leaving, "shard", "left")
+            changes = self.filter_table.read(stale).join(entering, "shard", "left").join(leaving, "shard", "left")
             updated = map_rows(changes, _updated, ["slots", "entering", "leaving"], "slots binary", ["shard"])
             filters = scratch_table(updated.where("slots IS NOT NULL"))
 
-        unfiled = summarise(after.join(filters, "shard", "left_anti"), ["shard"], lows="sort_array(collect_list(low))")
+        due = index._repeated(frozenset(part for part in every if part % index.shards in stale))
+        unfiled = summarise(due.join(filters, "shard", "left_anti"), ["shard"], lows="sort_array(collect_list(low))")
         rebuilt = map_rows(unfiled, lambda lows: [bytes(CuckooFilter.of(lows))], ["lows"], "slots binary", ["shard"])
-        return replace(index, filters=scratch_table(filters.unionByName(rebuilt)))
+        renewed = self.filter_table.of(filters.unionByName(rebuilt))
+        return replace(index, filter_table=self.filter_table.without(stale) | renewed)

@@ -61,6 +61,22 @@ def test_the_index_follows_insertions_deletions_and_replacements(spark, tmp_path
     assert_holds(spark, shrunk.insert(documents(spark, replaced)), replaced + rows[3:30])
 
 
+def test_changing_one_document_rewrites_only_the_part_of_its_line(spark):
+    def folders(index: LineIndex) -> list[set[str]]:
+        return [set(table.folders()) for table in (index.reference_table, index.count_table, index.filter_table)]
+
+    rows = [(n, f"{NOTICE} {n % 100}") for n in range(300)]
+    whole = LineIndex.empty(spark, keys_per_shard=8, parts=8).insert(documents(spark, rows))
+    less = whole.delete(spark.range(299, 300).toDF("doc_id"))
+    again = less.insert(documents(spark, rows[-1:]))
+    for before, after in [(whole, less), (less, again)]:
+        for old, new in zip(folders(before), folders(after), strict=True):
+            assert len(new - old) == 1 and len(old & new) >= 7
+    assert (whole.n_repeated, less.n_repeated, again.n_repeated) == (100, 99, 100)
+    assert_holds(spark, less, rows[:-1])
+    assert_holds(spark, again, rows)
+
+
 def test_odd_rows_with_all_some_or_no_filters_sent_to_the_scan(spark):
     lines = [NOTICE, f" {NOTICE.upper()}\r", "é" * 19, "é" * 20, "É" * 20, ""]
     shared = [(10, "\n".join(lines)), (11, "\n".join(lines[1:4])), (12, "\n".join(lines * 2))]

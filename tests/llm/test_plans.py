@@ -34,5 +34,14 @@ def test_a_line_of_every_document_is_looked_up_where_its_holders_lie(spark):
         assert max(bag(lost.selectExpr("spark_partition_id()")).values()) < 1500
 
 
+def test_lines_are_dropped_in_the_scan_or_else_only_texts_with_hits_are_shuffled(spark, corpus, capsys):
+    docs = jobs.read_table(spark, corpus)
+    index = LineIndex.empty(spark).insert(docs)
+    in_the_scan, joined = index.dedup(docs), index.dedup(docs, broadcast_bytes=16 * index.n_repeated)
+    assert "Exchange" not in plan_of(in_the_scan, capsys)
+    assert re.search(r"\A== Physical Plan ==\nAdaptiveSparkPlan.*\n(.*Project.*\n)*.*Union", plan_of(joined, capsys))
+    assert bag(joined) == bag(in_the_scan)
+
+
 def test_dropping_few_copies_leaves_the_texts_where_they_are(spark, corpus, capsys):
     assert "partitioning" not in plan_of(drop_exact_copies(jobs.read_table(spark, corpus)), capsys)
