@@ -10,13 +10,14 @@ import re
 import struct
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from hashlib import sha256
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_digest
 
-from rosterflow.llm.batches import map_rows
+from rosterflow.llm.batches import map_columns, map_rows
 from rosterflow.llm.documents import whole_text
 
 _PARAGRAPH = "struct<digest: binary, start: int, length: int, sentences: binary>"
@@ -131,3 +132,21 @@ def compare_trees(rows: DataFrame, old: str, keep: Sequence[str] = ("doc_id",),
         return [_compare(tree, other) for other in others]
 
     return map_rows(rows, compare, [old, *new.values()], outputs, keep)
+
+
+def compare_texts(rows: DataFrame, old: str, keep: Sequence[str] = ("doc_id",), **new: str) -> DataFrame:
+    """Like :func:`compare_trees` for text columns, whose trees never leave the task.
+
+    Returns per row the columns ``keep``, the ``root`` of the text ``old``, and for each name its comparison and, as
+    ``<name>_root``, its text's root. A text that the row before had too reuses its tree, so a chain of versions in
+    order is hashed once. Odd rows fare as in :func:`merkle_trees`.
+    """
+    outputs = ", ".join(["root string", *(f"{name} {_COMPARISON}, {name}_root string" for name in new)])
+
+    def compare(*columns: list[str]) -> Iterator[list]:
+        tree_of = lru_cache(2 * len(columns))(_tree)
+        for texts in zip(*columns, strict=True):
+            tree, *others = map(tree_of, texts)
+            yield [tree["root"], *(value for other in others for value in (_compare(tree, other), other["root"]))]
+
+    return map_columns(rows, compare, [*map(whole_text, [old, *new.values()])], outputs, keep)

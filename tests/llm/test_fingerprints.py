@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from rosterflow.llm.fingerprints import compare_trees, merkle_trees
+from rosterflow.llm.fingerprints import compare_texts, compare_trees, merkle_trees
+from rosterflow.llm.neighbours import with_next_text
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents
 
 
@@ -62,3 +63,21 @@ def test_odd_rows_each_get_a_tree_and_a_null_tree_is_the_empty_text(spark, rows)
     found = compare_trees(trees, "tree", ["doc_id", "tree"], change="none").collect()
     assert Counter((row.doc_id, row.change.equal) for row in found) == Counter((n, not text) for n, text in rows)
     assert len({row.tree.root for row in found}) == len({text or "" for _, text in rows})
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
+def test_comparing_texts_in_one_pass_equals_comparing_their_stored_trees(spark, rows):
+    versions = documents(spark, rows).selectExpr("doc_id", "text", "replace(text, 'word', 'term') AS revised")
+    trees = merkle_trees(versions, old="text", new="revised")
+    stored = compare_trees(trees, "old", ["doc_id", "old", "new"], change="new")
+    wanted = stored.selectExpr("doc_id", "old.root", "change", "new.root AS change_root")
+    assert Counter(compare_texts(versions, "text", change="revised").toJSON().collect()) == Counter(
+        wanted.toJSON().collect()
+    )
+
+
+def test_each_document_meets_the_next_across_ranges_of_very_unequal_texts(spark):
+    ids = sorted(random.Random(7).sample(range(-5000, 5000), 700), reverse=True)
+    texts = [LONG_TEXT + str(n) if n % 97 == 0 else f"Text {n}" * (n % 3) for n in ids]
+    found = with_next_text(documents(spark, [(n, text or None) for n, text in zip(ids, texts, strict=True)]))
+    assert sorted(found.collect(), reverse=True) == list(zip(ids, texts, texts[1:] + texts[:1], strict=True))
