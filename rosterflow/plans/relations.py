@@ -64,14 +64,14 @@ class Relation(NamedTuple):
     def gathered(self, compact: DataFrame, partition_by: list[str] | None) -> DataFrame:
         """The flat rows, gathered by partition while they are still compact. A large partition gets many tasks.
 
-        They are sorted as well, since a task that switches between many wide files writes at half the speed.
+        They are sorted once they are months, since even switching between three wide files slows a writer by half.
         """
         if not partition_by:
             return self.expand(compact)
         key, buckets = partition_by[-1], max(shuffle_partitions(compact.sparkSession), _LEAST_BUCKETS)
         if self.monthly and key != self.report:
             compact, key = by_quarter(compact), "quarter"
-        return self.expand(compact.hint("rebalance", buckets, key).sortWithinPartitions(key))
+        return self.expand(compact.hint("rebalance", buckets, key)).sortWithinPartitions(*partition_by)
 
 
 def _history(reports: Reports) -> DataFrame:

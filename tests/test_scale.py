@@ -1,6 +1,7 @@
 """What makes the jobs hold up at scale: pruned scans, checked broadcasts, and hot keys spread over tasks."""
 
 import re
+from itertools import groupby
 
 import pytest
 
@@ -56,6 +57,14 @@ def test_in_a_build_no_join_shuffles_the_wide_rows(spark, sources, expected_of,
         expected_of(sources["unruly"]).assert_rows(rows.toArrow(), table)
 
 
+@pytest.mark.parametrize("partition_by", [["enroll_month"], ["enroll_month", "file_name"]])
+def test_a_writing_task_finishes_one_partition_before_it_starts_the_next(spark, sources, partition_by):
+    relation = TABLES["governed_history"]
+    rows = relation.gathered(relation.compact(Reports(spark, sources["unruly"])), partition_by)
+    runs = [run for run, _ in groupby(rows.selectExpr("spark_partition_id()", *partition_by).collect())]
+    assert len(runs) == len(set(runs)) > 12
+
+
 def test_a_roster_with_a_hot_key_is_not_put_in_buckets(spark, tmp_path, capsys):
     inputs = Inputs()
     inputs.enroll(None, *[Q4] * 2500)
