@@ -71,7 +71,7 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     output = Output(spark, args.output, args.prefix)
-    _show(synchronise(output, _source(spark, args), _severities(args), strict=not args.lenient))
+    _show(synchronise(output, _source(spark, args), _severities(args), strict=not args.lenient, verify=args.verify))
 
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     update = command("update", _update, "merge delivered CSV files into a published build", reading, writing, testing)
     update.add_argument("--inbox", required=True, help="folder tree of delivered files")
     sync = command("sync", _sync, "make a published build true to its changed sources", reading, writing, testing)
+    sync.add_argument("--verify", action="store_true", help="read all stored files, whatever their size and time")
     for publishing in (build, update, sync):
         publishing.add_argument("--lenient", action="store_true", help="take unreadable numbers as null")
     test = command("test", _test, "run the data tests without publishing", reading, testing)

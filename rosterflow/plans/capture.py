@@ -9,11 +9,14 @@ they were, so only new files are read.
 Two inventories differ in the report files whose rows differ, however the rows have moved between stored files, and
 the index entries of those differ in exactly the people concerned. Everything is filed under its state and appears in
 one step, so any two states can be compared, and a stopped run leaves nothing to repair.
+
+Size and time can lie, as after a copy that keeps them. Stamps therefore hold only within an *epoch* of the output.
 """
 
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from contextlib import suppress
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,6 +29,7 @@ from rosterflow.plans.output import Output
 from rosterflow.plans.reports import Reports
 from rosterflow.schemas import INPUT_TABLES
 from rosterflow.session import concurrently, once
+from rosterflow.sources.folders import Folder
 from rosterflow.sources.inputs import Source, StoredFiles
 from rosterflow.sources.scratch import broadcast_if_small
 from rosterflow.sources.tables import Table
@@ -46,6 +50,17 @@ _ENTRY = ["entry", "path", "file_name", "kind"]
 _INDEX = "entry string, path string, file_name string, kind string, bene_mbi_id string, digest long"
 
 
+def _epochs(output: Output) -> tuple[Folder, int]:
+    folder = Folder(output.spark, output.path(f"{output.namespace('captured')}/epochs"))
+    return folder, sum(map(str.isdigit, folder.names()))
+
+
+def distrust_stamps(output: Output) -> None:
+    """Start an epoch, in which every stored file counts as new until it has been read again."""
+    folder, epoch = _epochs(output)
+    folder.add_text(str(epoch + 1), "")
+
+
 class Snapshot:
     """What an output has kept of its inputs in some ``states``. Reading what it lacks raises ``FileNotFoundError``."""
 
@@ -160,9 +175,11 @@ class TrackedReports(Reports):
     def __init__(self, output: Output, source: Source, inputs: Collection[str], **replaced: DataFrame):
         super().__init__(output.spark, source.reopened(), **replaced)
         self.output, self.inputs = output, [table for table in INPUT_TABLES if table in inputs]
+        _, epoch = _epochs(output)
 
         def stored_files(table: str) -> StoredFiles:
-            return StoredFiles.by_content(self.raw(table)) if table in replaced else self.source.stored_files(table)
+            stored = StoredFiles.by_content(self.raw(table)) if table in replaced else self.source.stored_files(table)
+            return replace(stored, listing=stored.listing.selectExpr("path", f"stamp || '#{epoch}' AS stamp"))
 
         found = concurrently(self.spark, (partial(stored_files, table) for table in self.inputs))
         self._stored = dict(zip(self.inputs, found, strict=True))
