@@ -1,5 +1,6 @@
 """The attack grammar and the learned lexicon. Every insult and threat here is made up for the tests."""
 
+import random
 import zlib
 from collections import Counter
 from functools import reduce
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from rosterflow.llm import jobs
+from rosterflow.llm import jobs, toxicity
 from rosterflow.llm.attack_grammar import CASCADE, WORD, AttackGrammar, terms_of
 from rosterflow.llm.toxicity import fit_toxicity_model, leaning_terms, score_toxicity
 from rosterflow.llm.training import examples
@@ -110,6 +111,44 @@ def test_every_term_that_leans_to_toxic_documents_is_a_candidate(spark, corpus):
     assert found == pytest.approx({term: toxic[term] / (toxic[term] + clean[term] + 2) for term in leaning})
 
 
+def plain_choice(rows: list[tuple[list[str], int, float]], leaning: dict[str, float]) -> list[str]:
+    """The greedy choice among terms for ``(words, label, stake)`` rows, with every gain worked out at every step."""
+
+    def hits(term: str, words: list[str]) -> int:
+        return sum(term in terms_of(word) for word in words)
+
+    def gain(term: str) -> float:
+        shares = (
+            stake * (1 - toxicity._DECAY**n if label else -toxicity._CLEAN_COST)
+            for words, label, stake in rows
+            if (n := hits(term, words))
+        )
+        return round(sum(shares) * leaning[term], 9)
+
+    best = min(leaning, key=lambda term: (-gain(term), term.endswith(toxicity.STEM_MARK), -len(term), term))
+    if gain(best) < toxicity._LEAST_GAIN:
+        return []
+    rest = []
+    for words, label, stake in rows:
+        others = [word for word in words if best not in terms_of(word)]
+        rest.append((others, label, stake * toxicity._DECAY ** (label * hits(best, words))))
+    return [best, *plain_choice(rest, leaning)]
+
+
+def test_the_lazy_choice_of_terms_equals_the_plain_greedy_one(spark):
+    draw, insults = random.Random(3), ["blorgle", "blorgles", "blorgling", "snarfwit", "snarfwits", "grubnik", "zorp"]
+    marks = [int(n < 80) for n in range(480)]
+    slurs = [draw.choices(insults, k=draw.randrange(1, 3)) if mark or draw.random() < 0.01 else [] for mark in marks]
+    # A word of its own in each text's only triple keeps the texts from counting as near copies.
+    names = map("".join, product("abcdefgh", repeat=3))
+    texts = [[name, *own] for name, own in zip(names, slurs, strict=False)]
+    labels = spark.createDataFrame(enumerate(marks), "doc_id long, label int")
+    known = examples(documents(spark, enumerate(map(" ".join, texts))), labels, 1000)
+    leaning = leaning_terms(known)
+    wanted = plain_choice(list(zip(texts, marks, known.weights(np.array(marks)), strict=True)), leaning)
+    assert list(toxicity._explaining_terms(known, leaning)) == wanted and 2 < len(wanted) < len(leaning)
+
+
 def test_insults_are_learned_by_their_stem_and_the_words_of_a_copied_text_are_not(spark):
     rows = [(n, f"Report {n} says that field {n % 7} is fine.") for n in range(400)]
     rows += [(400 + n, f"Plot {n} zorblak{n % 9} here. Then {n} zorblak{n % 5} too.") for n in range(30)]
