@@ -7,6 +7,9 @@ is inserted into a z-fast trie, whose edges are expanded to one node per turn.
 In that order, what a conversation adds to the trie depends only on the one before it. A shard therefore also gets
 the last conversation of the shard before, and reports what it adds beyond that one. The figures of the nodes on such
 a seam then simply add up, and all other nodes are complete as they are.
+
+A long conversation comes in segments, and the segments of each anchor make a trie of their own. Those below the first
+are totalled in a pass ahead. A total is charged to the least member of its trie, which brings it into the tries above.
 """
 
 from collections.abc import Iterator
@@ -14,20 +17,21 @@ from dataclasses import dataclass
 from hashlib import sha256
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.batches import map_groups, map_stream
+from rosterflow.llm.conversation_segments import SEGMENT, segments_of, turn_digest
 from rosterflow.llm.documents import whole_text
-from rosterflow.llm.zfast import Node, ZFastTrie, prefix_hashes
+from rosterflow.llm.zfast import Node, Prefixes, ZFastTrie, prefix_hashes
 from rosterflow.operators.relational import first_per_key, summarise, union_all
 from rosterflow.session import shuffle_partitions
 from rosterflow.sources.scratch import lookup_table, scratch_table
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_BATCH_CONVERSATIONS = 1024
+_BATCH_SEGMENTS = 1024
 _IDENTITY = ["node_id", "parent_id", "depth", "turn_digest", "n_words"]
 _TOTALS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 _SHARD_NODES = """
@@ -35,29 +39,25 @@ _SHARD_NODES = """
     n_convs long, n_children long, n_leaves long, saved_tokens long, ends array<long>, on_seam boolean"""
 
 
-def _turn_digest() -> Column:
-    role = whole_text("role")
-    digest = F.sha2(F.concat_ws(":", F.length(role), role, whole_text()), 256)
-    return F.unhex(F.substring(digest, 1, 32)).alias("turn_digest")
-
-
-def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each conversation's ``path`` of turn digests, and the ``words`` of each turn."""
-    conv_id, words = F.col("conv_id").cast("long"), F.regexp_count(whole_text(), F.lit(_WORD)).alias("n_words")
-    steps = turns.select(conv_id, F.struct("turn", _turn_digest(), words).alias("step"))
-    listed = steps if conv_ids is None else union_all([steps, conv_ids.select(conv_id)])
-    gathered = summarise(listed.where("conv_id IS NOT NULL"), ["conv_id"], steps="sort_array(collect_list(step))")
-    return gathered.selectExpr("steps.turn_digest AS path", "conv_id", "steps.n_words AS words")
+def _shards(segments: DataFrame, shard_turns: int) -> DataFrame:
+    """The segments by ``shard``, and each shard's last one again as ``carried`` into the next."""
+    size = segments.selectExpr("coalesce(sum(size(words)), 0)").first()[0]
+    ranges = max(shuffle_partitions(segments.sparkSession), -(-size // shard_turns))
+    dealt = segments.repartitionByRange(ranges, "path", "conv_id")
+    own = scratch_table(dealt.withColumn("shard", F.spark_partition_id()))
+    last = summarise(own, ["shard"], last="max(struct(path, conv_id, start, words, onward))")
+    carried = last.selectExpr("last.*", "shard + 1 AS shard", "true AS carried")
+    return union_all([own.selectExpr("*", "false AS carried"), carried])
 
 
-def _shards(paths: DataFrame, shard_turns: int) -> DataFrame:
-    """The conversations by ``shard``, and each shard's last one again as ``carried`` into the next."""
-    size = paths.selectExpr("coalesce(sum(size(words) + 1), 0)").first()[0]
-    ranges = max(shuffle_partitions(paths.sparkSession), -(-size // shard_turns))
-    own = scratch_table(paths.repartitionByRange(ranges, "path", "conv_id").withColumn("shard", F.spark_partition_id()))
-    last = summarise(own, ["shard"], last="max(struct(path, conv_id, words))")
-    carried = last.selectExpr("last.*", "shard + 1 AS shard", "true AS carried")
-    return own.selectExpr("*", "false AS carried").unionByName(carried)
+class _Segment(NamedTuple):
+    conv_id: int
+    start: int
+    path: list[bytes]
+    words: list[int]
+    onward: bytes | None
+    carried: bool
+    below: dict[str, int] | None = None
 
 
 @dataclass(slots=True)
@@ -73,13 +73,17 @@ class _Subtree:
         self.least_id = least_id if self.least_id is None else min(self.least_id, least_id)
 
 
-def _subtrees(trie: ZFastTrie, conv_ids: list[int]) -> dict[Node, _Subtree]:
+def _subtrees(trie: ZFastTrie, segments: list[_Segment]) -> dict[Node, _Subtree]:
     """The members, children and leaves of each compacted node, from the bottom up."""
     subtrees = {node: _Subtree() for node in trie.bottom_up()}
     for node, own in subtrees.items():
-        for number in node.ends:
-            own.add(1, conv_ids[number])
         own.leaves = own.leaves or 1
+        for segment in map(segments.__getitem__, node.ends):
+            own.add(1, segment.conv_id)
+            if segment.below:
+                own.children += segment.below["children"]
+                own.leaves += segment.below["leaves"]
+                own.saved += segment.below["saved"]
         if above := subtrees.get(node.parent):
             above.add(own.members, own.least_id)
             above.children += 1
@@ -87,33 +91,69 @@ def _subtrees(trie: ZFastTrie, conv_ids: list[int]) -> dict[Node, _Subtree]:
     return subtrees
 
 
+def _identity(segment: _Segment, hashes: Prefixes, level: int) -> tuple:
+    """The identity of the node at some level of a path. A full segment's last node has the id of its onward anchor."""
+    if level == 1:
+        return hashes[1], None, segment.start, None, 0
+    own = prefix_hashes([segment.onward])[1] if segment.onward and level == len(segment.path) else hashes[level]
+    return own, hashes[level - 1], segment.start + level - 1, segment.path[level - 1], segment.words[level - 1]
+
+
 def _shard_nodes(shard: pa.Table) -> Iterator[tuple]:
-    """Build a shard's trie and expand its edges, leaving out of each figure what the carried conversation adds."""
-    paths, conv_ids, words, marks = (shard[name].to_pylist() for name in ("path", "conv_id", "words", "carried"))
-    trie = ZFastTrie()
-    for batch in batched(map(prefix_hashes, paths), _BATCH_CONVERSATIONS):
-        trie.insert(batch)
-    counted_before = {node_id for number, carried in enumerate(marks) if carried for node_id in trie.sequences[number]}
-    seams = counted_before.union(prefix_hashes(max(paths)))
-
-    subtrees = _subtrees(trie, conv_ids)
+    """Build a shard's trie and expand its edges, leaving out of each figure what the carried segment adds.
+
+    The anchors are the first level, and are reported as nodes without a parent.
+    """
+    segments, trie = [_Segment(**row) for row in shard.drop_columns("shard").to_pylist()], ZFastTrie()
+    for batch in batched(segments, _BATCH_SEGMENTS):
+        trie.insert(prefix_hashes(segment.path) for segment in batch)
+    counted_before = {prefix for segment in segments if segment.carried for prefix in prefix_hashes(segment.path)}
+    seams = counted_before.union(prefix_hashes(max(segment.path for segment in segments)))
+
+    subtrees = _subtrees(trie, segments)
     for node, own in subtrees.items():
-        above, top = subtrees.get(node.parent, _Subtree()), node.parent.depth + 1 if node.parent else 0
-        node_ids, children = trie.sequences[node.witness], own.children
-        ends = sorted(conv_ids[number] for number in node.ends if not marks[number])
-        for depth in range(node.depth, top - 1, -1):
-            turn = (paths[node.witness][depth - 1], words[node.witness][depth - 1]) if depth else (None, 0)
-            own.saved += (own.members - 1) * turn[1]
-            old = node_ids[depth] in counted_before
-            old_child = old and depth + 1 < len(counted_before)
-            identity = node_ids[depth], node_ids[depth - 1] if depth else None, depth, *turn
+        if node is trie.root:
+            continue
+        above, witness, hashes = subtrees[node.parent], segments[node.witness], trie.sequences[node.witness]
+        stopping = map(segments.__getitem__, node.ends)
+        ends = sorted(segment.conv_id for segment in stopping if not (segment.carried or segment.onward))
+        children, top = own.children, node.parent.depth + 1
+        for level in range(node.depth, top - 1, -1):
+            own.saved += (own.members - 1) * witness.words[level - 1]
+            old = hashes[level] in counted_before
+            old_child = old and level + 1 < len(counted_before)
             totals = own.members - old, children - old_child, own.leaves - old, own.saved
-            parent = above if depth == top else own
-            yield *identity, own.least_id, parent.least_id, *totals, ends, node_ids[depth] in seams
+            parent = None if level == 1 else (above if level == top else own).least_id
+            yield *_identity(witness, hashes, level), own.least_id, parent, *totals, ends, hashes[level] in seams
             children, ends = 1, []
         above.saved += own.saved
 
 
+def _expanded(segments: DataFrame, shard_turns: int) -> DataFrame:
+    return map_groups(_shards(segments, shard_turns), "shard", _shard_nodes, _SHARD_NODES)
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    """Whole nodes, from what the shards report of them."""
+    return summarise(parts, _IDENTITY, conv_id="min(conv_id)", **{name: f"sum({name})" for name in _TOTALS})
+
+
+def _with_totals_below(segments: DataFrame, segment_turns: int, shard_turns: int) -> DataFrame:
+    """Add what the tries ``below`` a segment add to its last node, as far as they are charged to its conversation."""
+    later = segments.where("start > 0")
+    if later.isEmpty():
+        return segments
+    # Each of those tries takes the place of one leaf.
+    totals = _added_up(_expanded(later, shard_turns).where("parent_id IS NULL")).selectExpr(
+        "conv_id", "depth AS start", "n_children AS children", "n_leaves - 1 AS leaves", "saved_tokens AS saved"
+    )
+    charged = later.select(SEGMENT).join(totals, SEGMENT, "left").fillna(0)
+    down = "OVER (PARTITION BY conv_id ORDER BY start DESC ROWS UNBOUNDED PRECEDING)"
+    below = f"struct(children, sum(leaves) {down} AS leaves, sum(saved) {down} AS saved) AS below"
+    above = charged.selectExpr("conv_id", below, f"start - {segment_turns} AS start")
+    return scratch_table(segments.join(above, SEGMENT, "left"))
+
+
 def _digest_runs(runs: Iterator[tuple[bytes, str]]) -> Iterator[tuple[bytes, str]]:
     for node_id, own in groupby(runs, itemgetter(0)):
         digest = sha256(next(own)[1].encode())
@@ -141,7 +181,7 @@ class PrefixTrie:
     def with_turns(self, turns: DataFrame) -> DataFrame:
         """The nodes below the root, with the ``role`` and ``text`` of their last turns."""
         key, said = ["conv_id", "turn_digest"], [whole_text(name).alias(name) for name in ("role", "text")]
-        return self.nodes.join(first_per_key(turns.select("conv_id", _turn_digest(), *said), key, "role"), key)
+        return self.nodes.join(first_per_key(turns.select("conv_id", turn_digest(), *said), key, "role"), key)
 
     def with_ending_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the digest of the ascending, comma-joined ids that stop there.
@@ -154,23 +194,27 @@ class PrefixTrie:
         return self.nodes.join(digests, "node_id", "left").fillna(sha256().hexdigest(), "ends_sha256")
 
 
-def build_prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, shard_turns: int = 200_000) -> PrefixTrie:
+def build_prefix_trie(
+    turns: DataFrame, conv_ids: DataFrame | None = None, shard_turns: int = 200_000, segment_turns: int = 256
+) -> PrefixTrie:
     """The trie of the conversations in ``(conv_id, turn, role, text)`` rows. Turns are equal if role and text are.
 
     ``conv_ids`` may name further conversations; those without turns stop at the root. A task holds about
-    ``shard_turns`` turns, and always whole conversations, at a few hundred bytes a turn however long its text is.
+    ``shard_turns`` turns, at a few hundred bytes a turn however long its text is. A conversation may have any length:
+    it is dealt out in segments of ``segment_turns``, which changes nothing but the ids of the nodes from that depth on.
 
     A null role or text is the empty one. Turns are ordered by ``turn``, null first, and then by their digests; a
     repeated row is said twice. A row with a null ``conv_id`` belongs to no conversation. Without any conversation
     there is not even a root. Other columns are ignored.
     """
-    shards = _shards(scratch_table(_paths(turns, conv_ids)), shard_turns)
-    found = scratch_table(map_groups(shards, "shard", _shard_nodes, _SHARD_NODES))
-
-    totals = {name: f"sum({name})" for name in _TOTALS}
-    seams = scratch_table(summarise(found.where("on_seam"), _IDENTITY, conv_id="min(conv_id)", **totals))
-    parents = lookup_table(seams.selectExpr("node_id AS parent_id", "conv_id AS least_above"))
-    nodes = union_all([found.where("NOT on_seam"), seams]).join(parents, "parent_id", "left")
+    segments = _with_totals_below(segments_of(turns, conv_ids, segment_turns), segment_turns, shard_turns)
+    found = scratch_table(_expanded(segments, shard_turns))
+
+    seams = scratch_table(_added_up(found.where("on_seam")))
+    parents = lookup_table(seams.selectExpr("node_id AS parent_id", "conv_id AS least_above").distinct())
+    # An anchor below the root is the last node of the segments above it, and is listed as that.
+    listed = union_all([found.where("NOT on_seam"), seams]).where("parent_id IS NOT NULL OR depth = 0")
+    nodes = listed.join(parents, "parent_id", "left")
     return PrefixTrie(
         nodes.selectExpr(*_IDENTITY, "conv_id", "coalesce(least_above, parent_conv_id) AS parent_conv_id", *_TOTALS),
         found.where("size(ends) > 0").selectExpr("node_id", "ends AS conv_ids"),

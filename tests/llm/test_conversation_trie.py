@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rosterflow.llm.conversation_segments import segments_of
 from rosterflow.llm.conversation_trie import build_prefix_trie
 from rosterflow.llm.zfast import ZFastTrie, prefix_hashes, two_fattest
 from tests.expected import bag
@@ -110,6 +111,29 @@ def test_the_nodes_do_not_depend_on_the_shards(spark, count, shard_turns):
     assert bag(nodes.select(FIGURES)) == listed_nodes(conversations)
 
 
+@pytest.mark.parametrize(("shard_turns", "segment_turns"), [(200_000, 1), (150, 3), (200_000, 4), (150, 11)])
+def test_the_nodes_do_not_depend_on_the_segments(spark, shard_turns, segment_turns):
+    conversations = random_conversations(segment_turns, 300)
+    trie = trie_of(spark, conversations, shard_turns=shard_turns, segment_turns=segment_turns)
+    assert bag(trie.with_ending_digests().select(FIGURES)) == listed_nodes(conversations)
+
+
+def test_conversations_with_a_third_of_all_turns_each_are_never_held_whole(spark):
+    length, fork = 20_000, 12_345
+    text = f"IF(conv_id = 2 AND turn >= {fork}, 'another way', 'the usual reply') AS text"
+    turns = spark.range(3 * length).selectExpr("id % 3 AS conv_id", "id div 3 AS turn", "'user' AS role", text)
+    assert segments_of(turns, None, 256).selectExpr("max(size(path))").first()[0] == 1 + 256
+
+    def shared(depth: int) -> tuple:
+        saved = 3 * (length - max(depth, 1) + 1) + 3 * max(fork - max(depth, 1) + 1, 0)
+        children = 2 if depth == fork else int(depth < length)
+        return 0, depth, 0 if depth else None, 2 + (depth <= fork), children, 1 + (depth <= fork), saved
+
+    own = [(2, d, 0 if d == fork + 1 else 2, 1, int(d < length), 1, 0) for d in range(fork + 1, length + 1)]
+    nodes = build_prefix_trie(turns, shard_turns=5000).nodes
+    assert bag(nodes.select(FIGURES[:-1])) == Counter([*map(shared, range(length + 1)), *own])
+
+
 def test_the_stored_conversations(spark, corpus):
     conversations, path = defaultdict(list), f"{corpus}/conversations.parquet"
     for row in pq.read_table(path).sort_by("turn").to_pylist():
@@ -118,9 +142,10 @@ def test_the_stored_conversations(spark, corpus):
     assert bag(nodes.select(FIGURES)) == listed_nodes(conversations)
 
 
-def test_the_conversations_can_be_read_back_from_the_trie(spark):
+@pytest.mark.parametrize("segment_turns", [2, 256])
+def test_the_conversations_can_be_read_back_from_the_trie(spark, segment_turns):
     conversations = random_conversations(1, 60)
-    trie = trie_of(spark, conversations)
+    trie = trie_of(spark, conversations, segment_turns=segment_turns)
     nodes = {bytes(row.node_id): row for row in trie.with_turns(turns_of(spark, conversations)).collect()}
 
     def read(node_id: bytes) -> list[tuple[str, str]]:
@@ -130,13 +155,14 @@ def test_the_conversations_can_be_read_back_from_the_trie(spark):
     assert {n: read(row.node_id) for row in trie.endings.collect() for n in row.conv_ids} == conversations
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("segment_turns", [1, 256])
+def test_odd_rows(spark, segment_turns):
     rows = [(1, 5, "user", LONG_TEXT), (1, None, None, None), (2, -1, "", ""), (2, 0, "user", LONG_TEXT)]
     rows += [(3, 0, "a", "b c")] * 2 + [(4, 0, "ab", " c"), (None, 0, "user", "Of nobody")]
     rows += [(2**63 - 1, 0, "a", "b c"), (-(2**63), 7, "a", "b c")]
     wanted = dict.fromkeys([1, 2], [("", ""), ("user", LONG_TEXT)]) | {3: [("a", "b c")] * 2, 4: [("ab", " c")]}
     wanted |= dict.fromkeys([2**63 - 1, -(2**63)], [("a", "b c")])
-    nodes = build_prefix_trie(turn_table(spark, rows)).with_ending_digests()
+    nodes = build_prefix_trie(turn_table(spark, rows), segment_turns=segment_turns).with_ending_digests()
     assert bag(nodes.select(FIGURES)) == listed_nodes(wanted)
 
 
