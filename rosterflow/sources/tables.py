@@ -14,14 +14,14 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators.relational import without_keys
+from rosterflow.schemas import SERIES
 from rosterflow.session import shuffle_partitions
 from rosterflow.sources.folders import Folder
 
 PARTITION = "part"
 _UNPARTITIONED = ""
 _ODD = "odd_value"
-# Spark reads no size histograms, and keeping them costs time for every value of some 200 columns.
-_WRITE_OPTIONS = {"parquet.size.statistics.enabled": "false"}
+_NUMBERED = {name for names in SERIES.values() for name in names}
 
 # A SQL expression, or a list of columns, which a catalog can then know as the table's partition columns.
 type Partitioning = str | list[str] | None
@@ -44,6 +44,15 @@ def hash_buckets(spark: SparkSession, *columns: str) -> str:
     return f"pmod(xxhash64({', '.join(columns)}), {shuffle_partitions(spark)})"
 
 
+def _statistics_options(rows: DataFrame) -> dict[str, str]:
+    """Switch off the statistics that cost time for every value and let no reader skip anything.
+
+    Spark reads no size histograms, and the numbered flags and scores span the same range in every page.
+    """
+    columns = (f"parquet.column.statistics.enabled#{name}" for name in _NUMBERED.intersection(rows.columns))
+    return dict.fromkeys(["parquet.size.statistics.enabled", *columns], "false")
+
+
 def _safe_in_path(value: str) -> str:
     text = f"string({value})"
     return rf"IF({text} RLIKE r'^(?!{_ODD})[\w.-]{{1,100}}\z', {text}, concat_ws('_', '{_ODD}', md5({text})))"
@@ -72,7 +81,7 @@ class Table:
     ):
         self.spark = spark
         self._on_commit = on_commit
-        self._options = _WRITE_OPTIONS | ({"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
+        self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         self._versions = Folder(spark, f"{location}/versions")
         self.location = self._versions.location.removesuffix("/versions")
         self._partition_by = partition_by
@@ -187,14 +196,14 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Partitioning, gathered: bool) -> dict[str, str]:
         folder = f"data/write={uuid.uuid4().hex}"
-        path = f"{self.location}/{folder}"
+        path, options = f"{self.location}/{folder}", self._options | _statistics_options(rows)
         if partition_by is None:
-            rows.write.options(**self._options).parquet(path)
+            rows.write.options(**options).parquet(path)
             return {_UNPARTITIONED: folder}
         labelled = rows.selectExpr("*", f"{partition_label(partition_by)} AS {PARTITION}")
         # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
         labelled = labelled if gathered else labelled.hint("rebalance", PARTITION)
-        labelled.write.options(**self._options).partitionBy(PARTITION).parquet(path)
+        labelled.write.options(**options).partitionBy(PARTITION).parquet(path)
         prefix = f"{PARTITION}="
         written = [name for name in Folder(self.spark, path).names() if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in written}

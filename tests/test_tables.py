@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -64,3 +65,11 @@ def test_a_cluster_never_gets_a_machine_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_numbered_columns_keep_no_statistics_and_can_still_be_filtered(spark, tmp_path):
+    rows = spark.range(9, numPartitions=1).selectExpr("id", "nullif(int(id % 3), 2) AS hcc_col_1")
+    stored = Table(spark, str(tmp_path)).replace(rows).read()
+    group = pq.read_metadata(next(tmp_path.rglob("*.parquet"))).row_group(0)
+    assert [group.column(number).is_stats_set for number in range(2)] == [True, False]
+    assert [stored.where(f"hcc_col_1 {test}").count() for test in ("= 1", "IS NULL", "IS NOT NULL")] == [3, 3, 6]
