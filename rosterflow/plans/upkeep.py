@@ -53,7 +53,7 @@ def origin(output: Output, name: str) -> Source | None:
     return Source(output.spark, **address) if (address := table.basis.get("source")) else None
 
 
-class _NarrowedReports(SharedReports):
+class _NarrowedReports(Reports):
     """The reports as far as they concern some ``ids`` in some ``months``, or in all. Files keep their standing.
 
     ``reached`` are the files that have changed, and ``kinds`` name the tables of files that are of interest.
@@ -103,6 +103,10 @@ class _NarrowedReports(SharedReports):
     delivered = near
 
 
+class _SharedNarrowedReports(_NarrowedReports, SharedReports):
+    """Narrowed reports for several tables. One alone does better to read just the columns and files that it needs."""
+
+
 @dataclass(frozen=True)
 class Revision:
     """A table's rows within a ``scope``, or all of them, recomputed but not yet applied."""
@@ -151,11 +155,13 @@ class Revision:
         """Commit the new rows in one step. Partitions in which no row differs keep their files."""
         relation, table = TABLES[self.name], self.table
         label, basis = partition_label(table.partition_by), self.reports.basis(relation.inputs)
-        sides = union_all(
-            rows.selectExpr(f"{label} AS part", f"{sign} * CAST({digest(rows.columns)} AS decimal(20)) AS signed")
-            for sign, rows in {1: self.after, -1: self.before}.items()
-        )
-        changed = {part for part, drift in summarise(sides, ["part"], drift="sum(signed)").collect() if drift}
+
+        def checksums(rows: DataFrame) -> set[tuple]:
+            digests = rows.selectExpr(f"{label} AS part", f"CAST({digest(rows.columns)} AS decimal(20)) AS digest")
+            return set(summarise(digests, ["part"], total="sum(digest)").collect())
+
+        before, after = concurrently(table.spark, [lambda: checksums(self.before), lambda: checksums(self.after)])
+        changed = {part for part, _ in before ^ after}
         if not changed:
             return table.record(basis)
         rows = relation.gathered(self._compact, table.partition_by).where(one_of(label, changed))
@@ -260,4 +266,5 @@ class Upkeep:
             return None if "raw_crosswalk" in differing else changes.months_concerned(standings, *edits)
 
         ids, concerned = concurrently(reports.spark, [people, months])
-        return _NarrowedReports(reports, ids, concerned, union_all([moved, *edits]).select("file_name"), kinds)
+        narrowed = _SharedNarrowedReports if len(names) > 1 else _NarrowedReports
+        return narrowed(reports, ids, concerned, union_all([moved, *edits]).select("file_name"), kinds)
