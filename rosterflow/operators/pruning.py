@@ -29,7 +29,12 @@ def rows_of_files(rows: DataFrame, files: DataFrame, name: str = "file_name") ->
     return split_by_files(rows, files, name)[0]
 
 
+def of_deliveries(named: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of a table of files whose ``file_name`` is of the same delivery as that of one of ``files``."""
+    delivery = name_fields(["delivery_id"])
+    return named.selectExpr("*", delivery).join(files.selectExpr(delivery), "delivery_id", "left_semi")
+
+
 def rows_of_deliveries(rows: DataFrame, names: DataFrame, files: DataFrame) -> DataFrame:
     """The rows that came in the same deliveries as ``files``. Parquet prunes by name, so it takes their ``names``."""
-    own, wanted = (side.selectExpr("file_name", name_fields(["delivery_id"])) for side in (names, files))
-    return rows_of_files(rows, own.join(wanted, "delivery_id", "left_semi"))
+    return rows_of_files(rows, of_deliveries(names.select("file_name"), files))

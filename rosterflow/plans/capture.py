@@ -22,7 +22,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from rosterflow.operators import deliveries
-from rosterflow.operators.pruning import rows_of_files
+from rosterflow.operators.pruning import of_deliveries, rows_of_files
 from rosterflow.operators.relational import checksum, digest, summarise, union_all
 from rosterflow.operators.report_calendar import CALENDAR_KEY
 from rosterflow.plans.output import Output
@@ -31,7 +31,7 @@ from rosterflow.schemas import INPUT_TABLES
 from rosterflow.session import concurrently, once
 from rosterflow.sources.folders import Folder
 from rosterflow.sources.inputs import Source, StoredFiles
-from rosterflow.sources.scratch import broadcast_if_small
+from rosterflow.sources.scratch import broadcast_if_small, lookup_table
 from rosterflow.sources.tables import Table
 
 # What stands for the report file and for the person in the two inputs that are no reports.
@@ -46,6 +46,8 @@ _DERIVED = {
     "turnover_files": ("raw_assigned", "report_calendar", "raw_turnover"),
     "crosswalk": ("raw_crosswalk",),
 }
+# Up to this many stored files, opening all their footers is no dearer than asking the inventory which ones to open.
+FEW_STORED_FILES = 100
 _ENTRY = ["entry", "path", "file_name", "kind"]
 _INDEX = "entry string, path string, file_name string, kind string, bene_mbi_id string, digest long"
 
@@ -184,13 +186,19 @@ class TrackedReports(Reports):
         found = concurrently(self.spark, (partial(stored_files, table) for table in self.inputs))
         self._stored = dict(zip(self.inputs, found, strict=True))
 
+    @property
+    @once
+    def _listed(self) -> dict[str, tuple[int, int]]:
+        """By input, the number of its stored files and their checksum."""
+        listed = union_all(stored.listing.selectExpr("*", f"'{name}' AS name") for name, stored in self._stored.items())
+        found = summarise(listed, ["name"], files="count(*)", total=checksum(["path", "stamp"])).collect()
+        return dict.fromkeys(self.inputs, (0, 0)) | {name: (files, int(total)) for name, files, total in found}
+
     @property
     @once
     def snapshot(self) -> Snapshot:
         """What the output keeps of the inputs as they are now."""
-        listed = union_all(stored.listing.selectExpr("*", f"'{name}' AS name") for name, stored in self._stored.items())
-        totals = dict(summarise(listed, ["name"], total=checksum(["path", "stamp"])).collect())
-        return Snapshot(self.output, {table: f"{int(totals.get(table, 0)) % 2**64:016x}" for table in self.inputs})
+        return Snapshot(self.output, {table: f"{total % 2**64:016x}" for table, (_, total) in self._listed.items()})
 
     def basis(self, inputs: Collection[str]) -> dict:
         """What a table that is made now from some of the inputs has to record."""
@@ -205,6 +213,16 @@ class TrackedReports(Reports):
         """An input's rows in the stored files that are new since a snapshot."""
         return earlier.unknown_rows(table, self._stored[table]).drop("path", "kind")
 
+    def near(self, table: str, files: DataFrame | None) -> DataFrame:
+        """Of a flat table, only those stored files are opened in which the inventory has the wanted deliveries."""
+        stored_files, _ = self._listed.get(table, (0, 0))
+        is_large_and_flat = stored_files > FEW_STORED_FILES and not self._by_delivery(table)
+        if files is None or not (is_large_and_flat and self.snapshot.knows(table)):
+            return super().near(table, files)
+        entries = lookup_table(of_deliveries(self.snapshot.inventory(table).select("path", "file_name", "kind"), files))
+        rows = rows_of_files(self._stored[table].rows(), entries.select("path").distinct(), "path")
+        return rows.join(entries, ["file_name", "kind"], "left_semi").selectExpr(*INPUT_TABLES[table])
+
     def file_names(self, table: str) -> DataFrame:
         if not self.snapshot.knows(table):
             return super().file_names(table)

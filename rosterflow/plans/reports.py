@@ -56,7 +56,7 @@ class Reports:
         """Like :meth:`near`, but in a table without such folders, other deliveries are skipped by their names."""
         if files is None or self._by_delivery(table):
             return self.near(table, files)
-        return rows_of_deliveries(self.raw(table), self.file_names(table), files)
+        return rows_of_deliveries(self.near(table, files), self.file_names(table), files)
 
     def listed_in(self, table: str, files: DataFrame) -> DataFrame:
         """The ``bene_mbi_id`` and ``file_name`` of the rows of some files of a report table."""
