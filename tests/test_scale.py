@@ -65,6 +65,15 @@ def test_a_writing_task_finishes_one_partition_before_it_starts_the_next(spark,
     assert len(runs) == len(set(runs)) > 12
 
 
+def test_a_partitioned_write_shuffles_each_listing_once_and_sorts_no_flat_row(spark, sources, capsys):
+    relation = TABLES["governed_history"]
+    compact = scratch.scratch_table(relation.compact(Reports(spark, sources["unruly"])))
+    plan = plan_of(rows := relation.gathered(compact, ["enroll_month"]), capsys)
+    assert re.findall(r"\) (Exchange|Sort|Generate)\b", plan) == ["Exchange", "Sort", "Generate"]
+    assert not re.search(r"\) Sort.*\nInput.*hcc_col_1", plan)
+    assert bag(rows) == bag(relation.expand(compact))
+
+
 def test_a_roster_with_a_hot_key_is_not_put_in_buckets(spark, tmp_path, capsys):
     inputs = Inputs()
     inputs.enroll(None, *[Q4] * 2500)
