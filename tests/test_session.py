@@ -11,6 +11,7 @@ _LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BATCH = "spark.sql.parquet.columnarReaderBatchSize"
 _TUNED_JOBS = [
     "full_build",
+    "stream_enrollment",
 ]
 
 
