@@ -12,6 +12,7 @@ _BATCH = "spark.sql.parquet.columnarReaderBatchSize"
 _TUNED_JOBS = [
     "full_build",
     "stream_enrollment",
+    "refresh_enrollment",
 ]
 
 
