@@ -13,6 +13,7 @@ _TUNED_JOBS = [
     "full_build",
     "stream_enrollment",
     "refresh_enrollment",
+    "enrollment",
 ]
 
 
