@@ -14,6 +14,7 @@ _TUNED_JOBS = [
     "stream_enrollment",
     "refresh_enrollment",
     "enrollment",
+    "store_by_delivery",
 ]
 
 
