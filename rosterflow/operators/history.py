@@ -36,6 +36,7 @@ HISTORY_COLUMNS = [
 GOVERNED_COLUMNS = [name for name in HISTORY_COLUMNS if name not in ("delivery_id", *TURNOVER_REASONS)]
 
 _BY_PRECEDENCE = "int(ahead[month_number - 1] + place) AS row_number"
+_FIRST = "1 AS row_number"
 
 
 def _rows_ahead(listed: DataFrame, supplements: Sequence[DataFrame], files: DataFrame) -> DataFrame:
@@ -100,4 +101,9 @@ def folded_history(versions: DataFrame) -> Folded:
 
 def governed_table(listings: DataFrame) -> DataFrame:
     """One flat row per beneficiary and governed month, from enriched governed listings."""
-    return flatten(unfold(listings).selectExpr("*", "1 AS row_number"), GOVERNED_COLUMNS)
+    return flatten(unfold(listings).selectExpr("*", _FIRST), GOVERNED_COLUMNS)
+
+
+def folded_governed(listings: DataFrame) -> Folded:
+    """The same table as :func:`governed_table`, left for its writer to unfold."""
+    return folded_months(listings, GOVERNED_COLUMNS, _FIRST)

@@ -10,7 +10,7 @@ from rosterflow.operators.attribution import attribution_table
 from rosterflow.operators.deliveries import governing_files
 from rosterflow.operators.enrichment import one_per_delivery
 from rosterflow.operators.enrollment import enrollment_table
-from rosterflow.operators.history import folded_history, governed_table, history_table, ranked_versions
+from rosterflow.operators.history import folded_governed, folded_history, governed_table, history_table, ranked_versions
 from rosterflow.operators.listings import enrolled, month_by_month
 from rosterflow.operators.pruning import rows_of_files
 from rosterflow.operators.settlement import settlement_table
@@ -130,7 +130,9 @@ TABLES = {
         ("files", "turnover_files"),
         folded_history,
     ),
-    "governed_history": Relation(_governed, _ENRICHED, governed_table, _MONTH, "bene_mbi_id", ("files",)),
+    "governed_history": Relation(
+        _governed, _ENRICHED, governed_table, _MONTH, "bene_mbi_id", ("files",), folded_governed
+    ),
     "settlement_population": Relation(
         lambda reports: reports.settled(),
         _ENRICHED,

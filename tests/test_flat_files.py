@@ -16,7 +16,7 @@ from rosterflow.sources.scratch import scratch_table
 from rosterflow.sources.tables import PARTITION, Table, partition_label
 from tests.expected import bag
 
-_FOLDED_TABLES = ["assignment_history"]
+_FOLDED_TABLES = ["assignment_history", "governed_history"]
 
 
 def people(spark, count=40, name="IF(id % 5 = 0, NULL, 'é' || id)"):
@@ -82,6 +82,13 @@ def test_row_groups_and_files_are_bounded_and_lose_no_row(spark, tmp_path, monke
     assert max(footer.num_rows for footer in footers(tmp_path)) <= 4
 
 
+def test_large_rows_are_unfolded_a_few_megabytes_at_a_time(spark, tmp_path):
+    wordy = people(spark, count=4000, name="repeat('x', 5000) || id")
+    assert Table(spark, str(tmp_path)).replace(wordy).read().count() == 6000
+    groups = [footer.row_group(number) for footer in footers(tmp_path) for number in range(footer.num_row_groups)]
+    assert max(group.num_rows for group in groups) < 1000
+
+
 def test_a_table_without_entries_has_its_columns(spark, tmp_path):
     nobody = people(spark, count=1)
     stored = spark.read.parquet(*Table(spark, str(tmp_path)).replace(nobody).paths())
